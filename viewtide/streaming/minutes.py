@@ -1,0 +1,54 @@
+"""Event-time minutes that close by the broker's clock.
+
+Senders' clocks can't drive a watermark: one event dated next year would close every window. So events
+are grouped by the minute of their own time, but a minute closes when *arrivals* have passed its end by
+the allowed lateness. Whether an event is late then depends on that event alone, which is why a replay
+gives the same counts however the feed is cut into batches.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from viewtide.functions.columns import or_zero
+from viewtide.functions.times import MINUTE, shift, window_end, window_start
+from viewtide.operators.events import ALLOWED_LATENESS, is_late, is_play
+from viewtide.streaming.job import StreamJob
+
+
+@dataclass(kw_only=True)
+class MinuteJob(StreamJob):
+    """A job over minutes that stay open for ``lateness`` after their end.
+
+    If the feed's shards can be read out of step with each other, ``shard_lag`` keeps minutes open that
+    much longer. It delays results and doesn't change them.
+    """
+
+    lateness: timedelta = ALLOWED_LATENESS
+    shard_lag: timedelta = timedelta(0)
+
+    def on_time_minute(self) -> Column:
+        """The end of the minute that an event counts in, or null if it came too late."""
+        return F.when(~is_late(self.lateness), window_end("event_time", MINUTE))
+
+    def by_closing_minute(self, rows: DataFrame, minute_end: Column, keys: Sequence[str] = ()) -> GroupedData:
+        """Group by ``keys`` and ``window_end``, emitting each group once, when its minute closes.
+
+        Rows with a null ``minute_end`` only move the clock. Spark closes nothing but windows on the
+        watermark's own column, so each row opens a session on the arrival clock that lasts exactly until
+        its minute closes. The sessions of a group all end together, and so merge into one. The clock
+        moves in whole minutes, which lets a busy group be summed up before the shuffle.
+        """
+        clock = window_start(shift("received_at", -(self.lateness + self.shard_lag)), MINUTE)
+        timed = self.watermarked(rows.withColumns({"clock": clock, "window_end": minute_end}), "clock", timedelta(0))
+        open_for = F.make_interval(secs=or_zero(F.unix_seconds("window_end") - F.unix_seconds("clock")))
+        return timed.groupBy(*keys, "window_end", F.session_window("clock", open_for))
+
+    def closed_play_counts(self, events: DataFrame) -> DataFrame:
+        """The final ``play_count`` of each content and minute. Late plays are reported and left out."""
+        watched = events.observe("lateness", F.count_if(is_play() & is_late(self.lateness)).alias("late_plays"))
+        minutes = self.by_closing_minute(watched, F.when(is_play(), self.on_time_minute()), ["content_id"])
+        return minutes.agg(F.count("*").alias("play_count")).drop("session_window")
