@@ -27,7 +27,7 @@ def overlap_sketch(token: ColumnOrName) -> Column:
 def jaccard(first: ColumnOrName, second: ColumnOrName) -> Column:
     """Users in both theta sketches over users in either; 0 if both are empty."""
     both = F.theta_sketch_estimate(F.theta_intersection(first, second))
-    either = F.theta_sketch_estimate(F.theta_union(first, second, LOG2_SKETCH_SIZE + 2))
+    either = F.theta_sketch_estimate(first) + F.theta_sketch_estimate(second) - both
     return F.least(or_zero(F.try_divide(both, either)), F.lit(1.0))
 
 

@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from viewtide.functions.columns import or_zero
 from viewtide.functions.times import DAY, HOUR, slot, slot_start
 from viewtide.operators.events import plays
+from viewtide.operators.ordered import earlier_rows
 from viewtide.session import materialize
 
 _HOURS_PER_DAY = DAY // HOUR
 
+# How many hours back each of a content's levels looks; None is all the way.
+_HORIZONS = (1, 4, _HOURS_PER_DAY, None)
+
 
 def forecast_last_day(events: DataFrame, memory_days: int = 56) -> DataFrame:
     """Predict each hour of the last day for every content that was played before that day.
@@ -20,11 +24,15 @@ def forecast_last_day(events: DataFrame, memory_days: int = 56) -> DataFrame:
     from the rest. It is fitted on up to ``memory_days`` before the last day, and each prediction sees
     only the hours before its own. ``previous_plays`` is returned for comparison.
     """
-    first_day, test_day = events.agg(F.min(slot("received_at", DAY)), F.max(slot("received_at", DAY))).fillna(0).first()
+    day = slot("received_at", DAY)
+    first_day, test_day = events.agg(or_zero(F.min(day)), or_zero(F.max(day))).first()
     test_start = test_day * _HOURS_PER_DAY
-    first_hour = (test_day - min(max(test_day - first_day, 1), memory_days)) * _HOURS_PER_DAY
+    first_hour = test_start - min(max(test_day - first_day, 1), memory_days) * _HOURS_PER_DAY
 
-    series = materialize(_with_features(_hourly_series(events, first_hour, test_start), test_start))
+    counts = plays(events).groupBy("content_id", slot("event_time", HOUR).alias("hour"))
+    counts = materialize(counts.agg(F.count("*").alias("plays")))
+    busyness = _daily_rhythm(counts.where(F.col("hour").between(first_hour, test_start - 1)))
+    series = materialize(_with_signals(_hourly_series(counts, first_hour, test_start), busyness))
     tested = series.where(F.col("hour") >= test_start)
     if tested.isEmpty():
         predicted = tested.withColumn("prediction", F.lit(0.0))
@@ -57,34 +65,41 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _hourly_series(events: DataFrame, first_hour: int, test_start: int) -> DataFrame:
+def _daily_rhythm(counts: DataFrame) -> Column:
+    """How busy the whole service tends to be at the time of day of a row's ``hour``. Always positive."""
+    hour_of_day = F.pmod("hour", F.lit(_HOURS_PER_DAY)).cast("int")
+    totals = [F.sum(F.when(hour_of_day == hour, F.log1p("plays"))) for hour in range(_HOURS_PER_DAY)]
+    return F.get(F.lit([1.0 + (total or 0) for total in counts.agg(*totals).first()]), hour_of_day)
+
+
+def _hourly_series(counts: DataFrame, first_hour: int, test_start: int) -> DataFrame:
     """The ``plays`` of every hour to the end of the test day, zeros included, of contents known before it."""
-    counts = plays(events).groupBy("content_id", slot("event_time", HOUR).alias("hour"))
-    counts = materialize(counts.agg(F.count("*").alias("plays")))
     hours = F.sequence(F.lit(first_hour).cast("long"), F.lit(test_start + _HOURS_PER_DAY - 1))
+    # Counts are few next to the series that they expand into, so a fixed number of tasks shares them.
+    counts = counts.repartition(counts.sparkSession.sparkContext.defaultParallelism, "content_id")
     known = counts.where(F.col("hour") < test_start).select("content_id").distinct()
-    grid = known.withColumn("hour", F.explode(hours))
-    return grid.join(counts, ["content_id", "hour"], "left").fillna(0, ["plays"])
+    return known.withColumn("hour", F.explode(hours)).join(counts, ["content_id", "hour"], "left").fillna(0)
 
 
-def _with_features(series: DataFrame, test_start: int) -> DataFrame:
-    """Add ``signals``: the content's level over several horizons, also scaled to the hour of the day."""
-    series = series.withColumn("hour_of_day", F.pmod("hour", F.lit(_HOURS_PER_DAY)))
-    daily_rhythm = series.where(F.col("hour") < test_start).groupBy("hour_of_day")
-    daily_rhythm = daily_rhythm.agg((1 + F.sum(F.log1p("plays"))).alias("busyness"))
+def _with_signals(series: DataFrame, busyness: Column) -> DataFrame:
+    """Add ``signals``: the content's level over each horizon, as it was and scaled to this time of day."""
     in_time_order = Window.partitionBy("content_id").orderBy("hour")
+    amounts = {"hours": F.lit(1), "plays": F.col("plays"), "logs": F.log1p("plays"), "busyness": busyness}
+    past = earlier_rows(["content_id"], ["hour"])
+    running = series.withColumns({f"past_{name}": F.sum(amount).over(past) for name, amount in amounts.items()})
+
+    def levels(horizon: int | None) -> list[Column]:
+        def total(name: str) -> Column:
+            older = or_zero(F.lag(f"past_{name}", horizon).over(in_time_order)) if horizon else 0
+            return F.col(f"past_{name}") - older
 
-    def levels(since: int) -> list[Column]:
-        past = in_time_order.rowsBetween(since, -1)
-        logs = F.log1p("plays")
-        to_this_hour = F.col("busyness") / F.sum("busyness").over(past)
-        return [F.avg(logs).over(past), F.sum(logs).over(past) * to_this_hour, F.log1p(F.sum("plays").over(past) * to_this_hour)]
+        logs, to_this_hour = total("logs"), busyness / total("busyness")
+        return [logs / total("hours"), logs * to_this_hour, F.log1p(total("plays") * to_this_hour)]
 
-    signals = [or_zero(level) for since in (-1, -4, -_HOURS_PER_DAY, Window.unboundedPreceding) for level in levels(since)]
-    return series.join(F.broadcast(daily_rhythm), "hour_of_day").select(
+    return running.select(
         "content_id",
         "hour",
         "plays",
         F.lag("plays", 1, 0).over(in_time_order).alias("previous_plays"),
-        F.array(*signals).alias("signals"),
+        F.array(*(or_zero(level) for horizon in _HORIZONS for level in levels(horizon))).alias("signals"),
     )

@@ -1,6 +1,7 @@
 """Learning to route questions from hand-labelled examples."""
 
 from datetime import timedelta
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from viewtide.functions.columns import UNKNOWN
 from viewtide.functions.times import HOUR, shift
-from viewtide.operators.questions import ascii_lower, with_route
+from viewtide.operators.joins import lookup
+from viewtide.operators.questions import with_route
 from viewtide.session import cached
 
 _FEATURES = 2**16
@@ -26,11 +28,10 @@ def with_holdout(questions: DataFrame, span: timedelta = 48 * HOUR) -> DataFrame
 def train(questions: DataFrame) -> PipelineModel | None:
     """Fit naive Bayes to the labelled questions that are not held out. None if there are no such rows.
 
-    Questions repeat a lot, so each distinct wording is read once, with its count as its weight.
+    Questions repeat a lot, so each distinct text is read once, with its count as its weight.
     """
     labelled = questions.where(~F.col("held_out") & F.col("reviewed_intent").isNotNull())
-    wordings = labelled.groupBy(_wording().alias("wording"), "reviewed_intent").count()
-    with cached(wordings.withColumn("terms", _terms(F.col("wording")))) as examples:
+    with cached(_with_terms(labelled.groupBy("query_text", "reviewed_intent").count())) as examples:
         if examples.isEmpty():
             return None
         labels = StringIndexer(inputCol="reviewed_intent", outputCol="label", stringOrderType="alphabetAsc")
@@ -47,9 +48,10 @@ def predict(model: PipelineModel | None, questions: DataFrame) -> DataFrame:
     """Add ``predicted_intent`` and the model's ``confidence`` in it. Without a model, all are unknown."""
     if model is None:
         return questions.withColumns({"predicted_intent": F.lit(UNKNOWN), "confidence": F.lit(0.0)})
-    scored = model.transform(questions.withColumn("terms", _terms(_wording())))
-    confidence = F.array_max(vector_to_array(F.col("probability")))
-    return scored.select(*questions.columns, "predicted_intent", confidence.alias("confidence"))
+    questions = questions.fillna("", ["query_text"])
+    scored = model.transform(_with_terms(questions.select("query_text").distinct()))
+    confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
+    return lookup(questions, scored.select("query_text", "predicted_intent", confidence), ["query_text"])
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:
@@ -66,13 +68,13 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _wording() -> Column:
-    """The text without ASCII case, punctuation or particular numbers, its words set off by spaces."""
-    text = F.concat(F.lit(" "), ascii_lower(F.coalesce("query_text", F.lit(""))), F.lit(" "))
-    return F.regexp_replace(F.regexp_replace(text, "[0-9]+", "0"), r"[^\p{L}\p{M}0]+", " ")
+def _with_terms(texts: DataFrame) -> DataFrame:
+    """Add ``terms``: words, pairs of words, and runs of four characters, which survive typos.
 
-
-def _terms(wording: Column) -> Column:
-    """Words, pairs of words, and runs of four characters, which survive typos and need no word breaks."""
+    ASCII case, punctuation, spacing and the values of numbers make no difference to them.
+    """
+    lowered = F.translate(F.coalesce("query_text", F.lit("")), ascii_uppercase, ascii_lowercase)
+    padded = F.concat(F.lit(" "), F.regexp_replace(lowered, "[0-9]+", "0"), F.lit(" "))
     patterns = ("(?=( [^ ]+ ))", "(?=( [^ ]+ [^ ]+ ))", "(?=(.{4}))")
-    return F.concat(*(F.regexp_extract_all(wording, F.lit(pattern)) for pattern in patterns))
+    terms = F.concat(*(F.regexp_extract_all("words", F.lit(pattern)) for pattern in patterns))
+    return texts.withColumn("words", F.regexp_replace(padded, r"[^\p{L}\p{M}0]+", " ")).withColumn("terms", terms)

@@ -23,14 +23,16 @@ def assign_segments(mix: DataFrame, segments: int = 4, attempts: int = 3) -> Dat
 
     Many users have the same mix, so the model sees each distinct mix once, weighted by its users.
     """
-    users = materialize(mix).withColumn("features", array_to_vector(F.array(*SHARES)))
-    with cached(users.groupBy(*SHARES).agg(F.first("features").alias("features"), F.count("*").alias("users"))) as points:
-        if points.isEmpty():
-            return mix.withColumn("segment", F.lit(0))
-        k_means = KMeans(k=segments, weightCol="users", predictionCol="segment", maxIter=100)
+    features = array_to_vector(F.array(*SHARES))
+    users = materialize(mix)
+    with cached(users.groupBy(*SHARES).count().withColumn("features", features)) as points:
+        clusters = min(segments, points.count())
+        if clusters < 2:
+            return users.withColumn("segment", F.lit(0))
+        k_means = KMeans(k=clusters, weightCol="count", predictionCol="segment", maxIter=100)
         models = [k_means.fit(points, {k_means.seed: seed}) for seed in range(attempts)]
         best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(users).drop("features")
+    return best.transform(users.withColumn("features", features)).drop("features")
 
 
 def segment_profiles(members: DataFrame) -> DataFrame:

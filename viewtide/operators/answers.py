@@ -1,7 +1,5 @@
 """Wording answers from templates, so that every figure in an answer comes from its evidence."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,60 +18,51 @@ def word_answers(questions: DataFrame, board: DataFrame, log: DataFrame) -> Data
     A question that names a title is answered about that title, which is returned as ``subject``. Others
     get the first few entries of their evidence, or as many as they ask for, as in "top five".
     """
-    entry = F.struct("position", "content_id", "play_count", "drop_percent")
-    evidence = current_evidence(board, log).groupBy("intent").agg(ranked_list(entry).alias("evidence"))
-    subject = F.lower(F.regexp_substr("query_text", F.lit(r"(?i)\bshow_[0-9]+")))
-    about_subject = F.get(F.filter("evidence", lambda item: item["content_id"] == F.col("subject")), 0)
+    listed = F.concat(
+        _by_intent("Trending now: ", "Latest drops: "),
+        F.array_join(F.slice("mentions", 1, _entries_asked_for()), ", "),
+        F.lit("."),
+    )
+    not_listed = _by_intent(" is not in the top ten. ", " is not among the latest drops. ")
+    place = F.array_position("titles", F.col("subject")).cast("int")
     answer = (
-        F.when(F.col("intent") == FETCH_TRENDING, _trending_answer())
-        .when(F.col("intent") == DETECT_ANOMALY, _anomaly_answer())
-        .otherwise(FALLBACK_ANSWER)
+        F.when(F.col("tool").isNull(), FALLBACK_ANSWER)
+        .when(F.col("titles").isNull(), _by_intent("Nothing is trending now.", "No drops have been logged."))
+        .when(F.col("subject").isNull(), listed)
+        .when(place > 0, F.element_at("sentences", place))
+        .otherwise(F.concat("subject", not_listed, listed))
     )
     return (
         with_route(questions)
-        .join(F.broadcast(evidence), "intent", "left")
-        .withColumn("subject", subject)
-        .withColumn("match", about_subject)
+        .join(F.broadcast(_phrases(current_evidence(board, log))), "intent", "left")
+        .withColumn("subject", F.lower(F.regexp_substr("query_text", F.lit(r"(?i)\bshow_[0-9]+"))))
         .select("question_id", "intent", "tool", "subject", answer.alias("answer"))
     )
 
 
-def _trending_answer() -> Column:
-    def plays(item: Column) -> Column:
-        return F.concat(item["play_count"], F.when(item["play_count"] == 1, " play").otherwise(" plays"))
-
-    listed = _listed(plays)
-    match = F.col("match")
-    return (
-        F.when(F.col("evidence").isNull(), "Nothing is trending right now.")
-        .when(match.isNotNull(), F.format_string("%s is number %d, with %s.", "subject", match["position"], plays(match)))
-        .when(F.col("subject").isNull(), F.format_string("Trending now: %s.", listed))
-        .otherwise(F.format_string("%s is not in the top ten. Trending now: %s.", "subject", listed))
+def _phrases(evidence: DataFrame) -> DataFrame:
+    """One row per intent, with each title worded once as an item of a list and once as a sentence."""
+    title = F.coalesce("content_id", F.lit("an unnamed title"))
+    plays = F.concat("play_count", F.when(F.col("play_count") == 1, " play").otherwise(" plays"))
+    fall = F.coalesce(F.concat(F.lit("down "), "drop_percent", F.lit("%")), F.lit("size unknown"))
+    sentence = _by_intent(
+        F.format_string("%s is number %d, with %s.", title, "position", plays),
+        F.format_string("%s dropped in the last hour (%s).", title, fall),
     )
-
-
-def _anomaly_answer() -> Column:
-    def fall(item: Column) -> Column:
-        return F.coalesce(F.concat(F.lit("down "), item["drop_percent"], F.lit("%")), F.lit("size unknown"))
-
-    listed = _listed(fall)
-    match = F.col("match")
-    return (
-        F.when(F.col("evidence").isNull(), "No drops were logged in the last hour.")
-        .when(match.isNotNull(), F.format_string("%s dropped in the last hour (%s).", "subject", fall(match)))
-        .when(F.col("subject").isNull(), F.format_string("Latest drops: %s.", listed))
-        .otherwise(F.format_string("%s is not among the latest drops: %s.", "subject", listed))
+    return evidence.groupBy("intent").agg(
+        ranked_list(title).alias("titles"),
+        ranked_list(F.format_string("%s (%s)", title, _by_intent(plays, fall))).alias("mentions"),
+        ranked_list(sentence).alias("sentences"),
     )
 
 
-def _listed(measure: Callable[[Column], Column]) -> Column:
-    """The first entries of the evidence as text, each with its ``measure`` in brackets."""
-    pattern = rf"(?i)\b(?:top|last|latest)\s+([1-9][0-9]?|{'|'.join(_NUMBER_WORDS)})\b(?!\s*(?:min|hour|day))"
-    number = F.lower(F.regexp_extract("query_text", pattern, 1))
-    asked_for = F.coalesce(number.try_cast("int"), F.nullif(F.array_position(F.lit(_NUMBER_WORDS), number), F.lit(0)))
-    entries = F.slice("evidence", 1, F.coalesce(asked_for, F.lit(_ENTRIES_UNLESS_ASKED)).cast("int"))
+def _by_intent(trending: Column | str, anomaly: Column | str) -> Column:
+    return F.when(F.col("intent") == FETCH_TRENDING, trending).when(F.col("intent") == DETECT_ANOMALY, anomaly)
 
-    def described(item: Column) -> Column:
-        return F.format_string("%s (%s)", F.coalesce(item["content_id"], F.lit("an unnamed title")), measure(item))
 
-    return F.array_join(F.transform(entries, described), ", ")
+def _entries_asked_for() -> Column:
+    numbers = "|".join(["[1-9][0-9]?", *_NUMBER_WORDS])
+    pattern = rf"(?i)\b(?:top|last|latest)\s+({numbers})\b(?!\s*(?:min|hour|day))"
+    number = F.lower(F.regexp_extract("query_text", pattern, 1))
+    spelled_out = F.nullifzero(F.array_position(F.lit(_NUMBER_WORDS), number)).cast("int")
+    return F.coalesce(number.try_cast("int"), spelled_out, F.lit(_ENTRIES_UNLESS_ASKED))

@@ -1,7 +1,6 @@
 """Who is watching: active users, reach, overlap and retention, exactly or from sketches."""
 
 from datetime import timedelta
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -96,23 +95,28 @@ def population_cube(events: DataFrame) -> DataFrame:
     """Daily events and exact users for every combination of region, device type and event type.
 
     A column that is rolled up holds "*", and sets its bit in ``rolled_up``: 4, 2 and 1 in that order.
-    Events are folded per user before they are repeated for the eight combinations.
+    Events are first folded into each user's few cells of a day. These are brought together, so that
+    repeating them for the eight combinations and merging them again needs no further shuffle.
     """
-    labels = [or_unknown(name).alias(name) for name in CUBE_DIMENSIONS]
-    per_user = (
+    user_day = ["event_day", "user_id_token"]
+    cells = (
         with_event_time(events)
-        .groupBy(utc_day("event_time").alias("event_day"), "user_id_token", *labels)
+        .withColumn("event_day", utc_day("event_time"))
+        .groupBy(*user_day, *(or_unknown(name).alias(name) for name in CUBE_DIMENSIONS))
         .agg(F.count("*").alias("events"))
     )
-    always = ["event_day", "user_id_token"]
-    sizes = range(len(CUBE_DIMENSIONS) + 1)
-    subsets = [[*always, *kept] for size in sizes for kept in combinations(CUBE_DIMENSIONS, size)]
+    labels = {
+        name: F.when(F.bit_get("rolled_up", F.lit(bit)) == 1, ALL).otherwise(F.col(name))
+        for bit, name in enumerate(reversed(CUBE_DIMENSIONS))
+    }
     return (
-        per_user.groupingSets(subsets, *always, *CUBE_DIMENSIONS)
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), F.sum("events").alias("events"))
+        cells.repartition(*user_day)
+        .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(CUBE_DIMENSIONS))))))
+        .withColumns(labels)
+        .groupBy(*user_day, "rolled_up", *CUBE_DIMENSIONS)
+        .agg(F.sum("events").alias("events"))
         .groupBy("event_day", "rolled_up", *CUBE_DIMENSIONS)
         .agg(F.sum("events").alias("event_count"), F.count("user_id_token").alias("users"))
-        .fillna(ALL, list(CUBE_DIMENSIONS))
     )
 
 
@@ -130,8 +134,10 @@ def audience_overlaps(events: DataFrame, n: int = 100) -> DataFrame:
         .agg(overlap_sketch("user_id_token").alias("sketch"))
     )
     partners = audiences.toDF("partner_id", "partner_position", "partner_sketch")
+    positions = events.sparkSession.range(2, n + 1).select(F.col("id").cast("int").alias("position"))
     return (
-        audiences.withColumn("partner_position", F.explode(F.sequence(F.lit(0), F.col("position") - 1)))
+        positions.withColumn("partner_position", F.explode(F.sequence(F.lit(1), F.col("position") - 1)))
+        .join(F.broadcast(audiences), "position")
         .join(F.broadcast(partners), "partner_position")
         .select(
             F.least("content_id", "partner_id").alias("content_a"),

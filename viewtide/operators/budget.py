@@ -50,12 +50,13 @@ def ledger(
     requests: DataFrame,
     policy: BudgetPolicy = DEFAULT_POLICY,
     opening_balances: DataFrame | None = None,
+    work_dir: str | None = None,
     page_size: int = PAGE_SIZE,
 ) -> DataFrame:
     """Decide each user's requests in time order, adding ``granted``, ``budget_consumed`` and ``remaining``.
 
     Repeated rows count once and requests without a token are left out. A user who is not in
-    ``opening_balances`` starts with the whole budget.
+    ``opening_balances`` starts with the whole budget. The result reads working tables in ``work_dir``.
     """
     pending = _decidable(requests).withColumn("cost", _units(F.lit(policy.cost)))
     if opening_balances is None:
@@ -66,7 +67,7 @@ def ledger(
 
     granted = F.col("available") >= F.col("cost")
     consumed = or_zero(F.when(granted, F.col("cost")))
-    return _with_available_balance(pending, policy, page_size).select(
+    return _with_available_balance(pending, policy, work_dir, page_size).select(
         *BUDGET_REQUESTS.names,
         granted.alias("granted"),
         (consumed / _UNITS).alias("budget_consumed"),
@@ -115,7 +116,7 @@ def compare_policies(requests: DataFrame, cost_percents: Sequence[int] = (5, 10,
         "query_time",
         rows_of(*({"cost_percent": F.lit(cost), "cost": _units(F.lit(cost / 100))} for cost in cost_percents)),
     )
-    sliding = _with_available_balance(priced.withColumns(_no_balance()), DEFAULT_POLICY, PAGE_SIZE)
+    sliding = _with_available_balance(priced.withColumns(_no_balance()), DEFAULT_POLICY)
     sliding = sliding.groupBy(*_ACCOUNT, "cost_percent", F.lit("sliding").alias("renewal")).agg(
         F.count("*").alias("requests"), F.count_if(F.col("available") >= F.col("cost")).alias("grants")
     )
@@ -155,7 +156,9 @@ def _no_balance() -> dict[str, Column]:
     return {"balance": F.lit(0).cast("long"), "expires_at": F.lit(None).cast("timestamp")}
 
 
-def _with_available_balance(pending: DataFrame, policy: BudgetPolicy, page_size: int) -> DataFrame:
+def _with_available_balance(
+    pending: DataFrame, policy: BudgetPolicy, work_dir: str | None = None, page_size: int = PAGE_SIZE
+) -> DataFrame:
     """Replace the opening ``balance`` and ``expires_at`` of requests by the amount ``available`` to each.
 
     A pass takes the next page of every account's requests and walks through it. For nearly all accounts
@@ -174,13 +177,13 @@ def _with_available_balance(pending: DataFrame, policy: BudgetPolicy, page_size:
     def after(pages: DataFrame, requests: DataFrame) -> DataFrame:
         return lookup(requests.select(*request_columns), unfinished(pages), _ACCOUNT, "inner").where(is_after_page)
 
-    passes = [materialize(_walk_next_page(pending, details, policy, page_size))]
+    passes = [materialize(_walk_next_page(pending, details, policy, page_size), work_dir)]
     backlog = None
     while not unfinished(passes[-1]).isEmpty():
         if backlog is None:
-            backlog = materialize(after(passes[0], pending))
+            backlog = materialize(after(passes[0], pending), work_dir)
         undecided = after(passes[-1], backlog).where(~is_locked_out)
-        passes.append(materialize(_walk_next_page(undecided, details, policy, page_size)))
+        passes.append(materialize(_walk_next_page(undecided, details, policy, page_size), work_dir))
 
     pages = reduce(DataFrame.unionByName, passes)
     walked = pages.select(*_ACCOUNT, F.inline(F.arrays_zip("page", "available")))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from viewtide.functions.columns import ColumnOrName, as_column, or_zero, whole_quotient
 from viewtide.functions.times import MINUTE, slot, slot_start, window_end
 from viewtide.operators.events import SEGMENT_DIMENSIONS, per_segment, plays
+from viewtide.operators.joins import shared
 
 
 @dataclass(frozen=True)
@@ -143,11 +144,9 @@ def explain_drops(events: DataFrame, rule: DropRule = DEFAULT_RULE) -> DataFrame
 
     A segment that gained plays has a negative ``loss_share``. The shares of a dimension sum to 1.
     """
-    cells = (
-        plays(events)
-        .groupBy("content_id", window_end("event_time", MINUTE).alias("minute_end"), *SEGMENT_DIMENSIONS)
-        .agg(F.count("*").alias("plays"))
-    )
+    minute_end = window_end("event_time", MINUTE).alias("minute_end")
+    cells = plays(events).groupBy("content_id", minute_end, *SEGMENT_DIMENSIONS)
+    cells = shared(cells.agg(F.count("*").alias("plays")), "minute_end")
     counts = cells.groupBy("content_id", F.col("minute_end").alias("window_end"))
     counts = counts.agg(F.sum("plays").alias("play_count"))
     drops = find_drops(counts.withColumn("minutes", F.collect_list("window_end").over(rule.history())), rule)

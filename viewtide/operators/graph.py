@@ -1,4 +1,4 @@
-"""Graph algorithms as repeated joins, with lineage cut by reliable checkpoints."""
+"""Graph algorithms as repeated joins, with lineage cut by working tables on shared storage."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from viewtide.operators.joins import lookup
 from viewtide.session import materialize
 
 _STEPS_PER_CHECKPOINT = 8
+_HUB = -1
 
 # The hub keeps half of its score at each step. That changes no result, and it stops scores from
 # swinging back and forth in a graph where most nodes have no outgoing edge.
@@ -25,57 +26,56 @@ def page_rank(
     Every even hand-out is routed through one extra node, the hub. A step is then a single join and sum
     that needs no grand total, so that several steps run between two checkpoints.
     """
-    nodes = materialize(nodes.select("node"))
-    node_count = nodes.count()
+    vertices = materialize(nodes.select("node", F.monotonically_increasing_id().alias("vertex")))
+    node_count = vertices.count()
     if node_count == 0:
-        return nodes.withColumn("score", F.lit(0.0))
+        return vertices.select("node", F.lit(0.0).alias("score"))
 
-    transitions = materialize(_transitions(nodes, edges, node_count, damping))
-    scores = nodes.select(F.struct("node").alias("vertex"), F.lit(1.0 / node_count).alias("score"))
+    transitions = materialize(_transitions(vertices, edges, node_count, damping))
+    scores = vertices.select("vertex", F.lit(1.0 / node_count).alias("score"))
+    change = F.sum(F.abs(F.col("score") - F.col("previous")))
+    total_without_hub = F.sum(F.when(F.col("vertex") != _HUB, F.col("score")))
     for _ in range(0, max_steps, _STEPS_PER_CHECKPOINT):
-        for _ in range(_STEPS_PER_CHECKPOINT - 1):
-            scores = _hand_out(scores, transitions).groupBy("vertex").agg(F.sum("score").alias("score"))
-        scores = materialize(
-            _hand_out(scores, transitions)
-            .unionByName(scores.withColumnRenamed("score", "previous"), allowMissingColumns=True)
-            .groupBy("vertex")
-            .agg(F.sum("score").alias("score"), F.sum("previous").alias("previous"))
-        )
-        is_real = F.col("vertex.node").isNotNull()
-        moved, total = scores.agg(
-            F.sum(F.abs(F.col("score") - F.col("previous"))), F.sum(F.when(is_real, F.col("score")))
-        ).first()
+        scores = materialize(_advance(scores, transitions, _STEPS_PER_CHECKPOINT))
+        moved, total = scores.agg(change, total_without_hub).first()
         if moved < tolerance:
-            return scores.where(is_real).select("vertex.node", (F.col("score") / total).alias("score"))
+            return vertices.join(scores, "vertex").select("node", (F.col("score") / total).alias("score"))
     raise RuntimeError(f"PageRank did not converge in {max_steps} steps")
 
 
-def _transitions(nodes: DataFrame, edges: DataFrame, node_count: int, damping: float) -> DataFrame:
-    """The ``share`` of its score that each ``vertex`` hands to each ``receiver``. The hub's node is null."""
-    edges = edges.withColumnRenamed("source", "node")
-    out_weights = edges.groupBy("node").agg(F.sum("weight").alias("out_weight"))
-    vertex = F.struct("node")
-    hub = F.struct(F.lit(None).cast(nodes.schema["node"].dataType).alias("node"))
-
-    along_edges = lookup(edges, out_weights, ["node"]).select(
-        vertex.alias("vertex"),
-        F.struct(F.col("target").alias("node")).alias("receiver"),
-        (damping * F.col("weight") / F.col("out_weight")).alias("share"),
+def _transitions(vertices: DataFrame, edges: DataFrame, node_count: int, damping: float) -> DataFrame:
+    """The ``share`` of its score that each ``vertex`` hands to each ``receiver``, the hub included."""
+    out_weights = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
+    givers = vertices.withColumnRenamed("node", "source").join(out_weights, "source", "left")
+    numbered = lookup(lookup(edges, givers, ["source"]), vertices.toDF("target", "receiver"), ["target"])
+    along_edges = numbered.select(
+        "vertex", "receiver", (damping * F.col("weight") / F.col("out_weight")).alias("share")
     )
+    vertex, hub = F.col("vertex"), F.lit(_HUB).cast("long")
     spread_evenly = F.when(F.col("out_weight").isNull(), 1.0).otherwise(1 - damping)
-    through_hub = nodes.join(out_weights, "node", "left").select(
+    through_hub = givers.select(
         rows_of(
             {"vertex": vertex, "receiver": hub, "share": spread_evenly},
             {"vertex": hub, "receiver": vertex, "share": F.lit((1 - _HUB_KEEPS) / node_count)},
         )
     )
-    kept = nodes.limit(1).select(hub.alias("vertex"), hub.alias("receiver"), F.lit(_HUB_KEEPS).alias("share"))
-    return along_edges.unionByName(through_hub).unionByName(kept)
+    kept = vertices.sparkSession.range(1).select(hub, hub, F.lit(_HUB_KEEPS))
+    return along_edges.union(through_hub).union(kept)
+
+
+def _advance(scores: DataFrame, transitions: DataFrame, steps: int) -> DataFrame:
+    """The ``score`` of each vertex after some steps, beside its ``previous`` one."""
+    handed_out = [F.col("receiver").alias("vertex"), (F.col("share") * F.col("score")).alias("score")]
+    total = F.sum("score").alias("score")
 
+    def received(current: DataFrame) -> DataFrame:
+        return transitions.join(current.hint("shuffle_hash"), "vertex").select(*handed_out)
 
-def _hand_out(scores: DataFrame, transitions: DataFrame) -> DataFrame:
-    handed = transitions.join(scores.hint("shuffle_hash"), "vertex")
-    return handed.select(F.col("receiver").alias("vertex"), (F.col("share") * F.col("score")).alias("score"))
+    for _ in range(steps - 1):
+        scores = received(scores).groupBy("vertex").agg(total)
+    previous = scores.select("vertex", F.col("score").alias("previous"))
+    both = received(scores).unionByName(previous, allowMissingColumns=True)
+    return both.groupBy("vertex").agg(total, F.sum("previous").alias("previous"))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

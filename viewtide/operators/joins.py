@@ -3,13 +3,47 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_MOST_SALTED_KEYS = 1000
+_MOST_PARTS = 10_000
+
+
+def shared(aggregate: DataFrame, key: str) -> DataFrame:
+    """Prepare an aggregate that several branches of a plan read, some of them in a join on ``key``.
+
+    Spark pushes a not-null filter under the joining branches only. They then differ from the others,
+    and the input is scanned and shuffled twice. With the filter on all of them, they share one shuffle.
+    """
+    return aggregate.where(F.col(key).isNotNull())
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` that has few rows for each key.
 
-    Adaptive execution broadcasts the table if it measures small, and otherwise splits the hot
-    partitions of ``rows``. It can split them only when both sides come straight from a shuffle, which
-    a table that was just aggregated on the same keys does not. Rebalancing the table sees to that.
+    Adaptive execution broadcasts the table if it measures small, and otherwise splits the hot partitions
+    of ``rows``. But it holds back whenever the step before or after the join shares its partitioning,
+    and a hot key then ends up in one task. Joining on a hash of the keys as well gives the join a
+    partitioning of its own, so it is always free to do either.
     """
-    return rows.join(table.hint("rebalance"), list(keys), how)
+    key_hash = F.xxhash64(*keys)
+    joined = rows.withColumn("_hash", key_hash).join(table.withColumn("_hash", key_hash), ["_hash", *keys], how)
+    return joined.drop("_hash")
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], rows_per_part: int = 10_000) -> DataFrame:
+    """An inner join that deals out the rows of each busy key over many tasks, at the cost of counting first.
+
+    This is for a join that multiplies its rows, where a partition can look small and still be far too
+    much work. Only the busy keys' rows of ``table`` are repeated.
+    """
+    keys = list(keys)
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_part).alias("_parts"))
+    busiest = sizes.where(F.col("_parts") > 1).orderBy(F.desc("_parts"), *keys).limit(_MOST_SALTED_KEYS)
+    parts = F.least(F.coalesce("_parts", F.lit(1)), F.lit(_MOST_PARTS))
+
+    dealt = rows.join(F.broadcast(busiest), keys, "left")
+    dealt = dealt.withColumn("_part", F.pmod(F.xxhash64(*rows.columns), parts)).drop("_parts")
+    repeated = table.join(F.broadcast(busiest), keys, "left")
+    repeated = repeated.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts")
+    return dealt.join(repeated, [*keys, "_part"]).drop("_part")

@@ -69,15 +69,13 @@ def answer_from_events(requests: DataFrame, events: DataFrame) -> DataFrame:
     instant = ["content_id", "timestamp_ms"]
     marks = plays(events).select(*instant, F.lit(True).alias("is_play"))
     marks = marks.unionByName(ends.select(*instant, F.lit(False).alias("is_play")).dropna())
-    instants = marks.groupBy(*instant).agg(
-        F.count_if("is_play").alias("plays"), F.bool_or(~F.col("is_play")).alias("is_asked")
-    )
+    instants = marks.groupBy(*instant, "is_play").agg(F.count_if("is_play").alias("plays"))
     hour = whole_quotient(F.col("timestamp_ms"), millis(HOUR))
-    totals = with_total_before(instants, ["content_id"], ["timestamp_ms"], hour, "plays").where("is_asked")
+    totals = with_total_before(instants, ["content_id"], ["timestamp_ms", "is_play"], hour, "plays")
 
     difference = or_zero(F.sum(F.col("sign") * F.col("total_before")))
     return (
-        lookup(ends, totals, instant)
+        lookup(ends, totals.where(~F.col("is_play")), instant)
         .groupBy("request_id", "content_id", "range_minutes")
         .agg(F.when(F.col("range_minutes").isNotNull(), difference).alias("play_count"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from viewtide.functions.columns import ColumnOrName, or_zero
-from viewtide.operators.joins import lookup
+from viewtide.operators.joins import shared
 from viewtide.session import materialize
 
 
@@ -40,13 +40,13 @@ def with_total_before(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], slice_of: Column, amount: str
 ) -> DataFrame:
     """Add ``total_before``: the sum of ``amount`` over the key's earlier rows. Keys must not be null."""
-    sliced = rows.withColumn("_slice", slice_of)
+    sliced = shared(rows.withColumn("_slice", slice_of), "_slice")
     slice_keys = [*keys, "_slice"]
     totals = sliced.groupBy(*slice_keys).agg(F.sum(amount).alias(amount))
     carried = or_zero(F.sum(amount).over(earlier_rows(keys, ["_slice"])))
     in_slice = or_zero(F.sum(amount).over(earlier_rows(slice_keys, order)))
     return (
-        lookup(sliced, totals.select(*slice_keys, carried.alias("_carried")), slice_keys, "inner")
+        sliced.join(totals.select(*slice_keys, carried.alias("_carried")), slice_keys)
         .withColumn("total_before", F.col("_carried") + in_slice)
         .drop("_slice", "_carried")
     )
@@ -54,7 +54,7 @@ def with_total_before(
 
 def with_position(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Number all rows from 1 in ``position``. Each task sorts one range of them."""
-    # Range bounds are sampled, so they are fixed by a checkpoint before two branches rely on them.
+    # Range bounds are sampled, so they are fixed by a working table before two branches rely on them.
     ranged = rows.repartitionByRange(*order).withColumns({"_range": F.spark_partition_id(), "_one": F.lit(1)})
     counted = with_total_before(materialize(ranged), [], order, F.col("_range"), "_one")
     return counted.withColumn("position", F.col("total_before") + 1).drop("_range", "_one", "total_before")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.operators.events import with_event_time
-from viewtide.operators.joins import lookup
+from viewtide.operators.joins import salted_join
 from viewtide.sources.schemas import EVENT_TYPES
 
 _EVENT_COLUMNS = ("event_id", "event_type", "content_id", "timestamp_ms")
@@ -21,14 +21,10 @@ def serve_history(decisions: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def _own_events(grants: DataFrame, events: DataFrame) -> DataFrame:
-    """One row per grant and earlier event, or one empty row for a grant that has none.
-
-    The budget itself bounds the grants per user, so the join is driven from the events, where a user
-    with very many of them can be split over tasks.
-    """
-    owned = with_event_time(events).withColumnRenamed("user_id_token", "user_token")
+    """One row per grant and earlier event, or one empty row for a grant that has none."""
+    owned = with_event_time(events).select(F.col("user_id_token").alias("user_token"), "event_time", *_EVENT_COLUMNS)
     found = (
-        lookup(owned, grants, ["user_token"], "inner")
+        salted_join(owned, grants, ["user_token"])
         .where(F.col("event_time") <= F.col("query_time"))
         .select("request_id", *_EVENT_COLUMNS, F.lit(1).cast("long").alias("event_count"))
     )

@@ -24,7 +24,7 @@ from viewtide.functions.times import (
     window_start,
 )
 from viewtide.operators.events import latest_arrival, per_segment, plays
-from viewtide.operators.joins import lookup
+from viewtide.operators.joins import lookup, shared
 from viewtide.operators.ranking import most_played_first, top_n, top_n_over_spans, top_n_per_group
 
 SLIDING_RANGES = {"last_5m": 5 * MINUTE, "last_1h": HOUR}
@@ -175,7 +175,7 @@ def top_per_segment(events: DataFrame, n: int = 10) -> DataFrame:
 def rank_changes(events: DataFrame, n: int = 10) -> DataFrame:
     """Compare each played hour's top ``n`` with the hour before, giving exact positions even beyond ``n``."""
     hourly = plays(events).groupBy(slot("event_time", HOUR).alias("hour"), "content_id")
-    hourly = hourly.agg(F.count("*").alias("play_count"))
+    hourly = shared(hourly.agg(F.count("*").alias("play_count")), "hour")
     leaders = top_n_per_group(hourly, ["hour"], n, most_played_first())
     nearby_hours = F.explode(F.sequence(F.col("hour") - 1, F.col("hour") + 1))
     followed = leaders.select(nearby_hours.alias("hour"), "content_id")

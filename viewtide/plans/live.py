@@ -22,7 +22,7 @@ from viewtide.plans.shared_sql import (
     utc,
 )
 from viewtide.session import fresh_folder
-from viewtide.sources.datasets import load
+from viewtide.sources.datasets import dataset_path, load
 from viewtide.sources.feeds import MessageFolder
 from viewtide.sources.schemas import ALERT, ANOMALY_LOG
 from viewtide.streaming.alerts import AlertImpactJob, AlertLogJob, DropToLogChain
@@ -208,7 +208,7 @@ def stream_alert_impact(spark: SparkSession, data_dir: str, output_dir: str | No
         AlertImpactJob,
         load(spark, data_dir, "alert_messages"),
         order_by="message_id",
-        events=load(spark, data_dir, "playback_events"),
+        archive_path=dataset_path(data_dir, "playback_events"),
         impact_path=f"{output_dir or fresh_folder(spark, 'alert-impact')}/impact",
     )
     return job.impact.read()

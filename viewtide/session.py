@@ -61,12 +61,16 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/viewtide/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, which cuts their lineage and survives lost executors."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a working table under ``folder``, by default in the shared folder.
+
+    This cuts their lineage and survives lost executors. Unlike ``checkpoint()``, it also gives Spark
+    their true size to plan with, and lets later steps read only the columns that they need.
+    """
+    spark = rows.sparkSession
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else fresh_folder(spark, "working")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -5,6 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from viewtide.sources.schemas import DATASETS
 
 
+def dataset_path(data_dir: str, name: str) -> str:
+    """Where a dataset lies. It may be one Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with the dataset's declared schema."""
-    return spark.read.schema(DATASETS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read a dataset with its declared schema."""
+    return spark.read.schema(DATASETS[name]).parquet(dataset_path(data_dir, name))

@@ -14,11 +14,12 @@ from viewtide.operators.anomaly_log import log_entries
 from viewtide.operators.drops import DEFAULT_RULE, DropRule
 from viewtide.operators.impact import with_recent_audience
 from viewtide.sources.feeds import Feed, MessageFolder, StartPosition
+from viewtide.sources.schemas import PLAYBACK_EVENTS
 from viewtide.sources.stores import anomaly_table
 from viewtide.sources.tables import Table
 from viewtide.streaming.drops import DropAlertJob
 from viewtide.streaming.inputs import alert_stream
-from viewtide.streaming.job import StreamJob
+from viewtide.streaming.job import StreamJob, watch
 
 
 @dataclass(kw_only=True)
@@ -51,9 +52,12 @@ class AlertLogJob(StreamJob):
 
 @dataclass(kw_only=True)
 class AlertImpactJob(StreamJob):
-    """Store each alert with the plays, viewers and leading region of its content just before it."""
+    """Store each alert with the plays, viewers and leading region of its content just before it.
 
-    events: DataFrame
+    The event archive at ``archive_path`` is listed anew for each batch, so it may grow meanwhile.
+    """
+
+    archive_path: str
     impact_path: str
     lookback: timedelta = 5 * MINUTE
 
@@ -68,7 +72,8 @@ class AlertImpactJob(StreamJob):
     def write(self, batch: DataFrame, write_id: str) -> None:
         # Literal bounds let the scan skip all of the archive that this batch can't concern.
         first_ms, last_ms = batch.agg(F.min(F.unix_millis("window_end")), F.max(F.unix_millis("window_end"))).first()
-        concerned = self.events.where(F.col("timestamp_ms").between(first_ms - millis(self.lookback), last_ms))
+        archive = self.spark.read.schema(PLAYBACK_EVENTS).parquet(self.archive_path)
+        concerned = archive.where(F.col("timestamp_ms").between(first_ms - millis(self.lookback), last_ms))
         self.impact.write(with_recent_audience(batch, concerned, self.lookback), write_id)
 
 
@@ -115,11 +120,11 @@ class DropToLogChain:
     def start(self, every: timedelta = 5 * SECOND) -> tuple[StreamingQuery, StreamingQuery]:
         return self.detector.start(every), self.logger.start(every)
 
+    def follow(self, every: timedelta = 5 * SECOND) -> Counter[str]:
+        return watch(*self.start(every))
+
     def catch_up(self) -> Counter[str]:
-        return self.detector.catch_up() + self._log_alerts()
+        return self.detector.catch_up() + self.logger.catch_up()
 
     def finish(self) -> Counter[str]:
-        return self.detector.finish() + self._log_alerts()
-
-    def _log_alerts(self) -> Counter[str]:
-        return Counter(logged_alerts=self.logger.catch_up()["messages"])
+        return self.detector.finish() + self.logger.catch_up()

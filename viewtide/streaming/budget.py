@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.operators.budget import DEFAULT_POLICY, BudgetPolicy, closing_balances, ledger
+from viewtide.sources.folders import Folder
 from viewtide.sources.stores import audit_table, balance_table
 from viewtide.sources.tables import Table
 from viewtide.streaming.job import StreamJob
@@ -42,7 +43,9 @@ class PrivacyBudgetJob(StreamJob):
 
     def write(self, batch: DataFrame, write_id: str) -> None:
         if not self.audit.has_write(write_id):
-            self.audit.write(ledger(self._undecided(batch), self.policy, self.balances.read()), write_id)
+            with Folder.scratch(self.spark, "ledger") as scratch:
+                decisions = ledger(self._undecided(batch), self.policy, self.balances.read(), scratch.path)
+                self.audit.write(decisions, write_id)
         # Balances follow from the recorded decisions, so a stop between the two writes loses nothing.
         self.balances.write(closing_balances(self.audit.rows_written_by(write_id), self.policy), write_id)
 

@@ -30,7 +30,7 @@ def event_stream(stream: DataFrame) -> DataFrame:
 
 def alert_stream(stream: DataFrame) -> DataFrame:
     """The usable alerts of a feed of raw messages."""
-    counters = F.count("*").alias("messages"), F.count("reject_reason").alias("rejected_messages")
+    counters = F.count("*").alias("alert_messages"), F.count("reject_reason").alias("rejected_alerts")
     alerts = decode_alerts(stream).observe("feed", *counters).where(F.col("reject_reason").isNull())
     return alerts.drop("payload", "reject_reason")
 

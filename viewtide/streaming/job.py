@@ -10,6 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from viewtide.functions.times import DAY, LAST_VALID_MS, SECOND, duration, millis
 from viewtide.session import cached, settings
@@ -21,6 +22,7 @@ logger = logging.getLogger(__name__)
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _END_OF_TIME_MS = LAST_VALID_MS + millis(365 * DAY)
 _POLL_SECONDS = 10
+_MOST_BATCH_PARTITIONS = 100_000
 
 # Unless the session says otherwise, state is kept off the heap and checkpointed incrementally, and
 # each task merges its own part of a session window, so that a busy user isn't shuffled row by row.
@@ -62,9 +64,13 @@ class StreamJob(ABC):
         """Set up the job's tables before each start. Most jobs need nothing here."""
 
     def start(self, every: timedelta = 5 * SECOND) -> StreamingQuery:
-        """Run until stopped. Pass the query to :func:`watch` to have its counters logged."""
+        """Start in the background, with a micro-batch ``every`` so often."""
         return self._start(processingTime=duration(every))
 
+    def follow(self, every: timedelta = 5 * SECOND) -> Counter[str]:
+        """Run until the query is stopped or fails, logging its counters along the way."""
+        return watch(self.start(every))
+
     def catch_up(self) -> Counter[str]:
         """Process what the feed holds now and stop. Open windows stay open for the next start."""
         return watch(self._start(availableNow=True))
@@ -107,32 +113,44 @@ class StreamJob(ABC):
 
         self.prepare()
         output = self.transform(self.feed.stream(self.spark, self.start_at, checkpoint))
-        writer = output.writeStream.queryName(f"{type(self).__name__}-{job_id}").foreachBatch(write_batch)
+        # A batch that remembers its partitioning misses its cache when it is joined to itself, and the
+        # stateful step then runs twice. Coalescing makes it forget, without moving any rows.
+        writer = output.coalesce(_MOST_BATCH_PARTITIONS).writeStream.foreachBatch(write_batch)
+        writer = writer.queryName(f"{type(self).__name__}-{job_id}")
         stream_settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
         stream_settings[_SHUFFLE_PARTITIONS] = str(self.state_partitions or shuffle_partitions)
         with settings(self.spark, stream_settings):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoint}/stream")
 
 
-def watch(query: StreamingQuery) -> Counter[str]:
-    """Wait for a job to stop, logging the counters of each micro-batch, and return their totals.
+def watch(*queries: StreamingQuery) -> Counter[str]:
+    """Log the counters of each micro-batch until one of the queries ends. Stop the rest, and return totals.
 
     Besides a job's own counters, such as rejected messages, ``behind_watermark`` counts what Spark had
     to drop because the feed was further out of order than the job allows. It should stay at zero.
     """
     totals: Counter[str] = Counter()
-    reported = -1
-    has_stopped = False
-    while not has_stopped:
-        has_stopped = query.awaitTermination(_POLL_SECONDS)
-        for progress in query.recentProgress:
-            if progress.batchId <= reported or not progress.numInputRows:
-                continue
-            counters = Counter(behind_watermark=sum(op.numRowsDroppedByWatermark for op in progress.stateOperators))
-            for observed in progress.observedMetrics.values():
-                counters.update(observed.asDict())
-            level = logging.WARNING if counters["behind_watermark"] else logging.INFO
-            logger.log(level, "%s, batch %d: %s", query.name, progress.batchId, dict(counters))
-            totals.update(counters)
-            reported = progress.batchId
+    last_reported = {query.id: -1 for query in queries}
+    has_ended = False
+    try:
+        while not has_ended:
+            has_ended = any(query.awaitTermination(_POLL_SECONDS) for query in queries)
+            for query in queries:
+                for progress in query.recentProgress:
+                    if progress.numInputRows and progress.batchId > last_reported[query.id]:
+                        totals.update(_report(progress))
+                        last_reported[query.id] = progress.batchId
+    finally:
+        for query in queries:
+            query.stop()
     return totals
+
+
+def _report(progress: StreamingQueryProgress) -> Counter[str]:
+    dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+    counters = Counter(behind_watermark=dropped)
+    for observed in progress.observedMetrics.values():
+        counters.update(observed.asDict())
+    level = logging.WARNING if dropped else logging.INFO
+    logger.log(level, "%s, batch %d: %s", progress.name, progress.batchId, dict(counters))
+    return counters

@@ -1,5 +1,6 @@
 """Running archived rows through a streaming job, to rebuild its output or to try out a change."""
 
+import math
 from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from viewtide.sources.folders import Folder
 
 Job = TypeVar("Job")
 
-_FEWEST_ROWS_PER_FILE = 5_000
+_FEWEST_ROWS_PER_TASK = 10_000
 
 
 def replay(
@@ -25,10 +26,10 @@ def replay(
     """
     spark = rows.sparkSession
     arguments.setdefault("checkpoint", fresh_folder(spark, "checkpoint"))
-    arguments.setdefault("state_partitions", spark.sparkContext.defaultParallelism)
     with Folder.scratch(spark, "replay") as scratch:
         waiting, feed = (Folder(spark, f"{scratch.path}/{name}") for name in ("waiting", "feed"))
-        _write_deliveries(rows, order_by, deliveries, waiting.path)
+        tasks = _write_deliveries(rows, order_by, deliveries, waiting.path)
+        arguments.setdefault("state_partitions", tasks)
         feed.create()
         job = job_type(spark=spark, feed=ParquetFeed(feed.path, rows.schema), **arguments)
         for number in range(deliveries):
@@ -40,12 +41,15 @@ def replay(
     return job
 
 
-def _write_deliveries(rows: DataFrame, order_by: str, deliveries: int, path: str) -> None:
+def _write_deliveries(rows: DataFrame, order_by: str, deliveries: int, path: str) -> int:
+    """Write a folder of files for each delivery, and return how many tasks one of them can keep busy."""
     place = F.unix_micros(order_by) if rows.schema[order_by].dataType == TimestampType() else F.col(order_by)
     shares = [(number + 1) / deliveries for number in range(deliveries)]
     total, bounds = rows.agg(F.count("*"), F.percentile_approx(place, shares, 10 * deliveries)).first()
     delivery = sum(((place > bound).cast("int") for bound in (bounds or [])[:-1]), F.lit(0))
-    # Enough files for every core to read, even where the archive is one large file.
-    rows_per_file = total // (deliveries * rows.sparkSession.sparkContext.defaultParallelism)
+
+    size = max(total / deliveries, 1)
+    tasks = min(math.ceil(size / _FEWEST_ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
     writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
-    writer.option("maxRecordsPerFile", max(rows_per_file, _FEWEST_ROWS_PER_FILE)).parquet(path)
+    writer.option("maxRecordsPerFile", math.ceil(size / tasks)).parquet(path)
+    return tasks
