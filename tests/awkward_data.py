@@ -105,7 +105,7 @@ def generate(seed=7):
         ],
         "alert_messages": [any_alert() for _ in range(400)],
         "anomaly_log": [any_anomaly(number) for number in range(300)],
-        "minute_trending": [stored_minute(*key) for key in stored],
+        "minute_trending": [*(stored_minute(*key) for key in stored), ("show_1", "", at(0), 3)],
         "budget_requests": requests + requests[::10],
         "budget_balances": [(user, pick(balances), at(moment())) for user in USERS[:7] if user is not None],
         "metric_requests": [
@@ -119,7 +119,7 @@ def generate(seed=7):
             for number in range(400)
         ],
         "chat_questions": [
-            (number, at(moment() + pick([0, HOUR])), pick(QUESTIONS), pick(["unknown", "detect_anomaly", None]))
+            (number, at(moment() + pick([0, HOUR])), pick(QUESTIONS), pick(["", "detect_anomaly", None]))
             for number in range(600)
         ],
         "latency_samples": [(at(moment()), pick(["/a", "/A", "unknown", None]), pick(LATENCIES)) for _ in range(1500)],

@@ -126,16 +126,22 @@ def test_equal_mixes_share_a_segment_even_when_there_are_few(spark):
     assert assigned["a"] == assigned["b"] != assigned["c"]
 
 
-def test_the_learned_detector_flags_an_outage_but_not_the_night_or_the_end_of_a_rush(spark):
-    by_day_and_night = np.tile(np.repeat([2, 25], DAY // MINUTE // 2), 4)
-    counts = np.random.default_rng(5).poisson(by_day_and_night)
-    outage = range(3700, 3705)
-    counts[outage] = 0
-    counts[800:810] = 400
-    events = archive(spark, plays_per_minute(counts) + [event(0, "too quiet to judge")])
-
-    judged = normal_plays.judge_windows(events)
-    assert rows(judged.select("content_id", "window_minutes").distinct()) == [("a", 1)]
-    flagged = {end // MINUTE - 1 for (end,) in rows(judged.where("is_drop"), "window_end")}
-    assert flagged >= set(outage)
-    assert len(flagged) <= len(outage) + 3
+def test_the_learned_detector_flags_collapses_but_not_the_night_or_the_end_of_a_rush(spark):
+    chance = np.random.default_rng(5)
+    busy = chance.poisson(np.tile(np.repeat([2, 25], DAY // MINUTE // 2), 4))
+    busy[800:810] = 400
+    busy[3700:3705] = 0
+    busy[5300] = 2
+    quiet = np.tile([1, 0, 0, 0, 0], len(busy) // 5)
+    quiet[2401:2600] = 0
+    odd = [event(0, "played once"), event(-9000 * DAY, "busy", arrives=0), event(400 * DAY, "quiet", arrives=0)]
+    events = archive(spark, plays_per_minute(busy, "busy") + plays_per_minute(quiet, "quiet") + odd)
+
+    judged = normal_plays.judge_minutes(events)
+    assert rows(judged.where("is_drop"), "content_id", "window_end", "minutes", "play_count") == [
+        ("busy", 3705 * MINUTE, 5, 0),
+        ("busy", 5301 * MINUTE, 1, 2),
+        ("quiet", 2600 * MINUTE, 199, 0),
+    ]
+    covered = dict(rows(judged.groupBy("content_id").sum("minutes")))
+    assert covered == dict.fromkeys(["busy", "played once", "quiet"], len(busy) - 1)

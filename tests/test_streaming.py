@@ -104,6 +104,13 @@ def test_finishing_a_rate_limited_feed_loses_nothing(set_up):
     assert rows(job.board.read()) == [("a", 4, 60)]
 
 
+def test_a_finished_job_refuses_to_go_on(set_up):
+    _, job = set_up(TrendingJob, "history_path", "board_path")
+    job.finish()
+    with pytest.raises(RuntimeError, match="finished"):
+        job.catch_up()
+
+
 def test_starting_at_the_latest_skips_only_what_came_before_the_first_start(set_up):
     inbox, job = set_up(LateCorrectionJob, "history_path", start_at="latest")
     inbox.deliver(event(0, "before"))

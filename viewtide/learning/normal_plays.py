@@ -1,137 +1,139 @@
-"""Learning what is normal for each content by time of day, and flagging windows far below it.
+"""Learning what is normal for each content by time of day, and flagging the minutes far below it.
 
 The fixed drop rule fires after every rush, misses slow declines, and never sees total silence. This
-detector compares a window with the same time on the archive's days instead of with the minutes before.
+detector compares a minute with the same time on the archive's days instead of with the minutes before.
 """
 
-from typing import NamedTuple
+import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtide.functions.columns import or_zero, whole_quotient
+from viewtide.functions.columns import or_zero, rows_of, whole_quotient
 from viewtide.functions.times import DAY, HOUR, MINUTE, slot, slot_start
 from viewtide.operators.events import plays
-from viewtide.operators.joins import lookup
+from viewtide.operators.ordered import earlier_rows
 from viewtide.session import materialize
 
-# The window lengths that a content can be judged in. Each divides a day.
-WINDOW_MINUTES = (1, 5, 15, 60, 240, 1440)
-
 _MINUTES_PER_HOUR = HOUR // MINUTE
-_MINUTES_PER_DAY = DAY // MINUTE
 _HOURS_PER_DAY = DAY // HOUR
 
 # A content's own daily rhythm outweighs that of the whole service from this many plays a day.
 _RHYTHM_PRIOR = 50
 
-# The median distance of a standard normal variable from its mean.
-_NORMAL_MEDIAN_DEVIATION = 0.6745
-
-
-class Coverage(NamedTuple):
-    """The days on which an archive received events, and its first and last minute, all since the epoch."""
-
-    days: list[int]
-    first_minute: int
-    last_minute: int
-
-    @classmethod
-    def of(cls, events: DataFrame) -> "Coverage":
-        minute = slot("received_at", MINUTE)
-        days = F.collect_set(slot("received_at", DAY))
-        return cls(*events.agg(days, or_zero(F.min(minute)), or_zero(F.max(minute))).first())
 
-    def times_seen(self, hour_of_day: int) -> int:
-        first, last = self.first_minute // _MINUTES_PER_HOUR, self.last_minute // _MINUTES_PER_HOUR
-        return sum(first <= day * _HOURS_PER_DAY + hour_of_day <= last for day in self.days)
+def judge_minutes(events: DataFrame, collapse_to: float = 0.25, threshold: float = 10.0) -> DataFrame:
+    """Compare each content's minutes, from its first play on, with the plays expected of them.
 
-
-def judge_windows(events: DataFrame, threshold: float = 3.5, plays_to_judge: float = 10) -> DataFrame:
-    """Every content's windows, silent ones included, with ``expected_plays``, ``z_score`` and ``is_drop``.
-
-    A busy content is judged minute by minute. A quieter one gets the shortest window that normally holds
-    ``plays_to_judge``, and one that doesn't reach that in a day is not judged. A drop lies ``threshold``
-    deviations below normal, measured by the content's own scatter, and by that of chance at the least.
+    A run of silent minutes is one row, with its length in ``minutes``. ``evidence`` is Page's CUSUM: the
+    log odds, gathered over as many minutes as it takes, that plays have fallen to ``collapse_to`` of
+    normal. So one bad minute convicts a busy content, while a quiet one needs a long lull. ``is_drop``
+    marks the rows over which the evidence climbs to a peak of ``threshold`` or more.
     """
-    coverage = Coverage.of(events)
+    arrival = slot("received_at", MINUTE)
+    first_minute, open_minute = events.agg(or_zero(F.min(arrival)), or_zero(F.max(arrival))).first()
     counts = plays(events).groupBy("content_id", slot("event_time", MINUTE).alias("minute"))
     counts = counts.agg(F.count("*").alias("plays"))
-    counts = materialize(counts.where(F.col("minute").between(coverage.first_minute, coverage.last_minute)))
-
-    per_minute = F.col("daily_plays") / _MINUTES_PER_DAY
-    length = F.coalesce(*(F.when(per_minute * minutes >= plays_to_judge, minutes) for minutes in WINDOW_MINUTES))
-    normal = materialize(_normal_plays(counts, coverage).withColumn("window_minutes", length).dropna())
-
-    lengths = normal.select("content_id", "window_minutes").distinct()
-    observed = lookup(counts, lengths, ["content_id"], "inner").groupBy("content_id", _window_start("minute"))
-    observed = observed.agg(F.sum("plays").alias("play_count"))
-    windows = _expected_windows(normal, coverage).join(observed, ["content_id", "start"], "left")
-    residual = _stabilized("play_count") - _stabilized("expected_plays")
-    windows = materialize(windows.fillna(0, ["play_count"]).withColumn("residual", residual))
-
-    typical = F.percentile_approx(F.abs("residual"), 0.5) / _NORMAL_MEDIAN_DEVIATION
-    scatter = windows.groupBy("content_id").agg(F.greatest(typical, F.lit(1.0)).alias("scatter"))
-    z_score = F.round(F.col("residual") / F.col("scatter"), 3)
-    return lookup(windows, scatter, ["content_id"]).select(
+    counts = materialize(counts.where(F.col("minute").between(first_minute, open_minute - 1)))
+
+    normal = _normal_day(counts, first_minute // _MINUTES_PER_HOUR, open_minute // _MINUTES_PER_HOUR)
+    return _with_verdicts(_timeline(counts, normal, open_minute), collapse_to, threshold).select(
         "content_id",
-        slot_start(F.col("start") + F.col("window_minutes"), MINUTE).alias("window_end"),
-        "window_minutes",
+        slot_start("end", MINUTE).alias("window_end"),
+        "minutes",
         "play_count",
-        F.round("expected_plays", 3).alias("expected_plays"),
-        z_score.alias("z_score"),
-        (z_score <= -threshold).alias("is_drop"),
+        F.round("expected_plays", 4).alias("expected_plays"),
+        F.round("evidence", 4).alias("evidence"),
+        "is_drop",
     )
 
 
-def _normal_plays(counts: DataFrame, coverage: Coverage) -> DataFrame:
-    """Each content's ``daily_plays``, and its ``hourly_plays`` for every ``hour_of_day``.
+def _hour_of_day(hour: Column) -> Column:
+    return (hour % _HOURS_PER_DAY).cast("int").alias("hour_of_day")
+
 
-    An hour's busiest day is left out, so that a rush doesn't become the norm. The fewer plays a content
-    has, the closer its rhythm is drawn to that of the whole service.
+def _normal_day(counts: DataFrame, first_hour: int, last_hour: int) -> DataFrame:
+    """Each content's ``daily_plays``, and per ``hour_of_day`` its ``hourly_plays`` and ``plays_before``.
+
+    A day counts only as far above the hour's median as chance could explain, so that rushes don't become
+    the norm. The fewer plays a content has, the closer its rhythm is drawn to that of the whole service.
     """
-    times_seen = F.get(F.lit([coverage.times_seen(hour) for hour in range(_HOURS_PER_DAY)]), "hour_of_day")
-    usual = F.when(times_seen > 1, (F.sum("plays") - F.max("plays")) / (times_seen - 1)).otherwise(F.sum("plays"))
+
+    def times_until(hour: int) -> Column:
+        return F.floor((hour - F.col("hour_of_day")) / _HOURS_PER_DAY)
+
+    days = times_until(last_hour) - times_until(first_hour - 1)
+    busiest_first = F.sort_array(F.collect_list("plays"), asc=False)
+    median = or_zero(F.get(busiest_first, whole_quotient(days, 2).cast("int")))
+    ceiling = F.col("median") + 3 * F.sqrt(F.col("median") + 1)
+    capped_total = F.aggregate("by_day", F.lit(0.0), lambda total, day: total + F.least(day, ceiling))
     hours = materialize(
         counts.groupBy("content_id", whole_quotient(F.col("minute"), _MINUTES_PER_HOUR).alias("hour"))
         .agg(F.sum("plays").alias("plays"))
-        .groupBy("content_id", (F.col("hour") % _HOURS_PER_DAY).cast("int").alias("hour_of_day"))
-        .agg(usual.alias("usual"))
+        .groupBy("content_id", _hour_of_day(F.col("hour")))
+        .agg(busiest_first.alias("by_day"), median.alias("median"))
+        .select("content_id", "hour_of_day", (capped_total / days).alias("usual"))
     )
-    service_share = F.try_divide("usual", hours.agg(F.sum("usual")).scalar())
-    rhythm = hours.groupBy("hour_of_day").agg(F.sum("usual").alias("usual"))
-    rhythm = rhythm.select("hour_of_day", service_share.alias("service_share"))
+    rhythm = hours.groupBy("hour_of_day").agg(F.sum("usual").alias("total"))
+    rhythm = rhythm.select("hour_of_day", (F.col("total") / hours.agg(F.sum("usual")).scalar()).alias("share"))
 
-    blended = or_zero("usual") + _RHYTHM_PRIOR * or_zero("service_share")
+    own_share = (or_zero("usual") + _RHYTHM_PRIOR * or_zero("share")) / (F.col("daily_plays") + _RHYTHM_PRIOR)
+    earlier_hours = earlier_rows(["content_id"], ["hour_of_day"])
     return (
         hours.groupBy("content_id")
         .agg(F.sum("usual").alias("daily_plays"))
         .withColumn("hour_of_day", F.explode(F.lit(list(range(_HOURS_PER_DAY)))))
         .join(hours, ["content_id", "hour_of_day"], "left")
         .join(F.broadcast(rhythm), "hour_of_day", "left")
-        .withColumn("hourly_plays", F.col("daily_plays") * blended / (F.col("daily_plays") + _RHYTHM_PRIOR))
-        .drop("usual", "service_share")
+        .withColumn("hourly_plays", F.col("daily_plays") * own_share)
+        .withColumn("plays_before", or_zero(F.sum("hourly_plays").over(earlier_hours)))
     )
 
 
-def _expected_windows(normal: DataFrame, coverage: Coverage) -> DataFrame:
-    """The ``expected_plays`` of every window that lies wholly inside the archive, by its ``start`` minute."""
-    piece = F.least("window_minutes", F.lit(_MINUTES_PER_HOUR))
-    hour_start = F.col("hour_of_day") * _MINUTES_PER_HOUR
+def _timeline(counts: DataFrame, normal: DataFrame, open_minute: int) -> DataFrame:
+    """Played minutes and the silences between them and up to the present, each with its expected plays."""
+    minute = F.col("minute")
+    hour = whole_quotient(minute, _MINUTES_PER_HOUR)
+    per_minute = F.col("hourly_plays") / _MINUTES_PER_HOUR
+    days_from_today = whole_quotient(hour, _HOURS_PER_DAY) - open_minute // (DAY // MINUTE)
+    running_expectation = (
+        days_from_today * F.col("daily_plays") + F.col("plays_before") + minute % _MINUTES_PER_HOUR * per_minute
+    )
+    series = Window.partitionBy("content_id").orderBy("minute")
+    silence = {
+        "end": minute,
+        "minutes": F.col("silent_minutes"),
+        "play_count": F.lit(0),
+        "expected_plays": F.col("missed_plays"),
+    }
+    played = {"end": minute + 1, "minutes": F.lit(1), "play_count": F.col("plays"), "expected_plays": per_minute}
+    present = counts.select("content_id", F.lit(open_minute), F.lit(0)).distinct()
     return (
-        normal.withColumn("minute", F.explode(F.sequence(hour_start, hour_start + _MINUTES_PER_HOUR - 1, piece)))
-        .groupBy("content_id", "window_minutes", _window_start("minute"))
-        .agg(F.sum(F.col("hourly_plays") * piece / _MINUTES_PER_HOUR).alias("expected_plays"))
-        .withColumn("day", F.explode(F.lit(coverage.days).cast("array<bigint>")))
-        .withColumn("start", F.col("day") * _MINUTES_PER_DAY + F.col("start"))
-        .where(F.col("start").between(coverage.first_minute, coverage.last_minute - F.col("window_minutes")))
+        counts.union(present)
+        .select("*", _hour_of_day(hour))
+        .join(normal, ["content_id", "hour_of_day"])
+        .withColumns(
+            {
+                "silent_minutes": minute - F.lag(minute + 1).over(series),
+                "missed_plays": running_expectation - F.lag(running_expectation + per_minute).over(series),
+            }
+        )
+        .select("content_id", rows_of(silence, played))
+        .where((F.col("minutes") > 0) & (F.col("end") <= open_minute))
     )
 
 
-def _window_start(minute: str) -> Column:
-    return (F.col(minute) - F.col(minute) % F.col("window_minutes")).alias("start")
-
-
-def _stabilized(count: str) -> Column:
-    """Anscombe's transform, under which counts that vary by chance alone have a deviation of about 1."""
-    return 2 * F.sqrt(F.col(count) + 3 / 8)
+def _with_verdicts(timeline: DataFrame, collapse_to: float, threshold: float) -> DataFrame:
+    log_odds = F.col("play_count") * math.log(collapse_to) + F.col("expected_plays") * (1 - collapse_to)
+    series = Window.partitionBy("content_id").orderBy("end")
+    # Evidence is what the running sum has gained since its lowest point, which thus names a spell.
+    spell = Window.partitionBy("content_id", "lowest")
+    peak = F.max("evidence").over(spell)
+    peak_is_ahead = F.max("evidence").over(spell.orderBy(F.desc("end"))) == peak
+    is_climbing = (F.col("evidence") > 0) & peak_is_ahead & (peak >= threshold)
+    return (
+        timeline.withColumn("running", F.sum(log_odds).over(series))
+        .withColumn("lowest", F.least(F.min("running").over(series), F.lit(0.0)))
+        .withColumn("evidence", F.col("running") - F.col("lowest"))
+        .withColumn("is_drop", is_climbing | (log_odds >= threshold))
+    )

@@ -1,46 +1,47 @@
-"""How much a content was being watched just before an alert."""
+"""How much a content was being watched just before an alert.
+
+Alerts are never paired with plays, which would multiply the two on a busy content. Time is cut into
+slices as long as the lookback. For each slice with an alert, the plays of that slice and the one before
+become steps up and down of a few gauges: one for viewers, and one for the plays of each region. An alert
+then reads these gauges at its own time.
+"""
 
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.functions.columns import or_zero, rows_of
+from viewtide.functions.columns import rows_of
 from viewtide.functions.times import MINUTE, millis, slot
 from viewtide.operators.events import plays
 from viewtide.operators.joins import lookup
 from viewtide.operators.ordered import earlier_rows
+from viewtide.session import materialize
 
+_MOMENT = ("content_id", "window_end")
 _SLICE = ("content_id", "slice")
 _GAUGE = (*_SLICE, "counts_viewers", "region")
 _FROM_THE_START = -1
 
 
-def with_recent_audience(alerts: DataFrame, events: DataFrame, lookback: timedelta = 5 * MINUTE) -> DataFrame:
-    """Add the ``play_count``, ``viewers`` and ``top_region`` of ``[window_end - lookback, window_end)``.
-
-    Alerts are never paired with plays, which would multiply the two on a busy content. Time is cut into
-    slices as long as the lookback. For each slice with an alert, the plays of that slice and the one
-    before become steps up and down of a few gauges: one for viewers and one for the plays of each
-    region. An alert reads these gauges at its own time.
-    """
-    moment = ["content_id", "window_end"]
-    moments = alerts.select(*moment, slot("window_end", lookback).alias("slice")).distinct()
-    nearby = (
-        plays(events)
-        .withColumn("slices_ago", F.explode(F.lit([0, 1])))
-        .withColumn("slice", slot("event_time", lookback) + F.col("slices_ago"))
-    )
-    nearby = lookup(nearby, moments.select(*_SLICE).distinct(), _SLICE, "left_semi")
+def with_recent_audience(
+    alerts: DataFrame, events: DataFrame, lookback: timedelta = 5 * MINUTE, work_dir: str | None = None
+) -> DataFrame:
+    """Add the ``play_count``, ``viewers`` and ``top_region`` of ``[window_end - lookback, window_end)``."""
+    moments = alerts.select(*_MOMENT, slot("window_end", lookback).alias("slice")).distinct()
+    nearby = materialize(_plays_near(moments, events, lookback), work_dir)
     steps = (
         _play_steps(nearby, lookback)
         .unionByName(_viewer_steps(nearby, lookback), allowMissingColumns=True)
         .where(F.col("after_ms").isNotNull())
         .groupBy(*_GAUGE, "after_ms")
         .agg(F.sum("step").alias("step"))
-        .where(F.col("step") != 0)
     )
-    readers = moments.join(steps.select(*_GAUGE).distinct(), list(_SLICE))
+    both_kinds = rows_of(
+        {"counts_viewers": F.lit(False), "region": F.col("region")},
+        {"counts_viewers": F.lit(True), "region": F.lit(None)},
+    )
+    readers = moments.join(nearby.select(*_SLICE, both_kinds).distinct(), list(_SLICE))
     readers = readers.withColumn("after_ms", F.unix_millis("window_end"))
     level = F.sum("step").over(earlier_rows(_GAUGE, ["after_ms", F.asc_nulls_first("step")]))
     readings = steps.unionByName(readers, allowMissingColumns=True).withColumn("level", level)
@@ -48,37 +49,51 @@ def with_recent_audience(alerts: DataFrame, events: DataFrame, lookback: timedel
     regional = F.when(F.col("region").isNotNull(), F.struct(-F.col("level"), "region"))
     audience = (
         readings.where(F.col("window_end").isNotNull() & (F.col("level") > 0))
-        .groupBy(*moment)
+        .groupBy(*_MOMENT)
         .agg(
             F.sum(F.when(~F.col("counts_viewers"), F.col("level"))).alias("play_count"),
             F.sum(F.when(F.col("counts_viewers"), F.col("level"))).alias("viewers"),
             F.min(regional)["region"].alias("top_region"),
         )
     )
-    return lookup(alerts, audience, moment).fillna(0, ["play_count", "viewers"])
+    return lookup(alerts, audience, _MOMENT).fillna(0, ["play_count", "viewers"])
+
+
+def _plays_near(moments: DataFrame, events: DataFrame, lookback: timedelta) -> DataFrame:
+    """For each slice with an alert, its plays and the ``is_earlier`` ones before it, with repeats folded."""
+    reaches = rows_of(
+        {"played_in": F.col("slice"), "is_earlier": F.lit(False)},
+        {"played_in": F.col("slice") - 1, "is_earlier": F.lit(True)},
+    )
+    wanted = moments.select(*_SLICE, reaches).distinct()
+    played = plays(events).withColumn("played_in", slot("event_time", lookback))
+    return (
+        lookup(played, wanted, ["content_id", "played_in"], "inner")
+        .groupBy(*_SLICE, "is_earlier", "timestamp_ms", "user_id_token", "region")
+        .agg(F.count("*").alias("plays"))
+    )
 
 
-def _steps(*steps: tuple[Column, int]) -> Column:
+def _steps(*steps: tuple[Column, Column | int]) -> Column:
     return rows_of(*({"after_ms": after.cast("long"), "step": F.lit(step)} for after, step in steps))
 
 
 def _play_steps(nearby: DataFrame, lookback: timedelta) -> DataFrame:
     """A play of this slice counts once it has happened; one of the slice before, until it is too old."""
-    is_earlier = F.col("slices_ago") == 1
-    rises = F.when(is_earlier, _FROM_THE_START).otherwise(F.col("timestamp_ms"))
-    falls = F.when(is_earlier, F.col("timestamp_ms") + millis(lookback))
-    return nearby.select(*_SLICE, F.lit(False).alias("counts_viewers"), "region", _steps((rises, 1), (falls, -1)))
+    rises = F.when(F.col("is_earlier"), _FROM_THE_START).otherwise(F.col("timestamp_ms"))
+    falls = F.when(F.col("is_earlier"), F.col("timestamp_ms") + millis(lookback))
+    steps = _steps((rises, F.col("plays")), (falls, -F.col("plays")))
+    return nearby.select(*_SLICE, F.lit(False).alias("counts_viewers"), "region", steps)
 
 
 def _viewer_steps(nearby: DataFrame, lookback: timedelta) -> DataFrame:
     """A user counts until their last play of the slice before is too old, and from their first of this."""
-    is_earlier = F.col("slices_ago") == 1
     users = (
         nearby.where(F.col("user_id_token").isNotNull())
         .groupBy(*_SLICE, "user_id_token")
         .agg(
-            F.max(F.when(is_earlier, F.col("timestamp_ms") + millis(lookback))).alias("leaves"),
-            F.min(F.when(~is_earlier, F.col("timestamp_ms"))).alias("returns"),
+            F.max(F.when(F.col("is_earlier"), F.col("timestamp_ms") + millis(lookback))).alias("leaves"),
+            F.min(F.when(~F.col("is_earlier"), F.col("timestamp_ms"))).alias("returns"),
         )
     )
     steps = _steps(

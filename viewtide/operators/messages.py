@@ -14,7 +14,7 @@ from viewtide.functions.payloads import (
     number_literal,
     with_json_body,
 )
-from viewtide.functions.times import MINUTE, SECOND, from_epoch_ms, micros, slot, window_start
+from viewtide.functions.times import MINUTE, SECOND, from_epoch_ms, micros, shift, slot, window_end, window_start
 from viewtide.operators.joins import lookup
 from viewtide.sources.schemas import ALERT, EVENT, EVENT_TYPES
 
@@ -132,6 +132,23 @@ def contract_summary(violations: DataFrame) -> DataFrame:
     )
 
 
+def throughput(messages: DataFrame, deadline: timedelta = 10 * SECOND) -> DataFrame:
+    """Per minute of arrival: the volume, the busiest second, and the events slower than ``deadline``."""
+    is_slow = F.col("reject_reason").isNull() & (F.col("received_at") > shift("event_time", deadline))
+    seconds = (
+        decode_events(messages)
+        .groupBy(window_end("received_at", MINUTE).alias("window_end"), slot("received_at", SECOND))
+        .agg(
+            F.count("*").alias("messages"),
+            or_zero(F.sum(F.octet_length("payload"))).alias("payload_bytes"),
+            F.count("reject_reason").alias("rejected"),
+            F.count_if(is_slow).alias("past_deadline"),
+        )
+    )
+    totals = [F.sum(name).alias(name) for name in ("messages", "payload_bytes", "rejected", "past_deadline")]
+    return seconds.groupBy("window_end").agg(*totals, F.max("messages").alias("peak_per_second"))
+
+
 def stalls(messages: DataFrame, target: timedelta = 30 * SECOND, failure: timedelta = MINUTE) -> DataFrame:
     """Find where a shard was silent for longer than ``target``; a gap of ``failure`` or more has failed.
 

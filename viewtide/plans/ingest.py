@@ -12,7 +12,9 @@ from viewtide.sources.datasets import load
 from viewtide.sources.feeds import MessageFolder
 from viewtide.sources.schemas import EVENT
 from viewtide.sources.stores import event_table, quarantine_table
-from viewtide.sources.tables import save
+from viewtide.sources.tables import Table, save
+from viewtide.streaming.ingest import IngestJob
+from viewtide.streaming.replay import replay
 
 logger = logging.getLogger(__name__)
 
@@ -47,17 +49,13 @@ def event_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = No
     accepted = event_table(spark, f"{output_dir}/events")
     rejected = quarantine_table(spark, f"{output_dir}/quarantine")
 
-    def outcomes() -> DataFrame:
-        return accepted.read().unionByName(rejected.read(), allowMissingColumns=True)
-
-    unseen = load(spark, data_dir, "event_messages").join(outcomes(), "message_id", "left_anti")
+    unseen = load(spark, data_dir, "event_messages").join(_outcomes(accepted, rejected), "message_id", "left_anti")
     is_rejected = F.col("reject_reason").isNotNull()
     decoded = messages.decode_events(unseen).withColumn("payload", F.when(is_rejected, F.col("payload")))
     with cached(decoded):
         accepted.write(decoded.where(~is_rejected))
         rejected.write(decoded.where(is_rejected))
-    fields = ["event_time" if name == "timestamp_ms" else name for name in EVENT.names]
-    return outcomes().select("message_id", "reject_reason", *fields)
+    return _outcomes(accepted, rejected)
 
 
 _REJECT_REASON = f"""
@@ -75,6 +73,27 @@ SELECT message_id, reject_reason FROM judged WHERE reject_reason IS NOT NULL
 """
 
 
+def stream_event_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the feed continuously instead of in one batch, with a stop and a restart halfway."""
+    output_dir = output_dir or fresh_folder(spark, "stream-ingest")
+    job = replay(
+        IngestJob,
+        load(spark, data_dir, "event_messages"),
+        events_path=f"{output_dir}/events",
+        quarantine_path=f"{output_dir}/quarantine",
+    )
+    return _outcomes(job.events, job.quarantine)
+
+
+STREAM_EVENT_INGEST_SQL = EVENT_INGEST_SQL
+
+
+def _outcomes(accepted: Table, rejected: Table) -> DataFrame:
+    fields = ["event_time" if name == "timestamp_ms" else name for name in EVENT.names]
+    both = accepted.read().unionByName(rejected.read(), allowMissingColumns=True)
+    return both.select("message_id", "reject_reason", *fields)
+
+
 def event_ingest_strict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load each shard's minute of messages whole or not at all, and report on every such load."""
     output_dir = output_dir or fresh_folder(spark, "strict-ingest")
@@ -142,6 +161,26 @@ FROM event_messages QUALIFY gap_s > 30
 """
 
 
+def feed_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's volume, peak rate and ten-second deadline misses per minute, to size the jobs on it."""
+    return messages.throughput(load(spark, data_dir, "event_messages"))
+
+
+FEED_THROUGHPUT_SQL = f"""
+WITH {DECODED_MESSAGES},
+judged AS (
+    SELECT *, {_REJECT_REASON} AS reason, epoch_us(received_at) AS at_us,
+           count(*) OVER (PARTITION BY at_us // 1000000) AS in_its_second
+    FROM decoded
+)
+SELECT make_timestamp((at_us // 60000000 + 1) * 60000000) AS window_end, count(*) AS messages,
+       coalesce(sum(strlen(payload)), 0)::BIGINT AS payload_bytes, count(reason) AS rejected,
+       count(*) FILTER (at_us > (if(reason IS NULL, timestamp_ms, NULL) + 10000) * 1000) AS past_deadline,
+       max(in_its_second) AS peak_per_second
+FROM judged GROUP BY ALL
+"""
+
+
 def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many plays each choice of allowed lateness would lose, by device type."""
     return events.lateness_losses(load(spark, data_dir, "playback_events"))

@@ -55,8 +55,8 @@ def viewer_segments(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def learned_drop_detector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each content's plays against what is normal for the time of day, with the drops flagged."""
-    return normal_plays.judge_windows(load(spark, data_dir, "playback_events"))
+    """Each content's minutes against what is normal for the time of day, with the drops flagged."""
+    return normal_plays.judge_minutes(load(spark, data_dir, "playback_events"))
 
 
 def _report_quality(one_row: DataFrame, output_dir: str) -> None:

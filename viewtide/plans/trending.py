@@ -229,7 +229,8 @@ def trending_history_backfill(spark: SparkSession, data_dir: str, output_dir: st
     table = history_table(spark, f"{output_dir or fresh_folder(spark, 'history-backfill')}/history")
     stored = load(spark, data_dir, "minute_trending")
     table.replace(history.merge_recount(stored, minute_play_counts(spark, data_dir)))
-    return table.read()
+    # An empty label can't name a folder, and so is read back as null.
+    return table.read().fillna("", ["date_hour"])
 
 
 _MERGED_HISTORY = f"""{ARCHIVE_COUNTS},

@@ -14,6 +14,7 @@ from viewtide.operators.anomaly_log import log_entries
 from viewtide.operators.drops import DEFAULT_RULE, DropRule
 from viewtide.operators.impact import with_recent_audience
 from viewtide.sources.feeds import Feed, MessageFolder, StartPosition
+from viewtide.sources.folders import Folder
 from viewtide.sources.schemas import PLAYBACK_EVENTS
 from viewtide.sources.stores import anomaly_table
 from viewtide.sources.tables import Table
@@ -71,10 +72,12 @@ class AlertImpactJob(StreamJob):
 
     def write(self, batch: DataFrame, write_id: str) -> None:
         # Literal bounds let the scan skip all of the archive that this batch can't concern.
-        first_ms, last_ms = batch.agg(F.min(F.unix_millis("window_end")), F.max(F.unix_millis("window_end"))).first()
+        end_ms = F.unix_millis("window_end")
+        first_ms, last_ms = batch.agg(F.min(end_ms), F.max(end_ms)).first()
         archive = self.spark.read.schema(PLAYBACK_EVENTS).parquet(self.archive_path)
         concerned = archive.where(F.col("timestamp_ms").between(first_ms - millis(self.lookback), last_ms))
-        self.impact.write(with_recent_audience(batch, concerned, self.lookback), write_id)
+        with Folder.scratch(self.spark, "impact") as scratch:
+            self.impact.write(with_recent_audience(batch, concerned, self.lookback, scratch.path), write_id)
 
 
 @dataclass(kw_only=True)

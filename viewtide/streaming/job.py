@@ -1,11 +1,13 @@
 """What all streaming jobs share: checkpoints, idempotent writes, reporting and a clean end."""
 
 import logging
+import threading
 import uuid
 from abc import ABC, abstractmethod
 from collections import Counter
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +23,13 @@ logger = logging.getLogger(__name__)
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _END_OF_TIME_MS = LAST_VALID_MS + millis(365 * DAY)
+_END_MARKER = "marker"
 _POLL_SECONDS = 10
 _MOST_BATCH_PARTITIONS = 100_000
+_STARTING = threading.Lock()
+
+# The counters of what came in. Any other counts rows that were left out, and is logged as a warning.
+_VOLUME_COUNTERS = {"messages", "alert_messages", "requests"}
 
 # Unless the session says otherwise, state is kept off the heap and checkpointed incrementally, and
 # each task merges its own part of a session window, so that a busy user isn't shuffled row by row.
@@ -65,6 +72,7 @@ class StreamJob(ABC):
 
     def start(self, every: timedelta = 5 * SECOND) -> StreamingQuery:
         """Start in the background, with a micro-batch ``every`` so often."""
+        self._require_unfinished()
         return self._start(processingTime=duration(every))
 
     def follow(self, every: timedelta = 5 * SECOND) -> Counter[str]:
@@ -73,14 +81,20 @@ class StreamJob(ABC):
 
     def catch_up(self) -> Counter[str]:
         """Process what the feed holds now and stop. Open windows stay open for the next start."""
+        self._require_unfinished()
         return watch(self._start(availableNow=True))
 
     def finish(self) -> Counter[str]:
-        """Process the rest of a feed that has ended, and close every open window for good."""
-        if self.feed.is_rate_limited:
-            self.catch_up()
-        self._end_of_input.remember("marker", lambda: "The feed has ended.")
-        return self.catch_up()
+        """Process the rest of a feed that has ended, and close every open window for good.
+
+        It can be repeated if it fails, but the job can't go on from this checkpoint afterwards.
+        """
+        # The end must not overtake a backlog that takes several batches.
+        needs_head_start = self.feed.is_rate_limited and not self._is_finished()
+        totals = self.catch_up() if needs_head_start else Counter()
+        self._end_of_input.remember(_END_MARKER, lambda: "The feed has ended.")
+        totals.update(watch(self._start(availableNow=True)))
+        return totals
 
     def watermarked(self, rows: DataFrame, column: str, delay: timedelta) -> DataFrame:
         """As ``withWatermark``, except that :meth:`finish` moves this watermark past every window."""
@@ -97,30 +111,40 @@ class StreamJob(ABC):
     def _end_of_input(self) -> Folder:
         return Folder(self.spark, f"{self.checkpoint}/end_of_input")
 
+    def _is_finished(self) -> bool:
+        return _END_MARKER in self._end_of_input.names()
+
+    def _require_unfinished(self) -> None:
+        if self._is_finished():
+            raise RuntimeError(f"The job at {self.checkpoint} was finished; start anew from another checkpoint")
+
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         checkpoint = Folder(self.spark, self.checkpoint)
         job_id = checkpoint.remember("job_id", lambda: uuid.uuid4().hex)
-        shuffle_partitions = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        # Stateful streams run without adaptive execution, but the joins in a write rely on it for skew.
-        batch_settings = {"spark.sql.adaptive.enabled": "true", _SHUFFLE_PARTITIONS: shuffle_partitions}
-
-        def write_batch(batch: DataFrame, batch_id: int) -> None:
-            # Counting runs the whole batch, which Spark needs to commit its state even if nothing is written.
-            with cached(batch):
-                if batch.count() > 0:
-                    with settings(batch.sparkSession, batch_settings):
-                        self.write(batch, f"{job_id}_{batch_id}")
-
         self.prepare()
         output = self.transform(self.feed.stream(self.spark, self.start_at, checkpoint))
         # A batch that remembers its partitioning misses its cache when it is joined to itself, and the
         # stateful step then runs twice. Coalescing makes it forget, without moving any rows.
-        writer = output.coalesce(_MOST_BATCH_PARTITIONS).writeStream.foreachBatch(write_batch)
-        writer = writer.queryName(f"{type(self).__name__}-{job_id}")
-        stream_settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
-        stream_settings[_SHUFFLE_PARTITIONS] = str(self.state_partitions or shuffle_partitions)
-        with settings(self.spark, stream_settings):
-            return writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoint}/stream")
+        writer = output.coalesce(_MOST_BATCH_PARTITIONS).writeStream.trigger(**trigger)
+
+        # A stream copies the session's settings as it starts, so they need to hold only for that moment.
+        with _STARTING:
+            shuffle_partitions = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+            state_settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+            state_settings[_SHUFFLE_PARTITIONS] = str(self.state_partitions or shuffle_partitions)
+            with settings(self.spark, state_settings):
+                return writer.foreachBatch(partial(self._write_batch, job_id, shuffle_partitions)).start(
+                    queryName=f"{type(self).__name__}-{job_id}", checkpointLocation=f"{self.checkpoint}/stream"
+                )
+
+    def _write_batch(self, job_id: str, shuffle_partitions: str, batch: DataFrame, batch_id: int) -> None:
+        # Stateful streams run without adaptive execution, but the joins in a write rely on it for skew.
+        batch_settings = {"spark.sql.adaptive.enabled": "true", _SHUFFLE_PARTITIONS: shuffle_partitions}
+        with cached(batch):
+            # Counting runs the whole batch, which Spark needs to commit its state even if nothing is written.
+            if batch.count() > 0:
+                with settings(batch.sparkSession, batch_settings):
+                    self.write(batch, f"{job_id}_{batch_id}")
 
 
 def watch(*queries: StreamingQuery) -> Counter[str]:
@@ -151,6 +175,6 @@ def _report(progress: StreamingQueryProgress) -> Counter[str]:
     counters = Counter(behind_watermark=dropped)
     for observed in progress.observedMetrics.values():
         counters.update(observed.asDict())
-    level = logging.WARNING if dropped else logging.INFO
+    level = logging.INFO if set(+counters) <= _VOLUME_COUNTERS else logging.WARNING
     logger.log(level, "%s, batch %d: %s", progress.name, progress.batchId, dict(counters))
     return counters
