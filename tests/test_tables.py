@@ -51,6 +51,15 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(table_with, batch):
     assert (rows(before), rows(table.read())) == ([("a", 1)], [("b", 2)])
 
 
+def test_only_writes_before_the_previous_snapshot_are_superseded(table_with, batch):
+    table = table_with()
+    table.write(batch(a=1), "oldest")
+    table.replace(batch(a=2))
+    assert table.superseded() == []
+    table.compact()
+    assert [path.rpartition("-")[2] for path in table.superseded()] == ["oldest"]
+
+
 def test_a_failed_write_shows_nothing_and_can_be_tried_again(spark, table_with, batch):
     table = table_with()
     amount = F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("a failure made up for the test"))

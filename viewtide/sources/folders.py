@@ -40,7 +40,10 @@ class Folder:
         """The names of the entries in ascending order; none if the folder doesn't exist."""
         if not self._files.exists(self._root):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
+        # Joined in the JVM, because fetching entries one by one is slow for a long-lived table.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._root))
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def publish(self, name: str, write: Callable[[str], None]) -> None:
         """Let ``write`` fill a hidden path, then reveal it under ``name`` in one step."""

@@ -33,8 +33,7 @@ class Table:
     value, unless ``accumulate`` names an aggregate for it. Without ``keys``, rows simply add up.
 
     With ``compact_after``, that many writes are folded into a new snapshot, keeping the rows that
-    ``retain`` returns. No file is ever deleted here: writes before the latest snapshot are no longer
-    read, and may be expired by the storage's retention policy.
+    ``retain`` returns. No file is ever deleted here; :meth:`superseded` tells what could be.
     """
 
     spark: SparkSession
@@ -72,6 +71,12 @@ class Table:
         """Fold all changes into one snapshot, so that reads have less to merge."""
         self.replace(self.retain(self.read()) if self.retain else self.read())
 
+    def superseded(self) -> list[str]:
+        """The folders that can be expired. The previous snapshot stays, for readers that are still on it."""
+        writes = self._writes()
+        kept_from = max(_snapshot_places(writes)[:-1], default=0)
+        return [f"{self._folder.path}/{name}" for name in writes[:kept_from]]
+
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes don't change the returned frame."""
         writes = self._live_writes()
@@ -117,8 +122,7 @@ class Table:
 
     def _live_writes(self) -> list[str]:
         writes = self._writes()
-        snapshots = [index for index, name in enumerate(writes) if name.split("-")[1] == _SNAPSHOT]
-        return writes[max(snapshots, default=0) :]
+        return writes[max(_snapshot_places(writes), default=0) :]
 
     def _commit(self, rows: DataFrame, kind: str, write_id: str | None) -> None:
         if write_id and self.has_write(write_id):
@@ -134,6 +138,10 @@ class Table:
             self._folder.publish(name, rows.write.partitionBy(*self.partition_by).parquet)
 
 
+def _snapshot_places(writes: list[str]) -> list[int]:
+    return [place for place, name in enumerate(writes) if name.split("-")[1] == _SNAPSHOT]
+
+
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the table at ``path``, and return them as read back from it."""
     table = Table(rows.sparkSession, path, rows.schema)
