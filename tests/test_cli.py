@@ -61,5 +61,6 @@ def test_events_flow_from_devices_to_the_archive_and_the_leaderboard(spark, run,
     job("ingest", feed, format="jsonl", events_path=events, quarantine_path=quarantine)
     job("trending", feed, format="jsonl", history_path=tmp_path / "history", board_path=board)
     assert rows(event_table(spark, events).read(), "user_id_token") == [(hashlib.sha256(b"peppersomeone").hexdigest(),)]
-    assert rows(quarantine_table(spark, quarantine).read(), "payload", "reject_reason") == [("not JSON", "invalid_json")]
+    set_aside = quarantine_table(spark, quarantine).read()
+    assert rows(set_aside, "payload", "reject_reason") == [("not JSON", "invalid_json")]
     assert rows(board_table(spark, board).read(), "content_id", "play_count") == [("a", 1)]

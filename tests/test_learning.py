@@ -121,7 +121,8 @@ def test_segments_are_tight_and_stable(spark, archive_dir, tmp_path):
 def test_equal_mixes_share_a_segment_even_when_there_are_few(spark):
     events = [event(0, user="a"), event(0, user="b"), event(1, user="b"), event(0, kind="click", user="c")]
     events += [event(0, kind="seek", user="d"), event(0, user=None)]
-    assigned = dict(rows(segments.assign_segments(segments.event_mix(archive(spark, events))), "user_id_token", "segment"))
+    members = segments.assign_segments(segments.event_mix(archive(spark, events)))
+    assigned = dict(rows(members, "user_id_token", "segment"))
     assert assigned.keys() == {"a", "b", "c"}
     assert assigned["a"] == assigned["b"] != assigned["c"]
 

@@ -23,7 +23,9 @@ from tests.support import (
     raw_message,
     rows,
 )
+from viewtide.plans.anomalies import recent_anomalies
 from viewtide.sources import schemas
+from viewtide.sources.datasets import dataset_path
 from viewtide.sources.feeds import MessageFolder, kafka_messages
 from viewtide.sources.folders import Folder
 from viewtide.streaming.alerts import AlertLogJob, DropToLogChain
@@ -128,7 +130,7 @@ def test_trending_survives_crashes(set_up, finish_despite_crashes):
     assert rows(job.board.read_unmerged()) == [("a", 2, 120)]
 
 
-def test_the_detector_keeps_its_history_and_alerts_once_despite_crashes(spark, set_up, finish_despite_crashes, tmp_path):
+def test_the_detector_remembers_and_alerts_once_despite_crashes(spark, set_up, finish_despite_crashes, tmp_path):
     alerts = MessageFolder(str(tmp_path / "alerts"))
     inbox, job = set_up(DropAlertJob, alerts=alerts)
     inbox.deliver(*plays_per_minute([20, 20, 20]))
@@ -170,6 +172,14 @@ def test_the_last_alert_wins_however_often_the_feed_is_read(spark, set_up):
         assert rows(job.log.read(), "anomaly_id", "drop_percent", "resolved") == [("x", 61, False), ("y", 70, True)]
 
 
+def test_queries_read_the_table_that_a_job_maintains(spark, set_up, tmp_path):
+    inbox, job = set_up(AlertLogJob, schema=schemas.ALERT_MESSAGES, log_path=dataset_path(tmp_path, "anomaly_log"))
+    for drop_percent in (99, 61):
+        inbox.deliver(alert_message(anomaly_id="x", drop_percent=drop_percent))
+        job.catch_up()
+    assert rows(recent_anomalies(spark, str(tmp_path))) == [(1, "a", 61, 1)]
+
+
 def test_silence_alerts_without_the_content_returning_and_only_once(set_up):
     inbox, job = set_up(SilenceAlertJob, "alerts_path")
     inbox.deliver(*plays_per_minute([1, 2, 3, 4, 5]), event(364.999, "other", "pause"))
@@ -215,6 +225,17 @@ def test_no_request_is_charged_twice(set_up, finish_despite_crashes):
     assert rows(job.balances.read()) == [("u", 0.8, DAY + 2)]
 
 
+def test_requests_that_are_logged_out_of_order_are_decided_in_order(set_up):
+    paths = "audit_path", "balances_path"
+    inbox, job = set_up(PrivacyBudgetJob, *paths, schema=schemas.BUDGET_REQUESTS, reorder_within=timedelta(minutes=1))
+    inbox.deliver(budget_request(0), budget_request(100))
+    job.catch_up()
+    assert rows(job.audit.read(), "query_time") == [(0,)]
+    inbox.deliver(budget_request(50))
+    job.finish()
+    assert rows(job.audit.read(), "query_time", "remaining") == [(0, 0.9), (50, 0.8), (100, 0.7)]
+
+
 def test_each_shard_keeps_its_own_watermark(set_up, finish_despite_crashes):
     inbox, job = set_up(ShardWatermarkJob, "counts_path", schema=schemas.EVENT_MESSAGES)
     inbox.deliver(*map(message_of, [event(64.999, kind="pause"), event(10), event(65, kind="pause")]))

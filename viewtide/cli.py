@@ -16,6 +16,7 @@ from viewtide.operators.drops import DEFAULT_RULE, DropRule
 from viewtide.operators.events import ALLOWED_LATENESS
 from viewtide.plans.catalog import QUERIES
 from viewtide.session import create_session
+from viewtide.sources.datasets import read_dataset
 from viewtide.sources.feeds import Feed, KafkaTopic, MessageFolder, ParquetFeed
 from viewtide.sources.schemas import DATASETS
 from viewtide.sources.tables import save
@@ -140,12 +141,12 @@ def _plain(field: str, **options: Any) -> Setting:
     return Setting({f"--{field.replace('_', '-')}": options}, lambda spark, args: getattr(args, field))
 
 
-def _parquet_input(field: str, dataset: str, required: bool = False) -> Setting:
+def _dataset_input(field: str, dataset: str, required: bool = False) -> Setting:
     def read(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
         path = getattr(args, field)
-        return spark.read.schema(DATASETS[dataset]).parquet(path) if path else None
+        return read_dataset(spark, path, dataset) if path else None
 
-    return Setting(_plain(field, required=required, help=f"Parquet files in the form of {dataset}").flags, read)
+    return Setting(_plain(field, required=required, help=f"the path of a {dataset} dataset").flags, read)
 
 
 _SETTINGS = {
@@ -155,9 +156,10 @@ _SETTINGS = {
     "drops_path": _plain("drops_path", help="a table to keep the drops in as well"),
     "lateness": _plain("lateness", type=_seconds, default=ALLOWED_LATENESS, help="seconds that a minute stays open"),
     "shard_lag": _plain("shard_lag", type=_seconds, default="0", help="seconds that shards may be out of step"),
-    "warm_start": _parquet_input("warm_start", "minute_trending"),
-    "opening_log": _parquet_input("opening_log", "anomaly_log"),
-    "opening_balances": _parquet_input("opening_balances", "budget_balances"),
+    "reorder_within": _plain("reorder_within", type=_seconds, help="seconds that the log may be out of order"),
+    "warm_start": _dataset_input("warm_start", "minute_trending"),
+    "opening_log": _dataset_input("opening_log", "anomaly_log"),
+    "opening_balances": _dataset_input("opening_balances", "budget_balances"),
     "salt": Setting(
         {"--salt-file": {"type": Path, "required": True, "help": "a local file that holds the secret salt"}},
         lambda spark, args: args.salt_file.read_text(encoding="utf-8").strip(),

@@ -75,12 +75,12 @@ SELECT message_id, reject_reason FROM judged WHERE reject_reason IS NOT NULL
 
 def stream_event_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the feed continuously instead of in one batch, with a stop and a restart halfway."""
-    output_dir = output_dir or fresh_folder(spark, "stream-ingest")
+    folder = fresh_folder(spark, "stream-ingest", output_dir)
     job = replay(
         IngestJob,
         load(spark, data_dir, "event_messages"),
-        events_path=f"{output_dir}/events",
-        quarantine_path=f"{output_dir}/quarantine",
+        events_path=f"{folder}/events",
+        quarantine_path=f"{folder}/quarantine",
     )
     return _outcomes(job.events, job.quarantine)
 

@@ -47,7 +47,7 @@ def latency_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latency_slo(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the samples through the latency job, and return its verdict per endpoint and minute."""
-    path = f"{output_dir or fresh_folder(spark, 'latency')}/verdicts"
+    path = fresh_folder(spark, "latency", output_dir)
     samples = load(spark, data_dir, "latency_samples")
     return replay(LatencySloJob, samples, order_by="measured_at", verdicts_path=path).verdicts.read()
 

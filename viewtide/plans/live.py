@@ -35,12 +35,12 @@ from viewtide.streaming.trending import IntervalLeaderboardJob, LiveMetricsJob,
 
 def trending_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The minute history that the raw feed gives, each row with its content's leaderboard score."""
-    output_dir = output_dir or fresh_folder(spark, "trending")
+    folder = fresh_folder(spark, "trending", output_dir)
     job = replay(
         TrendingJob,
         load(spark, data_dir, "event_messages"),
-        history_path=f"{output_dir}/history",
-        board_path=f"{output_dir}/board",
+        history_path=f"{folder}/history",
+        board_path=f"{folder}/board",
     )
     scores = job.board.read().select("content_id", F.col("play_count").alias("board_score"))
     return job.history.read().drop("outcome").join(scores, "content_id", "left")
@@ -56,12 +56,12 @@ FROM counts
 
 def interval_leaderboard_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every board of the hundred most played contents per five seconds of arrival, the current one marked."""
-    output_dir = output_dir or fresh_folder(spark, "interval-board")
+    folder = fresh_folder(spark, "interval-board", output_dir)
     job = replay(
         IntervalLeaderboardJob,
         load(spark, data_dir, "event_messages"),
-        board_path=f"{output_dir}/interval_board",
-        archive_path=f"{output_dir}/interval_archive",
+        board_path=f"{folder}/interval_board",
+        archive_path=f"{folder}/interval_archive",
     )
     current = job.board.read().agg(F.max("interval_end")).scalar()
     return job.archive.read().withColumn("is_current", F.col("interval_end") == current)
@@ -82,13 +82,13 @@ FROM counts QUALIFY position <= 100
 
 def live_metrics_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The dashboard's table: each minute's top ten, and the estimated users of the last five."""
-    path = f"{output_dir or fresh_folder(spark, 'live-metrics')}/metrics"
+    path = fresh_folder(spark, "live-metrics", output_dir)
     return replay(LiveMetricsJob, load(spark, data_dir, "playback_events"), metrics_path=path).metrics.read()
 
 
 def drop_alert_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The JSON alerts that the drop detector publishes for the raw feed, read back."""
-    alerts = MessageFolder(f"{output_dir or fresh_folder(spark, 'drop-alerts')}/alerts")
+    alerts = MessageFolder(fresh_folder(spark, "drop-alerts", output_dir))
     replay(DropAlertJob, load(spark, data_dir, "event_messages"), alerts=alerts)
     return alerts.read(spark, ALERT)
 
@@ -102,12 +102,12 @@ FROM judged WHERE is_drop
 
 def stream_drops_warm_start(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The drops that a detector finds when it opens with recent counts from the stored history."""
-    output_dir = output_dir or fresh_folder(spark, "warm-start")
+    folder = fresh_folder(spark, "warm-start", output_dir)
     job = replay(
         DropAlertJob,
         load(spark, data_dir, "event_messages"),
-        alerts=MessageFolder(f"{output_dir}/alerts"),
-        drops_path=f"{output_dir}/drops",
+        alerts=MessageFolder(f"{folder}/alerts"),
+        drops_path=f"{folder}/drops",
         warm_start=load(spark, data_dir, "minute_trending"),
     )
     return job.drops.read().select("content_id", "window_end", "drop_percent", "stored_windows")
@@ -136,7 +136,7 @@ FROM judged WHERE is_stored = 0 AND n_windows = 5 AND play_count * 25 < history_
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The alerts for contents that fell silent after five minutes of steady plays."""
-    path = f"{output_dir or fresh_folder(spark, 'silence')}/silence_alerts"
+    path = fresh_folder(spark, "silence", output_dir)
     return replay(SilenceAlertJob, load(spark, data_dir, "playback_events"), alerts_path=path).alerts.read()
 
 
@@ -158,7 +158,7 @@ def alert_log_job(spark: SparkSession, data_dir: str, output_dir: str | None = N
         AlertLogJob,
         load(spark, data_dir, "alert_messages"),
         order_by="message_id",
-        log_path=f"{output_dir or fresh_folder(spark, 'alert-log')}/anomaly_log",
+        log_path=fresh_folder(spark, "alert-log", output_dir),
         opening_log=load(spark, data_dir, "anomaly_log"),
     )
     return job.log.read().select(*ANOMALY_LOG.names)
@@ -182,12 +182,12 @@ entries AS (
 
 def drop_to_log_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A copy of the anomaly log after the archive has passed through the detector and the logger."""
-    output_dir = output_dir or fresh_folder(spark, "drop-to-log")
+    folder = fresh_folder(spark, "drop-to-log", output_dir)
     chain = replay(
         DropToLogChain,
         load(spark, data_dir, "playback_events"),
-        alert_folder=f"{output_dir}/alerts",
-        log_path=f"{output_dir}/anomaly_log",
+        alert_folder=f"{folder}/alerts",
+        log_path=f"{folder}/anomaly_log",
         opening_log=load(spark, data_dir, "anomaly_log"),
     )
     return chain.logger.log.read().select(*ANOMALY_LOG.names)
@@ -209,7 +209,7 @@ def stream_alert_impact(spark: SparkSession, data_dir: str, output_dir: str | No
         load(spark, data_dir, "alert_messages"),
         order_by="message_id",
         archive_path=dataset_path(data_dir, "playback_events"),
-        impact_path=f"{output_dir or fresh_folder(spark, 'alert-impact')}/impact",
+        impact_path=fresh_folder(spark, "alert-impact", output_dir),
     )
     return job.impact.read()
 
@@ -233,7 +233,7 @@ FROM alerts LEFT JOIN totals USING (message_id) LEFT JOIN regions USING (message
 
 def stream_watermark_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """On-time and late plays per minute, under a five-second event-time watermark per shard."""
-    path = f"{output_dir or fresh_folder(spark, 'watermark-counts')}/watermark_counts"
+    path = fresh_folder(spark, "watermark-counts", output_dir)
     messages = load(spark, data_dir, "event_messages")
     return replay(ShardWatermarkJob, messages, order_by="message_id", counts_path=path).counts.read()
 
@@ -252,7 +252,7 @@ FROM marked WHERE {IS_PLAY} GROUP BY ALL
 
 def stream_late_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Minute counts as first published, and as corrected by every late play."""
-    path = f"{output_dir or fresh_folder(spark, 'corrections')}/corrected_history"
+    path = fresh_folder(spark, "corrections", output_dir)
     return replay(LateCorrectionJob, load(spark, data_dir, "playback_events"), history_path=path).history.read()
 
 
@@ -266,7 +266,7 @@ FROM plays GROUP BY ALL
 
 def stream_dedup_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Plays per minute with redelivered events counted once."""
-    path = f"{output_dir or fresh_folder(spark, 'distinct-plays')}/distinct_counts"
+    path = fresh_folder(spark, "distinct-plays", output_dir)
     return replay(DistinctPlaysJob, load(spark, data_dir, "playback_events"), counts_path=path).counts.read()
 
 
@@ -282,7 +282,7 @@ FROM plays WHERE {IS_PLAUSIBLY_TIMED} GROUP BY 1, 2
 
 def stream_viewing_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each user's viewing sessions, split wherever they paused for more than 30 minutes."""
-    path = f"{output_dir or fresh_folder(spark, 'sessions')}/sessions"
+    path = fresh_folder(spark, "sessions", output_dir)
     return replay(ViewingSessionJob, load(spark, data_dir, "playback_events"), sessions_path=path).sessions.read()
 
 
@@ -305,7 +305,7 @@ FROM numbered GROUP BY user_id_token, number
 
 def stream_click_to_play(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each click with the delay until its play, or null if none came within five minutes."""
-    path = f"{output_dir or fresh_folder(spark, 'clicks')}/clicks"
+    path = fresh_folder(spark, "clicks", output_dir)
     return replay(ClickToPlayJob, load(spark, data_dir, "playback_events"), clicks_path=path).clicks.read()
 
 

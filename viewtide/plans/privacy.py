@@ -57,13 +57,13 @@ BUDGET_LEDGER_SQL = f"WITH RECURSIVE {_decisions_sql()} {_AUDIT_ROWS}"
 
 def privacy_budget_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the request log through the budget job, from the stored balances, and return its audit table."""
-    output_dir = output_dir or fresh_folder(spark, "privacy-budget")
+    folder = fresh_folder(spark, "privacy-budget", output_dir)
     job = replay(
         PrivacyBudgetJob,
         load(spark, data_dir, "budget_requests"),
         order_by="query_time",
-        audit_path=f"{output_dir}/audit",
-        balances_path=f"{output_dir}/balances",
+        audit_path=f"{folder}/audit",
+        balances_path=f"{folder}/balances",
         opening_balances=load(spark, data_dir, "budget_balances"),
     )
     return job.audit.read()

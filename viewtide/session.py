@@ -58,9 +58,10 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def fresh_folder(spark: SparkSession, label: str) -> str:
-    """An unused path inside the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/viewtide/{label}-{uuid.uuid4().hex}"
+def fresh_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """An unused path inside ``parent``, by default in the shared folder."""
+    parent = parent or f"{shared_folder(spark).rstrip('/')}/viewtide"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
@@ -70,7 +71,7 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     their true size to plan with, and lets later steps read only the columns that they need.
     """
     spark = rows.sparkSession
-    path = f"{folder}/{uuid.uuid4().hex}" if folder else fresh_folder(spark, "working")
+    path = fresh_folder(spark, "working", folder)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

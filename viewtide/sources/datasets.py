@@ -2,14 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewtide.sources import stores
 from viewtide.sources.schemas import DATASETS
 
+_MAINTAINED_BY_JOBS = {
+    "anomaly_log": stores.anomaly_table,
+    "budget_balances": stores.balance_table,
+    "minute_trending": stores.history_table,
+    "playback_events": stores.event_table,
+}
+
 
 def dataset_path(data_dir: str, name: str) -> str:
-    """Where a dataset lies. It may be one Parquet file or a folder of them."""
     return f"{data_dir}/{name}.parquet"
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a dataset with its declared schema."""
-    return spark.read.schema(DATASETS[name]).parquet(dataset_path(data_dir, name))
+    """Read a dataset from its usual place in a data folder."""
+    return read_dataset(spark, dataset_path(data_dir, name), name)
+
+
+def read_dataset(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a dataset with its declared schema, from plain Parquet or from the table that a job maintains."""
+    schema = DATASETS[name]
+    if name in _MAINTAINED_BY_JOBS:
+        table = _MAINTAINED_BY_JOBS[name](spark, path)
+        if table.has_been_written():
+            return table.read().select(*schema.names)
+    return spark.read.schema(schema).parquet(path)

@@ -49,6 +49,9 @@ class Table:
         """Make the table's folder if it is missing. A table without writes reads as empty."""
         self._folder.create()
 
+    def has_been_written(self) -> bool:
+        return bool(self._writes())
+
     def has_write(self, write_id: str) -> bool:
         return bool(self._writes_with(write_id))
 
@@ -64,7 +67,7 @@ class Table:
 
     def seed(self, rows: DataFrame) -> None:
         """Give the table its opening rows, unless it has been written before."""
-        if not self._writes():
+        if not self.has_been_written():
             self.replace(rows)
 
     def compact(self) -> None:

@@ -13,9 +13,9 @@ from viewtide.functions.times import MINUTE, SECOND, millis
 from viewtide.operators.anomaly_log import log_entries
 from viewtide.operators.drops import DEFAULT_RULE, DropRule
 from viewtide.operators.impact import with_recent_audience
+from viewtide.sources.datasets import read_dataset
 from viewtide.sources.feeds import Feed, MessageFolder, StartPosition
 from viewtide.sources.folders import Folder
-from viewtide.sources.schemas import PLAYBACK_EVENTS
 from viewtide.sources.stores import anomaly_table
 from viewtide.sources.tables import Table
 from viewtide.streaming.drops import DropAlertJob
@@ -74,7 +74,7 @@ class AlertImpactJob(StreamJob):
         # Literal bounds let the scan skip all of the archive that this batch can't concern.
         end_ms = F.unix_millis("window_end")
         first_ms, last_ms = batch.agg(F.min(end_ms), F.max(end_ms)).first()
-        archive = self.spark.read.schema(PLAYBACK_EVENTS).parquet(self.archive_path)
+        archive = read_dataset(self.spark, self.archive_path, "playback_events")
         concerned = archive.where(F.col("timestamp_ms").between(first_ms - millis(self.lookback), last_ms))
         with Folder.scratch(self.spark, "impact") as scratch:
             self.impact.write(with_recent_audience(batch, concerned, self.lookback, scratch.path), write_id)

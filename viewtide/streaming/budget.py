@@ -1,6 +1,7 @@
 """Deciding requests for personal data as they arrive."""
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +17,17 @@ from viewtide.streaming.job import StreamJob
 class PrivacyBudgetJob(StreamJob):
     """Grant or deny each request against its user's balance, keeping the audit trail and the balances.
 
-    Batches must come in the order of ``query_time``; within one, order doesn't matter. A request that
-    is in the audit table already is not charged again. ``opening_balances`` fills a new balance table.
+    Each batch is decided in the order of ``query_time``, after the batches before it. If the log is
+    written out of order, ``reorder_within`` holds requests back that long to restore the order; one that
+    is later still goes undecided and is counted as ``behind_watermark``. A request that is in the audit
+    table already is not charged again. ``opening_balances`` fills a new balance table.
     """
 
     audit_path: str
     balances_path: str
     opening_balances: DataFrame | None = None
     policy: BudgetPolicy = DEFAULT_POLICY
+    reorder_within: timedelta | None = None
 
     @property
     def audit(self) -> Table:
@@ -39,7 +43,11 @@ class PrivacyBudgetJob(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         without_token = F.count_if(F.col("user_token").isNull())
-        return stream.observe("feed", F.count("*").alias("requests"), without_token.alias("requests_without_token"))
+        requests = stream.observe("feed", F.count("*").alias("requests"), without_token.alias("requests_without_token"))
+        if self.reorder_within is None:
+            return requests
+        # A group that holds the watermark's column is emitted when the watermark passes it.
+        return self.watermarked(requests, "query_time", self.reorder_within).groupBy(*requests.columns).count()
 
     def write(self, batch: DataFrame, write_id: str) -> None:
         if not self.audit.has_write(write_id):

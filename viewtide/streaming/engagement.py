@@ -57,8 +57,8 @@ class ViewingSessionJob(StreamJob):
             )
             .drop("session_window")
         )
-        played = events.where(is_play()).select("user_id_token", slot("event_time", self.gap).alias("slot"), "content_id")
-        return closed.unionByName(played, allowMissingColumns=True)
+        played = events.where(is_play()).withColumn("slot", slot("event_time", self.gap))
+        return closed.unionByName(played.select("user_id_token", "slot", "content_id"), allowMissingColumns=True)
 
     def write(self, batch: DataFrame, write_id: str) -> None:
         self.played_titles.write(batch.select("user_id_token", "slot", "content_id").dropna().distinct(), write_id)
