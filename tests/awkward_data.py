@@ -6,6 +6,7 @@ few, and include null, empty, padded and non-ASCII text and the labels that resu
 
 import json
 import random
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 
@@ -20,6 +21,7 @@ from tests.support import (
     budget_request,
     event,
     message_of,
+    ms,
     raw_message,
 )
 from viewtide.sources.schemas import DATASETS
@@ -32,6 +34,8 @@ DELAYS = [0] * 12 + [5, 35, 65, 300, HOUR, HOUR + 0.001, 5 * HOUR, -30, -HOUR, -
 BROKEN_PAYLOADS = [None, "", "null", "text", "{'a': 1}", '{"a": ', "[{}]", "{}{}", "{} x", "{},{}", "{}]}", "{}"]
 QUESTIONS = ["What is TRENDING?", "why stop", "any anomaly", "top drops", "List anomalies", "a DROP", "", None]
 RANGES = ["last_5m", "last_1h", "last_0m", "last_9999h", "last_00001m", "LAST_5M", "last_5m\n", "last_٥m", "", None]
+ENDPOINTS = ["/a", "/A", "unknown", None]
+BALANCES = [0.0, 0.05, 0.25, 0.30000000000000016, 0.09999999999999987, float("nan"), -1.0]
 LATENCIES = [0.0, 0.001, 0.1, 0.10001, 0.49, 0.5, 30.0, -1.0, float("nan"), float("inf"), None]
 
 
@@ -42,85 +46,99 @@ def write(folder, datasets):
 
 
 def generate(seed=7):
-    chance = random.Random(seed)
-    pick = chance.choice
-
-    def moment():
-        spell = pick([-20 * MINUTE, 3 * HOUR, DAY - 20 * MINUTE, 2 * DAY + 30 * MINUTE])
-        return spell + 30 * chance.randrange(90) + pick([0, 0, 0, 0.001, -0.001])
-
-    def any_event(seconds, content):
-        row = event(seconds, content, pick(KINDS), pick(USERS), seconds + pick(DELAYS) % (6 * HOUR))
-        row |= {"region": pick(LABELS), "device_type": pick(LABELS)}
-        if chance.random() < 0.1:
-            row |= {"received_at": at(seconds), "timestamp_ms": row["timestamp_ms"] - round(1000 * pick(DELAYS))}
-        if chance.random() < 0.01:
-            row["timestamp_ms"] = pick([0, -1, 2**62])
-        if chance.random() < 0.1:
-            row["event_id"] = pick(["", None, "reused"])
-        return row
+    make = Maker(seed)
+    events = make.events()
+    requests = [make.budget_request() for _ in range(300)]
+    return {
+        "playback_events": events,
+        "event_messages": [make.feed_message(row) for row in sorted(events, key=lambda row: row["received_at"])],
+        "device_events": [make.device_event(row) for row in events[::20]],
+        "alert_messages": [make.alert_message() for _ in range(400)],
+        "anomaly_log": [make.anomaly(number) for number in range(300)],
+        "minute_trending": make.stored_minutes(),
+        "budget_requests": requests + requests[::10],
+        "budget_balances": [(user, make.choice(BALANCES), at(make.moment())) for user in USERS[:7] if user is not None],
+        "metric_requests": [make.metric_request(number) for number in range(400)],
+        "chat_questions": [make.question(number) for number in range(600)],
+        "latency_samples": [(at(make.moment()), make.choice(ENDPOINTS), make.choice(LATENCIES)) for _ in range(1500)],
+    }
+
 
-    events = [any_event(moment(), pick(CONTENTS[: pick([2, len(CONTENTS)])])) for _ in range(3000)]
-    for _ in range(25):
-        seconds, content = moment(), pick(CONTENTS)
-        events += [any_event(seconds, content) for _ in range(chance.randrange(60))]
-    events += [row | {"received_at": row["received_at"] + (at(pick([0, 9])) - at(0))} for row in events[::12]]
+class Maker(random.Random):
+    def favouring(self, values, favourites):
+        """Half of the time, one of the first few values."""
+        return self.choice(self.choice([values[:favourites], values]))
+
+    def moment(self):
+        spell = self.choice([-20 * MINUTE, 3 * HOUR, DAY - 20 * MINUTE, 2 * DAY + 30 * MINUTE])
+        return spell + 30 * self.randrange(90) + self.choice([0, 0, 0, 0.001, -0.001])
+
+    def event(self, seconds, content):
+        arrival = seconds + self.choice(DELAYS) % (6 * HOUR)
+        row = event(seconds, content, self.choice(KINDS), self.choice(USERS), arrival)
+        row |= {"region": self.choice(LABELS), "device_type": self.choice(LABELS)}
+        if self.random() < 0.1:
+            row |= {"received_at": at(seconds), "timestamp_ms": ms(seconds - self.choice(DELAYS))}
+        if self.random() < 0.01:
+            row["timestamp_ms"] = self.choice([0, -1, 2**62])
+        if self.random() < 0.1:
+            row["event_id"] = self.choice(["", None, "reused"])
+        return row
 
-    def feed_message(row):
-        message = message_of(row, shard=chance.randrange(3))
+    def events(self):
+        steady = [self.event(self.moment(), self.favouring(CONTENTS, 2)) for _ in range(3000)]
+        rushes = [(self.moment(), self.choice(CONTENTS)) for _ in range(25)]
+        sent = steady + [self.event(*rush) for rush in rushes for _ in range(self.randrange(60))]
+        pauses = [timedelta(0), timedelta(seconds=9)]
+        return sent + [row | {"received_at": row["received_at"] + self.choice(pauses)} for row in sent[::12]]
+
+    def feed_message(self, row):
+        message = message_of(row, shard=self.randrange(3))
+        if self.random() > 0.08:
+            return message
         body = json.loads(message["payload"])
         variants = [
-            pick(BROKEN_PAYLOADS),
-            json.dumps(body | {"timestamp_ms": pick([None, "12", 1.5, 1e3])}),
-            json.dumps(body | {pick(["extra", "Region", "content_id"]): pick([7, True, {"event_type": "x"}])}),
-            json.dumps({name: value for name, value in body.items() if chance.random() < 0.8}, indent=2),
+            self.choice(BROKEN_PAYLOADS),
+            json.dumps(body | {"timestamp_ms": self.choice([None, "12", 1.5, 1e3])}),
+            json.dumps(body | {self.choice(["extra", "Region", "content_id"]): self.choice([7, True, {"region": 1}])}),
+            json.dumps({name: value for name, value in body.items() if self.random() < 0.8}, indent=2),
         ]
-        return message | {"payload": pick(variants)} if chance.random() < 0.08 else message
-
-    def any_alert():
-        if chance.random() < 0.1:
-            return raw_message(pick(BROKEN_PAYLOADS))
-        identity = pick([{}, {"anomaly_id": None}, {"anomaly_id": f"id{chance.randrange(400)}"}])
-        change = pick([{}] * 8 + [{"drop_percent": pick([80, "80", None])}])
-        return alert_message(pick(CONTENTS), moment() + pick([0, 7]), moment(), **identity, **change)
-
-    def any_anomaly(number):
-        detected = pick([moment()] * 9 + [moment() + 0.000001, None])
-        details = {"drop_percent": pick([61.5, 100.0, None]), "resolved": pick([True, False, None])}
-        return anomaly(f"id{number}", detected, pick(CONTENTS), pick([moment(), 3 * HOUR, None]), **details)
-
-    def stored_minute(content, minute):
-        label = at(minute * MINUTE).strftime("%Y-%m-%d-%H")
-        return content, label, at((minute + 1) * MINUTE), pick([0, 1, 1, 2, 40, None])
-
-    stored = sorted({(pick(CONTENTS[:-1]), int(moment() // MINUTE)) for _ in range(600)})
-    requests = [budget_request(moment() + pick([0, DAY]), pick(USERS[: pick([1, 8])])) for _ in range(300)]
-    balances = [0.0, 0.05, 0.25, 0.30000000000000016, 0.09999999999999987, float("nan"), -1.0]
-    return {
-        "playback_events": events,
-        "event_messages": [feed_message(row) for row in sorted(events, key=lambda row: row["received_at"])],
-        "device_events": [
-            row | {"user_id": pick(CONTENTS), "collected_at": at(0.000999), "timestamp_ms": pick([0, 5, None])}
-            for row in events[::20]
-        ],
-        "alert_messages": [any_alert() for _ in range(400)],
-        "anomaly_log": [any_anomaly(number) for number in range(300)],
-        "minute_trending": [*(stored_minute(*key) for key in stored), ("show_1", "", at(0), 3)],
-        "budget_requests": requests + requests[::10],
-        "budget_balances": [(user, pick(balances), at(moment())) for user in USERS[:7] if user is not None],
-        "metric_requests": [
-            (
-                number,
-                at(moment() + pick([0, 0.000001])),
-                pick(["play_count"] * 4 + ["trending", "Trending", None]),
-                pick(RANGES[: pick([2, len(RANGES)])]),
-                pick(CONTENTS),
-            )
-            for number in range(400)
-        ],
-        "chat_questions": [
-            (number, at(moment() + pick([0, HOUR])), pick(QUESTIONS), pick(["", "detect_anomaly", None]))
-            for number in range(600)
-        ],
-        "latency_samples": [(at(moment()), pick(["/a", "/A", "unknown", None]), pick(LATENCIES)) for _ in range(1500)],
-    }
+        return message | {"payload": self.choice(variants)}
+
+    def device_event(self, row):
+        timing = {"collected_at": at(0.000999), "timestamp_ms": self.choice([0, 5, None])}
+        return row | timing | {"user_id": self.choice(CONTENTS)}
+
+    def alert_message(self):
+        if self.random() < 0.1:
+            return raw_message(self.choice(BROKEN_PAYLOADS))
+        identity = self.choice([{}, {"anomaly_id": None}, {"anomaly_id": f"id{self.randrange(400)}"}])
+        percent = self.favouring([70.5, 80, "80", None], 2)
+        window_end = self.moment() + self.choice([0, 7])
+        return alert_message(self.choice(CONTENTS), window_end, self.moment(), drop_percent=percent, **identity)
+
+    def anomaly(self, number):
+        detected = self.favouring([self.moment(), self.moment() + 0.000001, None], 1)
+        window_end = self.choice([self.moment(), 3 * HOUR, None])
+        details = {"drop_percent": self.choice([61.5, 100.0, None]), "resolved": self.choice([True, False, None])}
+        return anomaly(f"id{number}", detected, self.choice(CONTENTS), window_end, **details)
+
+    def stored_minutes(self):
+        keys = {(self.choice(CONTENTS[:-1]), self.moment() // MINUTE * MINUTE) for _ in range(600)}
+        unlabelled = ("show_1", "", at(0), 3)
+        return [unlabelled] + [
+            (content, at(start).strftime("%Y-%m-%d-%H"), at(start + MINUTE), self.choice([0, 1, 1, 2, 40, None]))
+            for content, start in sorted(keys)
+        ]
+
+    def budget_request(self):
+        return budget_request(self.moment() + self.choice([0, DAY]), self.favouring(USERS[:8], 1))
+
+    def metric_request(self, number):
+        requested = at(self.moment() + self.choice([0, 0.000001]))
+        metric = self.favouring(["play_count", "trending", "Trending", None], 1)
+        return number, requested, metric, self.favouring(RANGES, 2), self.choice(CONTENTS)
+
+    def question(self, number):
+        asked = at(self.moment() + self.choice([0, HOUR]))
+        return number, asked, self.choice(QUESTIONS), self.choice(["", "detect_anomaly", None])

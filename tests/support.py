@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -102,11 +103,35 @@ def rows(result, *columns):
 
 def duckdb_over(data_dir):
     connection = duckdb.connect(config={"threads": 2})
+    connection.execute("SET TimeZone = 'UTC'")
     for name in DATASETS:
         connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
     return connection
 
 
+def assert_matches_sql(actual: pa.Table, sql, data_dir):
+    """The same columns, types and rows, where fractions may differ in their last digits."""
+    database = duckdb_over(data_dir)
+    database.execute(f"CREATE TABLE expected AS {sql}")
+    database.register("actual", actual)
+
+    def columns_of(table):
+        described = database.execute(f"DESCRIBE {table}").fetchall()
+        return [(name, kind.removesuffix(" WITH TIME ZONE")) for name, kind, *_ in described]
+
+    def sorted_rows(table):
+        fractions_last = sorted(columns_of(table), key=lambda column: column[1] == "DOUBLE")
+        values = ", ".join(f'"{name}"::{kind}' for name, kind in fractions_last)
+        return database.execute(f"SELECT {values} FROM {table} ORDER BY ALL").fetchall()
+
+    def nearly(value):
+        return pytest.approx(value, rel=1e-12) if isinstance(value, float) else value
+
+    assert columns_of("actual") == columns_of("expected")
+    for actual_row, expected_row in zip(sorted_rows("actual"), sorted_rows("expected"), strict=True):
+        assert actual_row == expected_row or actual_row == tuple(map(nearly, expected_row))
+
+
 class Inbox:
     """A feed that a test delivers files to, one at a time."""
 

@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import duckdb_over
+from tests.support import assert_matches_sql
 from viewtide.plans.catalog import QUERIES
 
 
@@ -27,36 +27,8 @@ def results(request, spark, data_dir):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query(name, results, data_dir):
+def test_query(name, results, data_dir, empty_dir):
     actual = results[name].result()
-    if QUERIES[name].sql is None:
-        assert actual.num_columns > 0
-        return
-
-    database = duckdb_over(data_dir)
-    database.execute("SET TimeZone = 'UTC'")
-    database.execute(f"CREATE TABLE expected AS {QUERIES[name].sql}")
-    database.register("actual", actual)
-    assert columns_of(database, "actual") == columns_of(database, "expected")
-
-    actual_rows, expected_rows = sorted_rows(database, "actual"), sorted_rows(database, "expected")
-    assert len(actual_rows) == len(expected_rows)
-    assert expected_rows or not database.execute("FROM playback_events LIMIT 1").fetchall()
-    for actual_row, expected_row in zip(actual_rows, expected_rows):
-        assert actual_row == expected_row or actual_row == tuple(map(up_to_rounding, expected_row))
-
-
-def up_to_rounding(value):
-    return pytest.approx(value, rel=1e-12) if isinstance(value, float) else value
-
-
-def columns_of(database, table):
-    described = database.execute(f"DESCRIBE {table}").fetchall()
-    return [(name, kind.removesuffix(" WITH TIME ZONE")) for name, kind, *_ in described]
-
-
-def sorted_rows(database, table):
-    """Fractions come last, so that their last digits can't change the order."""
-    columns = sorted(columns_of(database, table), key=lambda column: column[1] == "DOUBLE")
-    values = ", ".join(f'"{name}"::{kind}' for name, kind in columns)
-    return database.execute(f"SELECT {values} FROM {table} ORDER BY ALL").fetchall()
+    if QUERIES[name].sql:
+        assert_matches_sql(actual, QUERIES[name].sql, data_dir)
+    assert actual.num_rows > 0 or data_dir == empty_dir

@@ -3,6 +3,8 @@
 import argparse
 import inspect
 import logging
+import signal
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
 from datetime import timedelta
@@ -77,25 +79,35 @@ def _parser() -> argparse.ArgumentParser:
     jobs = commands.add_parser("job", help="run a streaming job").add_subparsers(required=True, metavar="NAME")
     for name, (job_type, schema) in JOBS.items():
         description = inspect.getdoc(job_type)
-        job = jobs.add_parser(name, help=description.splitlines()[0], description=description)
-        job.add_argument("--source", required=True, help=f"a folder, or {_KAFKA}SERVERS/TOPIC")
-        job.add_argument("--format", choices=("parquet", "jsonl"), default="parquet", help="of a source folder")
-        job.add_argument("--schema", choices=DATASETS, default=schema, metavar="DATASET", help="of Parquet files")
-        job.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", help="for the source")
-        job.add_argument("--start-at", choices=("earliest", "latest"), default="earliest")
-        job.add_argument("--checkpoint", required=True, help="a folder on shared storage")
-        job.add_argument("--mode", choices=("follow", "catch-up", "finish"), default="follow")
-        job.add_argument("--every", type=_seconds, default="5", help="seconds between batches when following")
-        for setting in _settings_of(job_type).values():
-            for flag, options in setting.flags.items():
-                job.add_argument(flag, **options)
-        job.set_defaults(command=_run_job, job_type=job_type)
+        job = jobs.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        _add_job_flags(job, job_type, schema)
     return parser
 
 
+def _add_job_flags(job: argparse.ArgumentParser, job_type: type, schema: str) -> None:
+    job.add_argument("--source", required=True, help=f"a folder, or {_KAFKA}SERVERS/TOPIC")
+    job.add_argument("--format", choices=("parquet", "jsonl"), default="parquet", help="what a source folder holds")
+    job.add_argument(
+        "--schema", choices=DATASETS, default=schema, metavar="DATASET", help=f"the Parquet files' form ({schema})"
+    )
+    job.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", help="passed to Spark's source")
+    job.add_argument("--start-at", choices=("earliest", "latest"), default="earliest", help="on the first start only")
+    job.add_argument("--checkpoint", required=True, help="a folder on shared storage")
+    job.add_argument("--mode", choices=("follow", "catch-up", "finish"), default="follow")
+    job.add_argument("--every", type=_seconds, default="5", help="seconds between batches when following")
+    for setting in _settings_of(job_type).values():
+        for flag, options in setting.flags.items():
+            job.add_argument(flag, **options)
+    job.set_defaults(command=_run_job, job_type=job_type)
+
+
 def _list_queries(args: argparse.Namespace) -> None:
-    for name, query in QUERIES.items():
-        print(f"{name:28}{query.summary}")
+    print("\n".join(f"{name:28}{query.summary}" for name, query in QUERIES.items()))
 
 
 def _run_query(args: argparse.Namespace) -> None:
@@ -113,12 +125,23 @@ def _run_job(args: argparse.Namespace) -> None:
     values = {name: setting.value(spark, args) for name, setting in _settings_of(args.job_type).items()}
     job = args.job_type(spark=spark, feed=_feed(args), checkpoint=args.checkpoint, start_at=args.start_at, **values)
     if args.mode == "follow":
+        _stop_streams_on_signal(spark)
         totals = job.follow(args.every)
     else:
         totals = job.catch_up() if args.mode == "catch-up" else job.finish()
     logger.info("Stopped after %s", dict(totals))
 
 
+def _stop_streams_on_signal(spark: SparkSession) -> None:
+    def stop_streams() -> None:
+        for query in spark.streams.active:
+            query.stop()
+
+    # The main thread is in the middle of a call to the JVM when a signal comes, so it can't make another.
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: threading.Thread(target=stop_streams).start())
+
+
 def _feed(args: argparse.Namespace) -> Feed:
     options = dict(option.split("=", 1) for option in args.option)
     if args.source.startswith(_KAFKA) or args.format == "jsonl":

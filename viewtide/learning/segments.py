@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.session import cached, materialize
+from viewtide.session import materialize
 from viewtide.sources.schemas import EVENT_TYPES
 
 SHARES = tuple(f"{kind}_share" for kind in EVENT_TYPES)
@@ -25,13 +25,13 @@ def assign_segments(mix: DataFrame, segments: int = 4, attempts: int = 3) -> Dat
     """
     features = array_to_vector(F.array(*SHARES))
     users = materialize(mix)
-    with cached(users.groupBy(*SHARES).count().withColumn("features", features)) as points:
-        clusters = min(segments, points.count())
-        if clusters < 2:
-            return users.withColumn("segment", F.lit(0))
-        k_means = KMeans(k=clusters, weightCol="count", predictionCol="segment", maxIter=100)
-        models = [k_means.fit(points, {k_means.seed: seed}) for seed in range(attempts)]
-        best = min(models, key=lambda model: model.summary.trainingCost)
+    points = materialize(users.groupBy(*SHARES).count()).withColumn("features", features)
+    clusters = min(segments, points.count())
+    if clusters < 2:
+        return users.withColumn("segment", F.lit(0))
+    k_means = KMeans(k=clusters, weightCol="count", predictionCol="segment", maxIter=100)
+    models = [k_means.fit(points, {k_means.seed: seed}) for seed in range(attempts)]
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(users.withColumn("features", features)).drop("features")
 
 

@@ -15,8 +15,10 @@ def most_played_first() -> list[Column]:
 
 def top_n(rows: DataFrame, n: int, order: Sequence[ColumnOrName]) -> DataFrame:
     """The first ``n`` rows, numbered in ``position``. Each task keeps only its own best ``n``."""
-    best = rows.orderBy(*order).limit(n)
-    return best.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    # A limit leaves its few rows in one partition, so numbering them there moves nothing.
+    best = rows.orderBy(*order).limit(n).withColumn("_partition", F.spark_partition_id())
+    position = F.row_number().over(Window.partitionBy("_partition").orderBy(*order))
+    return best.withColumn("position", position).drop("_partition")
 
 
 def top_n_per_group(rows: DataFrame, keys: Sequence[str], n: int, order: Sequence[ColumnOrName]) -> DataFrame:

@@ -22,6 +22,9 @@ _CHANGES, _SNAPSHOT = "changes", "snapshot"
 # Unlike Spark's default encoding, this one has statistics, so that time filters skip files.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# Few rows can still mean many folders to make, so a partitioned write uses every core however small it is.
+_PARTITIONED_WRITE_SETTINGS = {**_WRITE_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+
 
 @dataclass
 class Table:
@@ -137,7 +140,7 @@ class Table:
         if self.partition_by:
             # Few files for each partition, while a crowded partition is still split over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
-        with settings(rows.sparkSession, _WRITE_SETTINGS):
+        with settings(rows.sparkSession, _PARTITIONED_WRITE_SETTINGS if self.partition_by else _WRITE_SETTINGS):
             self._folder.publish(name, rows.write.partitionBy(*self.partition_by).parquet)
 
 
