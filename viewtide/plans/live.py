@@ -33,6 +33,12 @@ from viewtide.streaming.replay import replay
 from viewtide.streaming.trending import IntervalLeaderboardJob, LiveMetricsJob, TrendingJob
 
 
+def _archive(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    """All archived events, with only the columns that a job reads, since a replay copies what it is given."""
+    events = load(spark, data_dir, "playback_events")
+    return events.select("event_type", "content_id", "timestamp_ms", "received_at", *more)
+
+
 def trending_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The minute history that the raw feed gives, each row with its content's leaderboard score."""
     folder = fresh_folder(spark, "trending", output_dir)
@@ -83,7 +89,8 @@ FROM counts QUALIFY position <= 100
 def live_metrics_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The dashboard's table: each minute's top ten, and the estimated users of the last five."""
     path = fresh_folder(spark, "live-metrics", output_dir)
-    return replay(LiveMetricsJob, load(spark, data_dir, "playback_events"), metrics_path=path).metrics.read()
+    events = _archive(spark, data_dir, "user_id_token")
+    return replay(LiveMetricsJob, events, metrics_path=path).metrics.read()
 
 
 def drop_alert_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -137,7 +144,7 @@ FROM judged WHERE is_stored = 0 AND n_windows = 5 AND play_count * 25 < history_
 def stream_silence_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The alerts for contents that fell silent after five minutes of steady plays."""
     path = fresh_folder(spark, "silence", output_dir)
-    return replay(SilenceAlertJob, load(spark, data_dir, "playback_events"), alerts_path=path).alerts.read()
+    return replay(SilenceAlertJob, _archive(spark, data_dir), alerts_path=path).alerts.read()
 
 
 STREAM_SILENCE_ALERTS_SQL = f"""
@@ -185,7 +192,7 @@ def drop_to_log_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder = fresh_folder(spark, "drop-to-log", output_dir)
     chain = replay(
         DropToLogChain,
-        load(spark, data_dir, "playback_events"),
+        _archive(spark, data_dir),
         alert_folder=f"{folder}/alerts",
         log_path=f"{folder}/anomaly_log",
         opening_log=load(spark, data_dir, "anomaly_log"),
@@ -253,7 +260,7 @@ FROM marked WHERE {IS_PLAY} GROUP BY ALL
 def stream_late_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Minute counts as first published, and as corrected by every late play."""
     path = fresh_folder(spark, "corrections", output_dir)
-    return replay(LateCorrectionJob, load(spark, data_dir, "playback_events"), history_path=path).history.read()
+    return replay(LateCorrectionJob, _archive(spark, data_dir), history_path=path).history.read()
 
 
 STREAM_LATE_CORRECTIONS_SQL = f"""
@@ -267,7 +274,7 @@ FROM plays GROUP BY ALL
 def stream_dedup_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Plays per minute with redelivered events counted once."""
     path = fresh_folder(spark, "distinct-plays", output_dir)
-    return replay(DistinctPlaysJob, load(spark, data_dir, "playback_events"), counts_path=path).counts.read()
+    return replay(DistinctPlaysJob, _archive(spark, data_dir, "event_id"), counts_path=path).counts.read()
 
 
 STREAM_DEDUP_COUNTS_SQL = f"""
@@ -283,7 +290,8 @@ FROM plays WHERE {IS_PLAUSIBLY_TIMED} GROUP BY 1, 2
 def stream_viewing_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each user's viewing sessions, split wherever they paused for more than 30 minutes."""
     path = fresh_folder(spark, "sessions", output_dir)
-    return replay(ViewingSessionJob, load(spark, data_dir, "playback_events"), sessions_path=path).sessions.read()
+    events = _archive(spark, data_dir, "user_id_token")
+    return replay(ViewingSessionJob, events, sessions_path=path).sessions.read()
 
 
 STREAM_VIEWING_SESSIONS_SQL = f"""
@@ -306,7 +314,8 @@ FROM numbered GROUP BY user_id_token, number
 def stream_click_to_play(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each click with the delay until its play, or null if none came within five minutes."""
     path = fresh_folder(spark, "clicks", output_dir)
-    return replay(ClickToPlayJob, load(spark, data_dir, "playback_events"), clicks_path=path).clicks.read()
+    events = _archive(spark, data_dir, "user_id_token")
+    return replay(ClickToPlayJob, events, clicks_path=path).clicks.read()
 
 
 STREAM_CLICK_TO_PLAY_SQL = f"""

@@ -6,15 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.functions.times import MINUTE, shift
+from viewtide.functions.times import MINUTE
 from viewtide.operators.drops import DEFAULT_RULE, DropRule, find_drops
-from viewtide.operators.events import is_play
 from viewtide.operators.messages import encode_alerts
 from viewtide.operators.ranking import ranked_list, top_n_per_group
 from viewtide.sources.feeds import MessageSink
 from viewtide.sources.tables import FREQUENT_COMPACTION, Table
 from viewtide.streaming.inputs import event_stream
-from viewtide.streaming.minutes import MinuteJob
+from viewtide.streaming.minutes import MinuteJob, sliding_minutes
 
 
 @dataclass(kw_only=True)
@@ -55,7 +54,7 @@ class DropAlertJob(MinuteJob):
             self.recent_counts.seed(self._latest(stored, "window_end", "date_hour"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return self.closed_play_counts(event_stream(stream))
+        return self.closed_play_counts(event_stream(stream)).drop("session_window")
 
     def write(self, batch: DataFrame, write_id: str) -> None:
         # The recent counts are written last. Once they include a batch, all of its work is done.
@@ -89,8 +88,8 @@ class DropAlertJob(MinuteJob):
 class SilenceAlertJob(MinuteJob):
     """Alert on the first silent minute of a content that was played in each of the minutes before it.
 
-    A silent minute has no event that could open its window. So each play also opens the windows of the
-    minutes after its own, and these close by the arrival clock, whether or not the content returns.
+    A silent minute has no event that could open its window. So the closed minutes before it open a
+    sliding window that ends with it, which the arrival clock closes whether or not the content returns.
     """
 
     alerts_path: str
@@ -101,15 +100,18 @@ class SilenceAlertJob(MinuteJob):
         return Table(self.spark, self.alerts_path, "content_id string, window_end timestamp, plays_before bigint")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        ages = F.sequence(F.lit(0), F.when(is_play(), self.steady_minutes).otherwise(0))
-        aged = event_stream(stream).withColumn("age", F.explode(ages))
-        minute_end = F.when(is_play(), shift(self.on_time_minute(), MINUTE, F.col("age")))
-        played_at_ages = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("age")))
-        every_age_but_zero = sum(1 << age for age in range(1, self.steady_minutes + 1))
+        counts = self.closed_play_counts(event_stream(stream))
+        is_last_minute = F.col("window_end") == F.col("window.end")
         return (
-            self.by_closing_minute(aged, minute_end, ["content_id"])
-            .agg(F.count("*").alias("plays_before"), played_at_ages.alias("played_at_ages"))
-            .where(F.col("played_at_ages") == every_age_but_zero)
+            counts.withColumn("window", sliding_minutes((self.steady_minutes + 1) * MINUTE))
+            .groupBy("content_id", "window")
+            .agg(
+                F.count("*").alias("played_minutes"),
+                F.bool_or(is_last_minute).alias("ends_with_plays"),
+                F.sum("play_count").alias("plays_before"),
+            )
+            .where((F.col("played_minutes") == self.steady_minutes) & ~F.col("ends_with_plays"))
+            .select("content_id", F.col("window.end").alias("window_end"), "plays_before")
         )
 
     def write(self, batch: DataFrame, write_id: str) -> None:

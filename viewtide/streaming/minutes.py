@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from viewtide.functions.columns import or_zero
-from viewtide.functions.times import MINUTE, shift, window_end, window_start
+from viewtide.functions.times import MINUTE, duration, shift, window_end, window_start
 from viewtide.operators.events import ALLOWED_LATENESS, is_late, is_play
 from viewtide.streaming.job import StreamJob
 
@@ -51,4 +51,9 @@ class MinuteJob(StreamJob):
         """The final ``play_count`` of each content and minute. Late plays are reported and left out."""
         watched = events.observe("lateness", F.count_if(is_play() & is_late(self.lateness)).alias("late_plays"))
         minutes = self.by_closing_minute(watched, F.when(is_play(), self.on_time_minute()), ["content_id"])
-        return minutes.agg(F.count("*").alias("play_count")).drop("session_window")
+        return minutes.agg(F.count("*").alias("play_count"))
+
+
+def sliding_minutes(span: timedelta) -> Column:
+    """For rows of closed minutes: the windows of length ``span``, one ending each minute, that hold them."""
+    return F.window(F.window_time("session_window"), duration(span), duration(MINUTE))

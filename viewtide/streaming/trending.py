@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.functions.sketches import merged_user_count, user_sketch
-from viewtide.functions.times import MINUTE, SECOND, duration
+from viewtide.functions.times import SECOND, duration
 from viewtide.operators.audience import ACTIVE_SPAN
 from viewtide.operators.dashboard import live_metrics
 from viewtide.operators.events import is_play
@@ -18,7 +18,7 @@ from viewtide.sources.stores import board_table, history_table
 from viewtide.sources.tables import Table
 from viewtide.streaming.inputs import event_stream
 from viewtide.streaming.job import StreamJob
-from viewtide.streaming.minutes import MinuteJob
+from viewtide.streaming.minutes import MinuteJob, sliding_minutes
 
 _BOARD_ENTRY = "interval_end timestamp, position int, content_id string, play_count bigint"
 
@@ -39,7 +39,7 @@ class TrendingJob(MinuteJob):
         return board_table(self.spark, self.board_path)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return self.closed_play_counts(event_stream(stream))
+        return self.closed_play_counts(event_stream(stream)).drop("session_window")
 
     def write(self, batch: DataFrame, write_id: str) -> None:
         self.history.write(history_rows(batch).withColumn("outcome", F.lit(None)), write_id)
@@ -104,11 +104,11 @@ class LiveMetricsJob(MinuteJob):
         active = (
             self.by_closing_minute(events, self.on_time_minute())
             .agg(user_sketch("user_id_token").alias("sketch"))
-            .groupBy(F.window(F.window_time("session_window"), duration(ACTIVE_SPAN), duration(MINUTE)))
+            .groupBy(sliding_minutes(ACTIVE_SPAN))
             .agg(merged_user_count("sketch").alias("active_users"))
             .select(F.col("window.end").alias("window_end"), "active_users")
         )
-        return self.closed_play_counts(events).unionByName(active, allowMissingColumns=True)
+        return self.closed_play_counts(events).drop("session_window").unionByName(active, allowMissingColumns=True)
 
     def write(self, batch: DataFrame, write_id: str) -> None:
         counts = batch.select("window_end", "content_id", "play_count").dropna()
