@@ -27,6 +27,10 @@ def test_joins_keep_every_row_of_a_hot_key_and_never_match_null(spark, chance):
     assert rows(salted_join(facts, table, ["key"], rows_per_part=10)) == rows(facts.join(table, "key"))
 
 
+def test_lookup_matches_keys_of_different_widths(spark):
+    assert rows(lookup(frame(spark, "key int", [(1,)]), frame(spark, "key bigint", [(1,)]), ["key"], "inner")) == [(1,)]
+
+
 def test_top_n_over_spans(spark, chance):
     starts = [chance.randrange(-100, 100) for _ in range(300)]
     spans = [(score, start, start + chance.choice([1, 2, 3, 7, 8, 9, 64])) for score, start in enumerate(starts)]
@@ -85,6 +89,16 @@ def test_page_rank_solves_its_equations(spark, chance, edge_count):
     assert [score for _, score in scores] == pytest.approx(expected, abs=1e-9)
 
 
+def test_page_rank_of_a_huge_star(spark):
+    size = 250_000
+    nodes = spark.range(size).toDF("node")
+    edges = nodes.where("node > 0").selectExpr("0 AS source", "node AS target", "1 AS weight")
+    scores = page_rank(nodes, edges, tolerance=1e-6)
+    lowest, highest, total = scores.agg(F.min("score"), F.max("score"), F.sum("score")).first()
+    centre = 1 / (size + 0.85)
+    assert (lowest, highest, total) == pytest.approx((centre, (1 - centre) / (size - 1), 1), rel=1e-8)
+
+
 def test_components_follow_long_chains_stars_and_loops(spark, chance):
     nodes = chance.sample(range(3000), 3000)
     chain, star, loop, alone = nodes[:2500], nodes[2500:2900], nodes[2900:2990], nodes[2990:]

@@ -1,5 +1,7 @@
 """Graph algorithms as repeated joins, with lineage cut by working tables on shared storage."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from viewtide.operators.joins import lookup
 from viewtide.session import materialize
 
 _STEPS_PER_CHECKPOINT = 8
+_MOST_EDGES_PER_TASK = 200_000
 _HUB = -1
 
 # The hub keeps half of its score at each step. That changes no result, and it stops scores from
@@ -36,7 +39,7 @@ def page_rank(
     change = F.sum(F.abs(F.col("score") - F.col("previous")))
     total_without_hub = F.sum(F.when(F.col("vertex") != _HUB, F.col("score")))
     for _ in range(0, max_steps, _STEPS_PER_CHECKPOINT):
-        scores = materialize(_advance(scores, transitions, _STEPS_PER_CHECKPOINT))
+        scores = materialize(_advance(scores, transitions, node_count))
         moved, total = scores.agg(change, total_without_hub).first()
         if moved < tolerance:
             return vertices.join(scores, "vertex").select("node", (F.col("score") / total).alias("score"))
@@ -63,15 +66,17 @@ def _transitions(vertices: DataFrame, edges: DataFrame, node_count: int, damping
     return along_edges.union(through_hub).union(kept)
 
 
-def _advance(scores: DataFrame, transitions: DataFrame, steps: int) -> DataFrame:
+def _advance(scores: DataFrame, transitions: DataFrame, node_count: int) -> DataFrame:
     """The ``score`` of each vertex after some steps, beside its ``previous`` one."""
+    # A vertex has at most one edge to each node. While that suits one task, a plain join saves a shuffle.
+    join = transitions.join if node_count <= _MOST_EDGES_PER_TASK else partial(lookup, transitions)
     handed_out = [F.col("receiver").alias("vertex"), (F.col("share") * F.col("score")).alias("score")]
     total = F.sum("score").alias("score")
 
     def received(current: DataFrame) -> DataFrame:
-        return transitions.join(current.hint("shuffle_hash"), "vertex").select(*handed_out)
+        return join(current.hint("shuffle_hash"), ["vertex"], "inner").select(*handed_out)
 
-    for _ in range(steps - 1):
+    for _ in range(_STEPS_PER_CHECKPOINT - 1):
         scores = received(scores).groupBy("vertex").agg(total)
     previous = scores.select("vertex", F.col("score").alias("previous"))
     both = received(scores).unionByName(previous, allowMissingColumns=True)

@@ -26,7 +26,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     and a hot key then ends up in one task. Joining on a hash of the keys as well gives the join a
     partitioning of its own, so it is always free to do either.
     """
-    key_hash = F.xxhash64(*keys)
+    # Equal values hash alike only in the same type, so both sides are hashed in the type that they compare in.
+    common = rows.select(*keys).union(table.select(*keys)).schema
+    key_hash = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in common))
     joined = rows.withColumn("_hash", key_hash).join(table.withColumn("_hash", key_hash), ["_hash", *keys], how)
     return joined.drop("_hash")
 

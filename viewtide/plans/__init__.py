@@ -2,7 +2,7 @@
 
 Each is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that write tables also take
 ``output_dir``; without it, they write to a fresh folder under ``spark.checkpoint.dir``. A replay of a
-streaming job starts from nothing, so it always makes a sub-folder of its own there.
+streaming job starts from nothing, so it always makes a new sub-folder.
 
 Where SQL can state a result, a ``*_SQL`` constant in DuckDB's dialect follows the query. It is the plain
 definition, written without regard to scale, and the tests hold the query to it.

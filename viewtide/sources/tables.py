@@ -110,8 +110,8 @@ class Table:
     def _scan(self, writes: list[str]) -> DataFrame:
         stored = StructType([*self._columns, StructField(_WRITE, StringType())])
         if not writes:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in stored]
-            return self.spark.range(1).select(*nulls).limit(0)
+            # The limit tells the optimizer that there are no rows, so that joins to them vanish.
+            return self.spark.createDataFrame([], stored).limit(0)
         reader = self.spark.read.schema(stored).option("basePath", self.path)
         return reader.parquet(*(f"{self._folder.path}/{name}" for name in writes))
 
