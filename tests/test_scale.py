@@ -91,6 +91,8 @@ def test_salting_spreads_a_hot_key_without_adaptive_execution(cluster, skewed):
     table = cluster.range(ROWS).toDF("key")
     assert largest_share(skewed.join(table, "key")) > 1 / 3
     assert largest_share(salted_join(skewed, table, ["key"], rows_per_part=200)) < 0.1
+    identical_rows = skewed.select("key")
+    assert largest_share(salted_join(identical_rows, table, ["key"], rows_per_part=200)) < 0.15
 
 
 def test_following_a_hot_key_in_order_is_spread_over_tasks(skewed):

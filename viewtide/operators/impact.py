@@ -66,12 +66,9 @@ def _plays_near(moments: DataFrame, events: DataFrame, lookback: timedelta) -> D
         {"played_in": F.col("slice") - 1, "is_earlier": F.lit(True)},
     )
     wanted = moments.select(*_SLICE, reaches).distinct()
-    played = plays(events).withColumn("played_in", slot("event_time", lookback))
-    return (
-        lookup(played, wanted, ["content_id", "played_in"], "inner")
-        .groupBy(*_SLICE, "is_earlier", "timestamp_ms", "user_id_token", "region")
-        .agg(F.count("*").alias("plays"))
-    )
+    folded = plays(events).groupBy("content_id", "event_time", "timestamp_ms", "user_id_token", "region")
+    played = folded.agg(F.count("*").alias("plays")).withColumn("played_in", slot("event_time", lookback))
+    return lookup(played, wanted, ["content_id", "played_in"], "inner").drop("event_time", "played_in")
 
 
 def _steps(*steps: tuple[Column, Column | int]) -> Column:

@@ -9,13 +9,13 @@ _MOST_SALTED_KEYS = 1000
 _MOST_PARTS = 10_000
 
 
-def shared(aggregate: DataFrame, key: str) -> DataFrame:
-    """Prepare an aggregate that several branches of a plan read, some of them in a join on ``key``.
+def shared(aggregated: DataFrame, key: str) -> DataFrame:
+    """Prepare aggregated rows that several branches of a plan read, some of them in a join on ``key``.
 
     Spark pushes a not-null filter under the joining branches only. They then differ from the others,
     and the input is scanned and shuffled twice. With the filter on all of them, they share one shuffle.
     """
-    return aggregate.where(F.col(key).isNotNull())
+    return aggregated.where(F.col(key).isNotNull())
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -44,8 +44,9 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], rows_per
     busiest = sizes.where(F.col("_parts") > 1).orderBy(F.desc("_parts"), *keys).limit(_MOST_SALTED_KEYS)
     parts = F.least(F.coalesce("_parts", F.lit(1)), F.lit(_MOST_PARTS))
 
-    dealt = rows.join(F.broadcast(busiest), keys, "left")
-    dealt = dealt.withColumn("_part", F.pmod(F.xxhash64(*rows.columns), parts)).drop("_parts")
+    # The partition number parts identical rows, and unlike a random salt it is the same on a retry.
+    salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    dealt = rows.join(F.broadcast(busiest), keys, "left").withColumn("_part", F.pmod(salt, parts)).drop("_parts")
     repeated = table.join(F.broadcast(busiest), keys, "left")
     repeated = repeated.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts")
     return dealt.join(repeated, [*keys, "_part"]).drop("_part")

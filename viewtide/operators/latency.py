@@ -43,9 +43,10 @@ def latency_by_load(samples: DataFrame, events: DataFrame, target_s: float = TAR
     power_of_two = F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(F.count("*"))) - 1)
     loads = events.groupBy(slot("received_at", MINUTE).alias("minute")).agg(power_of_two.alias("load_band"))
     timed = usable_samples(samples).withColumn("minute", slot("measured_at", MINUTE))
+    banded = lookup(tally(timed, ["endpoint", "minute"]), loads, ["minute"]).fillna(0, ["load_band"])
 
     keys = ["endpoint", "load_band"]
-    tallied = tally(lookup(timed, loads, ["minute"]).withColumn("load_band", or_zero("load_band")), keys)
+    tallied = banded.groupBy(*keys, "latency_s").agg(F.sum("samples").alias("samples"))
     averages = tallied.groupBy(*keys).agg(
         (F.sum(F.col("latency_s") * F.col("samples")) / F.sum("samples")).alias("mean_s"),
         or_zero(F.sum(F.when(F.col("latency_s") >= target_s, F.col("samples")))).alias("slow_samples"),

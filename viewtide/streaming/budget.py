@@ -61,4 +61,4 @@ class PrivacyBudgetJob(StreamJob):
         # A request that is logged again keeps its time, so older audit files need not be read.
         earliest = batch.agg(F.min(F.unix_micros("query_time"))).first()[0]
         decided = self.audit.read_unmerged().where(F.col("query_time") >= F.timestamp_micros(F.lit(earliest)))
-        return batch.join(decided, "request_id", "left_anti")
+        return batch.distinct().join(decided, "request_id", "left_anti")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.functions.times import MINUTE, window_end
+from viewtide.operators.joins import lookup
 from viewtide.operators.latency import TARGET_S, p99_verdicts, tally, usable_samples
 from viewtide.session import cached
 from viewtide.sources.tables import Table
@@ -47,5 +48,5 @@ class LatencySloJob(StreamJob):
     def write(self, batch: DataFrame, write_id: str) -> None:
         self.tallies.write(tally(batch, _KEYS), write_id)
         recent = self.tallies.read().where(F.col("window_end") >= batch.agg(F.min("window_end")).scalar())
-        with cached(recent.join(batch.select(*_KEYS).distinct(), list(_KEYS), "left_semi")) as touched:
+        with cached(lookup(recent, batch.select(*_KEYS).distinct(), _KEYS, "left_semi")) as touched:
             self.verdicts.write(p99_verdicts(touched, _KEYS, self.target_s), write_id)
