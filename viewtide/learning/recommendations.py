@@ -1,6 +1,6 @@
 """Personal top lists, from which contents viewers play one after another."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.functions.columns import or_zero, rows_of
@@ -13,7 +13,7 @@ from viewtide.operators.ranking import top_n_per_group
 from viewtide.session import materialize
 
 _USER = "user_id_token"
-_PAIR = [_USER, "content_id"]
+_CANDIDATE = ["viewer", "content_id"]
 
 # Popularity mostly breaks ties, and fills the lists of users whose plays suggest too little.
 _POPULARITY_WEIGHT = 0.001
@@ -35,8 +35,13 @@ class Recommender:
     """
 
     def __init__(self, training: DataFrame, min_share: float = 0.02):
-        self._seen = materialize(training.groupBy(*_PAIR).agg(F.count("*").alias("plays")))
-        viewers = self._seen.groupBy("content_id").agg(F.count("*").alias("viewers"))
+        # Candidates far outnumber plays, so they carry a number for their user instead of the long token.
+        seen = materialize(training.groupBy(_USER, "content_id").agg(F.count("*").alias("plays")))
+        users = seen.groupBy(_USER).agg(F.count("*").alias("contents_seen"))
+        self._users = materialize(users.withColumn("viewer", F.monotonically_increasing_id()))
+        self._seen = materialize(lookup(seen, self._users, [_USER]).select(*_CANDIDATE, "plays"))
+
+        viewers = seen.groupBy("content_id").agg(F.count("*").alias("viewers"))
         ranked = with_position(viewers, [F.desc("viewers"), F.desc("content_id")])
         popularity = F.col("viewers") / viewers.agg(F.max("viewers")).scalar()
         self._popular = materialize(ranked.select("content_id", "position", popularity.alias("popularity")))
@@ -50,37 +55,39 @@ class Recommender:
         related and leading contents gives exactly the lists that scoring the whole catalogue would.
         """
         suggested = lookup(self._seen, self._related, ["content_id"], "inner").select(
-            _USER, F.col("related_id").alias("content_id"), (F.col("share") * F.log1p("plays")).alias("affinity")
+            "viewer", F.col("related_id").alias("content_id"), (F.col("share") * F.log1p("plays")).alias("affinity")
         )
         candidates = (
             suggested.unionByName(self._leading_contents(n), allowMissingColumns=True)
             .unionByName(self._seen, allowMissingColumns=True)
-            .groupBy(*_PAIR)
+            .groupBy(*_CANDIDATE)
             .agg(or_zero(F.sum("affinity")).alias("affinity"), F.max("plays").alias("plays"))
             .where(F.col("plays").isNull())
         )
         score = F.round(F.col("affinity"), 9) + _POPULARITY_WEIGHT * F.col("popularity")
-        scored = candidates.join(self._popular, "content_id").select(*_PAIR, score.alias("score"))
-        best = top_n_per_group(scored, [_USER], n, [F.desc("score"), F.desc("content_id")])
-        return best.select(_USER, "position", "content_id", "score")
+        return self._lists(candidates.join(self._popular, "content_id"), score, n)
 
     def most_popular(self, n: int = 10) -> DataFrame:
         """The lists to beat: for each user, the ``n`` contents with most viewers that they haven't played."""
-        unseen = self._leading_contents(n).join(self._seen, _PAIR, "left_anti")
-        return top_n_per_group(unseen.withColumnRenamed("position", "overall"), [_USER], n, ["overall"])
+        unseen = self._leading_contents(n).join(self._seen, _CANDIDATE, "left_anti")
+        return self._lists(unseen, F.col("popularity"), n)
 
     def _leading_contents(self, n: int) -> DataFrame:
         """For each user, enough of the most popular contents to include ``n`` that are new to them."""
-        needed = self._seen.groupBy(_USER).agg((F.count("*") + n).alias("needed"))
-        positions = needed.select(_USER, F.explode(F.sequence(F.lit(1), "needed")).alias("position"))
-        return positions.join(self._popular, "position").select(*_PAIR, "position")
+        positions = F.explode(F.sequence(F.lit(1), F.col("contents_seen") + n))
+        return self._users.select("viewer", positions.alias("position")).join(self._popular, "position")
+
+    def _lists(self, candidates: DataFrame, score: Column, n: int) -> DataFrame:
+        scored = candidates.select(*_CANDIDATE, score.alias("score"))
+        best = top_n_per_group(scored, ["viewer"], n, [F.desc("score"), F.desc("content_id")])
+        return best.join(self._users, "viewer").select(_USER, "position", "content_id", "score")
 
 
 def hit_counts(model: DataFrame, popular: DataFrame, test_plays: DataFrame) -> DataFrame:
     """One row with the number of users who went on to play something from each kind of list."""
-    listed = model.select(*_PAIR, F.lit(True).alias("by_model"))
-    listed = listed.unionByName(popular.select(*_PAIR, F.lit(False).alias("by_model")))
-    hits = listed.join(test_plays.select(*_PAIR).distinct(), _PAIR).select(_USER, "by_model").distinct()
+    pair = [_USER, "content_id"]
+    listed = model.withColumn("by_model", F.lit(True)).unionByName(popular.withColumn("by_model", F.lit(False)))
+    hits = listed.join(test_plays.select(*pair).distinct(), pair).select(_USER, "by_model").distinct()
     return hits.agg(
         F.count_if("by_model").alias("model_hits"), F.count_if(~F.col("by_model")).alias("popularity_hits")
     )

@@ -10,7 +10,7 @@ from viewtide.sources.schemas import (
     MINUTE_TRENDING,
     PLAYBACK_EVENTS,
 )
-from viewtide.sources.tables import FREQUENT_COMPACTION, Table
+from viewtide.sources.tables import FREQUENT_COMPACTION, RARE_COMPACTION, Table
 
 
 def event_table(spark: SparkSession, path: str) -> Table:
@@ -49,7 +49,7 @@ def anomaly_table(spark: SparkSession, path: str) -> Table:
 def audit_table(spark: SparkSession, path: str) -> Table:
     """Every decision on a request for personal data, denials included."""
     columns = f"{BUDGET_REQUESTS.toDDL()}, granted boolean, budget_consumed double, remaining double"
-    return Table(spark, path, columns, keys=("request_id",))
+    return Table(spark, path, columns, keys=("request_id",), compact_after=RARE_COMPACTION, cluster_by="query_time")
 
 
 def balance_table(spark: SparkSession, path: str) -> Table:

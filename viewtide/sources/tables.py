@@ -12,8 +12,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from viewtide.session import settings
 from viewtide.sources.folders import Folder
 
-# A fair ``compact_after`` for a table that a job reads back in every micro-batch.
+# Fair values of ``compact_after`` for a table that a job reads back in every micro-batch: one for a
+# table that stays small, and one for a table that keeps growing and so is costly to rewrite.
 FREQUENT_COMPACTION = 30
+RARE_COMPACTION = 1000
 
 _WRITE = "write"
 _NUMBER_DIGITS = 10
@@ -36,7 +38,8 @@ class Table:
     value, unless ``accumulate`` names an aggregate for it. Without ``keys``, rows simply add up.
 
     With ``compact_after``, that many writes are folded into a new snapshot, keeping the rows that
-    ``retain`` returns. No file is ever deleted here; :meth:`superseded` tells what could be.
+    ``retain`` returns. It is sorted on ``cluster_by``, so that filters on that column still skip files.
+    No file is ever deleted here; :meth:`superseded` tells what could be.
     """
 
     spark: SparkSession
@@ -47,6 +50,7 @@ class Table:
     accumulate: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
     compact_after: int | None = None
     retain: Callable[[DataFrame], DataFrame] | None = None
+    cluster_by: str | None = None
 
     def create(self) -> None:
         """Make the table's folder if it is missing. A table without writes reads as empty."""
@@ -75,7 +79,8 @@ class Table:
 
     def compact(self) -> None:
         """Fold all changes into one snapshot, so that reads have less to merge."""
-        self.replace(self.retain(self.read()) if self.retain else self.read())
+        rows = self.retain(self.read()) if self.retain else self.read()
+        self.replace(rows.orderBy(self.cluster_by) if self.cluster_by else rows)
 
     def superseded(self) -> list[str]:
         """The folders that can be expired. The previous snapshot stays, for readers that are still on it."""

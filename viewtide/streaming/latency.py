@@ -9,7 +9,7 @@ from viewtide.functions.times import MINUTE, window_end
 from viewtide.operators.joins import lookup
 from viewtide.operators.latency import TARGET_S, p99_verdicts, tally, usable_samples
 from viewtide.session import cached
-from viewtide.sources.tables import Table
+from viewtide.sources.tables import RARE_COMPACTION, Table
 from viewtide.streaming.job import StreamJob
 
 _KEYS = ("endpoint", "window_end")
@@ -39,6 +39,8 @@ class LatencySloJob(StreamJob):
             "endpoint string, window_end timestamp, latency_s double, samples bigint",
             keys=(*_KEYS, "latency_s"),
             accumulate={"samples": F.sum},
+            compact_after=RARE_COMPACTION,
+            cluster_by="window_end",
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
