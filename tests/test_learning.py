@@ -138,8 +138,19 @@ def test_the_learned_detector_flags_collapses_but_not_the_night_or_the_end_of_a_
     odd = [event(0, "played once"), event(-9000 * DAY, "busy", arrives=0), event(400 * DAY, "quiet", arrives=0)]
     events = archive(spark, plays_per_minute(busy, "busy") + plays_per_minute(quiet, "quiet") + odd)
 
-    judged = normal_plays.judge_minutes(events)
-    assert rows(judged.where("is_drop"), "content_id", "window_end", "minutes", "play_count") == [
+    def judge(learned_from, observed):
+        normal = normal_plays.learn_normal(normal_plays.MinuteCounts.of(learned_from))
+        return normal_plays.judge_minutes(normal_plays.MinuteCounts.of(observed), normal)
+
+    def flagged(verdicts):
+        return rows(verdicts.where("is_drop"), "content_id", "window_end", "minutes", "play_count")
+
+    is_held_out = F.col("received_at") >= at(2 * DAY)
+    held_out = judge(events.where(~is_held_out), events.where(is_held_out))
+    assert flagged(held_out) == [("busy", 3705 * MINUTE, 5, 0), ("busy", 5301 * MINUTE, 1, 2)]
+
+    judged = judge(events, events)
+    assert flagged(judged) == [
         ("busy", 3705 * MINUTE, 5, 0),
         ("busy", 5301 * MINUTE, 1, 2),
         ("quiet", 2600 * MINUTE, 199, 0),

@@ -5,6 +5,7 @@ detector compares a minute with the same time on the archive's days instead of w
 """
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,37 +23,23 @@ _HOURS_PER_DAY = DAY // HOUR
 _RHYTHM_PRIOR = 50
 
 
-def judge_minutes(events: DataFrame, collapse_to: float = 0.25, threshold: float = 10.0) -> DataFrame:
-    """Compare each content's minutes, from its first play on, with the plays expected of them.
+class MinuteCounts(NamedTuple):
+    """The ``plays`` per content and ``minute`` since the epoch, over the span that an archive received."""
 
-    A run of silent minutes is one row, with its length in ``minutes``. ``evidence`` is Page's CUSUM: the
-    log odds, gathered over as many minutes as it takes, that plays have fallen to ``collapse_to`` of
-    normal. So one bad minute convicts a busy content, while a quiet one needs a long lull. ``is_drop``
-    marks the rows over which the evidence climbs to a peak of ``threshold`` or more.
-    """
-    arrival = slot("received_at", MINUTE)
-    first_minute, open_minute = events.agg(or_zero(F.min(arrival)), or_zero(F.max(arrival))).first()
-    counts = plays(events).groupBy("content_id", slot("event_time", MINUTE).alias("minute"))
-    counts = counts.agg(F.count("*").alias("plays"))
-    counts = materialize(counts.where(F.col("minute").between(first_minute, open_minute - 1)))
-
-    normal = _normal_day(counts, first_minute // _MINUTES_PER_HOUR, open_minute // _MINUTES_PER_HOUR)
-    return _with_verdicts(_timeline(counts, normal, open_minute), collapse_to, threshold).select(
-        "content_id",
-        slot_start("end", MINUTE).alias("window_end"),
-        "minutes",
-        "play_count",
-        F.round("expected_plays", 4).alias("expected_plays"),
-        F.round("evidence", 4).alias("evidence"),
-        "is_drop",
-    )
+    counts: DataFrame
+    first_minute: int
+    open_minute: int
 
-
-def _hour_of_day(hour: Column) -> Column:
-    return (hour % _HOURS_PER_DAY).cast("int").alias("hour_of_day")
+    @classmethod
+    def of(cls, events: DataFrame) -> "MinuteCounts":
+        arrival = slot("received_at", MINUTE)
+        first, last = events.agg(or_zero(F.min(arrival)), or_zero(F.max(arrival))).first()
+        minutes = plays(events).groupBy("content_id", slot("event_time", MINUTE).alias("minute"))
+        closed = minutes.agg(F.count("*").alias("plays")).where(F.col("minute").between(first, last - 1))
+        return cls(materialize(closed), first, last)
 
 
-def _normal_day(counts: DataFrame, first_hour: int, last_hour: int) -> DataFrame:
+def learn_normal(past: MinuteCounts) -> DataFrame:
     """Each content's ``daily_plays``, and per ``hour_of_day`` its ``hourly_plays`` and ``plays_before``.
 
     A day counts only as far above the hour's median as chance could explain, so that rushes don't become
@@ -62,13 +49,13 @@ def _normal_day(counts: DataFrame, first_hour: int, last_hour: int) -> DataFrame
     def times_until(hour: int) -> Column:
         return F.floor((hour - F.col("hour_of_day")) / _HOURS_PER_DAY)
 
-    days = times_until(last_hour) - times_until(first_hour - 1)
+    days = times_until(past.open_minute // _MINUTES_PER_HOUR) - times_until(past.first_minute // _MINUTES_PER_HOUR - 1)
     busiest_first = F.sort_array(F.collect_list("plays"), asc=False)
     median = or_zero(F.get(busiest_first, whole_quotient(days, 2).cast("int")))
     ceiling = F.col("median") + 3 * F.sqrt(F.col("median") + 1)
     capped_total = F.aggregate("by_day", F.lit(0.0), lambda total, day: total + F.least(day, ceiling))
     hours = materialize(
-        counts.groupBy("content_id", whole_quotient(F.col("minute"), _MINUTES_PER_HOUR).alias("hour"))
+        past.counts.groupBy("content_id", whole_quotient(F.col("minute"), _MINUTES_PER_HOUR).alias("hour"))
         .agg(F.sum("plays").alias("plays"))
         .groupBy("content_id", _hour_of_day(F.col("hour")))
         .agg(busiest_first.alias("by_day"), median.alias("median"))
@@ -87,9 +74,36 @@ def _normal_day(counts: DataFrame, first_hour: int, last_hour: int) -> DataFrame
         .join(F.broadcast(rhythm), "hour_of_day", "left")
         .withColumn("hourly_plays", F.col("daily_plays") * own_share)
         .withColumn("plays_before", or_zero(F.sum("hourly_plays").over(earlier_hours)))
+        .select("content_id", "daily_plays", "hour_of_day", "hourly_plays", "plays_before")
+    )
+
+
+def judge_minutes(
+    observed: MinuteCounts, normal: DataFrame, collapse_to: float = 0.25, threshold: float = 10.0
+) -> DataFrame:
+    """Compare the minutes of each content in ``normal``, from its first play on, with its expected plays.
+
+    A run of silent minutes is one row, with its length in ``minutes``. ``evidence`` is Page's CUSUM: the
+    log odds, gathered over as many minutes as it takes, that plays have fallen to ``collapse_to`` of
+    normal. So one bad minute convicts a busy content, while a quiet one needs a long lull. ``is_drop``
+    marks the rows over which the evidence climbs to a peak of ``threshold`` or more.
+    """
+    timeline = _timeline(observed.counts, normal, observed.open_minute)
+    return _with_verdicts(timeline, collapse_to, threshold).select(
+        "content_id",
+        slot_start("end", MINUTE).alias("window_end"),
+        "minutes",
+        "play_count",
+        F.round("expected_plays", 4).alias("expected_plays"),
+        F.round("evidence", 4).alias("evidence"),
+        "is_drop",
     )
 
 
+def _hour_of_day(hour: Column) -> Column:
+    return (hour % _HOURS_PER_DAY).cast("int").alias("hour_of_day")
+
+
 def _timeline(counts: DataFrame, normal: DataFrame, open_minute: int) -> DataFrame:
     """Played minutes and the silences between them and up to the present, each with its expected plays."""
     minute = F.col("minute")

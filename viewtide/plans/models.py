@@ -54,9 +54,11 @@ def viewer_segments(spark: SparkSession, data_dir: str, output_dir: str | None =
     return members
 
 
-def learned_drop_detector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each content's minutes against what is normal for the time of day, with the drops flagged."""
-    return normal_plays.judge_minutes(load(spark, data_dir, "playback_events"))
+def learned_drop_detector(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn and save each content's normal plays by time of day, and flag the minutes far below them."""
+    archive = normal_plays.MinuteCounts.of(load(spark, data_dir, "playback_events"))
+    path = f"{output_dir or fresh_folder(spark, 'normal-plays')}/normal_plays"
+    return normal_plays.judge_minutes(archive, save(normal_plays.learn_normal(archive), path))
 
 
 def _report_quality(one_row: DataFrame, output_dir: str) -> None:
