@@ -1,5 +1,6 @@
 """How jobs behave over time: when they emit, what they report, and what a crash does to them."""
 
+import re
 import time
 from datetime import timedelta
 
@@ -56,7 +57,8 @@ def finish_despite_crashes(monkeypatch):
 
     def publish_then_crash(folder, name, write):
         publish(folder, name, write)
-        if name[-1].isdigit():
+        names_a_batch = re.search(r"_\d+$", name)
+        if names_a_batch:
             raise OSError("a crash made up for the test")
 
     def finish(job):
@@ -106,6 +108,18 @@ def test_finishing_a_rate_limited_feed_loses_nothing(set_up):
     assert rows(job.board.read()) == [("a", 4, 60)]
 
 
+def test_finishing_again_flushes_what_an_interrupted_finish_left_open(set_up, monkeypatch):
+    inbox, job = set_up(TrendingJob, "history_path", "board_path")
+    inbox.deliver(event(1))
+    with monkeypatch.context() as patch:
+        stops_before_the_last_batch = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        patch.setattr("viewtide.streaming.job._REQUIRED_SETTINGS", stops_before_the_last_batch)
+        job.finish()
+    assert rows(job.board.read()) == []
+    job.finish()
+    assert rows(job.board.read()) == [("a", 1, 60)]
+
+
 def test_a_finished_job_refuses_to_go_on(set_up):
     _, job = set_up(TrendingJob, "history_path", "board_path")
     job.finish()

@@ -41,6 +41,9 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# Windows are emitted by the batch after the one that moves the watermark, even if that has no input.
+_REQUIRED_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
+
 
 @dataclass(kw_only=True)
 class StreamJob(ABC):
@@ -92,7 +95,8 @@ class StreamJob(ABC):
         # The end must not overtake a backlog that takes several batches.
         needs_head_start = self.feed.is_rate_limited and not self._is_finished()
         totals = self.catch_up() if needs_head_start else Counter()
-        self._end_of_input.remember(_END_MARKER, lambda: "The feed has ended.")
+        # Each attempt brings a marker of its own, since a restarted query runs no batch without new input.
+        self._end_of_input.remember(f"{_END_MARKER}-{uuid.uuid4().hex}", lambda: "The feed has ended.")
         totals.update(watch(self._start(availableNow=True)))
         return totals
 
@@ -112,7 +116,7 @@ class StreamJob(ABC):
         return Folder(self.spark, f"{self.checkpoint}/end_of_input")
 
     def _is_finished(self) -> bool:
-        return _END_MARKER in self._end_of_input.names()
+        return any(name.startswith(_END_MARKER) for name in self._end_of_input.names())
 
     def _require_unfinished(self) -> None:
         if self._is_finished():
@@ -132,7 +136,7 @@ class StreamJob(ABC):
             shuffle_partitions = self.spark.conf.get(_SHUFFLE_PARTITIONS)
             state_settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
             state_settings[_SHUFFLE_PARTITIONS] = str(self.state_partitions or shuffle_partitions)
-            with settings(self.spark, state_settings):
+            with settings(self.spark, state_settings | _REQUIRED_SETTINGS):
                 return writer.foreachBatch(partial(self._write_batch, job_id, shuffle_partitions)).start(
                     queryName=f"{type(self).__name__}-{job_id}", checkpointLocation=f"{self.checkpoint}/stream"
                 )
