@@ -51,6 +51,9 @@ class Folder:
         write(draft)
         self.move_in(draft, name)
 
+    def publish_file(self, name: str, content: bytes) -> None:
+        self.publish(name, lambda draft: self._write_bytes(draft, content))
+
     def move_in(self, source: str, name: str) -> None:
         target = self._new_path(self._root, name)
         if self._files.exists(target) or not self._files.rename(self._new_path(source), target):
@@ -60,16 +63,16 @@ class Folder:
         """The text of a small file, which is written on first use and never changes afterwards."""
         note = self._new_path(self._root, name)
         if not self._files.exists(note):
-            self.publish(name, lambda draft: self._write_text(draft, first_value()))
+            self.publish_file(name, first_value().encode())
         stream = self._files.open(note)
         try:
             return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
 
-    def _write_text(self, path: str, text: str) -> None:
+    def _write_bytes(self, path: str, content: bytes) -> None:
         stream = self._files.create(self._new_path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
