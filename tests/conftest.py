@@ -22,13 +22,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def archive_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def samples_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample archives sf0.001, sf0.01 and sf0.1")
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_archive_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def archive_dir(samples_dir):
+    return os.path.join(samples_dir, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_archive_dir(samples_dir):
+    return os.path.join(samples_dir, "sf0.1")
 
 
 @pytest.fixture(scope="session")
