@@ -81,7 +81,8 @@ class Bins:
     def assign(self, items: DataFrame, size: str, rank: str) -> DataFrame:
         """Give each item its ``bin`` and its ``offset`` there, from the columns with its size and its rank from 0."""
         schema = pa.schema([(name, pa.int64()) for name in Placement._fields])
-        plan = items.sparkSession.createDataFrame(pa.Table.from_pylist([p._asdict() for p in self.placements()], schema))
+        placements = pa.Table.from_pylist([placement._asdict() for placement in self.placements()], schema)
+        plan = items.sparkSession.createDataFrame(placements)
         covers = (F.col(size) == F.col("placed_size")) & F.col(rank).between(F.col("first_rank"), F.col("end_rank") - 1)
         turn, per_bin = F.col(rank) - F.col("first_rank"), F.col("per_bin")
         return items.join(F.broadcast(plan), covers).select(

@@ -11,6 +11,7 @@ others: they are spread over all buckets and reported as they arrive.
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -59,12 +60,14 @@ class Matcher(ABC):
         """Rows for occurrences that are all loose, or else are all those that have company, sorted."""
 
     def match(self, texts: DataFrame, expected_occurrences: float, block_bytes: int = _BLOCK_TEXT_BYTES) -> DataFrame:
-        bucket_count = max(math.ceil(expected_occurrences / _BUCKET_OCCURRENCES), shuffle_partitions(texts.sparkSession))
+        full_buckets = math.ceil(expected_occurrences / _BUCKET_OCCURRENCES)
+        bucket_count = max(full_buckets, shuffle_partitions(texts.sparkSession))
 
         def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return self._settle(block.as_py() for batch in batches for block in batch["block"])
 
-        blocks = map_slices(texts, lambda batch: self._deal(batch, bucket_count), "bucket long, block binary", block_bytes)
+        deal = partial(self._deal, bucket_count=bucket_count)
+        blocks = map_slices(texts, deal, "bucket long, block binary", block_bytes)
         return blocks.groupBy("bucket").applyInArrow(settle, self.schema)
 
     def new_occurrences(self, batch: pa.RecordBatch, rows: np.ndarray, **columns: np.ndarray) -> np.ndarray:
@@ -83,7 +86,8 @@ class Matcher(ABC):
         firsts = np.flatnonzero(run_starts(buckets[order]))
         compress = zstandard.ZstdCompressor(level=1).compress
         blocks = [compress(part.tobytes()) for part in np.split(found.take(order), firsts)[1:]]
-        return pa.record_batch({"bucket": buckets[order[firsts]].view(np.int64), "block": pa.array(blocks, pa.binary())})
+        numbers = buckets[order[firsts]].view(np.int64)
+        return pa.record_batch({"bucket": numbers, "block": pa.array(blocks, pa.binary())})
 
     def _settle(self, blocks: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
         held = np.empty(0, self.fields)
@@ -114,7 +118,7 @@ class Matcher(ABC):
         return self._joined([occurrences.compress(apart), company])
 
     def _in_company(self, occurrences: np.ndarray) -> np.ndarray:
-        """The sorted places of the occurrences that aren't loose, and share their key with another here or elsewhere."""
+        """The sorted places of the occurrences that aren't loose, and share their key here or elsewhere."""
         places = np.flatnonzero(~occurrences["loose"])
         places = places[occurs_again(occurrences["key"][places]) | occurrences["crowded"][places]]
         return places[np.lexsort([occurrences[name][places] for name in reversed(self.order)])]

@@ -16,7 +16,7 @@ from viewtide.session import materialize
 
 @dataclass(frozen=True)
 class LinearGrouping:
-    """Sequences hold ``capacity`` tokens. Pieces above ``large_share`` of that are rounded in ``group_count`` groups."""
+    """Sequences hold ``capacity`` tokens. Pieces above ``large_share`` of that form ``group_count`` groups."""
 
     capacity: int = 2048
     large_share: float = 1 / 3

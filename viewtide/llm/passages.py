@@ -34,7 +34,7 @@ _PASSAGE = pa.schema(
 
 @dataclass(frozen=True)
 class Passages:
-    """Passages of ``min_words`` or more match if their sets of shingles have a Jaccard similarity of ``min_similarity``.
+    """Passages of ``min_words`` or more match if their shingle sets have a Jaccard index of ``min_similarity``.
 
     Subsequences are compared if they agree on all ``band_hashes`` min-hashes of any of the ``bands``. Equal ones
     always do. At the least length and similarity the defaults give a chance of 98%, and more for longer passages.
@@ -52,7 +52,7 @@ class Passages:
 
 
 def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
-    """Each row's ``doc_id``, its remaining ``text``, its former ``n_bytes``, the ``removed`` runs and their ``passages``.
+    """Each row's ``doc_id``, remaining ``text``, former ``n_bytes``, the ``removed`` runs and their ``passages``.
 
     A passage has a ``start`` and an ``end`` in UTF-8 bytes, the ``source_doc_id``, ``source_start`` and ``source_end``
     of what it repeats, and their exact ``similarity``. Each subsequence is verified against the earliest one with
@@ -159,7 +159,8 @@ def _regions(paired: DataFrame) -> DataFrame:
     """Merge the overlapping runs that a document shares with one source."""
     in_order = Window.partitionBy(*_PAIR).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = paired.withColumn("opens", F.col("start") > reached).withColumn("region", F.count_if("opens").over(in_order))
+    marked = paired.withColumn("opens", F.col("start") > reached)
+    numbered = marked.withColumn("region", F.count_if("opens").over(in_order))
     bounds = {"start": F.min, "end": F.max, "source_start": F.min, "source_end": F.max}
     return numbered.groupBy(*_PAIR, "region").agg(*(bound(name).alias(name) for name, bound in bounds.items()))
 

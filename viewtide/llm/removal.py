@@ -30,7 +30,8 @@ def _cut(batch: pa.RecordBatch) -> pa.RecordBatch:
     texts, ranges = batch["text"].to_pylist(), batch["ranges"].flatten()
     removed = [[] for _ in texts]
     owners = batch["ranges"].value_parent_indices()
-    for row, start, end in zip(*(column.to_numpy().tolist() for column in (owners, ranges.field("start"), ranges.field("end")))):
+    columns = (owners, ranges.field("start"), ranges.field("end"))
+    for row, start, end in zip(*(column.to_numpy().tolist() for column in columns)):
         runs = removed[row]
         if runs and start <= runs[-1][1]:
             runs[-1] = (runs[-1][0], max(runs[-1][1], end))

@@ -73,7 +73,7 @@ class Disclosure:
 def sanitise(
     docs: DataFrame, disclosure: Disclosure = Disclosure(), detectors: Sequence[Detector] = IDENTIFIERS
 ) -> DataFrame:
-    """Each row's ``doc_id``, its sanitised ``text``, and the ``spans`` (``kind``, ``start``, ``end``) that were changed.
+    """Each row's ``doc_id``, its sanitised ``text``, and the changed ``spans`` (``kind``, ``start``, ``end``).
 
     Every distinct value that the ``detectors`` find is a protected entity, and is replaced by its kind, as in
     ``[EMAIL]``. A risky term that stands near its entity is changed throughout that document: it is ``generalised``,
@@ -92,7 +92,8 @@ def sanitise(
     term_spans = _term_spans(personal, exposed, disclosure, rank=len(detectors))
 
     def replacement(found: Column) -> Column:
-        return F.when(found["kind"] == GENERALISED, disclosure.generalised(found["value"])).otherwise(placeholder(found))
+        general_form = disclosure.generalised(found["value"])
+        return F.when(found["kind"] == GENERALISED, general_form).otherwise(placeholder(found))
 
     spans = in_order([F.col("spans"), F.coalesce("term_spans", F.array())])
     changed = personal.join(term_spans, "row", "left").select("doc_id", "text", spans.alias("spans"))
@@ -129,7 +130,8 @@ def _meetings(personal: DataFrame, disclosure: Disclosure) -> DataFrame:
     padded = F.concat(F.lit(" "), "text", F.lit(" "))
     versioned = personal.withColumn("version", version())
     contexts = versioned.select("row", "version", F.inline_outer(cutting(padded, surroundings)))
-    return contexts.select("row", "version", "entity", F.explode(_terms(F.col("nearby"), disclosure)).alias("term")).distinct()
+    terms = F.explode(_terms(F.col("nearby"), disclosure))
+    return contexts.select("row", "version", "entity", terms.alias("term")).distinct()
 
 
 def _disclosures(docs: DataFrame, personal: DataFrame, meetings: DataFrame, disclosure: Disclosure) -> DataFrame:
@@ -152,7 +154,8 @@ def _disclosures(docs: DataFrame, personal: DataFrame, meetings: DataFrame, disc
 def _term_spans(personal: DataFrame, exposed: DataFrame, disclosure: Disclosure, rank: int) -> DataFrame:
     """For each ``row`` with ``exposed`` terms, the ``term_spans`` of all their occurrences."""
     word = F.col("word")
-    words = personal.join(exposed, "row", "left_semi").select("row", F.explode_outer(_TERMS.spans(F.col("text"), rank)).alias("word"))
+    each_word = F.explode_outer(_TERMS.spans(F.col("text"), rank))
+    words = personal.join(exposed, "row", "left_semi").select("row", each_word.alias("word"))
     term = F.lower(word["value"])
     occurrences = words.withColumns({"term": term, "general": disclosure.generalised(term)})
     exposed_forms = exposed.select("row", F.col("term").alias("general"), F.lit(True).alias("general_exposed"))

@@ -40,7 +40,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Detector] = RULES, index: Data
     Texts of any length are read whole, and a null or empty one has no spans. Every row gets a result, with or
     without an id, repeated or not. An empty table gives no rows.
     """
-    return _verified(docs.select("doc_id", "text"), rules, index).select("doc_id", without_values("spans").alias("spans"))
+    verified = _verified(docs.select("doc_id", "text"), rules, index)
+    return verified.select("doc_id", without_values("spans").alias("spans"))
 
 
 def redact_secrets(docs: DataFrame, rules: Sequence[Detector] = RULES, index: DataFrame | None = None) -> DataFrame:

@@ -31,7 +31,7 @@ class Detector:
             # Spark gives matches without their places, but these follow from the lengths of matches and gaps.
             gaps = F.slice(F.split(text, self.pattern), 1, F.size(values))
             ends = _scan(F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value)), add)
-            spans = F.zip_with(values, ends, lambda value, end: span(end - F.length(value), end, self.kind, rank, value))
+            spans = F.zip_with(values, ends, lambda hit, end: span(end - F.length(hit), end, self.kind, rank, hit))
             return F.when(F.size(values) > 0, spans).otherwise(F.array())
 
         found = let(F.regexp_extract_all(text, F.lit(self.pattern), 0), located)
@@ -53,7 +53,8 @@ def of_kinds(spans: Column, kinds: Sequence[str]) -> Column:
 
 def described(spans: Column) -> Column:
     """The spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"])), ",")
+    descriptions = F.transform(spans, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"]))
+    return F.array_join(descriptions, ",")
 
 
 def without_values(spans: Column) -> Column:
@@ -85,12 +86,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def cutting(text: Column, body: Callable[[Callable[[Column, Column], Column]], Column]) -> Column:
-    """Give ``body`` a ``cut(start, end)`` of the text that, unlike ``substring``, doesn't walk it from its beginning."""
+    """Give ``body`` a ``cut(start, end)`` of the text that, unlike ``substring``, doesn't walk all that precedes."""
 
     def with_blocks(blocks: Column) -> Column:
         def cut(start: Column, end: Column) -> Column:
             first, last = (F.floor(place / _BLOCK).cast("int") for place in (start, end))
-            return F.array_join(F.slice(blocks, first + 1, last - first + 1), "").substr(start % _BLOCK + 1, end - start)
+            covering = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+            return covering.substr(start % _BLOCK + 1, end - start)
 
         return body(cut)
 

@@ -66,7 +66,8 @@ def candidates(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
     postings = index.where(F.col("trigram").isin(*sorted(vocabulary_of(queries.values()))))
     documents = postings.groupBy(*IDENTITY).agg(F.collect_set("trigram").alias("trigrams"))
     names = F.array(*(F.when(query.holds_for(F.col("trigrams")), name) for name, query in queries.items()))
-    return documents.select(*IDENTITY, F.array_compact(names.cast("array<string>")).alias("names")).where("size(names) > 0")
+    satisfied = F.array_compact(names.cast("array<string>"))
+    return documents.select(*IDENTITY, satisfied.alias("names")).where("size(names) > 0")
 
 
 def vocabulary_of(queries: Iterable[Query]) -> set[str]:
@@ -135,6 +136,7 @@ def _node(operation, argument) -> set[str] | Query:
 
 
 def _either(choices: list[set[str] | Query]) -> set[str] | Query:
-    if all(isinstance(choice, set) for choice in choices) and len(spellings := set().union(*choices)) <= _MOST_SPELLINGS:
+    are_spelled_out = all(isinstance(choice, set) for choice in choices)
+    if are_spelled_out and len(spellings := set().union(*choices)) <= _MOST_SPELLINGS:
         return spellings
     return _combined(False, map(_as_query, choices))
