@@ -80,7 +80,7 @@ def repetition(text):
 def simhash(text):
     words = WORD.findall((text or "").translate(LOWER))
     shingles = grams(words, min(3, len(words))) if words else []
-    hashes = np.array([xxhash.xxh64(" ".join(shingle).encode(), seed=42).intdigest() for shingle in shingles], np.uint64)
+    hashes = np.array([xxhash.xxh64_intdigest(" ".join(shingle).encode(), seed=42) for shingle in shingles], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 

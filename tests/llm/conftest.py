@@ -8,14 +8,16 @@ def odd_corpus_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd_corpus")
     # The contact details and credentials are made up for the tests.
     sensitive = [
-        "😀 a@b.co_c@d.org x@y 1.2.3.4.5.6.7.8 256.1.1.1 0001.02.3.255 4111 1111-1111 1111, 4111111111111112 +1 (555) 010-9999",
+        "😀 a@b.co_c@d.org x@y 1.2.3.4.5.6.7.8 256.1.1.1 0001.02.3.255",
+        "4111 1111-1111 1111, 4111111111111112 +1 (555) 010-9999",
         "+4111111111111 +4222222222222 +12345678 4111111111111111@pay.example 99999999999.1.1.1",
         "é PassWord = 'hunter22' token:short secret=token=abcdef apikey\":\"abc.def ſecret=abcdefg toKen=abcdefg",
         f"AKIA{'A1' * 8} AKIA{'B' * 15} {'0f' * 12} {'e' * 23} API_KEY={'ab' * 20}",
     ]
     texts = [*odd_texts(), *sensitive]
     write_table(folder, "documents", DOCUMENTS, [(7 * n - 20, text, None, None, None) for n, text in enumerate(texts)])
-    items = [(10, prose("shared", 20).upper()), (9, prose("shared", 13)), (2, "two, words!"), (3, "ha " * 14), (4, None), (5, "?!"), (6, "ONE")]
+    items = [(10, prose("shared", 20).upper()), (9, prose("shared", 13))]
+    items += enumerate(["two, words!", "ha " * 14, None, "?!", "ONE"])
     write_table(folder, "benchmark", "item_id long, text string", items)
     labels = [(7 * n - 20, [0, 1, None][n % 3], None) for n in range(30)]
     return write_table(folder, "labels", "doc_id long, quality int, toxic int", labels)

@@ -1,5 +1,6 @@
 """Each query against brute force, on the sample corpus, on odd rows and on empty tables."""
 
+import re
 import struct
 import zlib
 from collections import Counter, defaultdict
@@ -60,7 +61,7 @@ def test_repeated_passages_cover_every_exact_repeat_and_spare_fresh_text(spark,
     earlier_windows, earlier_shingles = set(), set()
     for doc_id in sorted(texts):
         text = (texts[doc_id] or "").encode()
-        edges = [0, *(int(edge) for edge in found[doc_id]["spans"].replace(",", " ").replace(":", " ").split()), len(text)]
+        edges = [0, *map(int, re.findall("[0-9]+", found[doc_id]["spans"])), len(text)]
         kept = [text[start:end] for start, end in zip(edges[0::2], edges[1::2])]
         assert found[doc_id]["kept_sha256"] == brute_force.sha256(b"".join(kept))
         assert all(earlier_windows.isdisjoint(map(hash, brute_force.grams(part.lower().split(), 50))) for part in kept)
