@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from viewtide.functions.columns import ColumnOrName, as_column, matches_whole
+from viewtide.functions.columns import ColumnOrName, matches_whole
 
 _SEAL = "_seal"
 _CORRUPT = "_corrupt"
@@ -16,54 +16,62 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": _CORRUPT,
 }
 
+# Everything from the last match on, strings taken whole, and then a number that stands where a value may.
+_UP_TO_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
+)
+
 
 def with_json_body(messages: DataFrame, schema: StructType) -> DataFrame:
     """Add ``body``: the fields of ``payload``, or null unless it is exactly one standard JSON object.
 
-    Text fields of ``schema`` come back as text. The others come back as variants, which remember how
-    a value was written; read them with :func:`integer_literal` and :func:`number_literal`.
+    Text fields of ``schema`` come back as text, in which numbers keep their spelling. The others come back as
+    their ``text`` and whether that ``is_number``; read them with :func:`integer_literal` and :func:`number_literal`.
 
-    ``from_json`` stops after the first value and ignores whatever follows. So the payload is parsed as
-    the first of two array items, the second being a seal made of the payload's own hash: only if the
-    payload is one whole value does the parser find the seal in second place.
+    ``from_json`` ignores whatever follows the first value, and tells neither how a number was written nor whether
+    it was quoted. Both are mended with a seal that no payload can hold, since it is made of the payload's own hash.
+    Numbers are turned into strings that begin with the seal. And the payload is parsed between two seals in an
+    array: only if it is one whole value does the parser find them in first and third place.
     """
-    fields = [
-        StructField(field.name, field.dataType if field.dataType == StringType() else VariantType())
-        for field in schema
-    ]
-    item = StructType([*fields, StructField(_SEAL, StringType())])
+    item = StructType([StructField(name, StringType()) for name in (*schema.names, _SEAL)])
     envelope = StructType([StructField("items", ArrayType(item)), StructField(_CORRUPT, StringType())])
-    seal = F.xxhash64("payload").cast("string")
-    sealed = F.concat(F.lit('{"items":['), "payload", F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]}'))
+    seal = F.col(_SEAL)
+    seal_item = F.concat(F.lit(f'{{"{_SEAL}":"'), seal, F.lit('"}'))
+    numbers_sealed = F.regexp_replace("payload", _UP_TO_NUMBER, F.concat(F.lit('$1"'), seal, F.lit('$2"')))
+    sealed = F.concat(F.lit('{"items":['), seal_item, F.lit(","), numbers_sealed, F.lit(","), seal_item, F.lit("]}"))
+
+    def value(field: StructField) -> Column:
+        text = F.get("items", 1)[field.name]
+        if field.dataType != StringType():
+            return F.struct(F.replace(text, seal).alias("text"), text.startswith(seal).alias("is_number"))
+        unsealed = F.regexp_replace(text, F.concat(F.lit('"?'), seal, F.lit('([^"]*)"?')), "$1")
+        return F.when(text.contains(seal), unsealed).otherwise(text)
 
     # Behind a generator, the payload is parsed once instead of once for every filter that uses a field.
-    parsed = messages.select("*", F.inline_outer(F.array(F.from_json(sealed, envelope, _STANDARD_JSON))))
-    intact = F.col(_CORRUPT).isNull() & (F.size("items") == 2) & (F.get("items", 1)[_SEAL] == seal)
-    return parsed.withColumn("body", F.when(intact, F.get("items", 0))).drop("items", _CORRUPT)
-
+    marked = messages.withColumn(_SEAL, F.concat(F.hex(F.xxhash64("payload")), F.lit("#")))
+    parsed = marked.select("*", F.inline_outer(F.array(F.from_json(sealed, envelope, _STANDARD_JSON))))
+    first, last = (F.get("items", place)[_SEAL] for place in (0, 2))
+    is_object = F.col(_CORRUPT).isNull() & F.get("items", 1).isNotNull()
+    intact = is_object & (F.size("items") == 3) & (first == seal) & (last == seal)
+    body = F.struct(*(value(field).alias(field.name) for field in schema))
+    return parsed.withColumn("body", F.when(intact, body)).drop("items", _CORRUPT, _SEAL)
 
-def integer_literal(value: ColumnOrName) -> Column:
-    """A variant as a long if it was written as an integer. Null for ``"12"``, ``12.0`` and ``1e3``."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", as_column(value).try_cast("long"))
 
+def is_integer(value: Column) -> Column:
+    """Whether a value was written as an integer of any size; ``"12"``, ``12.0`` and ``1e3`` were not."""
+    return (value["is_number"] & matches_whole(value["text"], "-?[0-9]+")).eqNullSafe(True)
 
-def number_literal(value: ColumnOrName) -> Column:
-    """A variant as a double if it was written as a number, without quotes."""
-    is_number = matches_whole(F.schema_of_variant(value), r"BIGINT|DOUBLE|DECIMAL\(.*\)")
-    return F.when(is_number, as_column(value).try_cast("double"))
 
+def integer_literal(value: Column) -> Column:
+    """A value as a long, if it was written as an integer that fits one."""
+    return F.when(value["is_number"], value["text"].try_cast("long"))
 
-def is_integer_of_any_size(payload: ColumnOrName, key: str, value: ColumnOrName) -> Column:
-    """Whether ``value``, the variant under a payload's ``key``, was written as an integer.
 
-    A variant keeps integers beyond 64 bits as decimals or doubles, so those are judged by their text.
-    """
-    text = F.from_json(payload, StructType([StructField(key, StringType())]))[key]
-    return (
-        F.when(integer_literal(value).isNotNull(), True)
-        .when(number_literal(value).isNotNull(), matches_whole(text, "-?[0-9]+"))
-        .otherwise(False)
-    )
+def number_literal(value: Column) -> Column:
+    """A value as a double, if it was written as a number that fits one."""
+    number = value["text"].try_cast("double")
+    return F.when(value["is_number"] & (F.abs(number) < float("inf")), number)
 
 
 def json_payload(fields: Sequence[ColumnOrName]) -> Column:

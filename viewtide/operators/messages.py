@@ -1,19 +1,15 @@
 """Decoding, encoding and checking of raw event and alert messages. All but the reports work on streams."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtide.functions.columns import or_zero
+from viewtide.functions.columns import matches_whole, or_zero
 from viewtide.functions.identifiers import anomaly_id
-from viewtide.functions.payloads import (
-    integer_literal,
-    is_integer_of_any_size,
-    json_payload,
-    number_literal,
-    with_json_body,
-)
+from viewtide.functions.payloads import integer_literal, is_integer, json_payload, number_literal, with_json_body
+from viewtide.functions.printed import printed_dict_as_json
 from viewtide.functions.times import MINUTE, SECOND, from_epoch_ms, micros, shift, slot, window_end, window_start
 from viewtide.operators.joins import lookup
 from viewtide.sources.schemas import ALERT, EVENT, EVENT_TYPES
@@ -22,13 +18,13 @@ INVALID_JSON = "invalid_json"
 LOAD_KEYS = ("shard", "load_minute")
 
 
-def decode_events(messages: DataFrame) -> DataFrame:
+def decode_events(messages: DataFrame, read_time: Callable[[Column], Column] = integer_literal) -> DataFrame:
     """Add the event's fields, its ``event_time``, and ``reject_reason``, which is null for a usable event.
 
     Unknown keys and unknown event types are tolerated. A time is needed, and a content for a play.
     """
     fields = {name: F.col("body")[name] for name in EVENT.names}
-    fields["timestamp_ms"] = integer_literal("body.timestamp_ms")
+    fields["timestamp_ms"] = read_time(fields["timestamp_ms"])
     reason = (
         F.when(F.col("body").isNull(), INVALID_JSON)
         .when(F.col("event_time").isNull(), "bad_timestamp")
@@ -43,6 +39,22 @@ def decode_events(messages: DataFrame) -> DataFrame:
     )
 
 
+def decode_events_leniently(messages: DataFrame) -> DataFrame:
+    """As :func:`decode_events`, for messages that are only badly written. Nothing is guessed.
+
+    The payload may be a flat dictionary as Python prints it. The time may be a string of digits, or any number,
+    which is cut toward zero.
+    """
+
+    def read_time(value: Column) -> Column:
+        is_readable = value["is_number"] | matches_whole(value["text"], "[0-9]+")
+        return F.when(is_readable, value["text"].try_cast("decimal(38, 22)").try_cast("long"))
+
+    as_json = F.coalesce(printed_dict_as_json(F.col("payload")), "payload")
+    decoded = decode_events(messages.withColumns({"as_sent": F.col("payload"), "payload": as_json}), read_time)
+    return decoded.withColumn("payload", F.col("as_sent")).drop("as_sent")
+
+
 def decode_events_strictly(messages: DataFrame) -> DataFrame:
     """As :func:`decode_events` with a closed schema, and with the ``load_minute`` of each message."""
     unknown_keys = F.array_except(F.json_object_keys("payload"), F.lit(EVENT.names))
@@ -78,8 +90,8 @@ def decode_alerts(messages: DataFrame) -> DataFrame:
     """Add the alert's fields and ``reject_reason``. An alert without an id gets a derived one."""
     fields = {
         "content_id": F.col("body.content_id"),
-        "drop_percent": number_literal("body.drop_percent"),
-        "window_end": from_epoch_ms(integer_literal("body.window_end")),
+        "drop_percent": number_literal(F.col("body.drop_percent")),
+        "window_end": from_epoch_ms(integer_literal(F.col("body.window_end"))),
     }
     reason = (
         F.when(F.col("body").isNull(), INVALID_JSON)
@@ -107,7 +119,7 @@ def contract_violations(messages: DataFrame) -> DataFrame:
         return F.array_contains("keys", key)
 
     known_type = F.col("body.event_type").isin(*EVENT_TYPES).eqNullSafe(True)
-    integer_time = is_integer_of_any_size("payload", "timestamp_ms", "body.timestamp_ms")
+    integer_time = is_integer(F.col("body.timestamp_ms"))
     violations = F.array(
         F.when(~is_json, INVALID_JSON),
         *(F.when(~has(key), f"missing_{key}") for key in EVENT.names),
