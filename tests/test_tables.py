@@ -6,10 +6,20 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, rows
 from viewtide.plans.catalog import QUERIES
-from viewtide.session import CHECKPOINT_DIR, settings, shared_folder
+from viewtide.session import CHECKPOINT_DIR, materialize, result_of, settings, shared_folder, working_area
+from viewtide.sources.folders import Folder
 from viewtide.sources.tables import Table
 
 COLUMNS = "name string, amount bigint"
+REPEATABLE_LOADS = [
+    "anomaly_resolution",
+    "budget_ledger",
+    "event_ingest",
+    "event_ingest_strict",
+    "event_publish_job",
+    "feed_round_trip_job",
+    "trending_history_backfill",
+]
 
 
 @pytest.fixture
@@ -51,15 +61,44 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(table_with, batch):
     assert (rows(before), rows(table.read())) == ([("a", 1)], [("b", 2)])
 
 
-def test_only_writes_before_the_previous_snapshot_are_superseded(table_with, batch):
-    table = table_with()
+def test_a_long_lived_table_keeps_few_folders_and_leaves_old_data_alone(table_with, batch, tmp_path):
+    table = table_with(keys=("name",), accumulate={"amount": F.sum}, merge_after=3, retention=4)
+    table.seed(batch(old=7))
+    [seeded] = table.live_folders()
+    for number in range(20):
+        for _ in range(2):
+            table.write(batch(a=1), f"job-{number}")
+        assert table.live_folders()[0] == seeded and len(table.live_folders()) <= 6
+    assert len(table.live_folders()) == 5
+    assert rows(table.read()) == [("a", 20), ("old", 7)]
+    assert len(list((tmp_path / "table").glob("write=*"))) <= 12 and table.superseded() == []
+
+
+def test_merged_writes_keep_their_place_in_the_order(table_with, batch):
+    table = table_with(keys=("name",), merge_after=2)
+    for number in range(5):
+        table.write(batch(a=-number, **{f"only{number}": number}))
+    assert rows(table.read()) == [("a", -4), *((f"only{number}", number) for number in range(5))]
+
+
+def test_replaced_folders_of_another_run_are_listed_but_never_removed(table_with, batch, monkeypatch):
+    table = table_with(retention=1)
     table.write(batch(a=1), "oldest")
+    monkeypatch.setattr("viewtide.sources.folders._EXPENDABLE", set())
     table.replace(batch(a=2))
     assert table.superseded() == []
     table.compact()
     assert [path.rpartition("-")[2] for path in table.superseded()] == ["oldest"]
 
 
+def test_working_tables_are_released_but_for_the_result(spark):
+    with working_area(spark) as area:
+        result = result_of(spark, lambda: materialize(materialize(spark.range(3))))
+        assert rows(result) == [(0,), (1,), (2,)]
+        assert len(Folder(spark, area).names()) == 1
+    assert Folder(spark, area).names() == []
+
+
 def test_a_failed_write_shows_nothing_and_can_be_tried_again(spark, table_with, batch):
     table = table_with()
     amount = F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("a failure made up for the test"))
@@ -81,9 +120,7 @@ def test_a_filter_on_the_partition_column_prunes_folders(table_with, batch, caps
     assert rows(wanted) == [("a", 3)]
 
 
-@pytest.mark.parametrize(
-    "name", ["event_ingest", "event_ingest_strict", "trending_history_backfill", "anomaly_resolution", "budget_ledger"]
-)
+@pytest.mark.parametrize("name", REPEATABLE_LOADS)
 def test_running_a_load_again_changes_nothing(spark, awkward_dir, tmp_path, name):
     first = rows(QUERIES[name].run(spark, awkward_dir, str(tmp_path)))
     assert rows(QUERIES[name].run(spark, awkward_dir, str(tmp_path))) == first

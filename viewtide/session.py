@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 
@@ -23,6 +24,8 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_WORKING_AREA: ContextVar[str | None] = ContextVar("working_area", default=None)
+
 
 def create_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults. Without ``master``, the launcher chooses it."""
@@ -69,21 +72,43 @@ def _local_folder() -> str:
 
 
 def fresh_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
-    """An unused path inside ``parent``, by default in the shared folder."""
-    parent = parent or f"{shared_folder(spark).rstrip('/')}/viewtide"
+    """An unused path inside ``parent``; by default in the current working area, or else in the shared folder."""
+    parent = parent or _WORKING_AREA.get() or f"{shared_folder(spark).rstrip('/')}/viewtide"
     return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Compute ``rows`` once into a working table under ``folder``, by default in the shared folder.
+@contextmanager
+def working_area(spark: SparkSession) -> Iterator[str]:
+    """A new folder on shared storage for the working tables of a block, which is removed when the block ends."""
+    path = fresh_folder(spark, "area")
+    outer = _WORKING_AREA.set(path)
+    try:
+        yield path
+    finally:
+        _WORKING_AREA.reset(outer)
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a working table on shared storage.
 
     This cuts their lineage and survives lost executors. Unlike ``checkpoint()``, it also gives Spark
     their true size to plan with, and lets later steps read only the columns that they need.
     """
-    spark = rows.sparkSession
-    path = fresh_folder(spark, "working", folder)
+    return _stored(rows, fresh_folder(rows.sparkSession, "working"))
+
+
+def result_of(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``steps`` returns, and release all the working tables that it made on the way."""
+    path = fresh_folder(spark, "working")
+    with working_area(spark):
+        return _stored(steps(), path)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

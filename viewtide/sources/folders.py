@@ -1,12 +1,12 @@
 """Folder operations on any file system that Spark can write to."""
 
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from viewtide.session import fresh_folder
+# The entries that this process has published as expendable. Nothing else is ever removed.
+_EXPENDABLE: set[str] = set()
 
 
 class Folder:
@@ -22,17 +22,6 @@ class Folder:
         self._root = self._new_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    @classmethod
-    @contextmanager
-    def scratch(cls, spark: SparkSession, label: str) -> Iterator["Folder"]:
-        """A new folder on shared storage, which is removed again when the block ends."""
-        folder = cls(spark, fresh_folder(spark, label))
-        folder.create()
-        try:
-            yield folder
-        finally:
-            folder._files.delete(folder._root, True)
-
     def create(self) -> None:
         self._files.mkdirs(self._root)
 
@@ -45,14 +34,22 @@ class Folder:
         listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
         return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
-    def publish(self, name: str, write: Callable[[str], None]) -> None:
+    def publish(self, name: str, write: Callable[[str], None], expendable: bool = False) -> None:
         """Let ``write`` fill a hidden path, then reveal it under ``name`` in one step."""
         draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
         write(draft)
         self.move_in(draft, name)
+        if expendable:
+            _EXPENDABLE.add(f"{self.path}/{name}")
 
-    def publish_file(self, name: str, content: bytes) -> None:
-        self.publish(name, lambda draft: self._write_bytes(draft, content))
+    def publish_file(self, name: str, content: bytes, expendable: bool = False) -> None:
+        self.publish(name, lambda draft: self._write_bytes(draft, content), expendable)
+
+    def withdraw(self, name: str) -> None:
+        """Remove an entry if this very process published it as expendable, and leave it alone otherwise."""
+        if f"{self.path}/{name}" in _EXPENDABLE:
+            self._files.delete(self._new_path(self._root, name), True)
+            _EXPENDABLE.discard(f"{self.path}/{name}")
 
     def move_in(self, source: str, name: str) -> None:
         target = self._new_path(self._root, name)
@@ -61,10 +58,12 @@ class Folder:
 
     def remember(self, name: str, first_value: Callable[[], str]) -> str:
         """The text of a small file, which is written on first use and never changes afterwards."""
-        note = self._new_path(self._root, name)
-        if not self._files.exists(note):
+        if not self._files.exists(self._new_path(self._root, name)):
             self.publish_file(name, first_value().encode())
-        stream = self._files.open(note)
+        return self.read_text(name)
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._new_path(self._root, name))
         try:
             return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:

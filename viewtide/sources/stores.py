@@ -10,13 +10,15 @@ from viewtide.sources.schemas import (
     MINUTE_TRENDING,
     PLAYBACK_EVENTS,
 )
-from viewtide.sources.tables import FREQUENT_COMPACTION, RARE_COMPACTION, Table
+from viewtide.sources.tables import FREQUENT_COMPACTION, Table
+
+DECISION = "granted boolean, budget_consumed double, remaining double"
 
 
 def event_table(spark: SparkSession, path: str) -> Table:
-    """Decoded events in the archive's form, each with the message that it came from."""
+    """Decoded events in the archive's form, each with the message that it came from. They are never rewritten."""
     columns = f"message_id bigint, shard bigint, {PLAYBACK_EVENTS.toDDL()}, event_time timestamp"
-    return Table(spark, path, columns)
+    return Table(spark, path, columns, merge_after=None)
 
 
 def quarantine_table(spark: SparkSession, path: str) -> Table:
@@ -36,9 +38,9 @@ def history_table(spark: SparkSession, path: str) -> Table:
 
 
 def board_table(spark: SparkSession, path: str) -> Table:
-    """Each content's score, with the end of the minute that it comes from."""
+    """Each content's score, with the end of the minute that it comes from. An older minute never replaces it."""
     columns = "content_id string, play_count bigint, window_end timestamp"
-    return Table(spark, path, columns, keys=("content_id",), compact_after=FREQUENT_COMPACTION)
+    return Table(spark, path, columns, keys=("content_id",), newest_by="window_end", compact_after=FREQUENT_COMPACTION)
 
 
 def anomaly_table(spark: SparkSession, path: str) -> Table:
@@ -48,8 +50,8 @@ def anomaly_table(spark: SparkSession, path: str) -> Table:
 
 def audit_table(spark: SparkSession, path: str) -> Table:
     """Every decision on a request for personal data, denials included."""
-    columns = f"{BUDGET_REQUESTS.toDDL()}, granted boolean, budget_consumed double, remaining double"
-    return Table(spark, path, columns, keys=("request_id",), compact_after=RARE_COMPACTION, cluster_by="query_time")
+    columns = f"{BUDGET_REQUESTS.toDDL()}, {DECISION}"
+    return Table(spark, path, columns, keys=("request_id",), cluster_by="query_time")
 
 
 def balance_table(spark: SparkSession, path: str) -> Table:

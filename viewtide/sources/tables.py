@@ -4,6 +4,8 @@ import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +14,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 from viewtide.session import settings
 from viewtide.sources.folders import Folder
 
-# Fair values of ``compact_after`` for a table that a job reads back in every micro-batch: one for a
-# table that stays small, and one for a table that keeps growing and so is costly to rewrite.
-FREQUENT_COMPACTION = 30
-RARE_COMPACTION = 1000
+# A fair ``compact_after`` for a table that stays small and is read back in every micro-batch.
+FREQUENT_COMPACTION = 16
 
 _WRITE = "write"
 _NUMBER_DIGITS = 10
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+_CHANGES, _MERGED, _SNAPSHOT = "changes", "merged", "snapshot"
 
 # Unlike Spark's default encoding, this one has statistics, so that time filters skip files.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
@@ -28,18 +28,47 @@ _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 _PARTITIONED_WRITE_SETTINGS = {**_WRITE_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
 
 
+class _Write(NamedTuple):
+    """A sub-folder of a table. The ``write_id`` of a merged one is its tier and the first number that it replaces."""
+
+    number: int
+    kind: str
+    write_id: str
+
+    @classmethod
+    def named(cls, name: str) -> "_Write":
+        number, kind, write_id = name.removeprefix(f"{_WRITE}=").split("-", 2)
+        return cls(int(number), kind, write_id)
+
+    @property
+    def name(self) -> str:
+        return f"{_WRITE}={self.number:0{_NUMBER_DIGITS}d}-{self.kind}-{self.write_id}"
+
+    @property
+    def tier(self) -> int:
+        return int(self.write_id.partition("from")[0]) if self.kind == _MERGED else 0
+
+    @property
+    def replaces_from(self) -> int:
+        if self.kind == _MERGED:
+            return int(self.write_id.partition("from")[2])
+        return 0 if self.kind == _SNAPSHOT else self.number
+
+
 @dataclass
 class Table:
     """A Parquet table with one writer, in which every write is a sub-folder of its own.
 
-    A write is named ``write=<number>-<changes|snapshot>-<write id>`` and appears atomically. One whose
-    id is there already is skipped, which makes a replayed micro-batch harmless. Reading takes the latest
-    snapshot and the changes after it. Rows with equal ``keys`` become one: each column takes its latest
-    value, unless ``accumulate`` names an aggregate for it. Without ``keys``, rows simply add up.
+    A write is named ``write=<number>-<kind>-<write id>`` and appears atomically. One whose id is there already
+    is skipped, which makes a replayed micro-batch harmless. Rows with equal ``keys`` become one on reading: each
+    column takes its latest value, unless ``accumulate`` names an aggregate for it. The latest is that of the last
+    write, or with ``newest_by``, that beside the greatest value of this column. Without ``keys``, rows add up.
 
-    With ``compact_after``, that many writes are folded into a new snapshot, keeping the rows that
-    ``retain`` returns. It is sorted on ``cluster_by``, so that filters on that column still skip files.
-    No file is ever deleted here; :meth:`superseded` tells what could be.
+    Whenever ``merge_after`` writes of one tier have gathered, they are merged into one of the next, sorted on
+    ``cluster_by``. Older data is left alone, and the folders to read grow only with the logarithm of the writes.
+    A table that stays small can instead be rewritten whole after every ``compact_after`` writes, keeping the rows
+    that ``retain`` returns. A replaced folder stays for its readers during ``retention`` more writes. Then it is
+    removed if this process wrote it; :meth:`superseded` lists those that are left over from earlier runs.
     """
 
     spark: SparkSession
@@ -48,9 +77,12 @@ class Table:
     keys: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     accumulate: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
+    newest_by: str | None = None
+    merge_after: int | None = 8
+    cluster_by: str | None = None
     compact_after: int | None = None
     retain: Callable[[DataFrame], DataFrame] | None = None
-    cluster_by: str | None = None
+    retention: int = 200
 
     def create(self) -> None:
         """Make the table's folder if it is missing. A table without writes reads as empty."""
@@ -60,17 +92,22 @@ class Table:
         return bool(self._writes())
 
     def has_write(self, write_id: str) -> bool:
-        return bool(self._writes_with(write_id))
+        return any(write.write_id == write_id for write in self._writes())
 
     def write(self, rows: DataFrame, write_id: str | None = None) -> None:
-        """Append ``rows``, or upsert them if the table has keys. They must hold each key at most once."""
-        self._commit(rows, _CHANGES, write_id)
-        if self.compact_after and len(self._live_writes()) > self.compact_after:
-            self.compact()
+        """Append ``rows``, or upsert them if the table has keys. Only a table that accumulates may get a key twice."""
+        writes = self._commit(self._writes(), rows, _CHANGES, write_id)
+        if self.compact_after:
+            if len(_live(writes)) > self.compact_after:
+                self.compact()
+            return
+        while gathered := self._full_tier(writes):
+            merged = self._clustered(self._merged_rows(gathered))
+            writes = self._commit(writes, merged, _MERGED, f"{gathered[-1].tier + 1}from{gathered[0].replaces_from}")
 
     def replace(self, rows: DataFrame, write_id: str | None = None) -> None:
         """Make ``rows`` the whole table. Readers see the old rows or the new ones, never a mix."""
-        self._commit(rows, _SNAPSHOT, write_id)
+        self._commit(self._writes(), rows, _SNAPSHOT, write_id)
 
     def seed(self, rows: DataFrame) -> None:
         """Give the table its opening rows, unless it has been written before."""
@@ -78,31 +115,28 @@ class Table:
             self.replace(rows)
 
     def compact(self) -> None:
-        """Fold all changes into one snapshot, so that reads have less to merge."""
-        rows = self.retain(self.read()) if self.retain else self.read()
-        self.replace(rows.orderBy(self.cluster_by) if self.cluster_by else rows)
+        """Fold the whole table into one snapshot."""
+        self.replace(self._clustered(self.retain(self.read()) if self.retain else self.read()))
+
+    def live_folders(self) -> list[str]:
+        """The folders that a read opens now."""
+        return self._paths(_live(self._writes()))
 
     def superseded(self) -> list[str]:
-        """The folders that can be expired. The previous snapshot stays, for readers that are still on it."""
-        writes = self._writes()
-        kept_from = max(_snapshot_places(writes)[:-1], default=0)
-        return [f"{self._folder.path}/{name}" for name in writes[:kept_from]]
+        """The folders that were replaced at least ``retention`` writes ago, and so can be removed."""
+        return self._paths(self._expired(self._writes()))
 
     def read(self) -> DataFrame:
-        """The table as it stands now. Later writes don't change the returned frame."""
-        writes = self._live_writes()
-        rows = self._scan(writes)
-        if self.keys and len(writes) > 1:
-            values = [self._merged(name).alias(name) for name in self._columns.names if name not in self.keys]
-            rows = rows.groupBy(*self.keys).agg(*values)
-        return rows.select(*self._columns.names)
+        """The table as it stands now. The next ``retention`` writes don't change the returned frame."""
+        return self._merged_rows(_live(self._writes()))
 
     def read_unmerged(self) -> DataFrame:
         """The rows as they were written, so a key may repeat. Any filter can reach the files."""
-        return self._scan(self._live_writes()).select(*self._columns.names)
+        return self._scan(_live(self._writes())).select(*self._columns.names)
 
     def rows_written_by(self, write_id: str) -> DataFrame:
-        return self._scan(self._writes_with(write_id)).select(*self._columns.names)
+        writes = [write for write in self._writes() if write.write_id == write_id]
+        return self._scan(writes).select(*self._columns.names)
 
     @cached_property
     def _columns(self) -> StructType:
@@ -112,45 +146,68 @@ class Table:
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
-    def _scan(self, writes: list[str]) -> DataFrame:
+    def _paths(self, writes: list[_Write]) -> list[str]:
+        return [f"{self._folder.path}/{write.name}" for write in writes]
+
+    def _scan(self, writes: list[_Write]) -> DataFrame:
         stored = StructType([*self._columns, StructField(_WRITE, StringType())])
         if not writes:
             # The limit tells the optimizer that there are no rows, so that joins to them vanish.
             return self.spark.createDataFrame([], stored).limit(0)
-        reader = self.spark.read.schema(stored).option("basePath", self.path)
-        return reader.parquet(*(f"{self._folder.path}/{name}" for name in writes))
+        return self.spark.read.schema(stored).option("basePath", self.path).parquet(*self._paths(writes))
+
+    def _merged_rows(self, writes: list[_Write]) -> DataFrame:
+        rows = self._scan(writes)
+        if self.keys and (len(writes) > 1 or self.accumulate):
+            values = [self._merged(name).alias(name) for name in self._columns.names if name not in self.keys]
+            rows = rows.groupBy(*self.keys).agg(*values)
+        return rows.select(*self._columns.names)
 
     def _merged(self, column: str) -> Column:
         if column in self.accumulate:
             return self.accumulate[column](column)
-        return F.max_by(column, F.substring(_WRITE, 1, _NUMBER_DIGITS).cast("long"))
-
-    def _writes(self) -> list[str]:
-        return [name for name in self._folder.names() if name.startswith(f"{_WRITE}=")]
-
-    def _writes_with(self, write_id: str) -> list[str]:
-        return [name for name in self._writes() if name.split("-", 2)[2] == write_id]
-
-    def _live_writes(self) -> list[str]:
-        writes = self._writes()
-        return writes[max(_snapshot_places(writes), default=0) :]
-
-    def _commit(self, rows: DataFrame, kind: str, write_id: str | None) -> None:
-        if write_id and self.has_write(write_id):
-            return
-        numbers = [int(name.removeprefix(f"{_WRITE}=")[:_NUMBER_DIGITS]) for name in self._writes()]
-        number = max(numbers, default=0) + 1
-        name = f"{_WRITE}={number:0{_NUMBER_DIGITS}d}-{kind}-{write_id or uuid.uuid4().hex}"
+        number = F.substring(_WRITE, 1, _NUMBER_DIGITS).cast("long")
+        return F.max_by(column, F.struct(self.newest_by, number) if self.newest_by else number)
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(self.cluster_by) if self.cluster_by else rows
+
+    def _writes(self) -> list[_Write]:
+        return [_Write.named(name) for name in self._folder.names() if name.startswith(f"{_WRITE}=")]
+
+    def _full_tier(self, writes: list[_Write]) -> list[_Write]:
+        """The newest writes, if enough of them are of one tier."""
+        newest_first = reversed(_live(writes))
+        peers = list(takewhile(lambda write: write.kind != _SNAPSHOT and write.tier <= writes[-1].tier, newest_first))
+        return peers[::-1] if self.merge_after and len(peers) >= self.merge_after else []
+
+    def _expired(self, writes: list[_Write]) -> list[_Write]:
+        old = [write for write in writes if write.number <= writes[-1].number - self.retention]
+        return sorted(set(old) - set(_live(old)))
+
+    def _commit(self, writes: list[_Write], rows: DataFrame, kind: str, write_id: str | None) -> list[_Write]:
+        """Add a write to the given ones unless its id is among them, and return them all."""
+        if any(write.write_id == write_id for write in writes):
+            return writes
+        new = _Write(writes[-1].number + 1 if writes else 1, kind, write_id or uuid.uuid4().hex)
         rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in self._columns))
         if self.partition_by:
             # Few files for each partition, while a crowded partition is still split over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         with settings(rows.sparkSession, _PARTITIONED_WRITE_SETTINGS if self.partition_by else _WRITE_SETTINGS):
-            self._folder.publish(name, rows.write.partitionBy(*self.partition_by).parquet)
-
-
-def _snapshot_places(writes: list[str]) -> list[int]:
-    return [place for place, name in enumerate(writes) if name.split("-")[1] == _SNAPSHOT]
+            self._folder.publish(new.name, rows.write.partitionBy(*self.partition_by).parquet, expendable=True)
+        for write in self._expired([*writes, new]):
+            self._folder.withdraw(write.name)
+        return [*writes, new]
+
+
+def _live(writes: list[_Write]) -> list[_Write]:
+    """The writes that no later one among them replaces."""
+    live = []
+    for write in reversed(writes):
+        if not live or write.number < live[-1].replaces_from:
+            live.append(write)
+    return live[::-1]
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:

@@ -9,7 +9,7 @@ from viewtide.functions.times import MINUTE, window_end
 from viewtide.operators.joins import lookup
 from viewtide.operators.latency import TARGET_S, p99_verdicts, tally, usable_samples
 from viewtide.session import cached
-from viewtide.sources.tables import RARE_COMPACTION, Table
+from viewtide.sources.tables import Table
 from viewtide.streaming.job import StreamJob
 
 _KEYS = ("endpoint", "window_end")
@@ -29,7 +29,7 @@ class LatencySloJob(StreamJob):
     @property
     def verdicts(self) -> Table:
         columns = "endpoint string, window_end timestamp, samples bigint, p99_s double, within_target boolean"
-        return Table(self.spark, self.verdicts_path, columns, keys=_KEYS)
+        return Table(self.spark, self.verdicts_path, columns, keys=_KEYS, cluster_by="window_end")
 
     @property
     def tallies(self) -> Table:
@@ -39,7 +39,6 @@ class LatencySloJob(StreamJob):
             "endpoint string, window_end timestamp, latency_s double, samples bigint",
             keys=(*_KEYS, "latency_s"),
             accumulate={"samples": F.sum},
-            compact_after=RARE_COMPACTION,
             cluster_by="window_end",
         )
 
