@@ -17,17 +17,17 @@ _HOURS_PER_DAY = DAY // HOUR
 _HORIZONS = (1, 4, _HOURS_PER_DAY, None)
 
 
-def forecast_last_day(events: DataFrame, memory_days: int = 56) -> DataFrame:
+def forecast_last_day(events: DataFrame) -> DataFrame:
     """Predict each hour of the last day for every content that was played before that day.
 
     One linear model on the logarithm of plays serves all contents, so the long tail borrows strength
-    from the rest. It is fitted on up to ``memory_days`` before the last day, and each prediction sees
+    from the rest. It is fitted on all the archive's days before the last, and each prediction sees
     only the hours before its own. ``previous_plays`` is returned for comparison.
     """
     day = slot("received_at", DAY)
     first_day, test_day = events.agg(or_zero(F.min(day)), or_zero(F.max(day))).first()
     test_start = test_day * _HOURS_PER_DAY
-    first_hour = test_start - min(max(test_day - first_day, 1), memory_days) * _HOURS_PER_DAY
+    first_hour = test_start - max(test_day - first_day, 1) * _HOURS_PER_DAY
 
     counts = plays(events).groupBy("content_id", slot("event_time", HOUR).alias("hour"))
     counts = materialize(counts.agg(F.count("*").alias("plays")))

@@ -30,11 +30,11 @@ class Recommender:
     """An item-to-item model, fitted to ``training`` plays when it is made.
 
     Two contents are neighbours when someone plays them back to back, which takes one pass over the plays
-    and no pairs of everything that a user has seen. A neighbour is *related* if it was seen twice and
-    makes up ``min_share`` of a content's neighbours; anything rarer is taken for chance.
+    and no pairs of everything that a user has seen. A neighbour is *related* if it was seen ``min_moves`` times
+    and makes up ``min_share`` of a content's neighbours; anything rarer is taken for chance.
     """
 
-    def __init__(self, training: DataFrame, min_share: float = 0.02):
+    def __init__(self, training: DataFrame, min_moves: int = 2, min_share: float = 0.02):
         # Candidates far outnumber plays, so they carry a number for their user instead of the long token.
         seen = materialize(training.groupBy(_USER, "content_id").agg(F.count("*").alias("plays")))
         users = seen.groupBy(_USER).agg(F.count("*").alias("contents_seen"))
@@ -45,7 +45,7 @@ class Recommender:
         ranked = with_position(viewers, [F.desc("viewers"), F.desc("content_id")])
         popularity = F.col("viewers") / viewers.agg(F.max("viewers")).scalar()
         self._popular = materialize(ranked.select("content_id", "position", popularity.alias("popularity")))
-        self._related = _related_contents(training, min_share)
+        self._related = _related_contents(training, min_moves, min_share)
 
     def recommend(self, n: int = 10) -> DataFrame:
         """Each user's ``n`` best contents among those they haven't played, by ``position`` and ``score``.
@@ -75,7 +75,7 @@ class Recommender:
     def _leading_contents(self, n: int) -> DataFrame:
         """For each user, enough of the most popular contents to include ``n`` that are new to them."""
         positions = F.explode(F.sequence(F.lit(1), F.col("contents_seen") + n))
-        return self._users.select("viewer", positions.alias("position")).join(self._popular, "position")
+        return lookup(self._users.select("viewer", positions.alias("position")), self._popular, ["position"], "inner")
 
     def _lists(self, candidates: DataFrame, score: Column, n: int) -> DataFrame:
         scored = candidates.select(*_CANDIDATE, score.alias("score"))
@@ -93,7 +93,7 @@ def hit_counts(model: DataFrame, popular: DataFrame, test_plays: DataFrame) -> D
     )
 
 
-def _related_contents(training: DataFrame, min_share: float) -> DataFrame:
+def _related_contents(training: DataFrame, min_moves: int, min_share: float) -> DataFrame:
     both_ways = rows_of(
         {"content_id": F.col("source"), "related_id": F.col("target")},
         {"content_id": F.col("target"), "related_id": F.col("source")},
@@ -102,4 +102,4 @@ def _related_contents(training: DataFrame, min_share: float) -> DataFrame:
     neighbours = materialize(moves.groupBy("content_id", "related_id").agg(F.sum("weight").alias("weight")))
     totals = neighbours.groupBy("content_id").agg(F.sum("weight").alias("total"))
     shares = lookup(neighbours, totals, ["content_id"]).withColumn("share", F.col("weight") / F.col("total"))
-    return shares.where((F.col("weight") >= 2) & (F.col("share") >= min_share))
+    return shares.where((F.col("weight") >= min_moves) & (F.col("share") >= min_share))

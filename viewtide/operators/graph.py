@@ -1,16 +1,13 @@
 """Graph algorithms as repeated joins, with lineage cut by working tables on shared storage."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.functions.columns import rows_of
 from viewtide.operators.joins import lookup
-from viewtide.session import materialize
+from viewtide.session import materialize, result_of
 
 _STEPS_PER_CHECKPOINT = 8
-_MOST_EDGES_PER_TASK = 200_000
 _HUB = -1
 
 # The hub keeps half of its score at each step. That changes no result, and it stops scores from
@@ -29,6 +26,10 @@ def page_rank(
     Every even hand-out is routed through one extra node, the hub. A step is then a single join and sum
     that needs no grand total, so that several steps run between two checkpoints.
     """
+    return result_of(nodes.sparkSession, lambda: _ranked(nodes, edges, damping, tolerance, max_steps))
+
+
+def _ranked(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float, max_steps: int) -> DataFrame:
     vertices = materialize(nodes.select("node", F.monotonically_increasing_id().alias("vertex")))
     node_count = vertices.count()
     if node_count == 0:
@@ -39,7 +40,7 @@ def page_rank(
     change = F.sum(F.abs(F.col("score") - F.col("previous")))
     total_without_hub = F.sum(F.when(F.col("vertex") != _HUB, F.col("score")))
     for _ in range(0, max_steps, _STEPS_PER_CHECKPOINT):
-        scores = materialize(_advance(scores, transitions, node_count))
+        scores = materialize(_advance(scores, transitions))
         moved, total = scores.agg(change, total_without_hub).first()
         if moved < tolerance:
             return vertices.join(scores, "vertex").select("node", (F.col("score") / total).alias("score"))
@@ -66,15 +67,13 @@ def _transitions(vertices: DataFrame, edges: DataFrame, node_count: int, damping
     return along_edges.union(through_hub).union(kept)
 
 
-def _advance(scores: DataFrame, transitions: DataFrame, node_count: int) -> DataFrame:
+def _advance(scores: DataFrame, transitions: DataFrame) -> DataFrame:
     """The ``score`` of each vertex after some steps, beside its ``previous`` one."""
-    # A vertex has at most one edge to each node. While that suits one task, a plain join saves a shuffle.
-    join = transitions.join if node_count <= _MOST_EDGES_PER_TASK else partial(lookup, transitions)
     handed_out = [F.col("receiver").alias("vertex"), (F.col("share") * F.col("score")).alias("score")]
     total = F.sum("score").alias("score")
 
     def received(current: DataFrame) -> DataFrame:
-        return join(current.hint("shuffle_hash"), ["vertex"], "inner").select(*handed_out)
+        return lookup(transitions, current.hint("shuffle_hash"), ["vertex"], "inner").select(*handed_out)
 
     for _ in range(_STEPS_PER_CHECKPOINT - 1):
         scores = received(scores).groupBy("vertex").agg(total)
@@ -89,14 +88,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     This is the alternating large-star and small-star algorithm of Kiveris et al., "Connected Components
     in MapReduce and Beyond" (2014). Its passes grow with the logarithm of the longest chain.
     """
+    stars = result_of(nodes.sparkSession, lambda: _stars(edges))
+    return nodes.join(stars, "node", "left").select("node", F.coalesce("lower", "node").alias("component"))
+
+
+def _stars(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col("source") != F.col("target")).select(
         F.greatest("source", "target").alias("node"), F.least("source", "target").alias("lower")
     )
     while True:
         links = materialize(_small_star(_large_star(links)))
         if links.where("moved").isEmpty():
-            break
-    return nodes.join(links, "node", "left").select("node", F.coalesce("lower", "node").alias("component"))
+            return links.drop("moved")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MOST_SALTED_KEYS = 1000
-_MOST_PARTS = 10_000
+from viewtide.session import materialize
 
 
 def shared(aggregated: DataFrame, key: str) -> DataFrame:
@@ -39,14 +38,13 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], rows_per
     This is for a join that multiplies its rows, where a partition can look small and still be far too
     much work. Only the busy keys' rows of ``table`` are repeated.
     """
-    keys = list(keys)
     sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_part).alias("_parts"))
-    busiest = sizes.where(F.col("_parts") > 1).orderBy(F.desc("_parts"), *keys).limit(_MOST_SALTED_KEYS)
-    parts = F.least(F.coalesce("_parts", F.lit(1)), F.lit(_MOST_PARTS))
+    # Once they are stored Spark knows how few the busy keys are, and needs no shuffle to look them up.
+    busy = materialize(sizes.where(F.col("_parts") > 1))
+    parts = F.coalesce("_parts", F.lit(1))
 
     # The partition number parts identical rows, and unlike a random salt it is the same on a retry.
-    salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    dealt = rows.join(F.broadcast(busiest), keys, "left").withColumn("_part", F.pmod(salt, parts)).drop("_parts")
-    repeated = table.join(F.broadcast(busiest), keys, "left")
-    repeated = repeated.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts")
+    salted = rows.withColumn("_part", F.xxhash64(F.spark_partition_id(), *rows.columns))
+    dealt = lookup(salted, busy, keys).withColumn("_part", F.pmod("_part", parts)).drop("_parts")
+    repeated = lookup(table, busy, keys).withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts")
     return dealt.join(repeated, [*keys, "_part"]).drop("_part")
