@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import DAY, HOUR, MINUTE, archive, at, budget_request, event, frame, rows
 from viewtide.operators import budget
 from viewtide.operators.personal_data import serve_history
+from viewtide.session import materialize
 from viewtide.sources.schemas import BUDGET_BALANCES, BUDGET_REQUESTS
 
 TEN_GRANTS = [(True, tenths / 10) for tenths in range(9, -1, -1)]
@@ -40,11 +41,11 @@ def test_repeated_rows_count_once_and_a_missing_token_not_at_all(spark):
     assert decisions(spark, [request, request, budget_request(0, user=None)]) == [(True, 0.9)]
 
 
-@pytest.mark.parametrize("page_size", [7, 25])
-def test_paging_decides_as_one_request_at_a_time_would(spark, page_size):
+@pytest.mark.parametrize(("page_size", "hours"), [(7, 80), (25, 80), (1, 900)])
+def test_paging_decides_as_one_request_at_a_time_would(spark, page_size, hours):
     chance = random.Random(page_size)
     users = ["flood"] * 10 + ["steady", "poor", "poor"]
-    requests = [budget_request(chance.randrange(80) * HOUR, chance.choice(users)) for _ in range(500)]
+    requests = [budget_request(chance.randrange(hours) * HOUR, chance.choice(users)) for _ in range(500)]
     accounts = {"poor": (25, at(30 * HOUR))}
     opening = frame(spark, BUDGET_BALANCES, [("poor", 0.25, at(30 * HOUR))])
 
@@ -62,6 +63,14 @@ def test_paging_decides_as_one_request_at_a_time_would(spark, page_size):
     assert actual == [expected[request_id] for request_id in sorted(expected)]
 
 
+def test_the_rounds_of_a_flood_grow_with_the_logarithm_of_its_days(spark, monkeypatch):
+    tables = []
+    monkeypatch.setattr(budget, "materialize", lambda rows: tables.append(rows) or materialize(rows))
+    requests = [budget_request(day * DAY) for day in range(90) for _ in range(12)]
+    assert decisions(spark, requests, page_size=12) == [*TEN_GRANTS, (False, 0), (False, 0)] * 90
+    assert len(tables) <= 6 + (90).bit_length()
+
+
 def test_status_limits(spark):
     balances = [("empty", 0.0, at(9)), ("low", 0.1, at(9)), ("ok", 0.2, at(9)), ("renewed", 0.0, at(5))]
     users = frame(spark, "user_token string", zip(["empty", "low", "new", "ok", "ok", "renewed", None]))

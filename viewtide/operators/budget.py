@@ -8,18 +8,17 @@ grants of 0.1 leave exactly nothing. This limits access; it adds no noise and is
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import reduce
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtide.functions.columns import or_zero, rows_of, whole_quotient
-from viewtide.functions.times import DAY, shift, utc_day
+from viewtide.functions.times import DAY, MINUTE, shift, slot, utc_day
 from viewtide.operators.joins import lookup
+from viewtide.operators.ordered import earlier_rows
 from viewtide.operators.ranking import top_n_per_group
-from viewtide.session import materialize
-from viewtide.sources.schemas import BUDGET_REQUESTS
+from viewtide.session import materialize, result_of
 
 # The most requests of one user that are ever held together. Up to this size, Spark cuts a group
 # down before shuffling it.
@@ -28,6 +27,7 @@ PAGE_SIZE = 1000
 _UNITS = 1_000_000
 _ACCOUNT = ("user_token", "cost")
 _ORDER = ("query_time", "request_id")
+_PLACE = (*_ACCOUNT, "rank")
 
 
 @dataclass(frozen=True)
@@ -50,13 +50,12 @@ def ledger(
     requests: DataFrame,
     policy: BudgetPolicy = DEFAULT_POLICY,
     opening_balances: DataFrame | None = None,
-    work_dir: str | None = None,
     page_size: int = PAGE_SIZE,
 ) -> DataFrame:
     """Decide each user's requests in time order, adding ``granted``, ``budget_consumed`` and ``remaining``.
 
     Repeated rows count once and requests without a token are left out. A user who is not in
-    ``opening_balances`` starts with the whole budget. The result reads working tables in ``work_dir``.
+    ``opening_balances`` starts with the whole budget. Columns beyond those of a request are carried along.
     """
     pending = _decidable(requests).withColumn("cost", _units(F.lit(policy.cost)))
     if opening_balances is None:
@@ -67,8 +66,8 @@ def ledger(
 
     granted = F.col("available") >= F.col("cost")
     consumed = or_zero(F.when(granted, F.col("cost")))
-    return _with_available_balance(pending, policy, work_dir, page_size).select(
-        *BUDGET_REQUESTS.names,
+    return _with_available_balance(pending, policy, page_size).select(
+        *requests.columns,
         granted.alias("granted"),
         (consumed / _UNITS).alias("budget_consumed"),
         ((F.col("available") - consumed) / _UNITS).alias("remaining"),
@@ -144,7 +143,7 @@ def compare_policies(requests: DataFrame, cost_percents: Sequence[int] = (5, 10,
 
 
 def _decidable(requests: DataFrame) -> DataFrame:
-    return requests.where(F.col("user_token").isNotNull()).select(*BUDGET_REQUESTS.names).distinct()
+    return requests.where(F.col("user_token").isNotNull()).distinct()
 
 
 def _units(amount: Column) -> Column:
@@ -156,46 +155,121 @@ def _no_balance() -> dict[str, Column]:
     return {"balance": F.lit(0).cast("long"), "expires_at": F.lit(None).cast("timestamp")}
 
 
-def _with_available_balance(
-    pending: DataFrame, policy: BudgetPolicy, work_dir: str | None = None, page_size: int = PAGE_SIZE
-) -> DataFrame:
+def _with_available_balance(pending: DataFrame, policy: BudgetPolicy, page_size: int = PAGE_SIZE) -> DataFrame:
     """Replace the opening ``balance`` and ``expires_at`` of requests by the amount ``available`` to each.
 
-    A pass takes the next page of every account's requests and walks through it. For nearly all accounts
-    the first page is also the last. An account that floods the service exhausts its budget within its
-    page, and all that it sends before the renewal is denied by a filter, in parallel and unsorted. So a
-    flood takes about one pass per renewal period, however many requests it holds.
+    The first page of every account's requests is walked through in order, and for nearly all accounts that is
+    the end of it. The rest of a flood is never gathered: see :func:`_decide_floods`.
     """
     details = [name for name in pending.columns if name not in (*_ACCOUNT, *_ORDER, "balance", "expires_at")]
-    request_columns = [*_ACCOUNT, *_ORDER, *details]
-    is_after_page = F.struct(*_ORDER) > F.col("page_end")
-    is_locked_out = (F.col("balance") < F.col("cost")) & (F.col("query_time") < F.col("expires_at"))
+    pages = materialize(_walk_first_page(pending, details, policy, page_size))
+    walked = pages.select(*_ACCOUNT, F.inline(F.arrays_zip("page", "available")))
+    walked = walked.select(*_ACCOUNT, "page.*", "available")
 
-    def unfinished(pages: DataFrame) -> DataFrame:
-        return pages.where(F.size("page") == page_size).select(*_ACCOUNT, "page_end", "balance", "expires_at")
+    unfinished = pages.where(F.size("page") == page_size).select(*_ACCOUNT, "page_end", "balance", "expires_at")
+    if unfinished.isEmpty():
+        return walked
+    backlog = lookup(pending.drop("balance", "expires_at"), unfinished, _ACCOUNT, "inner")
+    backlog = backlog.where(F.struct(*_ORDER) > F.col("page_end")).drop("page_end")
+    return walked.union(result_of(pending.sparkSession, lambda: _decide_floods(backlog, policy).select(walked.columns)))
 
-    def after(pages: DataFrame, requests: DataFrame) -> DataFrame:
-        return lookup(requests.select(*request_columns), unfinished(pages), _ACCOUNT, "inner").where(is_after_page)
 
-    passes = [materialize(_walk_next_page(pending, details, policy, page_size), work_dir)]
-    backlog = None
-    while not unfinished(passes[-1]).isEmpty():
-        if backlog is None:
-            backlog = materialize(after(passes[0], pending), work_dir)
-        undecided = after(passes[-1], backlog).where(~is_locked_out)
-        passes.append(materialize(_walk_next_page(undecided, details, policy, page_size), work_dir))
+def _decide_floods(backlog: DataFrame, policy: BudgetPolicy) -> DataFrame:
+    """Add the amount ``available`` to each request, in rounds that grow with the logarithm of a flood's days.
 
-    pages = reduce(DataFrame.unionByName, passes)
-    walked = pages.select(*_ACCOUNT, F.inline(F.arrays_zip("page", "available")))
-    walked = walked.select(*_ACCOUNT, "page.*", "available")
-    if backlog is None:
-        return walked
-    locked_out = after(pages, backlog).where(is_locked_out)
-    return walked.unionByName(locked_out.select(*request_columns, F.col("balance").alias("available")))
+    A budget that starts at some request pays for a known number of those after it, and the last of them fixes
+    where the next budget starts. That gives every request a pointer, as if a budget started there. The true
+    starts are those that pointers lead to from the opening of a burst, which no earlier grant can reach.
+    """
+    backlog = materialize(backlog)
+    is_current = F.col("query_time") < F.col("expires_at")
+    is_locked_out = is_current & (F.col("balance") < F.col("cost"))
+    whole_budget = _units(F.lit(policy.budget))
+    amount = F.when((F.col("rank") == 0) & is_current, F.col("balance")).otherwise(whole_budget)
+    ranked = materialize(_in_sequence(backlog.where(~is_locked_out), policy.renewal).withColumn("amount", amount))
+
+    grants = whole_quotient(F.col("amount"), F.col("cost"))
+    renewals = ranked.select(*_ACCOUNT, "burst", "rank", "renewed_rank")
+    renewals = renewals.withColumnsRenamed({"rank": "last_paid", "renewed_rank": "pointer"})
+    pointers = ranked.withColumn("last_paid", F.col("rank") + grants - 1)
+    pointers = pointers.join(renewals, [*_ACCOUNT, "burst", "last_paid"], "left")
+    starts = ranked.join(_reached(pointers.select(*_PLACE, "pointer", "opens_burst")), list(_PLACE))
+
+    # An account has at most one start per renewal period.
+    length = F.lead("rank").over(Window.partitionBy(*_ACCOUNT).orderBy("rank")) - F.col("rank")
+    starts = materialize(starts.select(*_PLACE, "amount", length.alias("length")))
+    paid = starts.withColumn("earlier", F.explode(F.sequence(F.lit(0), F.least(grants, "length") - 1))).select(
+        *_ACCOUNT,
+        (F.col("rank") + F.col("earlier")).alias("rank"),
+        (F.col("amount") - F.col("earlier") * F.col("cost")).alias("available"),
+    )
+    first_budgets = starts.where(F.col("rank") == 0).drop("rank")
+    left_over = F.when(F.col("rank") >= F.col("length"), whole_budget).otherwise(F.col("amount")) % F.col("cost")
+    decided = lookup(ranked.drop("amount").join(paid, list(_PLACE), "left"), first_budgets, _ACCOUNT)
+    return decided.withColumn("available", F.coalesce("available", left_over)).unionByName(
+        backlog.where(is_locked_out).withColumn("available", F.col("balance")), allowMissingColumns=True
+    )
+
+
+def _in_sequence(requests: DataFrame, renewal: timedelta) -> DataFrame:
+    """Add each request's ``rank`` in its account, and the ``renewed_rank`` of the first a ``renewal`` or more later.
+
+    A pause of that length ``opens_burst``, and ``burst`` counts them. Each request is echoed one renewal later, so
+    both ranks are running counts over the same time slices, which are sorted apart from each other.
+    """
+    is_echo, slice_keys = F.col("is_echo"), [*_ACCOUNT, "slice"]
+    marks = requests.withColumn("is_echo", F.explode(F.lit([False, True])))
+    marks = marks.withColumn("moment", shift("query_time", renewal, is_echo.cast("int")))
+    marks = marks.withColumn("slice", slot("moment", min(renewal, MINUTE)))
+
+    asked_at, earlier_slices = F.when(~is_echo, F.col("moment")), earlier_rows(_ACCOUNT, ["slice"])
+    renewed_at = shift(F.max(F.max(asked_at)).over(earlier_slices), renewal)
+    opens_burst = F.min(asked_at) >= F.coalesce(renewed_at, F.min(asked_at))
+    slices = marks.groupBy(*slice_keys).agg(
+        or_zero(F.sum(F.count_if(~is_echo)).over(earlier_slices)).alias("requests_before"),
+        or_zero(F.sum(F.count_if(is_echo)).over(earlier_slices)).alias("echoes_before"),
+        opens_burst.alias("opens_burst"),
+    )
+    slices = slices.withColumn("burst", F.count_if("opens_burst").over(Window.partitionBy(*_ACCOUNT).orderBy("slice")))
+
+    earlier = earlier_rows(slice_keys, ["moment", F.desc("is_echo"), "request_id"])
+    counted = marks.join(slices, slice_keys).withColumns(
+        {
+            "rank": F.col("requests_before") + F.count_if(~is_echo).over(earlier),
+            "echo_rank": F.col("echoes_before") + F.count_if(is_echo).over(earlier),
+        }
+    )
+    counted = materialize(counted)
+    echoes = counted.where(is_echo).select(*_ACCOUNT, "echo_rank", "rank").toDF(*_PLACE, "renewed_rank")
+    is_first_in_slice = F.col("rank") == F.col("requests_before")
+    return counted.where(~is_echo).join(echoes, list(_PLACE)).select(
+        *requests.columns,
+        "rank",
+        "renewed_rank",
+        "burst",
+        (F.col("opens_burst") & is_first_in_slice).alias("opens_burst"),
+    )
+
+
+def _reached(pointers: DataFrame) -> DataFrame:
+    """The places that are marked in the last column, and all that their pointers lead to. Each round doubles them."""
+    places = materialize(pointers.toDF(*_PLACE, "pointer", "is_reached"))
+    while not places.where(F.col("is_reached") & F.col("pointer").isNotNull()).isEmpty():
+        targets = places.select(*_ACCOUNT, F.col("rank").alias("pointer"), F.col("pointer").alias("doubled"))
+        steps = rows_of(
+            {"rank": F.col("rank"), "pointer": F.col("doubled")},
+            {"rank": F.col("pointer"), "pointer": F.lit(None)},
+        )
+        stepped = lookup(places, targets, [*_ACCOUNT, "pointer"]).select(*_ACCOUNT, steps, "is_reached")
+        useful = stepped.where(F.col("rank").isNotNull() & (F.col("is_reached") | F.col("pointer").isNotNull()))
+        places = materialize(
+            useful.groupBy(*_PLACE).agg(F.max("pointer").alias("pointer"), F.bool_or("is_reached").alias("is_reached"))
+        )
+    return places.where("is_reached").select(*_PLACE)
 
 
-def _walk_next_page(pending: DataFrame, details: list[str], policy: BudgetPolicy, page_size: int) -> DataFrame:
-    """Per account: its next ``page`` of requests, what was ``available`` to each, and the state after it."""
+def _walk_first_page(pending: DataFrame, details: list[str], policy: BudgetPolicy, page_size: int) -> DataFrame:
+    """Per account: its first ``page`` of requests, what was ``available`` to each, and the state after it."""
 
     def decide(state: Column, request: Column) -> Column:
         is_current = request["query_time"] < state["expires_at"]
