@@ -2,16 +2,22 @@
 
 import re
 from contextlib import redirect_stdout
+from datetime import timedelta
 from io import StringIO
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import Inbox, event
+from viewtide.operators.impact import plays_near
 from viewtide.operators.joins import lookup, salted_join
 from viewtide.operators.messages import decode_events
 from viewtide.operators.ordered import with_next_row
 from viewtide.plans.catalog import QUERIES
 from viewtide.sources.datasets import load
+from viewtide.sources.schemas import PLAYBACK_EVENTS
+from viewtide.streaming.engagement import ViewingSessionJob
+from viewtide.streaming.trending import LiveMetricsJob
 
 ROWS = 60_000
 
@@ -95,6 +101,36 @@ def test_salting_spreads_a_hot_key_without_adaptive_execution(cluster, skewed):
     assert largest_share(salted_join(identical_rows, table, ["key"], rows_per_part=200)) < 0.15
 
 
+def test_salting_splits_every_busy_key_however_many_there_are(cluster):
+    busy = cluster.range(ROWS).withColumn("key", F.col("id") % 1500)
+    joined = salted_join(busy, cluster.range(1500).toDF("key"), ["key"], rows_per_part=4)
+    tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert tasks.where("count > 1").count() == 1500
+
+
+def test_movers_are_never_joined_on_the_hour_alone(cluster, awkward_dir):
+    plan = final_plan(QUERIES["rank_movers"].run(cluster, awkward_dir))
+    joins = re.findall(r"Join(?:\(skew=true\))? \[(.*?)\]", plan)
+    assert joins and all(re.search("content_id|play_count", keys) for keys in joins)
+
+
+def test_plays_are_narrowed_to_a_few_alerts_before_any_shuffle(spark, awkward_dir):
+    moments = spark.range(1).select(F.lit("show_1").alias("content_id"), F.lit(5680224).cast("long").alias("slice"))
+    plan = final_plan(plays_near(moments, load(spark, awkward_dir, "playback_events"), timedelta(minutes=5)))
+    assert "Exchange" not in plan[plan.index("BroadcastHashJoin") : plan.index("FileScan")]
+
+
+@pytest.mark.parametrize(("job_type", "path"), [(LiveMetricsJob, "metrics_path"), (ViewingSessionJob, "sessions_path")])
+def test_a_job_reads_each_message_once(spark, tmp_path, job_type, path):
+    inbox = Inbox(tmp_path / "feed", PLAYBACK_EVENTS)
+    inbox.deliver(event(1), event(100))
+    query = job_type(spark=spark, feed=inbox.feed, checkpoint=str(tmp_path), **{path: str(tmp_path / "out")}).start()
+    while not query.recentProgress and not query.awaitTermination(1):
+        pass
+    query.stop()
+    assert query.recentProgress[0].numInputRows == 2
+
+
 def test_following_a_hot_key_in_order_is_spread_over_tasks(skewed):
     followed = with_next_row(skewed, ["key"], ["id"], F.floor(F.col("id") / 600))
     assert largest_share(followed.where(F.coalesce("next.id", F.lit(1)) > 0)) < 0.1

@@ -7,12 +7,15 @@ then reads these gauges at its own time.
 """
 
 from datetime import timedelta
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.functions.columns import rows_of
-from viewtide.functions.times import MINUTE, millis, slot
+from viewtide.functions.times import HOUR, MINUTE, millis, slot
 from viewtide.operators.events import plays
 from viewtide.operators.joins import lookup
 from viewtide.operators.ordered import earlier_rows
@@ -22,14 +25,13 @@ _MOMENT = ("content_id", "window_end")
 _SLICE = ("content_id", "slice")
 _GAUGE = (*_SLICE, "counts_viewers", "region")
 _FROM_THE_START = -1
+_GAPS_SKIPPED = 15
 
 
-def with_recent_audience(
-    alerts: DataFrame, events: DataFrame, lookback: timedelta = 5 * MINUTE, work_dir: str | None = None
-) -> DataFrame:
+def with_recent_audience(alerts: DataFrame, events: DataFrame, lookback: timedelta = 5 * MINUTE) -> DataFrame:
     """Add the ``play_count``, ``viewers`` and ``top_region`` of ``[window_end - lookback, window_end)``."""
     moments = alerts.select(*_MOMENT, slot("window_end", lookback).alias("slice")).distinct()
-    nearby = materialize(_plays_near(moments, events, lookback), work_dir)
+    nearby = materialize(plays_near(moments, events.where(_concerns(alerts, lookback)), lookback))
     steps = (
         _play_steps(nearby, lookback)
         .unionByName(_viewer_steps(nearby, lookback), allowMissingColumns=True)
@@ -59,16 +61,28 @@ def with_recent_audience(
     return lookup(alerts, audience, _MOMENT).fillna(0, ["play_count", "viewers"])
 
 
-def _plays_near(moments: DataFrame, events: DataFrame, lookback: timedelta) -> DataFrame:
+def _concerns(alerts: DataFrame, lookback: timedelta) -> Column:
+    """Literal bounds on ``timestamp_ms`` that let a scan skip the widest gaps between the alerts."""
+    end_ms = F.unix_millis("window_end")
+    hours = alerts.groupBy(slot("window_end", HOUR)).agg(F.min(end_ms) - millis(lookback), F.max(end_ms))
+    spans = [(first, last) for _, first, last in sorted(hours.collect())]
+    by_gap = sorted(range(1, len(spans)), key=lambda place: spans[place - 1][1] - spans[place][0])
+    cuts = sorted({0, *by_gap[:_GAPS_SKIPPED], len(spans)})
+    ranges = (F.col("timestamp_ms").between(spans[first][0], spans[end - 1][1]) for first, end in pairwise(cuts))
+    return reduce(or_, ranges, F.lit(False))
+
+
+def plays_near(moments: DataFrame, events: DataFrame, lookback: timedelta) -> DataFrame:
     """For each slice with an alert, its plays and the ``is_earlier`` ones before it, with repeats folded."""
     reaches = rows_of(
         {"played_in": F.col("slice"), "is_earlier": F.lit(False)},
         {"played_in": F.col("slice") - 1, "is_earlier": F.lit(True)},
     )
     wanted = moments.select(*_SLICE, reaches).distinct()
-    folded = plays(events).groupBy("content_id", "event_time", "timestamp_ms", "user_id_token", "region")
-    played = folded.agg(F.count("*").alias("plays")).withColumn("played_in", slot("event_time", lookback))
-    return lookup(played, wanted, ["content_id", "played_in"], "inner").drop("event_time", "played_in")
+    played = plays(events).withColumn("played_in", slot("event_time", lookback))
+    near = lookup(played, wanted, ["content_id", "played_in"], "inner")
+    alike = near.groupBy(*_SLICE, "is_earlier", "timestamp_ms", "user_id_token", "region")
+    return alike.agg(F.count("*").alias("plays"))
 
 
 def _steps(*steps: tuple[Column, Column | int]) -> Column:

@@ -34,12 +34,22 @@ def answer_from_board(requests: DataFrame, board: DataFrame, n: int = 10) -> Dat
     return answers.select("request_id", "outcome", or_zero("position").alias("position"), "content_id", "play_count")
 
 
+def read_board(board: DataFrame, titles: DataFrame | None = None, n: int = 10) -> DataFrame:
+    """The board's top ``n`` by ``position``, and at position 0 the score of each ``content_id`` in ``titles``."""
+    top = top_of_board(board, n).select(F.lit(TRENDING).alias("metric"), "content_id", "position", "play_count")
+    if titles is None:
+        return top
+    scores = titles.select("content_id").dropna().distinct().join(board, "content_id", "left")
+    return top.union(scores.select(F.lit(PLAY_COUNT), "content_id", F.lit(0), or_zero("play_count")))
+
+
 def answer_from_history(requests: DataFrame, history: DataFrame) -> DataFrame:
     """Give each request the stored minutes of its content in the hour it was made, newest first."""
     keys = ["content_id", "date_hour"]
     wanted = requests.select("request_id", "content_id", date_hour("requested_at").alias("date_hour"))
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("window_end")))
-    answers = lookup(wanted, history.withColumn("position", position), keys, "inner")
+    requested = history.join(wanted.select(*keys).distinct(), keys, "left_semi")
+    answers = lookup(wanted, requested.withColumn("position", position), keys, "inner")
     return answers.select("request_id", "position", *keys, "window_end", "play_count")
 
 

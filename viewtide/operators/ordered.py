@@ -22,18 +22,15 @@ def earlier_rows(keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) ->
 def with_next_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_of: Column) -> DataFrame:
     """Add ``next``: the ``order`` columns of the key's following row, or null after its last.
 
-    The ``order`` columns must tell a key's rows apart.
+    The ``order`` columns must tell a key's rows apart, and keys must not be null.
     """
-    following = F.lead(F.struct(*order))
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    stepped = rows.withColumn("_slice", slice_of).withColumns(
-        {"next": following.over(in_slice), "_opens": F.row_number().over(in_slice) == 1}
-    )
-    # The first and last rows of all of a key's slices meet in one group; the rest stay apart.
-    is_inner = ~F.col("_opens") & F.col("next").isNotNull()
-    across_slices = Window.partitionBy(*keys, F.when(is_inner, F.col("_slice"))).orderBy(*order)
-    linked = stepped.withColumn("next", F.coalesce("next", following.over(across_slices)))
-    return linked.drop("_slice", "_opens")
+    row, slice_keys = F.struct(*order), [*keys, "_slice"]
+    sliced = shared(rows.withColumn("_slice", slice_of), "_slice")
+    # Only each slice's first row is shuffled again, to be handed to the slice before it.
+    next_first = F.lead(F.min(row)).over(Window.partitionBy(*keys).orderBy("_slice"))
+    onward = sliced.groupBy(*slice_keys).agg(next_first.alias("next"))
+    following = F.lead(row).over(Window.partitionBy(*slice_keys).orderBy(*order))
+    return sliced.join(onward, slice_keys).withColumn("next", F.coalesce(following, "next")).drop("_slice")
 
 
 def with_total_before(

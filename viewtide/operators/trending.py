@@ -25,6 +25,7 @@ from viewtide.functions.times import (
 )
 from viewtide.operators.events import latest_arrival, per_segment, plays
 from viewtide.operators.joins import lookup, shared
+from viewtide.operators.ordered import earlier_rows
 from viewtide.operators.ranking import most_played_first, top_n, top_n_over_spans, top_n_per_group
 
 SLIDING_RANGES = {"last_5m": 5 * MINUTE, "last_1h": HOUR}
@@ -212,14 +213,16 @@ def rank_changes(events: DataFrame, n: int = 10) -> DataFrame:
 
 
 def _with_exact_position(chosen: DataFrame, hourly: DataFrame) -> DataFrame:
-    """Place a few chosen rows of each hour by counting the rows at or ahead of them, without a sort."""
-    standing = F.struct("play_count", "content_id")
-    rivals = hourly.select("hour", standing.alias("rival"))
+    """Place a few chosen rows of each hour without a sort: a histogram counts those ahead, and only ties are met."""
+    level = ["hour", "play_count"]
+    ahead = or_zero(F.sum("count").over(earlier_rows(["hour"], [F.desc("play_count")])))
+    histogram = hourly.groupBy(*level).count().select(*level, ahead.alias("ahead"))
+    rivals = hourly.withColumnRenamed("content_id", "rival")
     return (
-        lookup(rivals, chosen, ["hour"], "inner")
-        .where(F.col("rival") >= standing)
-        .groupBy("hour", "content_id", "play_count")
-        .agg(F.count("*").cast("int").alias("position"))
+        lookup(rivals, chosen.join(histogram, level), level, "inner")
+        .groupBy(*level, "content_id", "ahead")
+        .agg((F.col("ahead") + F.count_if(F.col("rival") >= F.col("content_id"))).cast("int").alias("position"))
+        .drop("ahead")
     )
 
 
