@@ -6,9 +6,11 @@ import random
 
 import pytest
 
+from tests import awkward_data
 from tests.support import at, frame, ms, raw_message, rows
 from viewtide.operators import messages
 from viewtide.operators.events import pseudonymize
+from viewtide.plans import ingest
 from viewtide.sources.schemas import DEVICE_EVENTS, EVENT_MESSAGES
 
 SAMPLE = {
@@ -38,6 +40,7 @@ def in_order(result, *columns):
 NOT_JSON = ("invalid_json", "invalid_json", ["invalid_json"])
 NO_INTEGER = ("bad_timestamp", "bad_timestamp", ["non_integer_timestamp"])
 FINE = (None, None, [])
+SPLICES = ["", *"{}[]\",:\\'-+.e0 \n/", '],"items":[', '}],"items":[{', '},{"_seal":"1"', '"_corrupt":null,', "]}"]
 
 # A payload, then the verdicts of tolerant ingest, of strict ingest and of the feed check.
 VERDICTS = [
@@ -60,6 +63,9 @@ VERDICTS = [
     *((payload() + tail, *NOT_JSON) for tail in (payload(), f",{payload()}", " x", "]}", ',{"_seal":"1"}]}')),
     *((payload(then=member), *NOT_JSON) for member in (" ", '"x": NaN', '"x": 01', '"x": "\n"', '"x": "\\q"')),
     (f"[{payload()}]", *NOT_JSON),
+    (f'],"items":[{payload()}', *NOT_JSON),
+    *((payload(then=member), *NOT_JSON) for member in ("1: 2", '"x": 1 2', '"x": +1', '"x": 1.', '"x": -')),
+    (payload(then='"timestamp_ms": {"a": 1, "a": 2}'), *NO_INTEGER),
 ]
 
 
@@ -89,7 +95,7 @@ def test_validity_agrees_with_the_standard_library_on_mangled_payloads(spark):
         text = payload(nested={"list": [1, -2.5e3, None, "\\ é"]})
         for _ in range(chance.randint(1, 2)):
             place = chance.randrange(len(text) + 1)
-            text = text[:place] + chance.choice(["", *"{}[]\",:\\'-+.e0 \n/"]) + text[place + chance.randrange(3) :]
+            text = text[:place] + chance.choice(SPLICES) + text[place + chance.randrange(3) :]
         return text
 
     chance = random.Random(1)
@@ -104,6 +110,31 @@ def test_text_fields_take_the_last_value_as_text(spark):
     assert in_order(decoded, "content_id") == [("7",), ("true",), ('é"\n',), ("last",)]
 
 
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    spellings = ["1.50", "1e3", "-0", "0.1234567890123456789012", "1E+999", '[1.50,{"a":"2.0","b":2e0}]']
+    decoded = messages.decode_events(feed(spark, [payload(then=f'"content_id": {text}') for text in spellings]))
+    assert in_order(decoded, "content_id") == list(zip(spellings))
+
+
+def test_text_around_an_alert_is_no_alert(spark):
+    alert = json.dumps({"content_id": "a", "drop_percent": 63, "window_end": ms(60)})
+    decoded = messages.decode_alerts(feed(spark, [f'],"items":[{alert}', alert.replace("63", "1e999")]))
+    assert in_order(decoded, "reject_reason") == [("invalid_json",), ("bad_drop_percent",)]
+
+
+def test_a_published_folder_can_be_checked_and_loaded(spark, tmp_path):
+    devices = [SAMPLE | {"event_id": str(n), "user_id": "someone", "collected_at": at(0)} for n in range(1000)]
+    data_dir, folder = awkward_data.write(tmp_path, {"device_events": devices}), tmp_path / "messages"
+    ingest.event_publish_job(spark, data_dir, message_folder=str(folder))
+    assert ingest.feed_contract_check(spark, data_dir, message_folder=str(folder)).isEmpty()
+    loads = ingest.event_ingest_strict(spark, data_dir, message_folder=str(folder))
+    assert sum(loaded for (loaded,) in rows(loads, "loaded_rows")) == 1000
+
+    (folder / "stray.txt").write_bytes(payload().encode().replace(b"show", b"\xff") + b"\n\n")
+    loaded = ingest.event_ingest(spark, data_dir, message_folder=str(folder))
+    assert rows(loaded.groupBy("reject_reason").count()) == [(None, 1000), ("invalid_json", 2)]
+
+
 def test_summary_tells_whether_the_feed_passes(spark):
     def summary(*payloads):
         return rows(messages.contract_summary(messages.contract_violations(feed(spark, payloads))))

@@ -7,7 +7,7 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Literal, Protocol
+from typing import ClassVar, Literal, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +18,17 @@ from viewtide.sources.folders import Folder
 
 StartPosition = Literal["earliest", "latest"]
 
+_LINES_PER_FILE = 100_000
+
 
 @dataclass(frozen=True)
 class Feed(ABC):
-    """A source of rows. ``options`` are passed on to Spark's connector."""
+    """A source of rows. ``options`` are passed on to Spark's connector. ``order`` tells which message came first."""
 
     options: Mapping[str, str] = field(default_factory=dict, kw_only=True)
 
+    order: ClassVar[tuple[str, ...]] = ("message_id",)
+
     @property
     def is_rate_limited(self) -> bool:
         """Whether a backlog is spread over several micro-batches, as by ``maxFilesPerTrigger``."""
@@ -56,27 +60,30 @@ class ParquetFeed(Feed):
 class MessageFolder(Feed):
     """A folder of text files with one JSON message to a line. It is both a feed and a sink.
 
-    A message is received when its file lands, and that time also serves as its ``message_id``.
+    A message is received when its file lands. Its ``message_id`` counts on from a hash of the file's name, so that
+    each line has an identity of its own and keeps its place. To number its lines, a task reads a file whole; those
+    that are published here are kept short for that reason.
     """
 
     path: str
 
+    order = ("received_at", "message_id")
+
     def stream(self, spark: SparkSession, start: StartPosition, checkpoint: Folder) -> DataFrame:
         Folder(spark, self.path).create()
-        lines = spark.readStream.options(recursiveFileLookup="true", **self.options).text(self.path)
-        return lines.where(_is_after_start(spark, self.path, start, checkpoint)).select(
-            F.unix_micros("_metadata.file_modification_time").alias("message_id"),
-            F.lit(0).cast("long").alias("shard"),
-            F.col("_metadata.file_modification_time").alias("received_at"),
-            F.try_validate_utf8("value").alias("payload"),
-        )
+        files = spark.readStream.options(recursiveFileLookup="true", **self.options).text(self.path, wholetext=True)
+        return _lines_as_messages(files.where(_is_after_start(spark, self.path, start, checkpoint)))
+
+    def messages(self, spark: SparkSession) -> DataFrame:
+        """All raw messages that the folder holds now, just as a stream would give them."""
+        return _lines_as_messages(spark.read.text(self.path, wholetext=True, recursiveFileLookup=True))
 
     def publish(self, messages: DataFrame, write_id: str | None = None) -> None:
         """Add the messages all at once. A ``write_id`` that was published before is skipped."""
         folder = Folder(messages.sparkSession, self.path)
         name = write_id or uuid.uuid4().hex
         if name not in folder.names():
-            folder.publish(name, messages.select("payload").write.text)
+            folder.publish(name, messages.select("payload").write.option("maxRecordsPerFile", _LINES_PER_FILE).text)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """Decode everything published so far, failing on a message that doesn't fit ``schema``."""
@@ -95,6 +102,8 @@ class KafkaTopic(Feed):
     servers: str
     topic: str
 
+    order = ("received_at", "shard", "message_id")
+
     def stream(self, spark: SparkSession, start: StartPosition, checkpoint: Folder) -> DataFrame:
         reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
         return kafka_messages(reader.load(subscribe=self.topic, startingOffsets=start, **self.options))
@@ -114,14 +123,38 @@ def kafka_messages(records: DataFrame) -> DataFrame:
     )
 
 
+def files_digest(spark: SparkSession, path: str) -> str:
+    """A name for the files under ``path`` that stays the same until one of them is added, removed or written."""
+    digest = _listing(spark, path).agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("digest"))
+    return digest.select(F.hex(or_zero("digest"))).first()[0]
+
+
+def _listing(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+
+
+def _lines_as_messages(files: DataFrame) -> DataFrame:
+    # Latin-1 maps bytes to characters one to one, so that a line that isn't UTF-8 can still be told afterwards.
+    content = F.decode(F.col("value").cast("binary"), "ISO-8859-1")
+    lines = F.regexp_extract_all(content, F.lit(r"(?!\z)([^\r\n]*+)(?:\r\n?|\n|\z)"), 1)
+    landed = F.col("_metadata.file_modification_time")
+    first_id = F.shiftrightunsigned(F.xxhash64(F.substring_index("_metadata.file_path", "/", -2), landed), 2)
+    named = files.select(first_id.alias("first_id"), landed.alias("received_at"), "value")
+    return named.select("first_id", "received_at", F.posexplode(lines).alias("place", "line")).select(
+        (F.col("first_id") + F.col("place")).alias("message_id"),
+        F.lit(0).cast("long").alias("shard"),
+        "received_at",
+        F.try_validate_utf8(F.encode("line", "ISO-8859-1").cast("string")).alias("payload"),
+    )
+
+
 def _is_after_start(spark: SparkSession, path: str, start: StartPosition, checkpoint: Folder) -> Column:
     """Keeps the files that landed after the start position, which the first start fixes for good."""
 
     def last_skipped_landing() -> str:
         if start == "earliest":
             return start
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-        return str(files.agg(or_zero(F.max(F.unix_micros("modificationTime")))).first()[0])
+        return str(_listing(spark, path).agg(or_zero(F.max(F.unix_micros("modificationTime")))).first()[0])
 
     position = checkpoint.remember("start_position", last_skipped_landing)
     if position == "earliest":

@@ -36,6 +36,7 @@ class ShardWatermarkJob(StreamJob):
             "content_id string, window_end timestamp, play_count bigint, late_count bigint",
             keys=_MINUTE_KEYS,
             accumulate={"play_count": F.sum, "late_count": F.sum},
+            cluster_by="window_end",
         )
 
     @property
@@ -54,7 +55,7 @@ class ShardWatermarkJob(StreamJob):
         events = event_stream(stream).where(F.col("event_time").isNotNull())
         return events.select(
             "shard",
-            "message_id",
+            F.struct(*self.feed.order).alias("message"),
             window_start(shift("event_time", -self.lateness), MINUTE).alias("closed_until"),
             F.when(is_play(), F.col("content_id")).alias("content_id"),
             window_end("event_time", MINUTE).alias("window_end"),
@@ -62,7 +63,7 @@ class ShardWatermarkJob(StreamJob):
 
     def write(self, batch: DataFrame, write_id: str) -> None:
         played = batch.where(F.col("content_id").isNotNull())
-        was_closed = (F.col("message_id") > F.col("closed_by")).eqNullSafe(True)
+        was_closed = F.col("closed_earlier") | (F.col("message") > F.col("closed_by")).eqNullSafe(True)
         counts = (
             lookup(played, self._closing_messages(batch), ["shard", "window_end"])
             .groupBy(*_MINUTE_KEYS)
@@ -73,19 +74,21 @@ class ShardWatermarkJob(StreamJob):
         self.progress.write(batch.groupBy("shard").agg(F.max("closed_until").alias("closed_until")), write_id)
 
     def _closing_messages(self, batch: DataFrame) -> DataFrame:
-        """For each shard and minute, the first message that closes it or any later minute.
+        """For each shard and minute, whether an earlier batch closed it, and else the first message that does.
 
         This takes a pass over a shard's minutes, and never a sort of its messages.
         """
-        before_any_message = F.lit(-(2**63))
         marks = (
-            batch.select("shard", F.col("closed_until").alias("window_end"), "message_id")
-            .union(batch.select("shard", "window_end", F.lit(None)))
-            .union(self.progress.read().select("shard", "closed_until", before_any_message))
+            batch.select("shard", "closed_until", "message", F.lit(False))
+            .toDF("shard", "window_end", "message", "is_earlier")
+            .union(batch.select("shard", "window_end", F.lit(None), F.lit(False)))
+            .union(self.progress.read().select("shard", "closed_until", F.lit(None), F.lit(True)))
         )
-        minutes = marks.groupBy("shard", "window_end").agg(F.min("message_id").alias("closed_by"))
         from_then_on = Window.partitionBy("shard").orderBy(F.desc("window_end"))
-        return minutes.withColumn("closed_by", F.min("closed_by").over(from_then_on))
+        return marks.groupBy("shard", "window_end").agg(
+            F.min(F.min("message")).over(from_then_on).alias("closed_by"),
+            F.max(F.max("is_earlier")).over(from_then_on).alias("closed_earlier"),
+        )
 
 
 @dataclass(kw_only=True)
@@ -109,6 +112,7 @@ class LateCorrectionJob(StreamJob):
             f"content_id string, window_end timestamp, {measures}",
             keys=_MINUTE_KEYS,
             accumulate={"first_count": F.sum, "play_count": F.sum, "last_received_at": F.max},
+            cluster_by="window_end",
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
