@@ -19,7 +19,10 @@ CARRY_STATE = [
     "stream_click_to_play",
     "stream_latency_slo",
     "privacy_budget_job",
+    "slowest_shard_close_job",
+    "stream_budget_out_of_order",
 ]
+READ_SHARDS = ["trending_job", "drop_alert_job", "interval_leaderboard_job", "stream_drops_warm_start"]
 
 
 @pytest.mark.parametrize("name", CARRY_STATE)
@@ -34,3 +37,9 @@ def test_batch_boundaries_and_compaction_change_nothing(spark, awkward_dir, monk
     for topic in (latency, live, privacy):
         monkeypatch.setattr(topic, "replay", partial(replay, deliveries=5))
     assert_matches_sql(QUERIES[name].run(spark, awkward_dir).toArrow(), QUERIES[name].sql, awkward_dir)
+
+
+@pytest.mark.parametrize("name", READ_SHARDS)
+def test_reading_one_shard_after_another_changes_nothing(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(live, "replay", partial(replay, order_by="shard"))
+    assert_matches_sql(QUERIES[name].run(spark, awkward_dir).toArrow(), QUERIES[name].sql, awkward_dir)

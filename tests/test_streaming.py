@@ -30,11 +30,12 @@ from viewtide.sources.datasets import dataset_path
 from viewtide.sources.feeds import MessageFolder, kafka_messages
 from viewtide.sources.folders import Folder
 from viewtide.streaming.alerts import AlertLogJob, DropToLogChain
-from viewtide.streaming.budget import PrivacyBudgetJob
+from viewtide.streaming.budget import PrivacyBudgetJob, ReorderingBudgetJob
 from viewtide.streaming.counts import DistinctPlaysJob, LateCorrectionJob, ShardWatermarkJob
 from viewtide.streaming.drops import DropAlertJob, SilenceAlertJob
 from viewtide.streaming.engagement import ClickToPlayJob, ViewingSessionJob
 from viewtide.streaming.latency import LatencySloJob
+from viewtide.streaming.slowest_shard import SlowestShardJob
 from viewtide.streaming.trending import IntervalLeaderboardJob, LiveMetricsJob, TrendingJob
 
 
@@ -55,19 +56,19 @@ def finish_despite_crashes(monkeypatch):
     """Finishes a job that crashes right after every write to a table or sink, and counts the crashes."""
     publish = Folder.publish
 
-    def publish_then_crash(folder, name, write):
-        publish(folder, name, write)
-        names_a_batch = re.search(r"_\d+$", name)
+    def publish_then_crash(folder, name, *arguments, **options):
+        publish(folder, name, *arguments, **options)
+        names_a_batch = re.search(r"_(\d+|end)$", name)
         if names_a_batch:
             raise OSError("a crash made up for the test")
 
     def finish(job):
         monkeypatch.setattr(Folder, "publish", publish_then_crash)
-        for crashes in range(10):
+        for crashes in range(20):
             try:
                 job.finish()
                 return crashes
-            except StreamingQueryException as error:
+            except (StreamingQueryException, OSError) as error:
                 assert "made up for the test" in str(error)
         pytest.fail("The job makes no progress")
 
@@ -109,17 +110,88 @@ def test_finishing_a_rate_limited_feed_loses_nothing(set_up):
 
 
 def test_finishing_again_flushes_what_an_interrupted_finish_left_open(set_up, monkeypatch):
-    inbox, job = set_up(TrendingJob, "history_path", "board_path")
+    inbox, job = set_up(DistinctPlaysJob, "counts_path")
     inbox.deliver(event(1))
     with monkeypatch.context() as patch:
         stops_before_the_last_batch = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
         patch.setattr("viewtide.streaming.job._REQUIRED_SETTINGS", stops_before_the_last_batch)
         job.finish()
-    assert rows(job.board.read()) == []
+    assert rows(job.counts.read()) == []
     job.finish()
+    assert rows(job.counts.read()) == [("a", 60, 1, 0)]
+
+
+def test_minutes_wait_for_a_declared_shard_until_it_is_idle(set_up):
+    waiting = {"shards": [0, 1], "idle_after": timedelta(minutes=10)}
+    inbox, job = set_up(TrendingJob, "history_path", "board_path", schema=schemas.EVENT_MESSAGES, **waiting)
+    inbox.deliver(*map(message_of, [event(10), event(664.999, kind="pause")]))
+    job.catch_up()
+    assert rows(job.board.read()) == []
+    inbox.deliver(raw_message(None, arrives=665))
+    job.catch_up()
     assert rows(job.board.read()) == [("a", 1, 60)]
 
 
+def test_a_shard_that_nobody_waited_for_revises_the_history_but_not_a_newer_score(set_up):
+    inbox, job = set_up(TrendingJob, "history_path", "board_path", schema=schemas.EVENT_MESSAGES)
+    inbox.deliver(*map(message_of, [*plays_per_minute([1, 3]), event(HOUR, kind="pause")]))
+    job.catch_up()
+    inbox.deliver(message_of(event(20), shard=1))
+    job.catch_up()
+    assert rows(job.history.read(), "window_end", "play_count") == [(60, 2), (120, 3)]
+    assert rows(job.board.read()) == [("a", 3, 120)]
+
+
+def test_the_dashboard_is_revised_by_events_that_are_read_out_of_order(set_up):
+    inbox, job = set_up(LiveMetricsJob, "metrics_path")
+    inbox.deliver(event(1), event(HOUR, kind="pause", arrives=2 * HOUR))
+    job.catch_up()
+    inbox.deliver(event(2, user="v"))
+    job.finish()
+    first_tick, *later_ticks = rows(job.metrics.read())
+    assert first_tick == (60, [{"content_id": "a", "play_count": 2}], 2)
+    assert later_ticks == [(minute * MINUTE, [], 2) for minute in range(2, 6)]
+
+
+def test_plays_that_come_after_their_minute_was_judged_are_kept(set_up, caplog):
+    inbox, chain = set_up(DropToLogChain, "alert_folder", "log_path", lateness=timedelta(minutes=1))
+    inbox.deliver(event(1), event(HOUR))
+    chain.detector.catch_up()
+    inbox.deliver(event(2, arrives=119), event(3, arrives=120))
+    chain.detector.catch_up()
+    assert rows(chain.detector.missed.read()) == [("a", 60, 1)]
+    assert "windows that had closed" in caplog.text
+
+
+def test_a_minute_closes_once_when_the_slowest_shard_has_passed_it(set_up, finish_despite_crashes):
+    inbox, job = set_up(SlowestShardJob, "counts_path", "tallies_path", schema=schemas.EVENT_MESSAGES, shards=[0, 1])
+    inbox.deliver(*map(message_of, [event(10), event(200, "b"), event(20, arrives=201)]))
+    job.catch_up()
+    assert rows(job.counts.read()) == []
+    behind = [event(30), event(64.999, kind="pause"), event(40, arrives=65), event(65), event(50, arrives=67)]
+    inbox.deliver(*(message_of(row, shard=1) for row in behind))
+    assert finish_despite_crashes(job) == 4
+    assert rows(job.counts.read()) == [("a", 60, 5)]
+    assert rows(job.report()) == [("a", 60, 5, 0, 200, 0), ("a", 120, 1, 0, None, None), ("b", 240, 1, 0, None, None)]
+
+
+def test_lines_of_one_file_keep_their_order(spark, tmp_path):
+    def job_over(job_type, name, messages, **paths):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "lines.json").write_text("\r\n".join(message["payload"] for message in messages))
+        feed = MessageFolder(str(tmp_path / name))
+        job = job_type(spark=spark, feed=feed, checkpoint=str(tmp_path / f"{name}-checkpoint"), **paths)
+        job.catch_up()
+        return job
+
+    alerts = [alert_message(anomaly_id="x", drop_percent=percent) for percent in (99, 61)]
+    logger = job_over(AlertLogJob, "alerts", alerts, log_path=str(tmp_path / "log"))
+    assert rows(logger.log.read(), "drop_percent") == [(61,)]
+    plays = [message_of(event(seconds)) for seconds in (601, 1)]
+    counter = job_over(ShardWatermarkJob, "plays", plays, counts_path=str(tmp_path / "counts"))
+    assert rows(counter.counts.read()) == [("a", 60, 0, 1), ("a", 660, 1, 0)]
+
+
 def test_a_finished_job_refuses_to_go_on(set_up):
     _, job = set_up(TrendingJob, "history_path", "board_path")
     job.finish()
@@ -139,7 +211,7 @@ def test_starting_at_the_latest_skips_only_what_came_before_the_first_start(set_
 def test_trending_survives_crashes(set_up, finish_despite_crashes):
     inbox, job = set_up(TrendingJob, "history_path", "board_path")
     inbox.deliver(*plays_per_minute([3, 2]))
-    assert finish_despite_crashes(job) == 2
+    assert finish_despite_crashes(job) == 5
     assert rows(job.history.read_unmerged(), "window_end", "play_count") == [(60, 3), (120, 2)]
     assert rows(job.board.read_unmerged()) == [("a", 2, 120)]
 
@@ -150,7 +222,7 @@ def test_the_detector_remembers_and_alerts_once_despite_crashes(spark, set_up, f
     inbox.deliver(*plays_per_minute([20, 20, 20]))
     job.catch_up()
     inbox.deliver(*plays_per_minute([20, 2, 2], first_minute=3))
-    assert finish_despite_crashes(job) == 2
+    assert finish_despite_crashes(job) == 7
     assert rows(alerts.read(spark, schemas.ALERT), "window_end", "drop_percent") == [(ms(300), 87.8), (ms(360), 84.4)]
 
 
@@ -239,15 +311,16 @@ def test_no_request_is_charged_twice(set_up, finish_despite_crashes):
     assert rows(job.balances.read()) == [("u", 0.8, DAY + 2)]
 
 
-def test_requests_that_are_logged_out_of_order_are_decided_in_order(set_up):
-    paths = "audit_path", "balances_path"
-    inbox, job = set_up(PrivacyBudgetJob, *paths, schema=schemas.BUDGET_REQUESTS, reorder_within=timedelta(minutes=1))
+def test_requests_that_are_logged_out_of_order_are_decided_in_order(set_up, finish_despite_crashes):
+    paths = "audit_path", "balances_path", "set_aside_path"
+    inbox, job = set_up(ReorderingBudgetJob, *paths, schema=schemas.BUDGET_REQUESTS, delay=timedelta(minutes=1))
     inbox.deliver(budget_request(0), budget_request(100))
     job.catch_up()
     assert rows(job.audit.read(), "query_time") == [(0,)]
-    inbox.deliver(budget_request(50))
-    job.finish()
+    inbox.deliver(budget_request(50), budget_request(40))
+    assert finish_despite_crashes(job) > 0
     assert rows(job.audit.read(), "query_time", "remaining") == [(0, 0.9), (50, 0.8), (100, 0.7)]
+    assert rows(job.set_aside.read(), "query_time", "reason") == [(40, "late")]
 
 
 def test_each_shard_keeps_its_own_watermark(set_up, finish_despite_crashes):
@@ -283,9 +356,6 @@ def test_a_late_event_joins_two_open_sessions(set_up):
     inbox, job = set_up(ViewingSessionJob, "sessions_path")
     inbox.deliver(event(-DAY, "closed"), event(0), event(HOUR), event(HOUR, "b"))
     job.catch_up()
-    job.played_titles.compact()
-    assert rows(job.played_titles.read().select("content_id").distinct()) == [("a",), ("b",)]
-
     inbox.deliver(event(30 * MINUTE, kind="pause", arrives=90 * MINUTE), event(90 * MINUTE + 0.001, kind="click"))
     job.finish()
     assert rows(job.sessions.read().drop("user_id_token")) == [
@@ -295,6 +365,17 @@ def test_a_late_event_joins_two_open_sessions(set_up):
     ]
 
 
+def test_titles_are_kept_exactly_as_long_as_their_session_is_open(set_up):
+    inbox, job = set_up(ViewingSessionJob, "sessions_path")
+    staying = [event(half_hours * 30 * MINUTE, kind="pause") for half_hours in range(10)]
+    inbox.deliver(event(-DAY, "closed"), event(0), event(HOUR, "b"), *staying)
+    job.catch_up()
+    job.played_titles.compact()
+    assert rows(job.played_titles.read(), "content_id") == [("a",), ("b",)]
+    job.finish()
+    assert rows(job.sessions.read(), "session_start", "contents_played") == [(-DAY, 1), (0, 2)]
+
+
 def test_clicks_wait_for_their_plays_across_a_restart(set_up):
     inbox, job = set_up(ClickToPlayJob, "clicks_path")
     inbox.deliver(event(7, "early play"), *(event(590, content, "click") for content in ("in time", "too slow")))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from viewtide.functions.columns import ColumnOrName, as_column, or_zero, whole_quotient
-from viewtide.functions.times import MINUTE, slot, slot_start, window_end
+from viewtide.functions.times import MINUTE, shift, slot, slot_start, window_end
 from viewtide.operators.events import SEGMENT_DIMENSIONS, per_segment, plays
 from viewtide.operators.joins import shared
 
@@ -114,6 +114,20 @@ def find_outages(counts: DataFrame, until: Column, rule: DropRule = DEFAULT_RULE
     )
 
 
+def find_silences(counts: DataFrame, steady_minutes: int = 5) -> DataFrame:
+    """The end of each minute without a count that follows ``steady_minutes`` with one, and their ``plays_before``."""
+    series = Window.partitionBy("content_id").orderBy("minute")
+    steady = series.rangeBetween(1 - steady_minutes, 0)
+    goes_on = F.lead("minute").over(series).eqNullSafe(F.col("minute") + 1)
+    judged = counts.withColumn("minute", slot("window_end", MINUTE)).select(
+        "content_id",
+        shift("window_end", MINUTE).alias("window_end"),
+        F.sum("play_count").over(steady).alias("plays_before"),
+        ((F.count("*").over(steady) == steady_minutes) & ~goes_on).alias("falls_silent"),
+    )
+    return judged.where("falls_silent").drop("falls_silent")
+
+
 def find_incidents(counts: DataFrame, rule: DropRule = DEFAULT_RULE) -> DataFrame:
     """Merge each run of back-to-back drops into one incident, with the window that cleared it."""
     series = Window.partitionBy("content_id").orderBy("window_end")

@@ -63,6 +63,9 @@ METRIC_REQUESTS = _record(
 )
 CHAT_QUESTIONS = _record(question_id=_LONG, asked_at=_INSTANT, query_text=_TEXT, reviewed_intent=_TEXT)
 LATENCY_SAMPLES = _record(measured_at=_INSTANT, endpoint=_TEXT, latency_s=_DOUBLE)
+REQUEST_FEED = StructType([*_record(log_position=_LONG, logged_at=_INSTANT), *BUDGET_REQUESTS])
+PLAY_TALLIES = _record(content_id=_TEXT, minute_start=_INSTANT, plays=_LONG)
+KNOWN_OUTAGES = _record(outage_id=_LONG, content_id=_TEXT, started_at=_INSTANT, ended_at=_INSTANT)
 
 DATASETS = {
     "alert_messages": ALERT_MESSAGES,
@@ -72,8 +75,11 @@ DATASETS = {
     "chat_questions": CHAT_QUESTIONS,
     "device_events": DEVICE_EVENTS,
     "event_messages": EVENT_MESSAGES,
+    "known_outages": KNOWN_OUTAGES,
     "latency_samples": LATENCY_SAMPLES,
     "metric_requests": METRIC_REQUESTS,
     "minute_trending": MINUTE_TRENDING,
+    "play_tallies": PLAY_TALLIES,
     "playback_events": PLAYBACK_EVENTS,
+    "request_feed": REQUEST_FEED,
 }

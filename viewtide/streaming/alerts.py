@@ -1,6 +1,7 @@
 """Jobs that consume the alert feed."""
 
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import Literal
@@ -9,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewtide.functions.times import MINUTE, SECOND, millis
+from viewtide.functions.times import MINUTE, SECOND
 from viewtide.operators.anomaly_log import log_entries
 from viewtide.operators.drops import DEFAULT_RULE, DropRule
+from viewtide.operators.events import ALLOWED_LATENESS
 from viewtide.operators.impact import with_recent_audience
 from viewtide.sources.datasets import read_dataset
 from viewtide.sources.feeds import Feed, MessageFolder, StartPosition
-from viewtide.sources.folders import Folder
 from viewtide.sources.stores import anomaly_table
 from viewtide.sources.tables import Table
 from viewtide.streaming.drops import DropAlertJob
@@ -48,7 +49,8 @@ class AlertLogJob(StreamJob):
         return alert_stream(stream)
 
     def write(self, batch: DataFrame, write_id: str) -> None:
-        self.log.write(log_entries(batch, self.detected_at).withColumn("recovered_at", F.lit(None)), write_id)
+        entries = log_entries(batch, self.feed.order, self.detected_at)
+        self.log.write(entries.withColumn("recovered_at", F.lit(None)), write_id)
 
 
 @dataclass(kw_only=True)
@@ -71,20 +73,16 @@ class AlertImpactJob(StreamJob):
         return alert_stream(stream).select("message_id", "content_id", "window_end")
 
     def write(self, batch: DataFrame, write_id: str) -> None:
-        # Literal bounds let the scan skip all of the archive that this batch can't concern.
-        end_ms = F.unix_millis("window_end")
-        first_ms, last_ms = batch.agg(F.min(end_ms), F.max(end_ms)).first()
         archive = read_dataset(self.spark, self.archive_path, "playback_events")
-        concerned = archive.where(F.col("timestamp_ms").between(first_ms - millis(self.lookback), last_ms))
-        with Folder.scratch(self.spark, "impact") as scratch:
-            self.impact.write(with_recent_audience(batch, concerned, self.lookback, scratch.path), write_id)
+        self.impact.write(with_recent_audience(batch, archive, self.lookback), write_id)
 
 
 @dataclass(kw_only=True)
 class DropToLogChain:
     """The drop detector and the alert logger, connected by nothing but a folder of JSON alerts.
 
-    Each side has a checkpoint of its own, so either can be stopped and resumed without the other.
+    Each side has a checkpoint of its own, so either can be stopped and resumed without the other. The settings
+    from ``rule`` on are the detector's.
     """
 
     spark: SparkSession
@@ -94,6 +92,11 @@ class DropToLogChain:
     log_path: str
     opening_log: DataFrame | None = None
     rule: DropRule = DEFAULT_RULE
+    warm_start: DataFrame | None = None
+    lateness: timedelta = ALLOWED_LATENESS
+    shards: Sequence[int] = ()
+    idle_after: timedelta | None = None
+    shard_lag: timedelta = timedelta(0)
     start_at: StartPosition = "earliest"
     state_partitions: int | None = None
 
@@ -105,6 +108,11 @@ class DropToLogChain:
             checkpoint=f"{self.checkpoint}/detector",
             alerts=MessageFolder(self.alert_folder),
             rule=self.rule,
+            warm_start=self.warm_start,
+            lateness=self.lateness,
+            shards=self.shards,
+            idle_after=self.idle_after,
+            shard_lag=self.shard_lag,
             start_at=self.start_at,
             state_partitions=self.state_partitions,
         )

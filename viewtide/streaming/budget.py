@@ -6,28 +6,25 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewtide.functions.times import SECOND, shift
 from viewtide.operators.budget import DEFAULT_POLICY, BudgetPolicy, closing_balances, ledger
-from viewtide.sources.folders import Folder
-from viewtide.sources.stores import audit_table, balance_table
+from viewtide.operators.joins import lookup
+from viewtide.sources.schemas import BUDGET_REQUESTS, REQUEST_FEED
+from viewtide.sources.stores import DECISION, audit_table, balance_table
 from viewtide.sources.tables import Table
+from viewtide.streaming.clock import instant
 from viewtide.streaming.job import StreamJob
+from viewtide.streaming.windows import WindowJob
 
+_SAME_REQUEST = ["request_id", "user_token", "query_time"]
 
-@dataclass(kw_only=True)
-class PrivacyBudgetJob(StreamJob):
-    """Grant or deny each request against its user's balance, keeping the audit trail and the balances.
-
-    Each batch is decided in the order of ``query_time``, after the batches before it. If the log is
-    written out of order, ``reorder_within`` holds requests back that long to restore the order; one that
-    is later still goes undecided and is counted as ``behind_watermark``. A request that is in the audit
-    table already is not charged again. ``opening_balances`` fills a new balance table.
-    """
 
+@dataclass(kw_only=True)
+class _BudgetJob(StreamJob):
     audit_path: str
     balances_path: str
     opening_balances: DataFrame | None = None
     policy: BudgetPolicy = DEFAULT_POLICY
-    reorder_within: timedelta | None = None
 
     @property
     def audit(self) -> Table:
@@ -43,22 +40,79 @@ class PrivacyBudgetJob(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         without_token = F.count_if(F.col("user_token").isNull())
-        requests = stream.observe("feed", F.count("*").alias("requests"), without_token.alias("requests_without_token"))
-        if self.reorder_within is None:
-            return requests
-        # A group that holds the watermark's column is emitted when the watermark passes it.
-        return self.watermarked(requests, "query_time", self.reorder_within).groupBy(*requests.columns).count()
+        return stream.observe("feed", F.count("*").alias("requests"), without_token.alias("requests_without_token"))
 
-    def write(self, batch: DataFrame, write_id: str) -> None:
+    def decide(self, requests: DataFrame, write_id: str) -> None:
         if not self.audit.has_write(write_id):
-            with Folder.scratch(self.spark, "ledger") as scratch:
-                decisions = ledger(self._undecided(batch), self.policy, self.balances.read(), scratch.path)
-                self.audit.write(decisions, write_id)
+            self.audit.write(ledger(requests, self.policy, self.balances.read()), write_id)
         # Balances follow from the recorded decisions, so a stop between the two writes loses nothing.
         self.balances.write(closing_balances(self.audit.rows_written_by(write_id), self.policy), write_id)
 
-    def _undecided(self, batch: DataFrame) -> DataFrame:
+
+@dataclass(kw_only=True)
+class PrivacyBudgetJob(_BudgetJob):
+    """Grant or deny each request against its user's balance, keeping the audit trail and the balances.
+
+    Each batch is decided at once, in the order of ``query_time`` and after the batches before it. A request that
+    is in the audit table already is not charged again. ``opening_balances`` fills a new balance table.
+    """
+
+    def write(self, batch: DataFrame, write_id: str) -> None:
         # A request that is logged again keeps its time, so older audit files need not be read.
         earliest = batch.agg(F.min(F.unix_micros("query_time"))).first()[0]
-        decided = self.audit.read_unmerged().where(F.col("query_time") >= F.timestamp_micros(F.lit(earliest)))
-        return batch.distinct().join(decided, "request_id", "left_anti")
+        decided = self.audit.read_unmerged().where(F.col("query_time") >= instant(earliest))
+        self.decide(batch.select(*BUDGET_REQUESTS.names).distinct().join(decided, "request_id", "left_anti"), write_id)
+
+
+@dataclass(kw_only=True)
+class ReorderingBudgetJob(WindowJob, _BudgetJob):
+    """Decide requests that are logged out of order as if they had come in order, each once its ``delay`` has passed.
+
+    Every row of the log ends up in the audit table or is set aside with its ``reason``: it has ``no_token``, is a
+    ``repeat`` of a row before it, or is ``late``, having been logged or read only after its delay. A log that gives
+    no ``logged_at`` and ``log_position`` goes by its requests' own times and ids.
+    """
+
+    set_aside_path: str
+    delay: timedelta = 5 * SECOND
+
+    revises = False
+
+    @property
+    def audit(self) -> Table:
+        return Table(self.spark, self.audit_path, f"{REQUEST_FEED.toDDL()}, {DECISION}", cluster_by="query_time")
+
+    @property
+    def set_aside(self) -> Table:
+        return Table(self.spark, self.set_aside_path, f"{REQUEST_FEED.toDDL()}, reason string")
+
+    @property
+    def shares(self) -> Table:
+        """The requests, each with the end of its delay."""
+        columns = f"{REQUEST_FEED.toDDL()}, window_end timestamp"
+        return Table(self.spark, self.state_path("waiting"), columns, compact_after=2, retain=self._still_waiting)
+
+    def closing(self) -> tuple[timedelta, timedelta]:
+        return timedelta(0), timedelta.resolution
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        if "logged_at" not in stream.columns:
+            stream = stream.withColumns({"logged_at": F.col("query_time"), "log_position": F.col("request_id")})
+        return super().transform(stream).withColumns({"shard": F.lit(0), "received_at": F.col("logged_at")})
+
+    def write(self, batch: DataFrame, write_id: str) -> None:
+        due = shift("query_time", self.delay)
+        is_late = due <= F.greatest("logged_at", instant(self.progress().closed_until))
+        judged = batch.withColumn("reason", F.when(F.col("user_token").isNull(), "no_token").when(is_late, "late"))
+        self.set_aside.write(judged.where(F.col("reason").isNotNull()), f"arrivals-{write_id}")
+        super().write(judged.withColumn("window_end", F.when(F.col("reason").isNull(), due)), write_id)
+
+    def publish(self, after: int, until: int, write_id: str) -> None:
+        due = self.totals(after, until).drop("window_end")
+        firsts = due.groupBy(*_SAME_REQUEST).agg(F.min("log_position").alias("first_position"))
+        due, is_first = lookup(due, firsts, _SAME_REQUEST), F.col("log_position") == F.col("first_position")
+        self.set_aside.write(due.where(~is_first).withColumn("reason", F.lit("repeat")), write_id)
+        self.decide(due.where(is_first).drop("first_position"), write_id)
+
+    def _still_waiting(self, requests: DataFrame) -> DataFrame:
+        return requests.where(F.col("window_end") > instant(self.progress().closed_until))

@@ -6,14 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.functions.times import MINUTE
-from viewtide.operators.drops import DEFAULT_RULE, DropRule, find_drops
+from viewtide.functions.times import MINUTE, micros
+from viewtide.operators.drops import DEFAULT_RULE, DropRule, find_drops, find_silences
 from viewtide.operators.messages import encode_alerts
 from viewtide.operators.ranking import ranked_list, top_n_per_group
+from viewtide.session import materialize
 from viewtide.sources.feeds import MessageSink
 from viewtide.sources.tables import FREQUENT_COMPACTION, Table
-from viewtide.streaming.inputs import event_stream
-from viewtide.streaming.minutes import MinuteJob, sliding_minutes
+from viewtide.streaming.clock import ends_within
+from viewtide.streaming.windows import MinuteJob
 
 
 @dataclass(kw_only=True)
@@ -32,6 +33,8 @@ class DropAlertJob(MinuteJob):
     warm_start: DataFrame | None = None
     rule: DropRule = DEFAULT_RULE
 
+    revises = False
+
     @property
     def drops(self) -> Table:
         evidence = "play_count bigint, history_plays bigint, drop_percent double, stored_windows int"
@@ -53,22 +56,21 @@ class DropAlertJob(MinuteJob):
             stored = self.warm_start.dropna(subset="play_count").withColumn("is_stored", F.lit(True))
             self.recent_counts.seed(self._latest(stored, "window_end", "date_hour"))
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return self.closed_play_counts(event_stream(stream)).drop("session_window")
-
-    def write(self, batch: DataFrame, write_id: str) -> None:
+    def publish(self, after: int, until: int, write_id: str) -> None:
         # The recent counts are written last. Once they include a batch, all of its work is done.
         if self.recent_counts.has_write(write_id):
             return
+        closed = self.totals(after, until)
         earlier = (
             self.recent_counts.read()
-            .join(batch, "content_id", "left_semi")
+            .join(closed, "content_id", "left_semi")
             .select("content_id", F.posexplode(F.reverse("recent")).alias("place", "entry"))
             .select("content_id", "place", "entry.*")
         )
         # Earlier counts have no window, and nulls sort first.
         order = ("window_end", "place")
-        series = batch.withColumn("is_stored", F.lit(False)).unionByName(earlier, allowMissingColumns=True)
+        series = closed.withColumn("is_stored", F.lit(False)).unionByName(earlier, allowMissingColumns=True)
+        series = materialize(series)
         stored_windows = F.count_if("is_stored").over(self.rule.history(order))
         drops = find_drops(series.withColumn("stored_windows", stored_windows), self.rule, order)
         drops = drops.where(F.col("window_end").isNotNull())
@@ -88,34 +90,21 @@ class DropAlertJob(MinuteJob):
 class SilenceAlertJob(MinuteJob):
     """Alert on the first silent minute of a content that was played in each of the minutes before it.
 
-    A silent minute has no event that could open its window. So the closed minutes before it open a
-    sliding window that ends with it, which the arrival clock closes whether or not the content returns.
+    The arrival clock closes the silent minute, whether or not the content ever returns.
     """
 
     alerts_path: str
     steady_minutes: int = 5
 
+    revises = False
+
     @property
     def alerts(self) -> Table:
         return Table(self.spark, self.alerts_path, "content_id string, window_end timestamp, plays_before bigint")
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        counts = self.closed_play_counts(event_stream(stream))
-        is_last_minute = F.col("window_end") == F.col("window.end")
-        return (
-            counts.withColumn("window", sliding_minutes((self.steady_minutes + 1) * MINUTE))
-            .groupBy("content_id", "window")
-            .agg(
-                F.count("*").alias("played_minutes"),
-                F.bool_or(is_last_minute).alias("ends_with_plays"),
-                F.sum("play_count").alias("plays_before"),
-            )
-            .where((F.col("played_minutes") == self.steady_minutes) & ~F.col("ends_with_plays"))
-            .select("content_id", F.col("window.end").alias("window_end"), "plays_before")
-        )
-
-    def write(self, batch: DataFrame, write_id: str) -> None:
-        self.alerts.write(batch, write_id)
+    def publish(self, after: int, until: int, write_id: str) -> None:
+        counts = self.totals(after - micros(self.steady_minutes * MINUTE), until)
+        self.alerts.write(find_silences(counts, self.steady_minutes).where(ends_within(after, until)), write_id)
 
     def finish(self) -> Counter[str]:
         """The end of a feed is no silence, so minutes that are still open are left unjudged."""

@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewtide.functions.columns import rows_of
 from viewtide.functions.times import MINUTE, duration, millis, shift, slot, slot_start
 from viewtide.operators.engagement import LONGEST_VIEWING_GAP, user_actions
 from viewtide.operators.events import is_play
@@ -46,25 +47,27 @@ class ViewingSessionJob(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         events = plausibly_timed(event_stream(stream), self.clock_tolerance).dropna(subset="user_id_token")
-        closed = (
-            self.watermarked(events, "event_time", greatest_disorder(self.clock_tolerance))
-            .groupBy("user_id_token", F.session_window("event_time", duration(self.gap)))
+        # A title in a slot is a short session of its own, which closes no later than the user's that holds it.
+        as_event = {"counts": F.lit(True), "slot": F.lit(None), "content_id": F.lit(None)}
+        as_title = {"counts": is_play(), "slot": slot("event_time", self.gap), "content_id": F.col("content_id")}
+        roles = events.select("user_id_token", "event_time", is_play().alias("is_play"), rows_of(as_event, as_title))
+        return (
+            self.watermarked(roles.where("counts"), "event_time", greatest_disorder(self.clock_tolerance))
+            .groupBy("user_id_token", "slot", "content_id", F.session_window("event_time", duration(self.gap)))
             .agg(
                 F.min("event_time").alias("session_start"),
                 F.max("event_time").alias("session_end"),
                 F.count("*").alias("event_count"),
-                F.count_if(is_play()).alias("play_count"),
+                F.count_if("is_play").alias("play_count"),
             )
             .drop("session_window")
         )
-        played = events.where(is_play()).withColumn("slot", slot("event_time", self.gap))
-        return closed.unionByName(played.select("user_id_token", "slot", "content_id"), allowMissingColumns=True)
 
     def write(self, batch: DataFrame, write_id: str) -> None:
-        self.played_titles.write(batch.select("user_id_token", "slot", "content_id").dropna().distinct(), write_id)
+        self.played_titles.write(batch.where(F.col("content_id").isNotNull()), write_id)
 
         session = ["user_id_token", "session_start"]
-        closed = batch.where(F.col("session_start").isNotNull())
+        closed = batch.where(F.col("content_id").isNull())
         slots = F.sequence(slot("session_start", self.gap), slot("session_end", self.gap))
         spanned = closed.select(*session, F.explode(slots).alias("slot"))
         titles = (

@@ -15,8 +15,10 @@ def event_stream(stream: DataFrame) -> DataFrame:
     """Events from a feed of either raw messages or decoded events.
 
     No row is dropped, because every arrival tells how far the feed has come. ``event_time`` is null
-    where a row has no usable time.
+    where a row has no usable time. A feed that names no shards is one shard.
     """
+    if "shard" not in stream.columns:
+        stream = stream.withColumn("shard", F.lit(0).cast("long"))
     received = F.count("*").alias("messages")
     if "payload" not in stream.columns:
         return stream.withColumn("event_time", from_epoch_ms("timestamp_ms")).observe("feed", received)

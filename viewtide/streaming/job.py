@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from viewtide.functions.times import DAY, LAST_VALID_MS, SECOND, duration, millis
-from viewtide.session import cached, settings
+from viewtide.session import cached, settings, working_area
 from viewtide.sources.feeds import Feed, StartPosition
 from viewtide.sources.folders import Folder
 
@@ -70,6 +70,10 @@ class StreamJob(ABC):
     def write(self, batch: DataFrame, write_id: str) -> None:
         """Store one micro-batch of what :meth:`transform` emits. It is cached and never empty."""
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        """Sum up a micro-batch before it is cached and written. Most jobs take it as it is."""
+        return batch
+
     def prepare(self) -> None:
         """Set up the job's tables before each start. Most jobs need nothing here."""
 
@@ -111,6 +115,10 @@ class StreamJob(ABC):
         """Where to keep a table that belongs to the checkpoint and is discarded with it."""
         return f"{self.checkpoint}/tables/{name}"
 
+    @property
+    def job_id(self) -> str:
+        return Folder(self.spark, self.checkpoint).remember("job_id", lambda: uuid.uuid4().hex)
+
     @property
     def _end_of_input(self) -> Folder:
         return Folder(self.spark, f"{self.checkpoint}/end_of_input")
@@ -123,8 +131,7 @@ class StreamJob(ABC):
             raise RuntimeError(f"The job at {self.checkpoint} was finished; start anew from another checkpoint")
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
-        checkpoint = Folder(self.spark, self.checkpoint)
-        job_id = checkpoint.remember("job_id", lambda: uuid.uuid4().hex)
+        checkpoint, job_id = Folder(self.spark, self.checkpoint), self.job_id
         self.prepare()
         output = self.transform(self.feed.stream(self.spark, self.start_at, checkpoint))
         # A batch that remembers its partitioning misses its cache when it is joined to itself, and the
@@ -144,11 +151,11 @@ class StreamJob(ABC):
     def _write_batch(self, job_id: str, shuffle_partitions: str, batch: DataFrame, batch_id: int) -> None:
         # Stateful streams run without adaptive execution, but the joins in a write rely on it for skew.
         batch_settings = {"spark.sql.adaptive.enabled": "true", _SHUFFLE_PARTITIONS: shuffle_partitions}
-        with cached(batch):
+        with cached(self.condense(batch)) as rows:
             # Counting runs the whole batch, which Spark needs to commit its state even if nothing is written.
-            if batch.count() > 0:
-                with settings(batch.sparkSession, batch_settings):
-                    self.write(batch, f"{job_id}_{batch_id}")
+            if rows.count() > 0:
+                with settings(batch.sparkSession, batch_settings), working_area(self.spark):
+                    self.write(rows, f"{job_id}_{batch_id}")
 
 
 def watch(*queries: StreamingQuery) -> Counter[str]:

@@ -1,19 +1,20 @@
 """Running archived rows through a streaming job, to rebuild its output or to try out a change."""
 
 import math
+from dataclasses import fields
 from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from viewtide.session import fresh_folder
+from viewtide.session import fresh_folder, shuffle_partitions, working_area
 from viewtide.sources.feeds import ParquetFeed
 from viewtide.sources.folders import Folder
 
 Job = TypeVar("Job")
 
-_FEWEST_ROWS_PER_TASK = 10_000
+_ROWS_PER_TASK = 1_000_000
 
 
 def replay(
@@ -21,15 +22,17 @@ def replay(
 ) -> Job:
     """Feed all ``rows`` to a new job in the order of a column, and return the finished job.
 
-    The rows arrive in about equal ``deliveries``. The job is stopped after each, and resumes from its
-    checkpoint for the next, just as a scheduled job would. ``arguments`` are passed on to the job.
+    The rows arrive in at least so many about equal ``deliveries``, and in enough of them that none holds over a
+    million rows for each shuffle partition. The job is stopped after each, and resumes from its checkpoint for the
+    next, just as a scheduled job would. ``arguments`` are passed on to the job, which is told of all the rows' shards.
     """
     spark = rows.sparkSession
     arguments.setdefault("checkpoint", fresh_folder(spark, "checkpoint"))
-    with Folder.scratch(spark, "replay") as scratch:
-        waiting, feed = (Folder(spark, f"{scratch.path}/{name}") for name in ("waiting", "feed"))
-        tasks = _write_deliveries(rows, order_by, deliveries, waiting.path)
-        arguments.setdefault("state_partitions", tasks)
+    if "shard" in rows.columns and "shards" in {field.name for field in fields(job_type)} - set(arguments):
+        arguments["shards"] = [row.shard for row in rows.select("shard").distinct().collect()]
+    with working_area(spark) as area:
+        waiting, feed = (Folder(spark, f"{area}/{name}") for name in ("waiting", "feed"))
+        deliveries = _write_deliveries(rows, order_by, deliveries, waiting.path)
         feed.create()
         job = job_type(spark=spark, feed=ParquetFeed(feed.path, rows.schema), **arguments)
         for number in range(deliveries):
@@ -41,15 +44,15 @@ def replay(
     return job
 
 
-def _write_deliveries(rows: DataFrame, order_by: str, deliveries: int, path: str) -> int:
-    """Write a folder of files for each delivery, and return how many tasks one of them can keep busy."""
+def _write_deliveries(rows: DataFrame, order_by: str, at_least: int, path: str) -> int:
+    """Write a folder for each delivery, with about a file for each shuffle partition, and return their number."""
+    total, tasks = max(rows.count(), 1), shuffle_partitions(rows.sparkSession)
+    deliveries = max(at_least, math.ceil(total / tasks / _ROWS_PER_TASK))
     place = F.unix_micros(order_by) if rows.schema[order_by].dataType == TimestampType() else F.col(order_by)
     shares = [(number + 1) / deliveries for number in range(deliveries)]
-    total, bounds = rows.agg(F.count("*"), F.percentile_approx(place, shares, 10 * deliveries)).first()
-    delivery = sum(((place > bound).cast("int") for bound in (bounds or [])[:-1]), F.lit(0))
+    bounds = rows.agg(F.percentile_approx(place, shares, 10 * deliveries)).first()[0] or [0]
 
-    size = max(total / deliveries, 1)
-    tasks = min(math.ceil(size / _FEWEST_ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    delivery = F.size(F.filter(F.lit(bounds), lambda bound: place > bound))
     writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
-    writer.option("maxRecordsPerFile", math.ceil(size / tasks)).parquet(path)
-    return tasks
+    writer.option("maxRecordsPerFile", math.ceil(total / deliveries / tasks)).parquet(path)
+    return deliveries

@@ -1,24 +1,24 @@
 """Jobs that keep the leaderboards and the dashboard current."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewtide.functions.columns import rows_of
 from viewtide.functions.sketches import merged_user_count, user_sketch
-from viewtide.functions.times import SECOND, duration
+from viewtide.functions.times import MINUTE, SECOND, micros, shift, window_end
 from viewtide.operators.audience import ACTIVE_SPAN
 from viewtide.operators.dashboard import live_metrics
 from viewtide.operators.events import is_play
 from viewtide.operators.history import history_rows
-from viewtide.operators.trending import leaderboard, top_per_window, with_freshness
-from viewtide.session import cached
+from viewtide.operators.trending import leaderboard, top_per_window
 from viewtide.sources.stores import board_table, history_table
 from viewtide.sources.tables import Table
+from viewtide.streaming.clock import ends_within, instant
 from viewtide.streaming.inputs import event_stream
-from viewtide.streaming.job import StreamJob
-from viewtide.streaming.minutes import MinuteJob, sliding_minutes
+from viewtide.streaming.windows import PLAY_COUNTS, MinuteJob, PlayCountJob
 
 _BOARD_ENTRY = "interval_end timestamp, position int, content_id string, play_count bigint"
 
@@ -30,6 +30,8 @@ class TrendingJob(MinuteJob):
     history_path: str
     board_path: str
 
+    revises = True
+
     @property
     def history(self) -> Table:
         return history_table(self.spark, self.history_path)
@@ -38,26 +40,25 @@ class TrendingJob(MinuteJob):
     def board(self) -> Table:
         return board_table(self.spark, self.board_path)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return self.closed_play_counts(event_stream(stream)).drop("session_window")
-
-    def write(self, batch: DataFrame, write_id: str) -> None:
-        self.history.write(history_rows(batch).withColumn("outcome", F.lit(None)), write_id)
-        self.board.write(leaderboard(batch), write_id)
+    def publish(self, after: int, until: int, write_id: str) -> None:
+        counts = self.totals(after, until)
+        self.board.write(leaderboard(counts), write_id)
+        self.history.write(history_rows(counts).withColumn("outcome", F.lit(None)), write_id)
 
 
 @dataclass(kw_only=True)
-class IntervalLeaderboardJob(StreamJob):
+class IntervalLeaderboardJob(PlayCountJob):
     """After each interval of arrival time that had a play, replace the board with that interval's top.
 
-    Senders' times are ignored. Every board that is published is also added to an archive.
+    Senders' times are ignored. Every board that is published is also kept in an archive.
     """
 
     board_path: str
     archive_path: str
     interval: timedelta = 5 * SECOND
     size: int = 100
-    shard_lag: timedelta = timedelta(0)
+
+    revises = True
 
     @property
     def board(self) -> Table:
@@ -65,52 +66,66 @@ class IntervalLeaderboardJob(StreamJob):
 
     @property
     def archive(self) -> Table:
-        return Table(self.spark, self.archive_path, _BOARD_ENTRY)
+        keys = ("interval_end", "position")
+        return Table(self.spark, self.archive_path, _BOARD_ENTRY, keys=keys, cluster_by="interval_end")
+
+    def closing(self) -> tuple[timedelta, timedelta]:
+        return timedelta(0), self.interval
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # Plays are picked inside the aggregate, so that every message helps to close intervals.
-        played = F.when(is_play(), F.col("content_id"))
-        return (
-            self.watermarked(event_stream(stream).withColumn("content_id", played), "received_at", self.shard_lag)
-            .groupBy(F.window("received_at", duration(self.interval)), "content_id")
-            .agg(F.count("content_id").alias("play_count"))
-            .where(F.col("play_count") > 0)
-            .select(F.col("window.end").alias("window_end"), "content_id", "play_count")
-        )
+        interval_end = F.when(is_play(), window_end("received_at", self.interval))
+        return event_stream(stream).withColumn("window_end", interval_end)
 
-    def write(self, batch: DataFrame, write_id: str) -> None:
-        ranked = with_freshness(top_per_window(batch, self.size))
-        with cached(ranked.withColumnRenamed("window_end", "interval_end")) as boards:
-            self.archive.write(boards, write_id)
-            self.board.replace(boards.where("is_fresh"), write_id)
+    def publish(self, after: int, until: int, write_id: str) -> None:
+        ranked = top_per_window(self.totals(after, until), self.size)
+        self.archive.write(ranked.withColumnRenamed("window_end", "interval_end"), write_id)
+        boards = self.archive.rows_written_by(write_id)
+        latest_end = boards.agg(F.unix_micros(F.max("interval_end"))).first()[0]
+        if latest_end is not None:
+            self.board.replace(boards.where(F.col("interval_end") == instant(latest_end)), write_id)
 
 
 @dataclass(kw_only=True)
 class LiveMetricsJob(MinuteJob):
     """Add a dashboard row as each minute closes: its top ten, and the active users of the last five.
 
-    Users are folded into one sketch per minute, and it is the sketches that slide.
+    Users are folded into one sketch per minute, in a row without a content, and it is the sketches that slide.
     """
 
     metrics_path: str
 
+    revises = True
+
     @property
     def metrics(self) -> Table:
-        trending = "array<struct<content_id: string, play_count: bigint>>"
-        return Table(self.spark, self.metrics_path, f"tick timestamp, trending {trending}, active_users bigint")
+        columns = "tick timestamp, trending array<struct<content_id: string, play_count: bigint>>, active_users bigint"
+        return Table(self.spark, self.metrics_path, columns, keys=("tick",), cluster_by="tick")
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        events = event_stream(stream)
+    @property
+    def shares(self) -> Table:
+        accumulate = {"play_count": F.sum, "sketch": F.hll_union_agg}
+        return replace(super().shares, schema=f"{PLAY_COUNTS}, sketch binary", accumulate=accumulate)
+
+    def counted(self) -> Column:
+        return F.lit(True)
+
+    def condense(self, batch: DataFrame) -> DataFrame:
+        as_user = {"counts": F.lit(True), "content_id": F.lit(None), "user": F.col("user_id_token")}
+        as_play = {"counts": is_play(), "content_id": F.col("content_id"), "user": F.lit(None)}
+        roles = batch.select("shard", "window_end", "received_at", rows_of(as_user, as_play)).where("counts")
+        return roles.groupBy("shard", "window_end", "content_id").agg(
+            F.count("content_id").alias("play_count"),
+            user_sketch("user").alias("sketch"),
+            F.max("received_at").alias("received_at"),
+        )
+
+    def publish(self, after: int, until: int, write_id: str) -> None:
+        counts = self.totals(after, until).where(F.col("content_id").isNotNull())
         active = (
-            self.by_closing_minute(events, self.on_time_minute())
-            .agg(user_sketch("user_id_token").alias("sketch"))
-            .groupBy(sliding_minutes(ACTIVE_SPAN))
+            self.totals(after - micros(ACTIVE_SPAN), until)
+            .where(F.col("content_id").isNull())
+            .withColumn("age", F.explode(F.lit(list(range(ACTIVE_SPAN // MINUTE)))))
+            .groupBy(shift("window_end", MINUTE, F.col("age")).alias("window_end"))
             .agg(merged_user_count("sketch").alias("active_users"))
-            .select(F.col("window.end").alias("window_end"), "active_users")
         )
-        return self.closed_play_counts(events).drop("session_window").unionByName(active, allowMissingColumns=True)
-
-    def write(self, batch: DataFrame, write_id: str) -> None:
-        counts = batch.select("window_end", "content_id", "play_count").dropna()
-        active = batch.select("window_end", "active_users").dropna()
-        self.metrics.write(live_metrics(counts, active), write_id)
+        self.metrics.write(live_metrics(counts, active.where(ends_within(after, until))), write_id)
