@@ -61,6 +61,9 @@ def generate(seed=7):
         "metric_requests": [make.metric_request(number) for number in range(400)],
         "chat_questions": [make.question(number) for number in range(600)],
         "latency_samples": [(at(make.moment()), make.choice(ENDPOINTS), make.choice(LATENCIES)) for _ in range(1500)],
+        "request_feed": [make.logged(*entry) for entry in enumerate(requests + requests[::5])],
+        "play_tallies": [make.tally() for _ in range(2000)],
+        "known_outages": [make.outage(number) for number in range(40)],
     }
 
 
@@ -134,6 +137,18 @@ class Maker(random.Random):
     def budget_request(self):
         return budget_request(self.moment() + self.choice([0, DAY]), self.favouring(USERS[:8], 1))
 
+    def logged(self, position, request):
+        delay = timedelta(seconds=self.choice([0, 1, 4.999999, 5, -2, HOUR]))
+        return request | {"log_position": position, "logged_at": request["query_time"] + delay}
+
+    def tally(self):
+        return self.favouring(CONTENTS, 2), at(self.moment() // MINUTE * MINUTE), self.choice([1, 2, 40, 0, -1, None])
+
+    def outage(self, number):
+        start = self.moment()
+        end = self.choice([start + 10 * MINUTE, start + 0.001, start + DAY, start, start - MINUTE, None])
+        return number, self.favouring(CONTENTS, 2), at(start), at(end)
+
     def metric_request(self, number):
         requested = at(self.moment() + self.choice([0, 0.000001]))
         metric = self.favouring(["play_count", "trending", "Trending", None], 1)

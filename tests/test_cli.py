@@ -1,11 +1,13 @@
 """The account name and the salt here are made up for the tests."""
 
 import hashlib
+import json
 from dataclasses import MISSING, fields
 
 import pytest
 
-from tests.support import Inbox, at, event, rows
+from tests import awkward_data
+from tests.support import Inbox, at, event, frame, raw_message, rows
 from viewtide import cli
 from viewtide.plans.catalog import QUERIES
 from viewtide.sources.schemas import DEVICE_EVENTS
@@ -64,3 +66,36 @@ def test_events_flow_from_devices_to_the_archive_and_the_leaderboard(spark, run,
     set_aside = quarantine_table(spark, quarantine).read()
     assert rows(set_aside, "payload", "reject_reason") == [("not JSON", "invalid_json")]
     assert rows(board_table(spark, board).read(), "content_id", "play_count") == [("a", 1)]
+
+
+def test_the_board_serves_its_top_ten_and_single_scores(spark, run, tmp_path, capsys):
+    def answers():
+        run("board", "--title=t3", "--title=unknown", board_path=tmp_path)
+        return {tuple(json.loads(line).values()) for line in capsys.readouterr().out.splitlines()}
+
+    assert answers() == {("play_count", "t3", 0, 0), ("play_count", "unknown", 0, 0)}
+    board = board_table(spark, str(tmp_path))
+    board.write(frame(spark, board.schema, [(f"t{score}", score, at(120)) for score in range(1, 15)]))
+    board.write(frame(spark, board.schema, [("t3", 99, at(60))]))
+    top_ten = {("trending", f"t{score}", 15 - score, score) for score in range(5, 15)}
+    assert answers() == top_ten | {("play_count", "t3", 0, 3), ("play_count", "unknown", 0, 0)}
+
+
+def test_a_query_takes_its_salt_from_a_file(spark, run, tmp_path):
+    data_dir = awkward_data.write(tmp_path, {"device_events": [{"user_id": "someone", "collected_at": at(0)}]})
+    (tmp_path / "salt").write_text("pepper")
+    for _ in range(2):
+        run("query", "event_publish_job", data=data_dir, output=tmp_path / "out", salt_file=tmp_path / "salt")
+    [line] = [line for path in (tmp_path / "out/messages").rglob("part-*") for line in path.read_text().splitlines()]
+    assert json.loads(line)["user_id_token"] == hashlib.sha256(b"peppersomeone").hexdigest()
+
+
+def test_a_repair_moves_a_message_once_and_keeps_the_hopeless(spark, run, tmp_path):
+    feed = [raw_message(payload) for payload in ('{"timestamp_ms": 1}', "{'timestamp_ms': 2}", "{'a': None}")]
+    run("query", "event_ingest", data=awkward_data.write(tmp_path, {"event_messages": feed}), output=tmp_path)
+    events, quarantine = str(tmp_path / "events"), str(tmp_path / "quarantine")
+    for _ in range(2):
+        run("repair", quarantine_path=quarantine, events_path=events)
+        assert rows(event_table(spark, events).read(), "timestamp_ms") == [(1,), (2,)]
+        left = quarantine_table(spark, quarantine).read()
+        assert rows(left, "payload", "reject_reason") == [("{'a': None}", "invalid_json")]

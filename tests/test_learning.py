@@ -72,6 +72,26 @@ def test_a_forecast_cannot_see_its_own_hour(spark):
     assert calm != rushed
 
 
+def test_the_oldest_plays_of_a_long_archive_change_the_forecast(spark):
+    history = [event(hour * HOUR, content) for hour in range(0, 70 * 24, 5) for content in "ab"]
+    oldest = [event(hour * HOUR) for hour in range(10 * 24) for _ in range(3)]
+    before, after = (rows(forecast.forecast_last_day(archive(spark, events))) for events in (history, history + oldest))
+    assert before != after
+
+
+def test_the_learned_detector_saves_its_false_alarms_on_a_day_that_it_never_saw(spark, archive_dir, tmp_path):
+    ends = [end for (end,) in rows(models.learned_drop_detector(spark, archive_dir, str(tmp_path)), "window_end")]
+    assert max(ends) - min(ends) < DAY
+    assert 0 <= quality(spark, tmp_path).false_alarm_rate < 0.01
+
+
+def test_the_learned_detector_finds_most_known_outages_with_few_false_alerts(spark, large_archive_dir, tmp_path):
+    scores = models.drop_detector_comparison(spark, large_archive_dir, str(tmp_path))
+    assert scores.where(F.size("learned_minutes") != F.col("learned_alerts")).isEmpty()
+    shares = {row.detector: row for row in spark.read.parquet(str(tmp_path / "quality")).collect()}
+    assert shares["learned"].found_share >= 0.6 and shares["learned"].false_share <= 0.5, shares
+
+
 def test_recommendations_are_new_to_the_user_and_beat_popularity(spark, large_archive_dir, tmp_path):
     played = f"""
         WITH {ARCHIVED_EVENTS}

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 import signal
 import threading
@@ -12,21 +13,25 @@ from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewtide.operators.budget import DEFAULT_POLICY, BudgetPolicy
 from viewtide.operators.drops import DEFAULT_RULE, DropRule
 from viewtide.operators.events import ALLOWED_LATENESS
 from viewtide.plans.catalog import QUERIES
-from viewtide.session import create_session
+from viewtide.repair import repair_quarantine
+from viewtide.serving import read_live_board, timed_read
+from viewtide.session import create_session, working_area
 from viewtide.sources.datasets import read_dataset
 from viewtide.sources.feeds import Feed, KafkaTopic, MessageFolder, ParquetFeed
 from viewtide.sources.schemas import DATASETS
 from viewtide.sources.tables import save
-from viewtide.streaming import alerts, budget, counts, drops, engagement, ingest, latency, trending
+from viewtide.streaming import alerts, budget, counts, drops, engagement, ingest, latency, slowest_shard, trending
 
 logger = logging.getLogger(__name__)
 
 _KAFKA = "kafka://"
+_QUERY_OPTIONS = ("message_folder", "salt", "run_id")
 
 # Each job by its name, with the dataset whose schema its feed has unless --schema says otherwise.
 JOBS = {
@@ -41,11 +46,13 @@ JOBS = {
     "alert-impact": (alerts.AlertImpactJob, "alert_messages"),
     "drop-to-log": (alerts.DropToLogChain, "event_messages"),
     "watermark-counts": (counts.ShardWatermarkJob, "event_messages"),
+    "slowest-shard-counts": (slowest_shard.SlowestShardJob, "event_messages"),
     "late-corrections": (counts.LateCorrectionJob, "event_messages"),
     "distinct-plays": (counts.DistinctPlaysJob, "event_messages"),
     "sessions": (engagement.ViewingSessionJob, "event_messages"),
     "click-to-play": (engagement.ClickToPlayJob, "event_messages"),
     "privacy-budget": (budget.PrivacyBudgetJob, "budget_requests"),
+    "reordering-budget": (budget.ReorderingBudgetJob, "request_feed"),
     "latency-slo": (latency.LatencySloJob, "latency_samples"),
 }
 
@@ -74,8 +81,21 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--data", required=True, help="the folder of datasets")
     query.add_argument("--output", help="a folder for the result and other tables; else a preview is shown")
+    query.add_argument("--message-folder", help="a folder of JSON lines, for queries that publish or load messages")
+    query.add_argument("--salt-file", type=_secret, dest="salt", help="a local file that holds the secret salt")
+    query.add_argument("--run-id", help="names a publishing run, which adds nothing when it is repeated")
     query.set_defaults(command=_run_query)
 
+    board = commands.add_parser("board", help="serve the top ten and single scores from a trending job's leaderboard")
+    board.add_argument("--board-path", required=True)
+    board.add_argument("--title", action="append", default=[], help="a title to look up; may be repeated")
+    board.set_defaults(command=_read_board)
+
+    repair = commands.add_parser("repair", help="recover the quarantined messages that are only badly written")
+    repair.add_argument("--quarantine-path", required=True)
+    repair.add_argument("--events-path", required=True)
+    repair.set_defaults(command=_repair)
+
     jobs = commands.add_parser("job", help="run a streaming job").add_subparsers(required=True, metavar="NAME")
     for name, (job_type, schema) in JOBS.items():
         description = inspect.getdoc(job_type)
@@ -112,12 +132,34 @@ def _list_queries(args: argparse.Namespace) -> None:
 
 def _run_query(args: argparse.Namespace) -> None:
     query = QUERIES[args.name]
-    outputs = {"output_dir": args.output} if query.writes_tables else {}
-    result = query.run(create_session(), args.data, **outputs)
-    if args.output:
-        save(result, f"{args.output}/{args.name}")
-    else:
-        result.show(truncate=60)
+    options = {name: value for name in _QUERY_OPTIONS if (value := getattr(args, name)) is not None}
+    if unknown := options.keys() - inspect.signature(query.run).parameters.keys():
+        raise SystemExit(f"{args.name} takes no {', '.join(sorted(unknown))}")
+    if query.writes_tables:
+        options["output_dir"] = args.output
+    spark = create_session()
+    with working_area(spark):
+        result = query.run(spark, args.data, **options)
+        if args.output:
+            save(result, f"{args.output}/{args.name}")
+        else:
+            result.show(truncate=60)
+
+
+def _read_board(args: argparse.Namespace) -> None:
+    spark = create_session()
+    titles = spark.range(1).select(F.explode(F.lit(args.title)).alias("content_id")) if args.title else None
+    with timed_read():
+        answers = read_live_board(spark, args.board_path, titles).collect()
+    for answer in answers:
+        print(json.dumps(answer.asDict()))
+
+
+def _repair(args: argparse.Namespace) -> None:
+    spark = create_session()
+    with working_area(spark):
+        judged = repair_quarantine(spark, args.quarantine_path, args.events_path)
+        logger.info("Recovered %d of %d messages", *judged.agg(F.count_if("recovered"), F.count("*")).first())
 
 
 def _run_job(args: argparse.Namespace) -> None:
@@ -160,6 +202,10 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def _secret(path: str) -> str:
+    return Path(path).read_text(encoding="utf-8").strip()
+
+
 def _plain(field: str, **options: Any) -> Setting:
     return Setting({f"--{field.replace('_', '-')}": options}, lambda spark, args: getattr(args, field))
 
@@ -178,14 +224,16 @@ _SETTINGS = {
     "alert_folder": _plain("alert_folder", required=True, help="the folder that alerts pass through"),
     "drops_path": _plain("drops_path", help="a table to keep the drops in as well"),
     "lateness": _plain("lateness", type=_seconds, default=ALLOWED_LATENESS, help="seconds that a minute stays open"),
-    "shard_lag": _plain("shard_lag", type=_seconds, default="0", help="seconds that shards may be out of step"),
-    "reorder_within": _plain("reorder_within", type=_seconds, help="seconds that the log may be out of order"),
+    "shards": _plain("shards", type=int, nargs="+", default=(), help="the shards to wait for from the start"),
+    "idle_after": _plain("idle_after", type=_seconds, help="seconds behind the fastest shard to stop waiting at"),
+    "shard_lag": _plain("shard_lag", type=_seconds, default="0", help="seconds that a shard may be out of order"),
+    "delay": _plain("delay", type=_seconds, default="5", help="seconds that the log may be out of order"),
     "warm_start": _dataset_input("warm_start", "minute_trending"),
     "opening_log": _dataset_input("opening_log", "anomaly_log"),
     "opening_balances": _dataset_input("opening_balances", "budget_balances"),
     "salt": Setting(
-        {"--salt-file": {"type": Path, "required": True, "help": "a local file that holds the secret salt"}},
-        lambda spark, args: args.salt_file.read_text(encoding="utf-8").strip(),
+        {"--salt-file": {"type": _secret, "required": True, "help": "a local file that holds the secret salt"}},
+        lambda spark, args: args.salt_file,
     ),
     "rule": Setting(
         {

@@ -38,6 +38,18 @@ class MinuteCounts(NamedTuple):
         closed = minutes.agg(F.count("*").alias("plays")).where(F.col("minute").between(first, last - 1))
         return cls(materialize(closed), first, last)
 
+    @classmethod
+    def of_tallies(cls, tallies: DataFrame) -> "MinuteCounts":
+        """From what servers report for a ``minute_start``. Reports add up, and those that aren't positive are void."""
+        valid = tallies.where(F.col("content_id").isNotNull() & (F.col("plays") > 0))
+        minutes = valid.groupBy("content_id", slot("minute_start", MINUTE).alias("minute"))
+        counts = materialize(minutes.agg(F.sum("plays").alias("plays")))
+        first, last = counts.agg(or_zero(F.min("minute")), or_zero(F.max("minute"))).first()
+        return cls(counts, first, last + 1)
+
+    def before(self, minute: int) -> "MinuteCounts":
+        return MinuteCounts(self.counts.where(F.col("minute") < minute), self.first_minute, minute)
+
 
 def learn_normal(past: MinuteCounts) -> DataFrame:
     """Each content's ``daily_plays``, and per ``hour_of_day`` its ``hourly_plays`` and ``plays_before``.
@@ -49,7 +61,8 @@ def learn_normal(past: MinuteCounts) -> DataFrame:
     def times_until(hour: int) -> Column:
         return F.floor((hour - F.col("hour_of_day")) / _HOURS_PER_DAY)
 
-    days = times_until(past.open_minute // _MINUTES_PER_HOUR) - times_until(past.first_minute // _MINUTES_PER_HOUR - 1)
+    first_hour, last_hour = past.first_minute // _MINUTES_PER_HOUR, (past.open_minute - 1) // _MINUTES_PER_HOUR
+    days = times_until(last_hour) - times_until(first_hour - 1)
     busiest_first = F.sort_array(F.collect_list("plays"), asc=False)
     median = or_zero(F.get(busiest_first, whole_quotient(days, 2).cast("int")))
     ceiling = F.col("median") + 3 * F.sqrt(F.col("median") + 1)
@@ -100,6 +113,23 @@ def judge_minutes(
     )
 
 
+def alerting_minutes(verdicts: DataFrame, since: int) -> DataFrame:
+    """Each content and ``minute``, from ``since`` on, that a drop among the verdicts covers."""
+    end = slot("window_end", MINUTE)
+    covered = F.sequence(F.greatest(end - F.col("minutes"), F.lit(since)), end - 1)
+    return verdicts.where(F.col("is_drop") & (end > since)).select("content_id", F.explode(covered).alias("minute"))
+
+
+def alarm_rate(verdicts: DataFrame, since: int) -> DataFrame:
+    """One row with the share of all minutes from ``since`` on that are flagged. Where nothing failed, all are false."""
+    minutes = F.greatest(F.least("minutes", slot("window_end", MINUTE) - since), F.lit(0))
+    judged, flagged = or_zero(F.sum(minutes)), or_zero(F.sum(F.when(F.col("is_drop"), minutes)))
+    rate = F.try_divide(flagged, judged)
+    return verdicts.agg(
+        judged.alias("judged_minutes"), flagged.alias("flagged_minutes"), rate.alias("false_alarm_rate")
+    )
+
+
 def _hour_of_day(hour: Column) -> Column:
     return (hour % _HOURS_PER_DAY).cast("int").alias("hour_of_day")
 

@@ -1,14 +1,17 @@
 """Filling, reading and tidying the anomaly log."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtide.functions.times import HOUR, MINUTE, iso_text, shift, slot, window_end
+from viewtide.functions.times import HOUR, MINUTE, SECOND, iso_text, micros, shift, slot, utc_day, window_end
 from viewtide.operators.drops import DEFAULT_RULE, DropRule
 from viewtide.operators.joins import lookup
+from viewtide.operators.quantiles import nearest_rank_quantile
 from viewtide.operators.ranking import top_n, top_n_over_spans, top_n_per_group
+from viewtide.session import materialize
 from viewtide.sources.schemas import ANOMALY_LOG
 
 
@@ -16,11 +19,11 @@ def newest_first() -> list[Column]:
     return [F.desc("detected_at"), F.asc("anomaly_id")]
 
 
-def log_entries(alerts: DataFrame, detected_at: str = "received_at") -> DataFrame:
-    """One open log row for each anomaly id, from the last of the decoded alerts that carry it."""
-    entry = F.struct(
-        "message_id", F.col(detected_at).alias("detected_at"), "window_end", "content_id", "drop_percent"
-    )
+def log_entries(
+    alerts: DataFrame, order: Sequence[str] = ("message_id",), detected_at: str = "received_at"
+) -> DataFrame:
+    """One open log row for each anomaly id, from the last in ``order`` of the decoded alerts that carry it."""
+    entry = F.struct(*order, F.col(detected_at).alias("detected_at"), "window_end", "content_id", "drop_percent")
     last = alerts.groupBy("anomaly_id").agg(F.max(entry).alias("last"))
     return last.select("anomaly_id", "last.*", F.lit(False).alias("resolved")).select(*ANOMALY_LOG.names)
 
@@ -120,3 +123,34 @@ def deduplicate(log: DataFrame) -> DataFrame:
         F.count("*").alias("copies"),
     )
     return merged.select("*", "first.*").select(*ANOMALY_LOG.names, "copies")
+
+
+def delivery_delays(log: DataFrame, target: timedelta = 30 * SECOND) -> DataFrame:
+    """Per day of ``window_end``: how many seconds alerts took from there to the log, and how many missed the target.
+
+    An alert without ``detected_at`` is counted as ``unmeasured``. A negative delay counts as it is.
+    """
+    delay = (F.unix_micros("detected_at") - F.unix_micros("window_end")) / micros(SECOND)
+    delays = log.dropna(subset="window_end").groupBy(utc_day("window_end").alias("alert_day"), delay.alias("delay_s"))
+    tally = materialize(delays.agg(F.count("*").alias("samples")))
+
+    def count_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("samples")).otherwise(0))
+
+    def quantile(share: float, name: str) -> DataFrame:
+        found = nearest_rank_quantile(tally.dropna(), ["alert_day"], "delay_s", share)
+        return found.select("alert_day", F.col("quantile").alias(name))
+
+    alerts, missed = count_where(F.col("delay_s").isNotNull()), count_where(F.col("delay_s") > target / SECOND)
+    days = tally.groupBy("alert_day").agg(
+        alerts.alias("alerts"),
+        count_where(F.col("delay_s").isNull()).alias("unmeasured"),
+        F.try_divide(F.sum(F.col("delay_s") * F.col("samples")), alerts).alias("mean_s"),
+        F.max("delay_s").alias("max_s"),
+        missed.alias("over_target"),
+        F.try_divide(alerts - missed, alerts).alias("within_share"),
+    )
+    ranked = days.join(quantile(0.5, "p50_s"), "alert_day", "left").join(quantile(0.99, "p99_s"), "alert_day", "left")
+    return ranked.select(
+        "alert_day", "alerts", "unmeasured", "mean_s", "p50_s", "p99_s", "max_s", "over_target", "within_share"
+    )

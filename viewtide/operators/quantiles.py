@@ -11,17 +11,18 @@ from viewtide.operators.joins import lookup
 from viewtide.operators.ordered import earlier_rows
 
 _BANDS_PER_DOUBLING = 1024
-_BAND_OF_ZERO = -(2**31)
+_BAND_OF_ONE = 2**31
 
 
 def nearest_rank_quantile(tally: DataFrame, keys: Sequence[str], value: str, share: float) -> DataFrame:
     """Each group's number of ``samples`` and its ``quantile``: the value at rank ``share * samples``.
 
-    ``tally`` tells in ``samples`` how often each finite, non-negative ``value`` was seen. The rank is
+    ``tally`` tells in ``samples`` how often each finite ``value`` was seen. The rank is
     1-based and rounded in exact arithmetic, halves to even. A histogram of narrow bands first finds the
     band that holds the rank, so only the distinct values of that one band are sorted.
     """
-    band = F.coalesce(F.floor(F.log2(value) * _BANDS_PER_DOUBLING), F.lit(_BAND_OF_ZERO))
+    magnitude = F.floor(F.log2(F.abs(value)) * _BANDS_PER_DOUBLING) + _BAND_OF_ONE
+    band = or_zero(F.signum(value).cast("long") * magnitude)
     banded = tally.withColumn("band", band)
     band_keys = [*keys, "band"]
 

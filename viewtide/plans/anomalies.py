@@ -193,3 +193,22 @@ WINDOW anomaly AS (
 )
 QUALIFY anomaly_id = first(anomaly_id) OVER anomaly
 """
+
+
+def alert_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each day's alerts took from their minute's end to the log, against the 30-second target."""
+    return anomaly_log.delivery_delays(load(spark, data_dir, "anomaly_log"))
+
+
+ALERT_DELIVERY_DELAY_SQL = f"""
+WITH delays AS (
+    SELECT {utc("window_end")}::DATE AS alert_day, (epoch_us(detected_at) - epoch_us(window_end)) / 1000000 AS delay_s
+    FROM anomaly_log WHERE window_end IS NOT NULL
+)
+SELECT alert_day, count(delay_s) AS alerts, count(*) - alerts AS unmeasured, avg(delay_s) AS mean_s,
+       list_sort(list(delay_s))[greatest(round_even(alerts / 2, 0), 1)::BIGINT] AS p50_s,
+       list_sort(list(delay_s))[greatest(round_even(99 * alerts / 100, 0), 1)::BIGINT] AS p99_s,
+       max(delay_s) AS max_s, count(*) FILTER (delay_s > 30) AS over_target,
+       (alerts - over_target) / nullif(alerts, 0) AS within_share
+FROM delays GROUP BY alert_day
+"""

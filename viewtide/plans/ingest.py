@@ -1,4 +1,7 @@
-"""Publishing, loading and checking events."""
+"""Publishing, loading and checking events.
+
+Given a ``message_folder`` of JSON lines, the loads and the check read that instead of the archived feed.
+"""
 
 import logging
 
@@ -7,10 +10,11 @@ from pyspark.sql import functions as F
 
 from viewtide.operators import events, messages
 from viewtide.plans.shared_sql import ARCHIVED_EVENTS, DECODED_MESSAGES, VALID_MS, utc
+from viewtide.repair import repair_quarantine
 from viewtide.session import cached, fresh_folder
-from viewtide.sources.datasets import load
-from viewtide.sources.feeds import MessageFolder
-from viewtide.sources.schemas import EVENT
+from viewtide.sources.datasets import dataset_path, load
+from viewtide.sources.feeds import MessageFolder, files_digest
+from viewtide.sources.schemas import EVENT, EVENT_TYPES
 from viewtide.sources.stores import event_table, quarantine_table
 from viewtide.sources.tables import Table, save
 from viewtide.streaming.ingest import IngestJob
@@ -22,15 +26,34 @@ logger = logging.getLogger(__name__)
 TRIAL_SALT = "test-salt"
 
 
-def event_publish_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, salt: str = TRIAL_SALT
-) -> DataFrame:
-    """Publish each device event as a JSON message with a token for its user, and read the messages back."""
+def _publish(spark: SparkSession, data_dir: str, path: str, salt: str, run_id: str | None) -> MessageFolder:
+    """Publish the device events under ``path`` unless this run has already, and return the run's own folder."""
     if salt == TRIAL_SALT:
         logger.warning("Publishing with the trial salt; pass a secret one for real users")
-    folder = MessageFolder(f"{output_dir or fresh_folder(spark, 'publish')}/messages")
-    folder.publish(messages.encode_events(events.pseudonymize(load(spark, data_dir, "device_events"), salt)))
-    return folder.read(spark, EVENT)
+    run_id = run_id or files_digest(spark, dataset_path(data_dir, "device_events"))
+    publishable = events.pseudonymize(load(spark, data_dir, "device_events"), salt)
+    MessageFolder(path).publish(messages.encode_events(publishable), run_id)
+    return MessageFolder(f"{path}/{run_id}")
+
+
+def _raw_messages(spark: SparkSession, data_dir: str, message_folder: str | None) -> DataFrame:
+    return MessageFolder(message_folder).messages(spark) if message_folder else load(spark, data_dir, "event_messages")
+
+
+def event_publish_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    salt: str = TRIAL_SALT,
+    run_id: str | None = None,
+    message_folder: str | None = None,
+) -> DataFrame:
+    """Publish each device event as a JSON message with a token for its user, and read the messages back.
+
+    A run adds nothing if its id has been published before. By default the id follows from the source's files.
+    """
+    path = message_folder or f"{output_dir or fresh_folder(spark, 'publish')}/messages"
+    return _publish(spark, data_dir, path, salt, run_id).read(spark, EVENT)
 
 
 EVENT_PUBLISH_JOB_SQL = f"""
@@ -40,7 +63,9 @@ FROM device_events
 """
 
 
-def event_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def event_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, message_folder: str | None = None
+) -> DataFrame:
     """Load messages into an event table and a quarantine, and tell what became of each.
 
     A message that either table holds already is skipped, so a load can be repeated or taken up again.
@@ -49,7 +74,8 @@ def event_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = No
     accepted = event_table(spark, f"{output_dir}/events")
     rejected = quarantine_table(spark, f"{output_dir}/quarantine")
 
-    unseen = load(spark, data_dir, "event_messages").join(_outcomes(accepted, rejected), "message_id", "left_anti")
+    raw = _raw_messages(spark, data_dir, message_folder)
+    unseen = raw.join(_outcomes(accepted, rejected), "message_id", "left_anti")
     is_rejected = F.col("reject_reason").isNotNull()
     decoded = messages.decode_events(unseen).withColumn("payload", F.when(is_rejected, F.col("payload")))
     with cached(decoded):
@@ -94,11 +120,13 @@ def _outcomes(accepted: Table, rejected: Table) -> DataFrame:
     return both.select("message_id", "reject_reason", *fields)
 
 
-def event_ingest_strict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def event_ingest_strict(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, message_folder: str | None = None
+) -> DataFrame:
     """Load each shard's minute of messages whole or not at all, and report on every such load."""
     output_dir = output_dir or fresh_folder(spark, "strict-ingest")
     table = event_table(spark, f"{output_dir}/events")
-    checked = messages.decode_events_strictly(load(spark, data_dir, "event_messages"))
+    checked = messages.decode_events_strictly(_raw_messages(spark, data_dir, message_folder))
     with cached(checked.drop("payload")) as decoded:
         verdicts = save(messages.load_verdicts(decoded), f"{output_dir}/loads")
         table.replace(messages.events_of_clean_loads(decoded, verdicts))
@@ -119,10 +147,12 @@ FROM judged GROUP BY 1, 2
 """
 
 
-def feed_contract_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feed_contract_check(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, message_folder: str | None = None
+) -> DataFrame:
     """List every breach of the feed's agreed form. The totals and the verdict are logged and saved."""
     output_dir = output_dir or fresh_folder(spark, "feed-check")
-    found = messages.contract_violations(load(spark, data_dir, "event_messages"))
+    found = messages.contract_violations(_raw_messages(spark, data_dir, message_folder))
     violations = save(found, f"{output_dir}/violations")
     summary = save(messages.contract_summary(violations), f"{output_dir}/summary").first()
     if summary.passes:
@@ -147,6 +177,48 @@ WHERE json_type(body, 'timestamp_ms') NOT IN ('BIGINT', 'UBIGINT')
 """
 
 
+def feed_round_trip_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    salt: str = TRIAL_SALT,
+    run_id: str | None = None,
+    message_folder: str | None = None,
+) -> DataFrame:
+    """Publish the device events, then check and load the raw messages, failing if any went missing on the way."""
+    output_dir = output_dir or fresh_folder(spark, "round-trip")
+    published = _publish(spark, data_dir, message_folder or f"{output_dir}/messages", salt, run_id)
+    read_back = published.messages(spark).select("message_id")
+    sent, arrived = load(spark, data_dir, "device_events").count(), read_back.distinct().count()
+    if sent != arrived:
+        raise RuntimeError(f"{sent} events were published to {published.path}, but {arrived} messages were read")
+
+    violations = feed_contract_check(spark, data_dir, output_dir, published.path)
+    outcomes = event_ingest(spark, data_dir, output_dir, published.path).join(read_back, "message_id", "left_semi")
+    reported = outcomes.join(violations, "message_id", "left").withColumn("timestamp_ms", F.unix_millis("event_time"))
+    return reported.select(*EVENT.names, "violation", "reject_reason")
+
+
+FEED_ROUND_TRIP_JOB_SQL = f"""
+WITH judged AS (
+    SELECT *, CASE WHEN coalesce(event_type, '') NOT IN {EVENT_TYPES} THEN 'unknown_type' END AS violation,
+           CASE WHEN timestamp_ms NOT {VALID_MS} THEN 'bad_timestamp'
+                WHEN event_type = 'play' AND content_id IS NULL THEN 'missing_content' END AS reject_reason
+    FROM ({EVENT_PUBLISH_JOB_SQL})
+)
+FROM judged WHERE reject_reason IS NULL
+UNION ALL BY NAME
+SELECT violation, reject_reason FROM judged WHERE reject_reason IS NOT NULL
+"""
+
+
+def quarantine_repair_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the feed, then recover the quarantined messages that are only badly written, and tell which those are."""
+    output_dir = output_dir or fresh_folder(spark, "repair")
+    event_ingest(spark, data_dir, output_dir)
+    return repair_quarantine(spark, f"{output_dir}/quarantine", f"{output_dir}/events")
+
+
 def feed_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a shard of the feed fell silent for longer than the 30-second recovery target."""
     return messages.stalls(load(spark, data_dir, "event_messages"))

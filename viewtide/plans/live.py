@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewtide.operators.metric_requests import PLAY_COUNT
 from viewtide.plans.shared_sql import (
     ALERTS,
     ANOMALY_ID,
@@ -21,7 +22,8 @@ from viewtide.plans.shared_sql import (
     WINDOW_END,
     utc,
 )
-from viewtide.session import fresh_folder
+from viewtide.serving import read_live_board, timed_read
+from viewtide.session import fresh_folder, materialize
 from viewtide.sources.datasets import dataset_path, load
 from viewtide.sources.feeds import MessageFolder
 from viewtide.sources.schemas import ALERT, ANOMALY_LOG
@@ -30,6 +32,7 @@ from viewtide.streaming.counts import DistinctPlaysJob, LateCorrectionJob, Shard
 from viewtide.streaming.drops import DropAlertJob, SilenceAlertJob
 from viewtide.streaming.engagement import ClickToPlayJob, ViewingSessionJob
 from viewtide.streaming.replay import replay
+from viewtide.streaming.slowest_shard import SlowestShardJob
 from viewtide.streaming.trending import IntervalLeaderboardJob, LiveMetricsJob, TrendingJob
 
 
@@ -39,15 +42,15 @@ def _archive(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     return events.select("event_type", "content_id", "timestamp_ms", "received_at", *more)
 
 
+def _replayed_trending(spark: SparkSession, data_dir: str, output_dir: str | None) -> TrendingJob:
+    folder = fresh_folder(spark, "trending", output_dir)
+    messages = load(spark, data_dir, "event_messages")
+    return replay(TrendingJob, messages, history_path=f"{folder}/history", board_path=f"{folder}/board")
+
+
 def trending_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The minute history that the raw feed gives, each row with its content's leaderboard score."""
-    folder = fresh_folder(spark, "trending", output_dir)
-    job = replay(
-        TrendingJob,
-        load(spark, data_dir, "event_messages"),
-        history_path=f"{folder}/history",
-        board_path=f"{folder}/board",
-    )
+    job = _replayed_trending(spark, data_dir, output_dir)
     scores = job.board.read().select("content_id", F.col("play_count").alias("board_score"))
     return job.history.read().drop("outcome").join(scores, "content_id", "left")
 
@@ -60,6 +63,25 @@ FROM counts
 """
 
 
+def live_board_read(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fill a leaderboard with the trending job, then serve the top ten and the requested scores from it alone."""
+    board_path = _replayed_trending(spark, data_dir, output_dir).board_path
+    titles = load(spark, data_dir, "metric_requests").where(F.col("metric") == PLAY_COUNT)
+    with timed_read():
+        return materialize(read_live_board(spark, board_path, titles))
+
+
+LIVE_BOARD_READ_SQL = f"""
+WITH {FEED_EVENTS}, {ON_TIME_COUNTS},
+board AS (SELECT content_id, arg_max(play_count, end_ms) AS play_count FROM counts GROUP BY ALL)
+SELECT 'trending' AS metric, content_id, row_number() OVER ({MOST_PLAYED_FIRST})::INT AS position, play_count
+FROM board QUALIFY position <= 10
+UNION ALL
+SELECT DISTINCT metric, content_id, 0, coalesce(play_count, 0)
+FROM metric_requests LEFT JOIN board USING (content_id) WHERE metric = 'play_count' AND content_id IS NOT NULL
+"""
+
+
 def interval_leaderboard_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every board of the hundred most played contents per five seconds of arrival, the current one marked."""
     folder = fresh_folder(spark, "interval-board", output_dir)
@@ -257,6 +279,33 @@ FROM marked WHERE {IS_PLAY} GROUP BY ALL
 """
 
 
+def slowest_shard_close_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """On-time and late plays per minute, where a minute closes only once the slowest shard has passed it."""
+    folder = fresh_folder(spark, "slowest-shard", output_dir)
+    messages = load(spark, data_dir, "event_messages")
+    return replay(SlowestShardJob, messages, counts_path=f"{folder}/counts", tallies_path=f"{folder}/tallies").report()
+
+
+SLOWEST_SHARD_CLOSE_JOB_SQL = f"""
+WITH {FEED_EVENTS},
+numbered AS (SELECT *, row_number() OVER (ORDER BY received_at, message_id) AS turn FROM events),
+passes AS (
+    SELECT minutes.end_ms, shard, min(turn) AS turn
+    FROM (SELECT DISTINCT end_ms FROM plays) AS minutes JOIN numbered ON timestamp_ms >= minutes.end_ms + 5000
+    GROUP BY ALL
+),
+closings AS (
+    SELECT end_ms, max(turn) AS closing_turn FROM passes
+    GROUP BY ALL HAVING count(*) = (SELECT count(DISTINCT shard) FROM event_messages)
+),
+closers AS (SELECT turn AS closing_turn, {utc("received_at")} AS closed_at, shard AS closed_by FROM numbered)
+SELECT content_id, {WINDOW_END} AS window_end, count(*) - count(*) FILTER (turn > closing_turn) AS play_count,
+       count(*) FILTER (turn > closing_turn) AS late_count, closed_at, closed_by
+FROM numbered LEFT JOIN closings USING (end_ms) LEFT JOIN closers USING (closing_turn)
+WHERE {IS_PLAY} GROUP BY ALL
+"""
+
+
 def stream_late_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Minute counts as first published, and as corrected by every late play."""
     path = fresh_folder(spark, "corrections", output_dir)

@@ -4,9 +4,13 @@ import logging
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from viewtide.functions.times import DAY, MINUTE, slot, slot_start
 from viewtide.learning import forecast, intents, normal_plays, recommendations, segments
-from viewtide.session import fresh_folder
+from viewtide.operators.detector_scores import overall_shares, score_alerts
+from viewtide.operators.drops import find_drops, find_outages
+from viewtide.session import fresh_folder, materialize
 from viewtide.sources.datasets import load
 from viewtide.sources.tables import save
 
@@ -55,11 +59,45 @@ def viewer_segments(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def learned_drop_detector(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn and save each content's normal plays by time of day, and flag the minutes far below them."""
+    """Learn and save each content's normal plays by time of day, and flag the last day's minutes far below them."""
+    output_dir = output_dir or fresh_folder(spark, "normal-plays")
     archive = normal_plays.MinuteCounts.of(load(spark, data_dir, "playback_events"))
-    path = f"{output_dir or fresh_folder(spark, 'normal-plays')}/normal_plays"
-    return normal_plays.judge_minutes(archive, save(normal_plays.learn_normal(archive), path))
-
-
-def _report_quality(one_row: DataFrame, output_dir: str) -> None:
-    logger.info("Held-out quality: %s", save(one_row, f"{output_dir}/quality").first().asDict())
+    held_out = archive.open_minute - DAY // MINUTE
+    normal = save(normal_plays.learn_normal(archive.before(held_out)), f"{output_dir}/normal_plays")
+    verdicts = normal_plays.judge_minutes(archive, normal).where(slot("window_end", MINUTE) > held_out)
+    verdicts = save(verdicts, f"{output_dir}/verdicts")
+    _report_quality(normal_plays.alarm_rate(verdicts, held_out), output_dir)
+    return verdicts
+
+
+def drop_detector_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score the fixed rule, the outage rule and the learned detector against the last two days' known outages."""
+    output_dir = output_dir or fresh_folder(spark, "detectors")
+    tallied = normal_plays.MinuteCounts.of_tallies(load(spark, data_dir, "play_tallies"))
+    judged = range(tallied.open_minute - 2 * DAY // MINUTE, tallied.open_minute)
+    counts = tallied.counts.select(
+        "content_id", slot_start(F.col("minute") + 1, MINUTE).alias("window_end"), F.col("plays").alias("play_count")
+    )
+
+    def minutes_of(found: DataFrame) -> DataFrame:
+        minute = slot("window_end", MINUTE) - 1
+        return materialize(found.where(minute >= judged.start).select("content_id", minute.alias("minute")))
+
+    verdicts = normal_plays.judge_minutes(tallied, normal_plays.learn_normal(tallied.before(judged.start)))
+    alerts = {
+        "fixed": minutes_of(find_drops(counts)),
+        "outage": minutes_of(find_outages(counts, slot_start(F.lit(judged.stop).cast("long"), MINUTE))),
+        "learned": materialize(normal_plays.alerting_minutes(verdicts, judged.start)),
+    }
+    contents, outages = counts.select("content_id").distinct(), load(spark, data_dir, "known_outages")
+    scores = save(score_alerts(contents, alerts, outages, judged), f"{output_dir}/scores")
+    _report_quality(overall_shares(scores, list(alerts)), output_dir)
+
+    starts = F.sort_array(F.collect_list(slot_start("minute", MINUTE)))
+    listed = scores.join(alerts["learned"].groupBy("content_id").agg(starts.alias("starts")), "content_id", "left")
+    return listed.withColumn("learned_minutes", F.coalesce("starts", F.array())).drop("starts")
+
+
+def _report_quality(few_rows: DataFrame, output_dir: str) -> None:
+    for row in save(few_rows, f"{output_dir}/quality").collect():
+        logger.info("Held-out quality: %s", row.asDict())

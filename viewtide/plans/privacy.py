@@ -8,18 +8,21 @@ from viewtide.operators.personal_data import serve_history
 from viewtide.plans.shared_sql import ARCHIVED_EVENTS, utc
 from viewtide.session import fresh_folder
 from viewtide.sources.datasets import load
+from viewtide.sources.schemas import BUDGET_REQUESTS
 from viewtide.sources.stores import audit_table
-from viewtide.streaming.budget import PrivacyBudgetJob
+from viewtide.streaming.budget import PrivacyBudgetJob, ReorderingBudgetJob
 from viewtide.streaming.replay import replay
 
 
-def _decisions_sql(costs: str = "[100000]", balances: str = "SELECT '', 0, 0 WHERE false") -> str:
+def _decisions_sql(
+    costs: str = "[100000]", balances: str = "SELECT '', 0, 0 WHERE false", requests: str = "budget_requests"
+) -> str:
     """Walks through each user's requests one at a time. Amounts are millionths, and times microseconds."""
     return f"""
 numbered AS MATERIALIZED (
     SELECT *, epoch_us(query_time) AS at_us,
            row_number() OVER (PARTITION BY user_token ORDER BY query_time, request_id) AS step
-    FROM (SELECT DISTINCT * FROM budget_requests WHERE user_token IS NOT NULL)
+    FROM (SELECT DISTINCT * FROM {requests} WHERE user_token IS NOT NULL)
 ),
 walk AS (
     SELECT user_token, cost, 0::BIGINT AS step, false AS granted, balance::BIGINT AS balance,
@@ -140,3 +143,33 @@ FROM unnest([50000, 100000, 200000]) AS costs(cost)
 CROSS JOIN unnest(['sliding', 'calendar']) AS renewals(renewal)
 LEFT JOIN outcomes USING (cost, renewal) GROUP BY ALL
 """
+
+
+def stream_budget_out_of_order(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The outcome of every row of a request log that is up to five seconds out of order."""
+    folder = fresh_folder(spark, "reordered-budget", output_dir)
+    job = replay(
+        ReorderingBudgetJob,
+        load(spark, data_dir, "request_feed"),
+        order_by="logged_at",
+        audit_path=f"{folder}/audit",
+        balances_path=f"{folder}/balances",
+        set_aside_path=f"{folder}/set_aside",
+    )
+    decided = job.audit.read().withColumn("outcome", F.when(F.col("granted"), "granted").otherwise("denied"))
+    set_aside = job.set_aside.read().withColumnRenamed("reason", "outcome")
+    outcomes = decided.unionByName(set_aside, allowMissingColumns=True)
+    return outcomes.select("log_position", *BUDGET_REQUESTS.names, "outcome", "remaining")
+
+
+STREAM_BUDGET_OUT_OF_ORDER_SQL = f"""
+WITH RECURSIVE timed AS (SELECT *, epoch_us(logged_at) - epoch_us(query_time) >= 5000000 AS is_late FROM request_feed),
+judged AS (
+    SELECT *, CASE WHEN user_token IS NULL THEN 'no_token' WHEN is_late THEN 'late'
+                   WHEN log_position > min(log_position) OVER same_request THEN 'repeat' END AS reason
+    FROM timed WINDOW same_request AS (PARTITION BY request_id, user_token, query_time, is_late)
+), {_decisions_sql(requests="(FROM judged WHERE reason IS NULL)")}
+SELECT log_position, request_id, user_token, {utc("query_time")} AS query_time, endpoint,
+       coalesce(reason, if(granted, 'granted', 'denied')) AS outcome, balance / 1000000 AS remaining
+FROM judged LEFT JOIN (SELECT log_position, granted, balance FROM decisions) USING (log_position)
+"""
