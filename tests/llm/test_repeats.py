@@ -23,7 +23,7 @@ def jaccard(text, other):
 
 @pytest.mark.parametrize(
     "repeats",
-    [Repeats(14, anchor_bytes=9, merge_bytes=9000), Repeats(20, anchor_bytes=8, most_per_anchor=5)],
+    [Repeats(14, anchor_bytes=9, merge_bytes=9000), Repeats(15, anchor_bytes=8, most_per_anchor=5)],
 )
 def test_dense_repeats_are_removed_exactly_however_the_work_is_spread(spark, repeats):
     chance = random.Random(repeats.window_bytes)
@@ -72,7 +72,7 @@ def test_an_exact_passage_is_found_inside_a_region_that_is_not_similar_as_a_whol
 
 def test_passages_at_the_very_threshold_are_recalled_and_all_reports_are_true(spark):
     passages = [prose(f"passage {number}", 50) for number in range(200)]
-    sources = [f"{prose(number, 40)} {passage} {prose(-number - 1, 40)}" for number, passage in enumerate(passages)]
+    sources = [f"{prose(number, 40)} {passage} {prose(number + 999, 40)}" for number, passage in enumerate(passages)]
     near = [f"{prose(f'near {n}', 30)} {with_word(text, 5 + n % 40, 'changed')}" for n, text in enumerate(passages)]
     far = [with_word(with_word(with_word(text, 2, "x"), 25, "y"), 47, "z") for text in passages]
     texts = [text.encode() for text in sources + near + far]
@@ -88,7 +88,7 @@ def test_passages_at_the_very_threshold_are_recalled_and_all_reports_are_true(sp
 
 def test_a_passage_in_every_document_stays_only_in_the_first(spark):
     shared = prose("shared", 50)
-    texts = [(500 - number, f"{prose(number, 20)} {shared} {prose(-number - 1, 20)}") for number in range(500)]
+    texts = [(500 - number, f"{prose(number, 20)} {shared} {prose(number + 999, 20)}") for number in range(500)]
     found = by_id(remove_repeated_passages(documents(spark, texts).repartition(4)))
     assert {doc_id: row["text"] for doc_id, row in found.items()} == {
         doc_id: text if doc_id == 1 else text.replace(shared, "") for doc_id, text in texts

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import viewtide
-from viewtide.session import fresh_folder
+from viewtide.session import fresh_folder, shared_folder
 from viewtide.sources.folders import Folder
 
 # The arrays that are made from this much text stay within the processor's cache.
@@ -30,7 +30,8 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for source in root.rglob("*.py"):
             archive.write(source, source.relative_to(root.parent))
-    folder = Folder(spark, fresh_folder(spark, "library"))
+    # Outside any working area, since executors that join later must still find it.
+    folder = Folder(spark, fresh_folder(spark, "viewtide-library", shared_folder(spark)))
     folder.publish_file(_ARCHIVE, content.getvalue())
     spark.sparkContext.addPyFile(f"{folder.path}/{_ARCHIVE}")
 
