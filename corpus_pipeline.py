@@ -3,6 +3,8 @@
 Each stage takes the session, the documents that the one before it kept, and the data folder.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtide.llm.corpus import read_table
@@ -11,7 +13,7 @@ from viewtide.llm.queries import sequence_layout
 from viewtide.llm.repetition import drop_repetitive
 from viewtide.llm.secret_scan import redact_secrets
 from viewtide.llm.simhash import SimHash, drop_near_duplicates
-from viewtide.session import materialize
+from viewtide.session import result_of
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +51,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` of a data folder. Each result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the ``documents`` of a data folder.
+
+    Each result is written as Parquet to the shared folder and read again, so a lost executor costs only part of one
+    stage. All but the last are removed at the end, since they hold text that was meant to go.
+    """
+
+    def through_all_stages() -> DataFrame:
+        docs = read_table(spark, sf_dir, "documents")
+        for _, stage in STAGES:
+            docs = result_of(spark, partial(stage, spark, docs, sf_dir))
+        return docs
+
+    return result_of(spark, through_all_stages)
