@@ -86,9 +86,17 @@ def test_passages_at_the_very_threshold_are_recalled_and_all_reports_are_true(sp
             assert match["similarity"] == jaccard(texts[doc_id][match["start"] : match["end"]], source) >= 0.8
 
 
+def test_an_earlier_fragment_does_not_hide_an_exact_repeat(spark):
+    passages = [prose(f"passage {number}", 50) for number in range(20)]
+    fragments = [f"{passage.rpartition(' ')[0]} {prose(number, 30)}" for number, passage in enumerate(passages)]
+    repeats = [f"é {passage.replace('g', 'G')} é" for passage in passages]
+    found = by_id(remove_repeated_passages(documents(spark, fragments + passages + repeats)))
+    assert [row["text"] for _, row in sorted(found.items())] == fragments + passages + ["é  é"] * 20
+
+
 def test_a_passage_in_every_document_stays_only_in_the_first(spark):
     shared = prose("shared", 50)
-    texts = [(500 - number, f"{prose(number, 20)} {shared} {prose(number + 999, 20)}") for number in range(500)]
+    texts = [(500 - n, f"{prose(n, 20)} {n} {shared} {n} {prose(n + 999, 20)}") for n in range(500)]
     found = by_id(remove_repeated_passages(documents(spark, texts).repartition(4)))
     assert {doc_id: row["text"] for doc_id, row in found.items()} == {
         doc_id: text if doc_id == 1 else text.replace(shared, "") for doc_id, text in texts

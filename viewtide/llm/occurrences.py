@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.llm.arrays import mix, occurs_again, run_starts
+from viewtide.llm.arrays import Texts, mix, occurs_again, run_starts
 from viewtide.llm.tasks import map_slices, slices
 from viewtide.session import shuffle_partitions
 
@@ -70,11 +70,15 @@ class Matcher(ABC):
         blocks = map_slices(texts, deal, "bucket long, block binary", block_bytes)
         return blocks.groupBy("bucket").applyInArrow(settle, self.schema)
 
-    def new_occurrences(self, batch: pa.RecordBatch, rows: np.ndarray, **columns: np.ndarray) -> np.ndarray:
-        """Occurrences in the given ``rows`` of a batch."""
-        occurrences = np.zeros(len(rows), self.fields)
+    def new_occurrences(
+        self, batch: pa.RecordBatch, texts: Texts, starts: np.ndarray, ends: np.ndarray, **columns: np.ndarray
+    ) -> np.ndarray:
+        """Occurrences of spans in a batch's ``texts``. A text that is part of a document comes with its ``offset``."""
+        rows = np.searchsorted(texts.ends, starts)
+        origins = (texts.starts - (batch["offset"].to_numpy() if "offset" in batch.column_names else 0))[rows]
         identity = {name: batch[name].to_numpy()[rows] for name in ("doc_id", "version")}
-        for name, values in (identity | columns).items():
+        occurrences = np.zeros(len(rows), self.fields)
+        for name, values in (identity | {"start": starts - origins, "end": ends - origins} | columns).items():
             occurrences[name] = values
         return occurrences
 

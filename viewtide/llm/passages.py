@@ -1,6 +1,6 @@
 """Removing passages that nearly repeat one in an earlier document, found through compact windows."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from viewtide.llm.arrays import Texts, Words, mix, run_starts, run_totals
-from viewtide.llm.compact_windows import compact_windows, signature_runs
+from viewtide.llm.compact_windows import SignatureRuns, compact_windows, signature_runs
 from viewtide.llm.corpus import IDENTITY, attach, identified, utf8
 from viewtide.llm.occurrences import PLACE, Matcher, text_bytes
 from viewtide.llm.removal import remove_ranges
@@ -28,6 +28,7 @@ _PASSAGE = pa.schema(
         "version": pa.int32(),
         **dict.fromkeys(["start", "end", "source_doc_id", "source_start", "source_end"], pa.int64()),
         "similarity": pa.float64(),
+        "unmatched": pa.binary(),
     }
 )
 
@@ -57,6 +58,8 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
     A passage has a ``start`` and an ``end`` in UTF-8 bytes, the ``source_doc_id``, ``source_start`` and ``source_end``
     of what it repeats, and their exact ``similarity``. Each subsequence is verified against the earliest one with
     its signature, so a passage in a million documents costs a million comparisons, and its first occurrence stays.
+    Those that fail are then compared with each other word for word, so that an earlier fragment or garbled copy
+    of a passage can't hide its exact repeats.
 
     Words are runs of anything but ASCII white space, with A-Z lower-cased, and texts of any length are read whole.
     A null text comes back empty. Every row gets a result. Rows that are equal in id and text count as one document;
@@ -69,8 +72,9 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
     matches = materialize(_Signatures(passages).match(ordered, text_bytes(ordered) / _USUAL_WORD_BYTES * runs_per_word))
 
     candidates = _with_texts(_regions(_with_sources(matches)), texts)
-    verified = map_slices(candidates, partial(_verify, passages=passages), from_arrow_schema(_PASSAGE))
-    return remove_ranges(texts, verified).select(
+    verdicts = materialize(map_slices(candidates, partial(_verify, passages=passages), from_arrow_schema(_PASSAGE)))
+    verified = verdicts.where(F.col("similarity").isNotNull()).drop("unmatched")
+    return remove_ranges(texts, verified.union(_exact_repeats(verdicts, passages).select(verified.columns))).select(
         "doc_id", F.col("kept").cast("string").alias("text"), "n_bytes", "removed", F.col("ranges").alias("passages")
     )
 
@@ -116,20 +120,21 @@ class _Signatures(Matcher):
         self.passages = passages
 
     def extract(self, batch: pa.RecordBatch) -> np.ndarray:
-        length, width = self.passages.shingle_words, self.passages.min_shingles
         words = Words(Texts([text.lower() for text in batch["text"].to_pylist()]))
+        first, stop, signature = self.runs(words)
+        ends = words.ends[stop + self.passages.min_words - 2]
+        return self.new_occurrences(batch, words.texts, words.starts[first], ends, key=signature)
+
+    def runs(self, words: Words) -> SignatureRuns:
+        length, width = self.passages.shingle_words, self.passages.min_shingles
         shingles = mix(words.gram_hashes(np.arange(len(words) - length + 1), length))
         starts, ends = words.bounds[:-1], words.bounds[1:] - length + 1
         multipliers = mix(np.arange(self.passages.bands * self.passages.band_hashes, dtype=np.uint64) + 1) | 1
-        runs = [
+        by_band = [
             signature_runs([compact_windows(shingles * multiplier, starts, ends, width) for multiplier in band], width)
             for band in multipliers.reshape(self.passages.bands, -1)
         ]
-        first, stop, signature = map(np.concatenate, zip(*runs))
-        rows = words.owners[first]
-        origins = words.texts.starts[rows]
-        end = words.ends[stop + self.passages.min_words - 2]
-        return self.new_occurrences(batch, rows, key=signature, start=words.starts[first] - origins, end=end - origins)
+        return SignatureRuns(*map(np.concatenate, zip(*by_band)))
 
     def thin(self, occurrences: np.ndarray, limit: int) -> None:
         earliest = run_starts(occurrences["key"])
@@ -146,6 +151,22 @@ class _Signatures(Matcher):
         ).filter(crowded | ~earliest)
 
 
+class _Wordings(_Signatures):
+    """The same for a signature that only equal subsequences share."""
+
+    def runs(self, words: Words) -> SignatureRuns:
+        first = words.gram_starts(self.passages.min_words)
+        return SignatureRuns(first, first + 1, mix(words.gram_hashes(first, self.passages.min_words)))
+
+
+def _exact_repeats(verdicts: DataFrame, passages: Passages) -> DataFrame:
+    """The passages that the unmatched parts of candidates share word for word."""
+    unmatched = verdicts.select(*IDENTITY, F.col("start").alias("offset"), F.col("unmatched").alias("text")).dropna()
+    matches = materialize(_Wordings(passages).match(unmatched, text_bytes(unmatched) / _USUAL_WORD_BYTES))
+    paired = _with_sources(matches).withColumn("shift", F.col("start") - F.col("source_start"))
+    return _regions(paired, [*_PAIR, "shift"]).withColumn("similarity", F.lit(1.0))
+
+
 def _with_sources(matches: DataFrame) -> DataFrame:
     """Each run beside the earliest run of its signature, if that lies in another document."""
     crowded = matches.where(F.col("signature").isNotNull()).select("signature", *PLACE)
@@ -155,14 +176,14 @@ def _with_sources(matches: DataFrame) -> DataFrame:
     return paired.where("doc_id != source_doc_id OR version != source_version")
 
 
-def _regions(paired: DataFrame) -> DataFrame:
+def _regions(paired: DataFrame, keys: Sequence[str] = _PAIR) -> DataFrame:
     """Merge the overlapping runs that a document shares with one source."""
-    in_order = Window.partitionBy(*_PAIR).orderBy("start", "end")
+    in_order = Window.partitionBy(*keys).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = paired.withColumn("opens", F.col("start") > reached)
     numbered = marked.withColumn("region", F.count_if("opens").over(in_order))
     bounds = {"start": F.min, "end": F.max, "source_start": F.min, "source_end": F.max}
-    return numbered.groupBy(*_PAIR, "region").agg(*(bound(name).alias(name) for name, bound in bounds.items()))
+    return numbered.groupBy(*keys, "region").agg(*(bound(name).alias(name) for name, bound in bounds.items()))
 
 
 def _with_texts(regions: DataFrame, texts: DataFrame) -> DataFrame:
@@ -178,25 +199,32 @@ def _with_texts(regions: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _verify(batch: pa.RecordBatch, passages: Passages) -> pa.RecordBatch:
-    found = []
-    for region in batch.to_pylist():
-        text, source = region["own_text"].lower(), region["text"].lower()
-        matched = list(similar_passages(text.split(), source.split(), passages))
-        own_words, source_words = (Words(Texts([content] if matched else [])) for content in (text, source))
-        found += [
-            {
-                "doc_id": region["own_doc_id"],
-                "version": region["own_version"],
-                "start": region["start"] + own_words.starts[own[0]],
-                "end": region["start"] + own_words.ends[own[-1]],
-                "source_doc_id": region["doc_id"],
-                "source_start": region["source_start"] + source_words.starts[other[0]],
-                "source_end": region["source_start"] + source_words.ends[other[-1]],
-                "similarity": similarity,
-            }
-            for own, other, similarity in matched
-        ]
-    return pa.RecordBatch.from_pylist(found, _PASSAGE)
+    verdicts = [verdict for region in batch.to_pylist() for verdict in _verdicts(region, passages)]
+    return pa.RecordBatch.from_pylist(verdicts, _PASSAGE)
+
+
+def _verdicts(region: dict, passages: Passages) -> Iterator[dict]:
+    """The passages of a region that match its source, and the parts between them that could hold another."""
+    texts = [region["own_text"].lower(), region["text"].lower()]
+    words = Words(Texts(texts))
+    word_count, source_origin = words.counts[0], region["source_start"] - words.texts.starts[1]
+
+    def placed(own: range) -> dict:
+        start, end = region["start"] + words.starts[own[0]], region["start"] + words.ends[own[-1]]
+        return {"doc_id": region["own_doc_id"], "version": region["own_version"], "start": start, "end": end}
+
+    matched = sorted(similar_passages(*map(bytes.split, texts), passages), key=lambda match: match[0].start)
+    for own, other, similarity in matched:
+        yield placed(own) | {
+            "source_doc_id": region["doc_id"],
+            "source_start": source_origin + words.starts[word_count + other[0]],
+            "source_end": source_origin + words.ends[word_count + other[-1]],
+            "similarity": similarity,
+        }
+    edges = [0, *(edge for own, *_ in matched for edge in (own.start, own.stop)), word_count]
+    for part in map(range, edges[0::2], edges[1::2]):
+        if len(part) >= passages.min_words:
+            yield placed(part) | {"unmatched": texts[0][words.starts[part[0]] : words.ends[part[-1]]]}
 
 
 def _aligned(own: list[tuple], other: list[tuple]) -> Iterator[tuple[int, int]]:

@@ -96,16 +96,8 @@ class _Stretches(Matcher):
         anchors = window_minima(mix(texts.octets.copy()), self.window_bytes - self.anchor_bytes + 1)[windows]
         opens = run_starts(anchors)
         starts, ends, anchors = windows[opens], windows[np.roll(opens, -1)] + self.window_bytes, anchors[opens]
-        rows = np.searchsorted(texts.ends, starts)
-        origins = texts.starts - (batch["offset"].to_numpy() if "offset" in batch.column_names else 0)
-        return self.new_occurrences(
-            batch,
-            rows,
-            key=texts.hash_spans(anchors, anchors + self.anchor_bytes),
-            digest=texts.hash_spans(starts, ends, seed=1),
-            start=starts - origins[rows],
-            end=ends - origins[rows],
-        )
+        keys, digests = texts.hash_spans(anchors, anchors + self.anchor_bytes), texts.hash_spans(starts, ends, seed=1)
+        return self.new_occurrences(batch, texts, starts, ends, key=keys, digest=digests)
 
     def thin(self, occurrences: np.ndarray, limit: int) -> None:
         opens_anchor = run_starts(occurrences["key"])
