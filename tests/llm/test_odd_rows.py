@@ -14,7 +14,7 @@ from viewtide.llm.repetition import drop_repetitive, judge_repetition
 from viewtide.llm.rule_ensemble import score_quality
 from viewtide.llm.sanitisation import sanitise
 from viewtide.llm.secret_scan import find_secrets, redact_secrets
-from viewtide.llm.sharding import assign_shards
+from viewtide.llm.sharding import Sharding, assign_shards
 from viewtide.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from viewtide.llm.tokens import token_pieces, tokenizer_path
 
@@ -88,7 +88,7 @@ def test_quality_without_usable_labels_of_both_kinds(spark, docs):
 
 
 def test_sharding(docs):
-    sharded = assign_shards(docs.withColumn("shard", F.lit("old")), shard_count=2)
+    sharded = assign_shards(docs.withColumn("shard", F.lit("old")), Sharding(shard_count=2))
     assert rows(sharded, "doc_id", "shard") == in_row_order(0, 0, 0, 1, 0, 1, 1)
     assert rows(sharded, "shard", "slot") == [(0, 0), (0, 1), (0, 2), (0, 3), (1, 0), (1, 1), (1, 2)]
     assert_columns_untouched(sharded, docs)

@@ -20,7 +20,7 @@ from viewtide.llm.bins import Bins
 from viewtide.llm.configurations import optimal_configurations
 from viewtide.llm.packing import LinearGrouping, assemble, pack
 from viewtide.llm.search_tree import SearchTree
-from viewtide.llm.sharding import assign_shards, evenly_filled, write_shards
+from viewtide.llm.sharding import Sharding, assign_shards, evenly_filled, write_shards
 from viewtide.llm.tokens import Encoder, token_pieces, tokenizer_path
 
 FRAGMENTS = [*"aZ.,!?'s \n\t\x1c\x85 é́Σİ7<[😀", "<|endoftext|>", "<|EndOfText|>", "'ll", "word"]
@@ -98,19 +98,21 @@ def test_shards_of_a_fixed_capacity_are_as_best_fit_makes_them(spark, tmp_path):
     chance = random.Random(4)
     records = [(doc_id, chance.choice([None, *range(60)]), chance.randint(1, 90)) for doc_id in range(300)]
     docs = frame(spark, "doc_id long, site int, bytes int", records)
-    write_shards(assign_shards(docs, capacity=700, group=F.col("site"), size=F.col("bytes")), str(tmp_path / "out"))
+    sharding = Sharding(capacity=700, group=F.col("site"), size=F.col("bytes"))
+    write_shards(docs, sharding, str(tmp_path / "out"))
 
     shards = [pq.read_table(sorted(folder.glob("part-*"))).to_pydict() for folder in tmp_path.glob("out/shard=*")]
     site_sizes = [size for _, size in rows(docs.groupBy("site").sum("bytes"))]
     assert sorted(sum(shard["bytes"]) for shard in shards) == brute_force.best_fit_decreasing(site_sizes, 700)
     assert sum(len(set(shard["site"])) for shard in shards) == len(site_sizes)
-    assert all(shard["slot"] == list(range(len(shard["slot"]))) for shard in shards)
+    slots = dict(rows(assign_shards(docs, sharding), "doc_id", "slot"))
+    assert all([slots[doc_id] for doc_id in shard["doc_id"]] == list(range(len(shard["site"]))) for shard in shards)
 
 
 @pytest.mark.parametrize("limits", [{}, {"capacity": 0}, {"capacity": 9, "shard_count": 9}])
 def test_sharding_needs_exactly_one_limit(spark, limits):
     with pytest.raises(ValueError, match="either"):
-        assign_shards(documents(spark, []), **limits)
+        Sharding(**limits)
 
 
 @pytest.mark.parametrize(("name", "works_by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])

@@ -79,7 +79,10 @@ class Bins:
             first_bin += count
 
     def assign(self, items: DataFrame, size: str, rank: str) -> DataFrame:
-        """Give each item its ``bin`` and its ``offset`` there, from the columns with its size and its rank from 0."""
+        """Give each item its ``bin`` and its ``offset`` there, from the columns with its size and its rank from 0.
+
+        The plan is broadcast. Each size adds at most three runs of bins, so the distinct sizes bound it.
+        """
         schema = pa.schema([(name, pa.int64()) for name in Placement._fields])
         placements = pa.Table.from_pylist([placement._asdict() for placement in self.placements()], schema)
         plan = items.sparkSession.createDataFrame(placements)

@@ -17,7 +17,7 @@ from viewtide.llm.repetition import judge_repetition
 from viewtide.llm.rule_ensemble import score_quality
 from viewtide.llm.sanitisation import IDENTIFIERS, sanitise
 from viewtide.llm.secret_scan import BASE_RULES, find_secrets
-from viewtide.llm.sharding import assign_shards, record_size, same_text
+from viewtide.llm.sharding import Sharding, assign_shards, record_size, same_text
 from viewtide.llm.simhash import near_duplicate_groups
 from viewtide.llm.spans import Detector, described, of_kinds
 from viewtide.llm.tokens import token_pieces, tokenizer_path
@@ -49,7 +49,8 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     records = _documents(spark, data_dir).select(
         "doc_id", record_size().alias("size"), F.crc32(utf8()).alias("text_crc32"), same_text().alias("digest")
     )
-    return assign_shards(records, shard_count=SHARD_COUNT, group=F.col("digest"), size=F.col("size")).select(
+    sharding = Sharding(shard_count=SHARD_COUNT, group=F.col("digest"), size=F.col("size"))
+    return assign_shards(records, sharding).select(
         "doc_id",
         "size",
         "text_crc32",

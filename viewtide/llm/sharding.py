@@ -1,6 +1,7 @@
 """Sharding by best-fit-decreasing bin packing, in which a group of documents is never divided."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ RECORD_OVERHEAD = 8
 # Group sizes are planned with this many leading bits, rounded up. That wastes at most 0.013% of a shard, and
 # leaves fewer than 420,000 distinct sizes however many groups there are.
 _SIZE_BITS = 14
+_SLOT_KEYS = ["doc_id", "group"]
 
 
 def record_size() -> Column:
@@ -28,50 +30,71 @@ def same_text() -> Column:
     return F.unhex(F.sha2(utf8(), 256))
 
 
-def assign_shards(
-    docs: DataFrame,
-    *,
-    capacity: int | None = None,
-    shard_count: int | None = None,
-    group: Column | None = None,
-    size: Column | None = None,
-) -> DataFrame:
+@dataclass(frozen=True, kw_only=True, eq=False)
+class Sharding:
+    """Groups enter the shard with the least room that holds them, largest first.
+
+    With a ``capacity`` in bytes this keeps the shards few. With a ``shard_count`` instead, the capacity is lowered as
+    far as that many shards allow, which makes them nearly equal; some stay unused only if a few groups outweigh the
+    rest. A group above the capacity gets a shard of its own. By default, equal texts form a ``group`` and a row's
+    ``size`` is its :func:`record_size`. A null group is a group, and a size that is null or under 1 counts as 1.
+    """
+
+    capacity: int | None = None
+    shard_count: int | None = None
+    group: Column = field(default_factory=same_text)
+    size: Column = field(default_factory=record_size)
+
+    def __post_init__(self) -> None:
+        if [limit > 0 for limit in (self.capacity, self.shard_count) if limit is not None] != [True]:
+            raise ValueError("Give either a positive capacity or a positive shard count")
+
+    def plan(self, histogram: Mapping[int, int]) -> Bins:
+        if self.capacity:
+            return Bins(self.capacity).best_fit_decreasing(histogram)
+        return evenly_filled(histogram, self.shard_count)
+
+
+def assign_shards(docs: DataFrame, sharding: Sharding) -> DataFrame:
     """All rows and columns of ``docs``, with each row's ``shard`` and its ``slot`` there, both gapless from 0.
 
-    Groups enter the shard with the least room that holds them, largest first. With a ``capacity`` in bytes this
-    keeps the shards few. With a ``shard_count`` instead, the capacity is lowered as far as that many shards allow,
-    which makes them nearly equal; some stay unused only if a few groups outweigh the rest. A group above the
-    capacity gets a shard of its own. By default, equal texts form a ``group`` and a row's ``size`` is its
-    :func:`record_size`. A null group is a group, and a size that is null or under 1 counts as 1.
+    The rows pass through working tables, so give this only the columns that a manifest needs.
 
     Groups of equal size, and the rows of a shard, are ordered by a hash, so that a rerun gives the same result.
     Every row is placed, whatever its length, with or without an id, repeated or not. Input columns named
     ``shard`` or ``slot`` are replaced. An empty table gives no rows.
     """
-    if [limit > 0 for limit in (capacity, shard_count) if limit is not None] != [True]:
-        raise ValueError("Give either a positive capacity or a positive shard count")
-    rows = materialize(
-        docs.select(
-            "doc_id",
-            F.struct((same_text() if group is None else group).alias("key")).alias("group"),
-            F.greatest(record_size() if size is None else size, F.lit(1)).cast("long").alias("size"),
-            F.struct("*").alias("document"),
-        )
+    sharded = materialize(_with_shard(materialize(_measured(docs, sharding)), sharding))
+    document = F.col("document").withField("slot", F.col("slot"))
+    return numbered(sharded, "shard", _SLOT_KEYS, "slot").select(document.alias("document")).select("document.*")
+
+
+def write_shards(docs: DataFrame, sharding: Sharding, path: str) -> None:
+    """Write a folder ``shard=<n>`` under a new ``path`` for each shard of :func:`assign_shards`.
+
+    A large shard is written by many tasks. Its files, taken by name, hold its rows in the order of their slots.
+    """
+    sharded = _with_shard(_measured(docs, sharding), sharding)
+    in_slot_order = sharded.orderBy("shard", F.xxhash64(*_SLOT_KEYS), *_SLOT_KEYS)
+    rows = in_slot_order.select("shard", F.col("document").dropFields("shard").alias("document"))
+    rows.select("shard", "document.*").write.partitionBy("shard").parquet(path)
+
+
+def _measured(docs: DataFrame, sharding: Sharding) -> DataFrame:
+    return docs.select(
+        "doc_id",
+        F.struct(sharding.group.alias("key")).alias("group"),
+        F.greatest(sharding.size, F.lit(1)).cast("long").alias("size"),
+        F.struct("*").alias("document"),
     )
-    groups = materialize(rows.groupBy("group").agg(_rounded_up(F.sum("size")).alias("group_size")))
-    histogram = size_histogram(groups, "group_size")
-    shards = Bins(capacity).best_fit_decreasing(histogram) if capacity else evenly_filled(histogram, shard_count)
 
+
+def _with_shard(rows: DataFrame, sharding: Sharding) -> DataFrame:
+    groups = materialize(rows.groupBy("group").agg(_rounded_up(F.sum("size")).alias("group_size")))
+    shards = sharding.plan(size_histogram(groups, "group_size"))
     placed = shards.assign(numbered(groups, "group_size", ["group"], "rank"), "group_size", "rank")
     sharded = lookup(rows, placed.select("group", F.col("bin").cast("int").alias("shard")), ["group"], "inner")
-    slotted = numbered(materialize(sharded), "shard", ["doc_id", "group"], "slot")
-    document = F.col("document").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
-    return slotted.select(document.alias("document")).select("document.*")
-
-
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write a folder ``shard=<n>`` for each shard under a new ``path``. Its files, taken by name, are in slot order."""
-    sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
+    return sharded.withColumn("document", F.col("document").withField("shard", F.col("shard")))
 
 
 def evenly_filled(histogram: Mapping[int, int], shard_count: int) -> Bins:
