@@ -3,17 +3,20 @@
 Each stage takes the session, the documents that the one before it kept, and the data folder.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtide.llm.corpus import read_table
 from viewtide.llm.decontamination import drop_contaminated
-from viewtide.llm.queries import sequence_layout
+from viewtide.llm.packing import assemble, pack
+from viewtide.llm.queries import TOKENIZER, sequence_layout
 from viewtide.llm.repetition import drop_repetitive
 from viewtide.llm.secret_scan import redact_secrets
 from viewtide.llm.simhash import SimHash, drop_near_duplicates
-from viewtide.session import result_of
+from viewtide.llm.tokens import token_pieces, tokenizer_path
+from viewtide.session import create_session, result_of, working_area
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,16 +54,35 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` of a data folder.
+    """Apply the stages to the ``documents`` of a data folder."""
+    return _apply(STAGES, spark, sf_dir)
 
-    Each result is written as Parquet to the shared folder and read again, so a lost executor costs only part of one
-    stage. All but the last are removed at the end, since they hold text that was meant to go.
+
+def write_sequences(spark: SparkSession, sf_dir: str, path: str) -> None:
+    """As :func:`run`, but write the sequences' token ids to a new ``path`` instead of returning their layout."""
+    with working_area(spark):
+        pieces = token_pieces(_apply(STAGES[:-1], spark, sf_dir), tokenizer_path(TOKENIZER))
+        assemble(pack(pieces)).write.parquet(path)
+
+
+def _apply(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each result is written as Parquet and read again, so that a lost executor costs only part of one stage.
+
+    All but the last are removed at the end, since they hold text that was meant to go.
     """
 
-    def through_all_stages() -> DataFrame:
+    def one_after_another() -> DataFrame:
         docs = read_table(spark, sf_dir, "documents")
-        for _, stage in STAGES:
+        for _, stage in stages[:-1]:
             docs = result_of(spark, partial(stage, spark, docs, sf_dir))
-        return docs
+        return stages[-1][1](spark, docs, sf_dir)
+
+    return result_of(spark, one_after_another)
+
 
-    return result_of(spark, through_all_stages)
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("--data", required=True, help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    arguments = parser.parse_args()
+    write_sequences(create_session(), arguments.data, arguments.output)
