@@ -34,7 +34,7 @@ def planted_dir(spark, tmp_path_factory):
     return write_table(folder, "benchmark", "item_id long, text string", [(1, QUESTION)])
 
 
-def test_each_stage_s_decisions_take_effect(spark, planted_dir):
+def test_each_stage_s_decisions_take_effect(spark, planted_dir, tmp_path):
     docs = original = with_clashing_columns(read_table(spark, planted_dir, "documents"))
     dropped, present = {}, set(TEXTS)
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -53,7 +53,9 @@ def test_each_stage_s_decisions_take_effect(spark, planted_dir):
 
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, planted_dir)
     assert rows(packed.where("piece = 0"), "doc_id") == rows(docs, "doc_id")
-    assert rows(corpus_pipeline.run(spark, planted_dir)) == rows(packed)
+    corpus_pipeline.write_sequences(spark, planted_dir, str(tmp_path / "sequences"))
+    written = spark.read.parquet(str(tmp_path / "sequences")).selectExpr("sequence_id", "length(ids) / 4")
+    assert rows(written) == rows(packed.groupBy("sequence_id").sum("length"))
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, empty_corpus_dir):
