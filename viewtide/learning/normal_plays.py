@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 from viewtide.functions.columns import or_zero, rows_of, whole_quotient
 from viewtide.functions.times import DAY, HOUR, MINUTE, slot, slot_start
 from viewtide.operators.events import plays
-from viewtide.operators.ordered import earlier_rows
 from viewtide.session import materialize
 
 _MINUTES_PER_HOUR = HOUR // MINUTE
 _HOURS_PER_DAY = DAY // HOUR
 
-# A content's own daily rhythm outweighs that of the whole service from this many plays a day.
-_RHYTHM_PRIOR = 50
+# A content's own record of an hour outweighs the rhythm of the whole service once that predicts this many plays.
+_RHYTHM_PRIOR = 2
 
 
 class MinuteCounts(NamedTuple):
@@ -56,6 +55,8 @@ def learn_normal(past: MinuteCounts) -> DataFrame:
 
     A day counts only as far above the hour's median as chance could explain, so that rushes don't become
     the norm. The fewer plays a content has, the closer its rhythm is drawn to that of the whole service.
+    An hour is held only to the lowest level among it and its neighbours, since an audience that swells or ebbs
+    spends part of the hour well below its mean.
     """
 
     def times_until(hour: int) -> Column:
@@ -77,17 +78,27 @@ def learn_normal(past: MinuteCounts) -> DataFrame:
     rhythm = hours.groupBy("hour_of_day").agg(F.sum("usual").alias("total"))
     rhythm = rhythm.select("hour_of_day", (F.col("total") / hours.agg(F.sum("usual")).scalar()).alias("share"))
 
-    own_share = (or_zero("usual") + _RHYTHM_PRIOR * or_zero("share")) / (F.col("daily_plays") + _RHYTHM_PRIOR)
-    earlier_hours = earlier_rows(["content_id"], ["hour_of_day"])
+    by_rhythm = F.col("daily_plays") * or_zero("share")
+    level = by_rhythm * (or_zero("usual") * days + _RHYTHM_PRIOR) / (by_rhythm * days + _RHYTHM_PRIOR)
+    around_the_clock = Window.partitionBy("content_id").orderBy("hour_of_day")
+    whole_day = around_the_clock.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = F.coalesce(F.lag("level").over(around_the_clock), F.last("level").over(whole_day))
+    after = F.coalesce(F.lead("level").over(around_the_clock), F.first("level").over(whole_day))
     return (
         hours.groupBy("content_id")
         .agg(F.sum("usual").alias("daily_plays"))
         .withColumn("hour_of_day", F.explode(F.lit(list(range(_HOURS_PER_DAY)))))
         .join(hours, ["content_id", "hour_of_day"], "left")
         .join(F.broadcast(rhythm), "hour_of_day", "left")
-        .withColumn("hourly_plays", F.col("daily_plays") * own_share)
-        .withColumn("plays_before", or_zero(F.sum("hourly_plays").over(earlier_hours)))
-        .select("content_id", "daily_plays", "hour_of_day", "hourly_plays", "plays_before")
+        .withColumn("level", level)
+        .withColumn("hourly_plays", F.least(before, "level", after))
+        .select(
+            "content_id",
+            F.sum("hourly_plays").over(whole_day).alias("daily_plays"),
+            "hour_of_day",
+            "hourly_plays",
+            (F.sum("hourly_plays").over(around_the_clock) - F.col("hourly_plays")).alias("plays_before"),
+        )
     )
 
 
@@ -113,11 +124,17 @@ def judge_minutes(
     )
 
 
-def alerting_minutes(verdicts: DataFrame, since: int) -> DataFrame:
-    """Each content and ``minute``, from ``since`` on, that a drop among the verdicts covers."""
+def alerting_minutes(verdicts: DataFrame, normal: DataFrame, since: int) -> DataFrame:
+    """Each content and ``minute``, from ``since`` on, that a drop among the verdicts covers.
+
+    A silence that lasts into hours in which not even one play is normal stops alerting there.
+    """
     end = slot("window_end", MINUTE)
-    covered = F.sequence(F.greatest(end - F.col("minutes"), F.lit(since)), end - 1)
-    return verdicts.where(F.col("is_drop") & (end > since)).select("content_id", F.explode(covered).alias("minute"))
+    covered = F.explode(F.sequence(F.greatest(end - F.col("minutes"), F.lit(since)), end - 1))
+    minutes = verdicts.where(F.col("is_drop") & (end > since)).select("content_id", covered.alias("minute"))
+    minutes = minutes.select("*", _hour_of_day(whole_quotient(F.col("minute"), _MINUTES_PER_HOUR)))
+    watched = normal.where(F.col("hourly_plays") >= 1)
+    return minutes.join(watched, ["content_id", "hour_of_day"], "left_semi").drop("hour_of_day")
 
 
 def alarm_rate(verdicts: DataFrame, since: int) -> DataFrame:

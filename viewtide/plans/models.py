@@ -83,11 +83,12 @@ def drop_detector_comparison(spark: SparkSession, data_dir: str, output_dir: str
         minute = slot("window_end", MINUTE) - 1
         return materialize(found.where(minute >= judged.start).select("content_id", minute.alias("minute")))
 
-    verdicts = normal_plays.judge_minutes(tallied, normal_plays.learn_normal(tallied.before(judged.start)))
+    normal = materialize(normal_plays.learn_normal(tallied.before(judged.start)))
+    verdicts = normal_plays.judge_minutes(tallied, normal)
     alerts = {
         "fixed": minutes_of(find_drops(counts)),
         "outage": minutes_of(find_outages(counts, slot_start(F.lit(judged.stop).cast("long"), MINUTE))),
-        "learned": materialize(normal_plays.alerting_minutes(verdicts, judged.start)),
+        "learned": materialize(normal_plays.alerting_minutes(verdicts, normal, judged.start)),
     }
     contents, outages = counts.select("content_id").distinct(), load(spark, data_dir, "known_outages")
     scores = save(score_alerts(contents, alerts, outages, judged), f"{output_dir}/scores")
