@@ -87,9 +87,11 @@ def hamming_links(points: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     """
     spark = points.sparkSession
     ship_library(spark)
-    shard_count = max(math.ceil(points.count() / simhash.shard_size), spark.sparkContext.defaultParallelism)
+    count = max(points.count(), 1)
+    shard_count = max(math.ceil(count / simhash.shard_size), spark.sparkContext.defaultParallelism)
     sample_size = min(shard_count * _SAMPLE_PER_SHARD, simhash.max_sample)
-    sample = _unsigned(points.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(sample_size).toArrow())
+    drawn = points.select("fingerprint").where(F.pmod(F.xxhash64("fingerprint"), count) < sample_size)
+    sample = _unsigned(drawn.limit(sample_size).toArrow())
     trees = spark.sparkContext.broadcast([VantageTree(sample, _SAMPLE_PER_SHARD, half) for half in _HALVES])
 
     def send_to_shards(batches):
