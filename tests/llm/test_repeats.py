@@ -23,7 +23,7 @@ def jaccard(text, other):
 
 @pytest.mark.parametrize(
     "repeats",
-    [Repeats(14, anchor_bytes=9, merge_bytes=9000), Repeats(15, anchor_bytes=8, most_per_anchor=5)],
+    [Repeats(14, anchor_bytes=9, merge_bytes=9000, part_bytes=30), Repeats(15, anchor_bytes=8, most_per_anchor=5)],
 )
 def test_dense_repeats_are_removed_exactly_however_the_work_is_spread(spark, repeats):
     chance = random.Random(repeats.window_bytes)

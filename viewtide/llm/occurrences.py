@@ -125,7 +125,8 @@ class Matcher(ABC):
         """The sorted places of the occurrences that aren't loose, and share their key here or elsewhere."""
         places = np.flatnonzero(~occurrences["loose"])
         places = places[occurs_again(occurrences["key"][places]) | occurrences["crowded"][places]]
-        return places[np.lexsort([occurrences[name][places] for name in reversed(self.order)])]
+        crowded_first = ~occurrences["crowded"][places]
+        return places[np.lexsort([crowded_first, *(occurrences[name][places] for name in reversed(self.order))])]
 
     def _joined(self, parts: list[np.ndarray]) -> np.ndarray:
         # As plain bytes, since numpy would copy records field by field.

@@ -29,7 +29,7 @@ class Repeats:
 
     A window is filed under an anchor: its substring of ``anchor_bytes`` (8 at least) that hashes lowest. One merge
     takes about ``merge_bytes`` of text from ``shard_count`` shards, and at most ``most_per_anchor`` stretches of it
-    for any one anchor.
+    for any one anchor. A long text is searched for anchors ``part_bytes`` at a time.
     """
 
     window_bytes: int = 100
@@ -37,6 +37,7 @@ class Repeats:
     shard_count: int = 4
     merge_bytes: int = 1 << 17
     most_per_anchor: int = 4096
+    part_bytes: int = 1 << 19
 
     def __post_init__(self) -> None:
         if not 8 <= self.anchor_bytes <= self.window_bytes:
@@ -62,7 +63,8 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     texts = identified(docs, utf8())
     ordered = texts.where(F.col("doc_id").isNotNull())
     anchor_density = 2 / (repeats.window_bytes - repeats.anchor_bytes + 2)
-    stretches = materialize(_Stretches(repeats, repeats.anchor_bytes).match(ordered, text_bytes(ordered) * anchor_density))
+    expected = text_bytes(ordered) * anchor_density
+    stretches = materialize(_Stretches(repeats, repeats.anchor_bytes).match(_in_parts(ordered, repeats), expected))
     volumes = dict(stretches.groupBy("standing").agg(F.sum(F.col("end") - F.col("start"))).collect())
 
     def of_standing(rows: DataFrame, standing: int) -> DataFrame:
@@ -79,6 +81,13 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     return remove_ranges(texts, copies.union(partly_repeated)).drop("ranges")
 
 
+def _in_parts(texts: DataFrame, repeats: Repeats) -> DataFrame:
+    """The texts in overlapping parts, each with its ``offset``, such that every window lies in exactly one."""
+    offsets = F.sequence(F.lit(0), F.length("text"), F.lit(repeats.part_bytes))
+    part = F.col("text").substr(F.col("offset") + 1, F.lit(repeats.part_bytes + repeats.window_bytes - 1))
+    return texts.withColumn("offset", F.explode_outer(offsets)).withColumn("text", part)
+
+
 class _Stretches(Matcher):
     """Finds the stretches that share their anchor, and tells the ``standing`` of each among them."""
 
