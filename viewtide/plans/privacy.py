@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from viewtide.operators import budget
 from viewtide.operators.personal_data import serve_history
 from viewtide.plans.shared_sql import ARCHIVED_EVENTS, utc
-from viewtide.session import fresh_folder
+from viewtide.session import fresh_folder, working_area
 from viewtide.sources.datasets import load
 from viewtide.sources.schemas import BUDGET_REQUESTS
 from viewtide.sources.stores import audit_table
@@ -51,7 +51,8 @@ FROM decisions
 def budget_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the audit table by deciding the whole request log against fresh budgets."""
     table = audit_table(spark, f"{output_dir or fresh_folder(spark, 'ledger')}/audit")
-    table.replace(budget.ledger(load(spark, data_dir, "budget_requests")))
+    with working_area(spark):
+        table.replace(budget.ledger(load(spark, data_dir, "budget_requests")))
     return table.read()
 
 

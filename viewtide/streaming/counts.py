@@ -118,13 +118,15 @@ class LateCorrectionJob(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return plays(event_stream(stream)).select("content_id", "event_time", "received_at")
 
-    def write(self, batch: DataFrame, write_id: str) -> None:
-        changes = batch.groupBy("content_id", window_end("event_time", MINUTE).alias("window_end")).agg(
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return batch.groupBy("content_id", window_end("event_time", MINUTE).alias("window_end")).agg(
             F.count_if(~is_late(self.lateness)).alias("first_count"),
             F.count("*").alias("play_count"),
             F.max("received_at").alias("last_received_at"),
         )
-        self.history.write(changes, write_id)
+
+    def write(self, batch: DataFrame, write_id: str) -> None:
+        self.history.write(batch, write_id)
 
 
 @dataclass(kw_only=True)

@@ -46,8 +46,11 @@ class LatencySloJob(StreamJob):
         minute_end = window_end("measured_at", MINUTE).alias("window_end")
         return usable_samples(stream).select("endpoint", minute_end, "latency_s")
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return tally(batch, _KEYS)
+
     def write(self, batch: DataFrame, write_id: str) -> None:
-        self.tallies.write(tally(batch, _KEYS), write_id)
+        self.tallies.write(batch, write_id)
         recent = self.tallies.read().where(F.col("window_end") >= batch.agg(F.min("window_end")).scalar())
         with cached(lookup(recent, batch.select(*_KEYS).distinct(), _KEYS, "left_semi")) as touched:
             self.verdicts.write(p99_verdicts(touched, _KEYS, self.target_s), write_id)
