@@ -10,7 +10,7 @@ from viewtide.functions.times import DAY, MINUTE, slot, slot_start
 from viewtide.learning import forecast, intents, normal_plays, recommendations, segments
 from viewtide.operators.detector_scores import overall_shares, score_alerts
 from viewtide.operators.drops import find_drops, find_outages
-from viewtide.session import fresh_folder, materialize
+from viewtide.session import fresh_folder, materialize, working_area
 from viewtide.sources.datasets import load
 from viewtide.sources.tables import save
 
