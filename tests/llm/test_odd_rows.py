@@ -18,9 +18,9 @@ from viewtide.llm.sharding import Sharding, assign_shards
 from viewtide.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from viewtide.llm.tokens import token_pieces, tokenizer_path
 
-# The address and the password are made up for the tests.
+# The name, the address and the password are made up for the tests.
 COPIED = prose("copied", 60)
-PRIVATE = f"{prose('private', 60)} ann@mail.example password=hunter22"
+PRIVATE = f"{prose('private', 60)} {'-' * 99} Zqarn ann@mail.example {'~' * 99} password=hunter22"
 ROWS = [(1, COPIED), (1, COPIED), (2, COPIED), (2, PRIVATE), (None, COPIED), (None, None), (3, "")]
 
 
@@ -72,7 +72,7 @@ def test_secrets(docs):
 
 
 def test_sanitisation(docs):
-    hidden = PRIVATE.replace("ann@mail.example", "[EMAIL]")
+    hidden = PRIVATE.replace("Zqarn ann@mail.example", "[REMOVED] [EMAIL]")
     assert rows(sanitise(docs), "doc_id", "text") == in_row_order(COPIED, COPIED, COPIED, hidden, COPIED, None, "")
 
 

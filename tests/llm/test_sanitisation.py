@@ -18,7 +18,7 @@ ORDINARY = [f"Someone writes from 941{number} as one says and has with" for numb
 def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     in_one_text = ["Wyxblom is at 10.0.0.7"] * 3
     elsewhere = ["Nobody here, but 94110"]
-    found = by_id(sanitise(documents(spark, ABOUT_ANN + in_one_text + elsewhere + ORDINARY)))
+    found = by_id(sanitise(documents(spark, ABOUT_ANN + in_one_text + elsewhere + ORDINARY), Disclosure(min_texts=2)))
     assert [found[doc_id]["text"] for doc_id in sorted(found)] == [
         f"[REMOVED] writes from 941* as [EMAIL] with [REMOVED]. {FAR}Ask [REMOVED] in Quillhaven",
         f"😀 [EMAIL], says [REMOVED] from 941*, has [REMOVED] lupus {FAR}Quillhaven",
@@ -34,6 +34,13 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     ]
 
 
+def test_by_default_one_text_is_evidence_enough_and_only_near_terms_count(spark):
+    texts = [f"Wyxblom writes from 94119 with 10.0.0.7 {'and ' * 24}one Quillhaven", "Wyxblom says"]
+    found = by_id(sanitise(documents(spark, texts + ORDINARY)))
+    assert found[0]["text"] == f"[REMOVED] writes from 941* with [IP] {'and ' * 24}one Quillhaven"
+    assert found[1] == {"text": "Wyxblom says", "spans": []}
+
+
 def test_at_the_least_strictness_a_term_that_occurs_elsewhere_is_safe(spark):
     found = by_id(sanitise(documents(spark, [*ABOUT_ANN, "94110", *ORDINARY]), Disclosure(strictness=1)))
     assert found[1]["text"].startswith("😀 [EMAIL], says [REMOVED] from 94110,")

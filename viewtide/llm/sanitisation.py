@@ -3,14 +3,14 @@
 This follows the C-sanitized model of Sánchez and Batet (2016), with probabilities taken from the corpus itself.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.llm.corpus import version, whole_text
-from viewtide.llm.spans import Detector, cutting, in_order, let, placeholder, replaced, span, without_values
+from viewtide.llm.spans import Detector, cutting, holding, in_order, let, placeholder, replaced, span, without_values
 from viewtide.operators.joins import lookup
 from viewtide.session import materialize
 
@@ -55,15 +55,15 @@ class Disclosure:
     An entity ``c`` carries the information ``IC = -log p(c)``, of which a term ``t`` reveals
     ``PMI = log(p(c, t) / (p(c) p(t)))``. Probabilities are shares of all documents, and ``p(c, t)`` counts those in
     which the term stands within ``reach`` characters of the entity. The term is risky if ``PMI >= IC / strictness``:
-    at a strictness of 1 only if it never occurs elsewhere. Since any rare word would pass that test on the strength
-    of a single text, the two must meet in ``min_texts`` different texts.
+    at a strictness of 1 only if it never occurs elsewhere. A rare surname beside a phone number is thus risky on
+    the strength of a single text. Raise ``min_texts`` to demand that the two meet in several different ones.
 
     A term is generalised to its first ``prefix_chars`` characters, as ``94110`` is to ``941*``.
     """
 
     strictness: float = 1.25
     reach: int = 100
-    min_texts: int = 2
+    min_texts: int = 1
     prefix_chars: int = 3
 
     def generalised(self, term: Column) -> Column:
@@ -86,17 +86,17 @@ def sanitise(
     scanned = docs.select("doc_id", "text", mentions.alias("spans"))
     personal = materialize(scanned.where("size(spans) > 0").withColumn("row", F.monotonically_increasing_id()))
 
-    meetings = _meetings(personal, disclosure)
+    meetings = materialize(_meetings(personal, disclosure))
     risky = _disclosures(docs, personal, meetings, disclosure).where("risky").select("entity", "term")
-    exposed = materialize(lookup(meetings, risky, ["entity", "term"], "left_semi").select("row", "term").distinct())
-    term_spans = _term_spans(personal, exposed, disclosure, rank=len(detectors))
+    exposed = lookup(meetings, risky, ["entity", "term"], "left_semi")
+    exposed = materialize(exposed.groupBy("row").agg(F.collect_set("term").alias("exposed")))
 
     def replacement(found: Column) -> Column:
         general_form = disclosure.generalised(found["value"])
         return F.when(found["kind"] == GENERALISED, general_form).otherwise(placeholder(found))
 
-    spans = in_order([F.col("spans"), F.coalesce("term_spans", F.array())])
-    changed = personal.join(term_spans, "row", "left").select("doc_id", "text", spans.alias("spans"))
+    spans = in_order([F.col("spans"), _term_spans(F.col("exposed"), disclosure, rank=len(detectors))])
+    changed = personal.join(exposed, "row", "left").select("doc_id", "text", spans.alias("spans"))
     text = replaced(F.col("text"), F.col("spans"), replacement)
     untouched = scanned.where("size(spans) = 0").select("doc_id", "text", F.array())
     return changed.select("doc_id", text.alias("text"), without_values("spans").alias("spans")).union(untouched)
@@ -116,7 +116,7 @@ def _terms(text: Column, disclosure: Disclosure) -> Column:
 def _meetings(personal: DataFrame, disclosure: Disclosure) -> DataFrame:
     """Each ``term`` that stands near an ``entity`` in a ``row``. The reach bounds their number for each mention."""
 
-    def surroundings(cut):
+    def surroundings(cut: Callable[[Column, Column], Column]) -> Column:
         def around(mention: Column) -> Column:
             # One character more is taken on each side, and goes again with any term that it belongs to.
             before = cut(F.greatest(mention["start"] - disclosure.reach, F.lit(0)), mention["start"] + 1)
@@ -151,17 +151,17 @@ def _disclosures(docs: DataFrame, personal: DataFrame, meetings: DataFrame, disc
     return counted.withColumn("risky", (revealed > 0) & (revealed >= information / disclosure.strictness))
 
 
-def _term_spans(personal: DataFrame, exposed: DataFrame, disclosure: Disclosure, rank: int) -> DataFrame:
-    """For each ``row`` with ``exposed`` terms, the ``term_spans`` of all their occurrences."""
-    word = F.col("word")
-    each_word = F.explode_outer(_TERMS.spans(F.col("text"), rank))
-    words = personal.join(exposed, "row", "left_semi").select("row", each_word.alias("word"))
-    term = F.lower(word["value"])
-    occurrences = words.withColumns({"term": term, "general": disclosure.generalised(term)})
-    exposed_forms = exposed.select("row", F.col("term").alias("general"), F.lit(True).alias("general_exposed"))
-    judged = occurrences.join(exposed, ["row", "term"], "left_semi").join(exposed_forms, ["row", "general"], "left")
-
-    can_generalise = F.col("general_exposed").isNull() & (F.length("term") > disclosure.prefix_chars)
-    kind = F.when(can_generalise, GENERALISED).otherwise(REMOVED)
-    found = span(word["start"], word["end"], kind, rank, word["value"])
-    return judged.groupBy("row").agg(F.collect_list(found).alias("term_spans"))
+def _term_spans(exposed: Column, disclosure: Disclosure, rank: int) -> Column:
+    """The spans of all occurrences of a row's ``exposed`` terms, which may be null."""
+
+    def spans(is_exposed: Callable[[Column], Column]) -> Column:
+        def judged(word: Column) -> Column:
+            term = F.lower(word["value"])
+            can_generalise = (F.length(term) > disclosure.prefix_chars) & ~is_exposed(disclosure.generalised(term))
+            kind = F.when(can_generalise, GENERALISED).otherwise(REMOVED)
+            return span(word["start"], word["end"], kind, rank, word["value"])
+
+        words = _TERMS.spans(F.col("text"), rank)
+        return F.transform(F.filter(words, lambda word: is_exposed(F.lower(word["value"]))), judged)
+
+    return F.when(exposed.isNotNull(), holding(exposed, spans)).otherwise(F.array())

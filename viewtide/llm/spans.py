@@ -99,6 +99,20 @@ def cutting(text: Column, body: Callable[[Callable[[Column, Column], Column]], C
     return let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), 0), with_blocks)
 
 
+def holding(values: Column, body: Callable[[Callable[[Column], Column]], Column]) -> Column:
+    """Give ``body`` a test for being among ``values`` that, unlike ``array_contains``, looks at only a few of them."""
+    bucket_count = F.ceil(F.sqrt(F.size(values) + 1)).cast("int")
+
+    def bucket_of(value: Column) -> Column:
+        return F.pmod(F.hash(value), bucket_count)
+
+    def members(bucket: Column) -> Column:
+        return F.filter(values, lambda value: bucket_of(value) == bucket)
+
+    filled = F.transform(F.sequence(F.lit(0), bucket_count - 1), members)
+    return let(filled, lambda buckets: body(lambda value: F.array_contains(buckets[bucket_of(value)], value)))
+
+
 def _scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running sum or maximum of numbers that aren't negative, in passes that double their reach."""
 
