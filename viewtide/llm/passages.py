@@ -16,8 +16,7 @@ from viewtide.llm.corpus import IDENTITY, attach, identified, utf8
 from viewtide.llm.occurrences import PLACE, Matcher, text_bytes
 from viewtide.llm.removal import remove_ranges
 from viewtide.llm.tasks import map_slices
-from viewtide.operators.joins import lookup
-from viewtide.session import materialize
+from viewtide.session import materialize, shuffle_partitions
 
 _SOURCE = [f"source_{name}" for name in PLACE]
 _PAIR = [*IDENTITY, "source_doc_id", "source_version"]
@@ -169,10 +168,13 @@ def _exact_repeats(verdicts: DataFrame, passages: Passages) -> DataFrame:
 
 def _with_sources(matches: DataFrame) -> DataFrame:
     """Each run beside the earliest run of its signature, if that lies in another document."""
-    crowded = matches.where(F.col("signature").isNotNull()).select("signature", *PLACE)
-    earliest = crowded.groupBy("signature").agg(F.min(F.struct(*PLACE)).alias("source"))
-    looked_up = lookup(crowded, earliest, ["signature"], "inner").select(*PLACE, "source.*")
-    paired = matches.where(F.col("signature").isNull()).select(*PLACE, *_SOURCE).union(looked_up)
+    salt = F.pmod(F.xxhash64("doc_id"), shuffle_partitions(matches.sparkSession))
+    crowded = matches.where(F.col("signature").isNotNull())
+    crowded = crowded.select("signature", salt.alias("salt"), F.struct(*PLACE).alias("run"))
+    # A crowd is dealt out by its salt, and each part is handed a copy of the earliest run of all parts.
+    earliest = crowded.groupBy("signature", "salt").agg(F.min(F.min("run")).over(Window.partitionBy("signature")))
+    led = crowded.union(earliest).withColumn("source", F.min("run").over(Window.partitionBy("signature", "salt")))
+    paired = matches.where(F.col("signature").isNull()).select(*PLACE, *_SOURCE).union(led.select("run.*", "source.*"))
     return paired.where("doc_id != source_doc_id OR version != source_version")
 
 
