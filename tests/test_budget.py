@@ -63,7 +63,7 @@ def test_paging_decides_as_one_request_at_a_time_would(spark, page_size, hours):
     assert actual == [expected[request_id] for request_id in sorted(expected)]
 
 
-def test_the_rounds_of_a_flood_grow_with_the_logarithm_of_its_days(spark, monkeypatch):
+def test_the_passes_of_a_flood_grow_with_the_logarithm_of_its_days(spark, monkeypatch):
     tables = []
     monkeypatch.setattr(budget, "materialize", lambda rows: tables.append(rows) or materialize(rows))
     requests = [budget_request(day * DAY) for day in range(90) for _ in range(12)]

@@ -175,7 +175,7 @@ def _with_available_balance(pending: DataFrame, policy: BudgetPolicy, page_size:
 
 
 def _decide_floods(backlog: DataFrame, policy: BudgetPolicy) -> DataFrame:
-    """Add the amount ``available`` to each request, in rounds that grow with the logarithm of a flood's days.
+    """Add the amount ``available`` to each request, in passes that grow with the logarithm of a flood's days.
 
     A budget that starts at some request pays for a known number of those after it, and the last of them fixes
     where the next budget starts. That gives every request a pointer, as if a budget started there. The true
@@ -252,7 +252,7 @@ def _in_sequence(requests: DataFrame, renewal: timedelta) -> DataFrame:
 
 
 def _reached(pointers: DataFrame) -> DataFrame:
-    """The places that are marked in the last column, and all that their pointers lead to. Each round doubles them."""
+    """The places that are marked in the last column, and all that their pointers lead to. Each pass doubles them."""
     places = materialize(pointers.toDF(*_PLACE, "pointer", "is_reached"))
     while not places.where(F.col("is_reached") & F.col("pointer").isNotNull()).isEmpty():
         targets = places.select(*_ACCOUNT, F.col("rank").alias("pointer"), F.col("pointer").alias("doubled"))
