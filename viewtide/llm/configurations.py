@@ -4,7 +4,7 @@ import numpy as np
 
 _OPTIMALITY_GAP = 1e-5
 _NEGLIGIBLE = 1e-7
-_MOST_ROUNDS = 2000
+_MOST_PRICINGS = 2000
 
 
 def optimal_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -16,7 +16,7 @@ def optimal_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int
     # Groups of equal cardinality tie in the ratio test all the time. Unequal fractions keep the method from cycling.
     demands = demands + np.random.default_rng(0).uniform(0.001, 0.002, len(sizes))
     basis = np.diag(capacity // sizes).astype(float)
-    for _ in range(_MOST_ROUNDS):
+    for _ in range(_MOST_PRICINGS):
         inverse = np.linalg.inv(basis.T)
         candidates = _most_valuable(sizes, inverse.sum(axis=0), capacity)
         if not _bring_in(candidates, basis, inverse, demands):
