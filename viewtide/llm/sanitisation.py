@@ -41,7 +41,9 @@ def _is_card_number(match: Column) -> Column:
 # The look-behinds and possessive repeats change no match. They keep a long run of letters or digits from
 # costing quadratic time or overflowing the stack.
 IDENTIFIERS = (
-    Detector("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
+    Detector(
+        "email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", needle="@"
+    ),
     Detector("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_ip_address),
     Detector("card", r"[0-9](?:[\x20-]?[0-9])++", _is_card_number),
     Detector("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: F.length(_digits(match)).between(9, 15)),

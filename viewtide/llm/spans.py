@@ -19,12 +19,14 @@ _BLOCK = 512
 class Detector:
     """Finds the leftmost matches of ``pattern`` that don't overlap, and keeps those whose text passes ``accept``.
 
-    The pattern must not match empty text. A match that is refused is not retried in a shorter form.
+    The pattern must not match empty text. A match that is refused is not retried in a shorter form. If every
+    match holds a ``needle``, texts without it are not searched.
     """
 
     kind: str
     pattern: str
     accept: Callable[[Column], Column] | None = None
+    needle: str = ""
 
     def spans(self, text: Column, rank: int) -> Column:
         def located(values: Column) -> Column:
@@ -34,7 +36,8 @@ class Detector:
             spans = F.zip_with(values, ends, lambda hit, end: span(end - F.length(hit), end, self.kind, rank, hit))
             return F.when(F.size(values) > 0, spans).otherwise(F.array())
 
-        found = let(F.regexp_extract_all(text, F.lit(self.pattern), 0), located)
+        searched = F.when(text.contains(self.needle), text).otherwise("")
+        found = let(F.regexp_extract_all(searched, F.lit(self.pattern), 0), located)
         return F.filter(found, lambda match: self.accept(match["value"])) if self.accept else found
 
 
