@@ -38,9 +38,12 @@ def history_table(spark: SparkSession, path: str) -> Table:
 
 
 def board_table(spark: SparkSession, path: str) -> Table:
-    """Each content's score, with the end of the minute that it comes from. An older minute never replaces it."""
+    """Each content's score, with the end of the minute that it comes from. An older minute never replaces it.
+
+    The board is written about once a minute and read all the time, so it is kept as a single snapshot.
+    """
     columns = "content_id string, play_count bigint, window_end timestamp"
-    return Table(spark, path, columns, keys=("content_id",), newest_by="window_end", compact_after=FREQUENT_COMPACTION)
+    return Table(spark, path, columns, keys=("content_id",), newest_by="window_end", compact_after=1)
 
 
 def anomaly_table(spark: SparkSession, path: str) -> Table:
