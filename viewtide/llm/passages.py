@@ -6,7 +6,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -191,7 +191,7 @@ def _regions(paired: DataFrame, keys: Sequence[str] = _PAIR) -> DataFrame:
 def _with_texts(regions: DataFrame, texts: DataFrame) -> DataFrame:
     """Each region with its ``own_text``, and with the ``text`` of its source."""
 
-    def cut(start: str, end: str):
+    def cut(start: str, end: str) -> Column:
         return F.col("text").substr(F.col(start) + 1, F.col(end) - F.col(start))
 
     own = attach(texts, regions, "inner").withColumn("text", cut("start", "end"))

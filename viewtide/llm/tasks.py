@@ -1,6 +1,7 @@
 """Running numpy code in Spark tasks, on slices of bounded size."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -20,20 +21,17 @@ from viewtide.sources.folders import Folder
 SLICE_BYTES = 1 << 19
 
 _ARCHIVE = "viewtide-tasks.zip"
+_SHIPPING = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable in the executors' Python workers, whether or not it is installed there."""
-    if any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
-        return
-    root, content = Path(viewtide.__file__).parent, io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for source in root.rglob("*.py"):
-            archive.write(source, source.relative_to(root.parent))
-    # Outside any working area, since executors that join later must still find it.
-    folder = Folder(spark, fresh_folder(spark, "viewtide-library", shared_folder(spark)))
-    folder.publish_file(_ARCHIVE, content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.path}/{_ARCHIVE}")
+    with _SHIPPING:
+        if not any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
+            # Outside any working area, since executors that join later must still find it.
+            folder = Folder(spark, fresh_folder(spark, "viewtide-library", shared_folder(spark)))
+            folder.publish_file(_ARCHIVE, _zipped_library())
+            spark.sparkContext.addPyFile(f"{folder.path}/{_ARCHIVE}")
 
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
@@ -77,3 +75,11 @@ def per_text(spark: SparkSession, function: Callable[[list[bytes]], pa.Array], d
         return pa.concat_arrays([function(texts[part].to_pylist()) for part in slices(texts)])
 
     return over_batch(text)
+
+
+def _zipped_library() -> bytes:
+    root, content = Path(viewtide.__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for source in root.rglob("*.py"):
+            archive.write(source, source.relative_to(root.parent))
+    return content.getvalue()

@@ -18,7 +18,7 @@ ID_BYTES = 4
 _SLICE_BYTES = 1 << 22
 _MOST_REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED_WORD = 40
-_PROBE = "  Mixed CASE, café!\tIt's 42% done;\n\nwhy? end: a# b$ c& d* e%... ok. ".encode()
+_PROBE = "  Mixed CASE, café!\tIt's 42% done;\n\nwhy? end: a# b$ c& d* e%... ok."
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -76,7 +76,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._remembered: dict[bytes, bytes] = {}
-        self.works_by_word = self._by_word(pa.array([_PROBE])).to_pylist() == [self._tokenize(_PROBE)]
+        markers = " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = f"{_PROBE} {markers} {markers.upper()} ".encode()
+        self.works_by_word = self._by_word(pa.array([probe])).to_pylist() == [self._tokenize(probe)]
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         return self._by_word(texts).to_pylist() if self.works_by_word else list(map(self._tokenize, texts.to_pylist()))
