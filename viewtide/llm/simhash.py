@@ -72,10 +72,11 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
     """
     _, groups = _group(docs, simhash)
     keepers = groups.where("holds_keeper").select("keeper.doc_id", "keeper.version")
-    # Both steps are partitioned by this one column, so that the texts are shuffled once.
-    identity = F.struct(*IDENTITY).alias("identity")
+    # Both steps are partitioned by this one column, so that the texts are shuffled once. A semi join would be
+    # pushed below the first step and spoil that.
+    identity = F.concat_ws(":", *IDENTITY).alias("identity")
     distinct = wrapped(docs).select(identity, "document").dropDuplicates(["identity"])
-    return distinct.join(keepers.select(identity), "identity", "left_semi").select("document.*")
+    return distinct.join(keepers.select(identity), "identity").select("document.*")
 
 
 def hamming_links(points: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
