@@ -1,10 +1,8 @@
 """A trigram inverted index, and the Boolean queries that regular expressions imply (after Cox, 2012)."""
 
-import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
 from operator import and_, or_
 from re import _parser as regex_parser
 
@@ -12,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.llm.corpus import IDENTITY, identified, whole_text
+from viewtide.llm.spans import let
 
 _MOST_SPELLINGS = 8
 
@@ -47,12 +46,16 @@ def required_trigrams(pattern: str) -> Query:
 def trigram_index(docs: DataFrame, vocabulary: Iterable[str] | None = None) -> DataFrame:
     """The postings: a row of ``trigram``, ``doc_id`` and ``version`` for each distinct lower-case trigram of a text.
 
-    An index of all trigrams can be stored and serves any later rule. One that is limited to a ``vocabulary``
-    is far smaller, and serves the queries that ask for nothing else.
+    An index of all trigrams can be stored and serves any later rule. One that is limited to a small ``vocabulary``
+    is far cheaper, and serves the queries that ask for nothing else.
     """
-    wanted = "..." if vocabulary is None else _alternatives(sorted(vocabulary))
-    found = F.regexp_extract_all("text", F.lit(f"(?is)(?=({wanted}))"), 1)
-    distinct = F.array_distinct(F.transform(F.array_distinct(found), F.lower))
+
+    def occurring(text: Column) -> Column:
+        if vocabulary is None:
+            return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))"), 1))
+        return F.filter(F.lit(sorted(vocabulary)).cast("array<string>"), lambda trigram: text.contains(trigram))
+
+    distinct = let(F.lower("text"), occurring)
     # A plain explode would make Spark search each text a second time, only to skip those without a trigram.
     postings = identified(docs, whole_text()).select(F.explode_outer(distinct).alias("trigram"), *IDENTITY)
     return postings.where(F.col("trigram").isNotNull())
@@ -74,15 +77,6 @@ def vocabulary_of(queries: Iterable[Query]) -> set[str]:
     return set().union(*(query.trigrams for query in queries))
 
 
-def _alternatives(trigrams: list[str]) -> str:
-    """A pattern for the sorted trigrams that tests each first character only once."""
-    branches = (
-        f"{re.escape(first)}(?:{'|'.join(re.escape(trigram[1:]) for trigram in group)})"
-        for first, group in groupby(trigrams, key=lambda trigram: trigram[0])
-    )
-    return "|".join(branches) or "(?!)"
-
-
 def _combined(needs_all: bool, parts: Iterable[Query | str]) -> Query:
     flat = set()
     for part in parts:
