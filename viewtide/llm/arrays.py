@@ -8,8 +8,10 @@ import xxhash
 
 ASCII_WHITESPACE = b" \t\n\v\f\r"
 
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE_BASE = pow(_BASE, -1, 1 << 64)
+# An odd multiplier that spreads the low bits of a number over its high ones.
+GOLDEN_RATIO = 0x9E3779B97F4A7C15
+
+_INVERSE_RATIO = pow(GOLDEN_RATIO, -1, 1 << 64)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONGEST_VECTORIZED_SPAN = 192
 
@@ -100,7 +102,7 @@ class Texts:
     def hash_spans(self, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of the bytes in each span."""
         lengths = ends - starts
-        hashes = (lengths + (seed << 32)).astype(np.uint64) * _BASE
+        hashes = (lengths + (seed << 32)).astype(np.uint64) * GOLDEN_RATIO
         for span in np.flatnonzero(lengths > _LONGEST_VECTORIZED_SPAN).tolist():
             hashes[span] = xxhash.xxh3_64_intdigest(self.buffer[starts[span] : ends[span]], seed)
         pending, done = np.flatnonzero(lengths <= _LONGEST_VECTORIZED_SPAN), 0
@@ -155,5 +157,5 @@ class Words:
 
     @cached_property
     def _polynomial(self) -> tuple[np.ndarray, np.ndarray]:
-        powers = np.cumprod(np.full(len(self), _BASE, np.uint64))
-        return running_total(self.hashes * powers), np.cumprod(np.full(len(self), _INVERSE_BASE, np.uint64))
+        powers = np.cumprod(np.full(len(self), GOLDEN_RATIO, np.uint64))
+        return running_total(self.hashes * powers), np.cumprod(np.full(len(self), _INVERSE_RATIO, np.uint64))

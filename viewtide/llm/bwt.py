@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from viewtide.llm.arrays import Texts, run_starts
+from viewtide.llm.arrays import Texts, run_starts, run_totals
 
 # Every byte is stored one higher than it is.
 SYMBOL = np.dtype("<u2")
@@ -18,7 +18,7 @@ TERMINATOR = 0
 
 
 def transform(strings: Sequence[bytes]) -> np.ndarray:
-    """The symbol before each suffix of the strings, in the order of the suffixes, which are sorted by prefix doubling."""
+    """The symbol before each suffix of the strings, with the suffixes sorted by prefix doubling."""
     texts = Texts(strings)
     symbols = np.frombuffer(texts.buffer, np.uint8).astype(SYMBOL) + 1
     symbols[texts.ends] = TERMINATOR
@@ -53,25 +53,31 @@ class Merged:
 def merge(shards: Sequence[np.ndarray], depth: int) -> Merged:
     """Interleave the rows of the shards' transforms, in the order of the first ``depth`` bytes of their suffixes.
 
-    If the rows are in order by ``h`` bytes, then dealing them out by their symbols puts the suffixes that are one
-    byte longer in order by ``h + 1``. Neighbours that first fall into different blocks in that pass share ``h`` bytes.
+    If rows are in order by ``h`` bytes, then dealing them out by their symbols puts the suffixes that are one byte
+    longer in order by ``h + 1``. Neighbours that first fall into different blocks in that pass share ``h`` bytes.
+    Only the blocks that one pass has split can split others in the next, so all the rest are skipped.
     """
     symbols, longer = np.concatenate(shards), _last_to_first(shards)
-    string_count = np.count_nonzero(symbols == TERMINATOR)
-    interleave, terminators = np.arange(len(symbols), dtype=np.int32), _terminator_rows(shards)
-    blocks = np.zeros(len(symbols), np.int32)
-    common_prefixes = np.zeros(len(symbols), np.int32)
-    for _ in range(depth):
-        column = symbols.take(interleave)
-        dealt = np.argsort(column, kind="stable")
-        interleave = longer.take(interleave).take(dealt)
-        interleave[:string_count] = terminators
-        opens_block = run_starts(column.take(dealt), blocks.take(dealt))
-        opens_block[:string_count] = True
-        if opens_block.all():
-            break
-        common_prefixes += ~opens_block
-        blocks = np.cumsum(opens_block, dtype=np.int32)
+    dealt = np.argsort(symbols, kind="stable")
+    interleave, opens = longer[dealt], run_starts(symbols[dealt])
+    terminators = _terminator_rows(shards)
+    interleave[: len(terminators)], opens[: len(terminators)] = terminators, True
+    common_prefixes = np.where(opens, 0, depth)
+    block_starts = np.empty_like(interleave)
+    block_starts[interleave] = _last_marked(np.arange(len(symbols)), opens)
+
+    rows = interleave
+    for shared in range(1, depth):
+        column = symbols[rows]
+        shorter = rows[np.argsort(column, kind="stable")[np.count_nonzero(column == TERMINATOR) :]]
+        rows, turn = longer[shorter], np.arange(len(shorter))
+        old_starts = block_starts[rows]
+        opened = run_starts(old_starts)
+        opens = opened | run_starts(block_starts[shorter])
+        places = old_starts + turn - _last_marked(turn, opened)
+        interleave[places], block_starts[rows] = rows, _last_marked(places, opens)
+        common_prefixes[places[opens != opened]] = shared
+        rows = rows[run_totals(opened, opens) > 1]
     return Merged(symbols[interleave], interleave, common_prefixes)
 
 
@@ -95,10 +101,14 @@ def locate(shards: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return owners, lengths
 
 
+def _last_marked(ascending: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    return np.maximum.accumulate(ascending * marks)
+
+
 def _last_to_first(shards: Sequence[np.ndarray]) -> np.ndarray:
     """For each shard row, the row of the suffix that is one symbol longer."""
     by_symbol = np.concatenate([np.argsort(shard, kind="stable") + first for shard, first in _with_first_rows(shards)])
-    longer = np.empty(len(by_symbol), np.int32)
+    longer = np.empty_like(by_symbol)
     longer[by_symbol] = np.arange(len(by_symbol))
     return longer
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.llm import bwt
-from viewtide.llm.arrays import Texts, mix, ranges, run_starts, run_totals, window_minima
+from viewtide.llm.arrays import GOLDEN_RATIO, Texts, ranges, run_starts, run_totals, window_minima
 from viewtide.llm.corpus import IDENTITY, attach, identified, utf8
 from viewtide.llm.occurrences import OCCURRENCE, PLACE, Matcher, text_bytes
 from viewtide.llm.removal import remove_ranges
@@ -35,7 +35,7 @@ class Repeats:
     window_bytes: int = 100
     anchor_bytes: int = 40
     shard_count: int = 4
-    merge_bytes: int = 1 << 17
+    merge_bytes: int = 1 << 18
     most_per_anchor: int = 4096
     part_bytes: int = 1 << 19
 
@@ -102,7 +102,7 @@ class _Stretches(Matcher):
     def extract(self, batch: pa.RecordBatch) -> np.ndarray:
         texts = Texts(batch["text"].to_pylist())
         windows = ranges(texts.starts, np.maximum(texts.lengths - self.window_bytes + 1, 0))
-        anchors = window_minima(mix(texts.octets.copy()), self.window_bytes - self.anchor_bytes + 1)[windows]
+        anchors = window_minima(texts.octets * GOLDEN_RATIO, self.window_bytes - self.anchor_bytes + 1)[windows]
         opens = run_starts(anchors)
         starts, ends, anchors = windows[opens], windows[np.roll(opens, -1)] + self.window_bytes, anchors[opens]
         keys, digests = texts.hash_spans(anchors, anchors + self.anchor_bytes), texts.hash_spans(starts, ends, seed=1)
