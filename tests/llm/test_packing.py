@@ -2,6 +2,7 @@
 
 import math
 import random
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -126,6 +127,14 @@ def test_remembering_words_changes_no_id(name, works_by_word):
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+def test_a_capital_keeps_its_accent_apart_where_only_the_small_letter_has_a_composed_form():
+    tokenizer = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
+    texts = [f"{letter}{chr(accent)}a" for letter in string.ascii_uppercase for accent in range(0x300, 0x370)]
+    encoded = Encoder(tokenizer.to_str()).encode(pa.array([text.encode() for text in texts]))
+    expected = [encoding.ids for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == expected
+
+
 def test_documents_can_be_read_back_from_the_assembled_sequences(spark):
     path, texts = tokenizer_path("byte_bpe_50k.json"), [prose(count, count) for count in range(40)]
     pieces = token_pieces(documents(spark, texts), path, max_tokens=64, end_id=50256)

@@ -118,8 +118,8 @@ def _word_by_word(texts: pa.Array, encode_distinct: Callable[[pa.Array], pa.Arra
 def _folded(words: pa.Array) -> pa.Array:
     """Words in lower case and apart from the punctuation after them, so that fewer are distinct."""
     folded = pc.replace_substring_regex(pc.ascii_lower(words), "([a-z])([!#$%&*,.:;?])", r"\1 \2")
-    # Markers such as <|endoftext|> are matched before a text is normalized, so they must keep their spelling.
-    return pc.if_else(pc.or_(pc.match_substring(words, "<"), pc.match_substring(words, "[")), words, folded)
+    # Markers such as <|endoftext|> are matched, and accents joined to their letters, before a text is lower-cased.
+    return pc.if_else(pc.match_substring_regex(words, r"[<\[\pM]"), words, folded)
 
 
 def _packed(ids: list[int]) -> bytes:
