@@ -40,6 +40,13 @@ def test_links_connect_exactly_what_all_near_pairs_do(spark, max_distance, shard
     assert brute_force.components(fingerprints, links) == brute_force.components(fingerprints, pairs)
 
 
+def test_a_third_of_all_fingerprints_with_one_half_in_common_is_spread_over_the_shards():
+    points = np.random.default_rng(0).integers(0, 2**64, 90_000, dtype=np.uint64)
+    points[:30_000] &= 0xFFFFFFFF00000000
+    shards = VantageTree(points[::50], leaf_size=16, mask=0xFFFFFFFF).route(points, np.ones(len(points), bool), reach=3)
+    assert max(living for *_, living in shards) < 2000
+
+
 def test_a_bit_that_is_set_in_exactly_half_the_hashes_stays_clear():
     first, second = (SimHash().fingerprint(shingle) for shingle in (b"a b c", b"b c d"))
     assert SimHash().fingerprint(b"A\tb  c\nD") == first & second

@@ -83,8 +83,9 @@ def hamming_links(points: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     """Edges of ``source`` and ``target`` that connect the distinct ``fingerprint`` values just as all near pairs do.
 
     Near fingerprints differ by at most half the distance in one of their halves. So each half gets a tree of
-    shards, whose boundaries far fewer fingerprints cross than those of one tree over all bits. Within a shard,
-    a second tree finds every near pair. They are folded on the spot, so a dense cluster never yields all its pairs.
+    shards, whose boundaries far fewer fingerprints cross than those of one tree over all bits. A crowd that shares
+    one half is split by the other. Within a shard, a second tree finds every near pair. They are folded on the spot,
+    so a dense cluster never yields all its pairs.
     """
     spark = points.sparkSession
     ship_library(spark)
@@ -97,7 +98,7 @@ def hamming_links(points: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
 
     def send_to_shards(batches):
         for batch in batches:
-            yield _route(_unsigned(batch), trees.value, simhash.max_distance // len(_HALVES))
+            yield _route(_unsigned(batch), trees.value, simhash.max_distance)
 
     routed = points.select("fingerprint").mapInArrow(send_to_shards, "shard long, fingerprint long, resident boolean")
     link_shard = partial(_link_shard, max_distance=simhash.max_distance)

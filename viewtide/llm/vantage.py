@@ -12,9 +12,13 @@ _VANTAGE_TRIALS = 8
 
 @dataclass(frozen=True)
 class _Split:
-    """Points within ``radius`` of the ``vantage`` lie ``inside``. A branch is another split, or a leaf's number."""
+    """Points within ``radius`` of the ``vantage``, in the bits of ``mask``, lie ``inside``.
+
+    A branch is another split, or a leaf's number.
+    """
 
     vantage: int
+    mask: int
     radius: int
     inside: "_Split | int"
     outside: "_Split | int"
@@ -23,21 +27,21 @@ class _Split:
 class VantageTree:
     """Cuts the space of fingerprints into leaves, each holding at most ``leaf_size`` of the given distinct points.
 
-    Only the bits of ``mask`` count towards distances. The tree keeps its splits and not the points, so one that
-    was fitted on a sample places any other fingerprint just as exactly.
+    Points are split by the bits of ``mask``, and those that agree in these by all their bits. The tree keeps its
+    splits and not the points, so one that was fitted on a sample places any other fingerprint just as exactly.
     """
 
     def __init__(self, points: np.ndarray, leaf_size: int, mask: int = ALL_BITS):
-        self.mask = mask
         self.leaf_count = 0
-        self._root = self._grow(np.unique(points & mask), leaf_size)
+        self._root = self._grow(np.unique(points), leaf_size, mask)
 
     def route(self, points: np.ndarray, residents: np.ndarray, reach: int) -> Iterator[tuple[int, np.ndarray, int]]:
         """Send ``points`` to the leaves: yields a leaf, the indexes of its points, and how many of them live there.
 
+        Neighbours differ in at most ``reach`` bits, and in the tree's mask by no more than its share of ``reach``.
         Each point that is marked in ``residents`` lives in one leaf, where it is listed before the visitors. It
-        visits the later leaves that could hold a point within ``reach``; the earlier ones are spared, since their
-        own points come to it. An unmarked point visits all such leaves.
+        visits the later leaves that could hold a neighbour; the earlier ones are spared, since their own points
+        come to it. An unmarked point visits all such leaves.
         """
         pending = [(self._root, np.flatnonzero(residents), np.flatnonzero(~residents))]
         while pending:
@@ -47,24 +51,28 @@ class VantageTree:
             if not isinstance(node, _Split):
                 yield node, np.concatenate([living, visiting]), len(living)
                 continue
-            own, other = self._distances(points[living], node.vantage), self._distances(points[visiting], node.vantage)
-            # By the triangle inequality, neighbours differ by at most `reach` in their distance to the vantage.
-            inner_edge, outer_edge = node.radius - reach, node.radius + reach
+            own, other = (_distances(points[members], node.vantage, node.mask) for members in (living, visiting))
+            # By the triangle inequality, neighbours differ by at most this much in their distance to the vantage.
+            margin = reach * node.mask.bit_count() // ALL_BITS.bit_count()
+            inner_edge, outer_edge = node.radius - margin, node.radius + margin
             crossing = living[(own > inner_edge) & (own <= node.radius)]
             pending.append((node.inside, living[own <= node.radius], visiting[other <= outer_edge]))
             pending.append((node.outside, living[own > node.radius], np.append(visiting[other > inner_edge], crossing)))
 
-    def _distances(self, points: np.ndarray, vantage: int) -> np.ndarray:
-        return np.bitwise_count((points ^ vantage) & self.mask).view(np.int8)
-
-    def _grow(self, points: np.ndarray, leaf_size: int) -> _Split | int:
+    def _grow(self, points: np.ndarray, leaf_size: int, mask: int) -> _Split | int:
         if len(points) <= leaf_size:
             self.leaf_count += 1
             return self.leaf_count - 1
+        if not _distances(points, points[0], mask).any():
+            mask = ALL_BITS
         # The more its distances are spread, the fewer points lie near a vantage's boundary.
         trials = points[:: max(len(points) // _VANTAGE_TRIALS, 1)].tolist()
-        vantage = max(trials, key=lambda trial: self._distances(points, trial).var())
-        distances = self._distances(points, vantage)
+        vantage = max(trials, key=lambda trial: _distances(points, trial, mask).var())
+        distances = _distances(points, vantage, mask)
         radius = min(int(np.median(distances)), int(distances.max()) - 1)
-        inside = distances <= radius
-        return _Split(vantage, radius, self._grow(points[inside], leaf_size), self._grow(points[~inside], leaf_size))
+        branches = (self._grow(points[side], leaf_size, mask) for side in (distances <= radius, distances > radius))
+        return _Split(vantage, mask, radius, *branches)
+
+
+def _distances(points: np.ndarray, vantage: int, mask: int) -> np.ndarray:
+    return np.bitwise_count((points ^ vantage) & mask).view(np.int8)
