@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import documents, prose
 from tests.support import rows
 from viewtide import session
+from viewtide.llm import bins
 from viewtide.llm.numbering import numbered
 from viewtide.llm.sanitisation import sanitise
 from viewtide.llm.secret_scan import redact_secrets
@@ -55,3 +56,13 @@ def test_numbering_spreads_one_huge_group_and_ignores_how_it_is_spread(cluster):
     assert [rank for rank, *_ in wide] == list(range(6000))
     assert [row[:2] for row in narrow] == [row[:2] for row in wide]
     assert len({task for *_, task in wide}) > 15
+
+
+def test_a_packing_plan_is_broadcast_only_while_it_is_small(cluster, monkeypatch):
+    plan = bins.Bins(10).best_fit_decreasing({3: 20, 4: 20})
+    items = cluster.range(40).selectExpr("3 + id % 2 AS size", "id div 2 AS rank")
+    broadcast = plan.assign(items, "size", "rank")
+    monkeypatch.setattr(bins, "_MOST_BROADCAST_BYTES", 0)
+    shuffled = plan.assign(items, "size", "rank")
+    assert "Broadcast" in plan_of(broadcast) and "Broadcast" not in plan_of(shuffled)
+    assert rows(shuffled) == rows(broadcast) and shuffled.count() == 40

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from viewtide.llm.search_tree import SearchTree
 
+_MOST_BROADCAST_BYTES = 32 << 20
+
 
 class _Layer(NamedTuple):
     """Some ``copies`` of one size, on top of what a bin held ``before``."""
@@ -81,14 +83,15 @@ class Bins:
     def assign(self, items: DataFrame, size: str, rank: str) -> DataFrame:
         """Give each item its ``bin`` and its ``offset`` there, from the columns with its size and its rank from 0.
 
-        The plan is broadcast. Each size adds at most three runs of bins, so the distinct sizes bound it.
+        A plan of up to 32 MB is broadcast. A larger one is shuffled, and adaptive execution splits the common sizes.
         """
         schema = pa.schema([(name, pa.int64()) for name in Placement._fields])
         placements = pa.Table.from_pylist([placement._asdict() for placement in self.placements()], schema)
         plan = items.sparkSession.createDataFrame(placements)
+        plan = plan.hint("broadcast" if placements.nbytes <= _MOST_BROADCAST_BYTES else "shuffle_hash")
         covers = (F.col(size) == F.col("placed_size")) & F.col(rank).between(F.col("first_rank"), F.col("end_rank") - 1)
         turn, per_bin = F.col(rank) - F.col("first_rank"), F.col("per_bin")
-        return items.join(F.broadcast(plan), covers).select(
+        return items.join(plan, covers).select(
             *items.columns,
             (F.col("first_bin") + F.call_function("div", turn, per_bin)).alias("bin"),
             (F.col("first_offset") + turn % per_bin * F.col(size)).alias("offset"),
