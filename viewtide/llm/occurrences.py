@@ -6,12 +6,17 @@ shuffle in compressed blocks, and only those that turn out to have company becom
 No key can overload a task. Before the shuffle, and again while a bucket fills, the caller's ``thin`` may mark the
 occurrences of a busy key as ``crowded``, and all but a few as ``loose``. Loose ones no longer have to meet the
 others: they are spread over all buckets and reported as they arrive.
+
+With millions of buckets, a task's share for each would be a single record. So one shuffle deals to a few hundred at
+most, and more buckets are reached by more shuffles: three for a hundred million. Busy keys are thinned at each stop.
 """
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.llm.arrays import Texts, mix, occurs_again, run_starts
-from viewtide.llm.tasks import map_slices, slices
+from viewtide.llm.tasks import SLICE_BYTES, map_slices, slices
 from viewtide.session import shuffle_partitions
 
 PLACE = ["doc_id", "version", "start", "end"]
@@ -37,6 +42,31 @@ OCCURRENCE = [
 _BLOCK_TEXT_BYTES = 1 << 22
 _MOST_PER_KEY_AND_BLOCK = 16
 _BUCKET_OCCURRENCES = 1 << 19
+_MOST_FAN_OUT = 512
+_BLOCKS = "bucket long, block binary"
+
+_Outlet = Callable[[np.ndarray], pa.RecordBatch]
+
+
+class Route(NamedTuple):
+    """The way to buckets whose numbers have ``hops`` digits of base ``fan_out``.
+
+    Each hop shifts one digit of an occurrence's goal into the number of the bucket where it is, as in a de Bruijn
+    network. From any start it thus arrives after the last hop, and all buckets are equally busy on the way.
+    """
+
+    fan_out: int
+    hops: int
+
+    @classmethod
+    def to_at_least(cls, bucket_count: int) -> "Route":
+        hops = next(hops for hops in count(1) if _MOST_FAN_OUT**hops >= bucket_count)
+        return cls(next(base for base in count(1) if base**hops >= bucket_count), hops)
+
+    def next_buckets(self, bucket: int, goals: np.ndarray, hop: int) -> np.ndarray:
+        """Where the hop with the given number, from 0, leads from ``bucket`` for each of the hashes in ``goals``."""
+        digits = goals // self.fan_out**hop % self.fan_out
+        return bucket * self.fan_out % self.fan_out**self.hops + digits
 
 
 class Matcher(ABC):
@@ -60,14 +90,19 @@ class Matcher(ABC):
         """Rows for occurrences that are all loose, or else are all those that have company, sorted."""
 
     def match(self, texts: DataFrame, expected_occurrences: float, block_bytes: int = _BLOCK_TEXT_BYTES) -> DataFrame:
+        """The reports on all occurrences in ``texts`` that have company. Their expected number sizes the buckets."""
         full_buckets = math.ceil(expected_occurrences / _BUCKET_OCCURRENCES)
-        bucket_count = max(full_buckets, shuffle_partitions(texts.sparkSession))
+        route = Route.to_at_least(max(full_buckets, shuffle_partitions(texts.sparkSession)))
 
         def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return self._settle(block.as_py() for batch in batches for block in batch["block"])
-
-        deal = partial(self._deal, bucket_count=bucket_count)
-        blocks = map_slices(texts, deal, "bucket long, block binary", block_bytes)
+            return self._sifted(batches, self.report, lambda held: self.report(held.take(self._in_company(held))))
+
+        # An occurrence's way depends on the texts in its block. A task that is run again, after its executor was
+        # lost, must therefore cut the same blocks, in whatever order its rows reach it this time.
+        in_order = texts.sortWithinPartitions(*texts.drop("text").columns, F.length("text"))
+        blocks = map_slices(in_order, partial(self._deal, route=route), _BLOCKS, block_bytes)
+        for hop in range(1, route.hops):
+            blocks = self._relayed(blocks, route, hop)
         return blocks.groupBy("bucket").applyInArrow(settle, self.schema)
 
     def new_occurrences(
@@ -82,34 +117,38 @@ class Matcher(ABC):
             occurrences[name] = values
         return occurrences
 
-    def _deal(self, batch: pa.RecordBatch, bucket_count: int) -> pa.RecordBatch:
+    def _deal(self, batch: pa.RecordBatch, route: Route) -> pa.RecordBatch:
         found = self._joined([self.extract(batch[part]) for part in slices(batch["text"])])
         found = self._thinned(found, min(_MOST_PER_KEY_AND_BLOCK, self.most_per_key))
-        buckets = np.where(found["loose"], mix(found["doc_id"].astype(np.uint64)), found["key"]) % bucket_count
-        order = np.argsort(buckets.astype(np.min_scalar_type(bucket_count)), kind="stable")
-        firsts = np.flatnonzero(run_starts(buckets[order]))
-        compress = zstandard.ZstdCompressor(level=1).compress
-        blocks = [compress(part.tobytes()) for part in np.split(found.take(order), firsts)[1:]]
-        numbers = buckets[order[firsts]].view(np.int64)
-        return pa.record_batch({"bucket": numbers, "block": pa.array(blocks, pa.binary())})
-
-    def _settle(self, blocks: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
+        return _blocks(found, route, bucket=int(_place_hashes(found[:1]).sum()), hop=0)
+
+    def _relayed(self, blocks: DataFrame, route: Route, hop: int) -> DataFrame:
+        def relay(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            send_on = partial(_blocks, route=route, bucket=key[0].as_py(), hop=hop)
+            return self._sifted(batches, send_on, send_on)
+
+        return blocks.groupBy("bucket").applyInArrow(relay, _BLOCKS)
+
+    def _sifted(
+        self, batches: Iterator[pa.RecordBatch], for_loose: _Outlet, for_held: _Outlet
+    ) -> Iterator[pa.RecordBatch]:
+        """Thin a bucket while it fills. Loose occurrences leave at once, and the others when all have arrived."""
         held = np.empty(0, self.fields)
-        for arrived in self._unpacked(blocks):
+        for arrived in self._unpacked(block.as_py() for batch in batches for block in batch["block"]):
             held = self._thinned(self._joined([held, *arrived]), self.most_per_key)
-            yield self.report(held.compress(held["loose"]))
+            yield for_loose(held.compress(held["loose"]))
             held = held.compress(~held["loose"])
-        yield self.report(held.take(self._in_company(held)))
+        yield for_held(held)
 
     def _unpacked(self, blocks: Iterator[bytes]) -> Iterator[list[np.ndarray]]:
         """The blocks' occurrences, at most about two ordinary buckets' worth at a time."""
-        arrived, count = [], 0
+        arrived, total = [], 0
         for block in blocks:
             arrived.append(np.frombuffer(zstandard.decompress(block), self.fields))
-            count += len(arrived[-1])
-            if count > 2 * _BUCKET_OCCURRENCES:
+            total += len(arrived[-1])
+            if total > 2 * _BUCKET_OCCURRENCES:
                 yield arrived
-                arrived, count = [], 0
+                arrived, total = [], 0
         yield arrived
 
     def _thinned(self, occurrences: np.ndarray, limit: int) -> np.ndarray:
@@ -135,3 +174,20 @@ class Matcher(ABC):
 
 def text_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.length("text"))).first()[0] or 0
+
+
+def _blocks(occurrences: np.ndarray, route: Route, bucket: int, hop: int) -> pa.RecordBatch:
+    """A compressed block for each bucket that a hop leads to. The loose go by their place, the others by their key."""
+    goals, loose = occurrences["key"].copy(), occurrences["loose"]
+    goals[loose] = _place_hashes(occurrences.compress(loose))
+    buckets = route.next_buckets(bucket, goals, hop)
+    order = np.argsort((buckets % route.fan_out).astype(np.uint16), kind="stable")
+    firsts = np.flatnonzero(run_starts(buckets[order]))
+    compress = zstandard.ZstdCompressor(level=1).compress
+    blocks = [compress(part.tobytes()) for part in np.split(occurrences.take(order), firsts)[1:]]
+    return pa.record_batch({"bucket": buckets[order[firsts]].view(np.int64), "block": pa.array(blocks, pa.binary())})
+
+
+def _place_hashes(occurrences: np.ndarray) -> np.ndarray:
+    """A hash that neighbours in a document share, so that they compress well."""
+    return mix(mix(occurrences["doc_id"].astype(np.uint64)) + (occurrences["start"] // SLICE_BYTES).astype(np.uint64))
