@@ -32,3 +32,13 @@ def test_hits_are_whole_windows_inside_one_document_and_one_item(spark):
     texts = [" ".join(words[:12]), " ".join(words[12:27]), f"First; {'--'.join(words[1:14])}!"]
     found = by_id(find_contamination(documents(spark, texts), frame(spark, ITEMS, items)))
     assert [found[doc_id]["hit_words"] for doc_id in range(3)] == [[], [], list(range(1, 14))]
+
+
+def test_a_prompt_that_opens_thousands_of_items_is_not_paired_with_each_of_its_occurrences(spark):
+    # Pairing them would take 30 documents x 300 occurrences x 28 windows x 3,000 items.
+    prompt = prose("prompt", 40)
+    items = frame(spark, ITEMS, [(number, f"{prompt} q{number}") for number in range(3000)])
+    docs = documents(spark, [f"{prompt} and " * 300] * 30 + [f"{' '.join(prompt.split()[-12:])} q7"])
+    found = by_id(find_contamination(docs, items).select("doc_id", "n_hit", "item_ids"))
+    assert found.pop(30) == {"n_hit": 13, "item_ids": [7]}
+    assert list(found.values()) == [{"n_hit": 40 * 300, "item_ids": list(range(3000))}] * 30

@@ -18,6 +18,7 @@ from viewtide.session import materialize
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 _FINGERPRINTS = "fingerprint long, window long, position long, around array<long>"
+_WINDOW = ["fingerprint", "words"]
 _FILTER_BITS_PER_FINGERPRINT = 1024
 _MOST_FILTER_BITS = 1 << 28
 
@@ -47,42 +48,56 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, winnowing: Winnowi
     words matches nothing. Every document row gets a result, with or without an id, repeated or not. A repeated
     item id is listed once; an item without an id hits words but isn't listed. Either table may be empty.
     """
-    return _contamination(docs, benchmark, winnowing).drop("version")
+    items = materialize(_item_fingerprints(benchmark, winnowing))
+    scanned = materialize(_document_fingerprints(docs, items, winnowing))
+    windows = materialize(_families(items))
+    hits = materialize(_hits(scanned, windows))
+
+    members = lookup(_extended(items), windows, _WINDOW, "inner").select("family", "item_id").distinct()
+    touched = lookup(hits.select(*IDENTITY, F.explode("families").alias("family")), members, ["family"], "inner")
+    listed = touched.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    return _judged(scanned, attach(hits, listed), winnowing).select(
+        "doc_id", "n_words", "n_hit", "hit_words", F.coalesce("item_ids", F.array()).alias("item_ids"), "contaminated"
+    )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, winnowing: Winnowing = Winnowing()) -> DataFrame:
     """The rows that :func:`find_contamination` doesn't call contaminated, with all their columns."""
-    contaminated = materialize(_contamination(docs, benchmark, winnowing).where("contaminated").select(*IDENTITY))
-    return attach(wrapped(docs), contaminated, "left_anti").select("document.*")
-
-
-def _contamination(docs: DataFrame, benchmark: DataFrame, winnowing: Winnowing) -> DataFrame:
     items = materialize(_item_fingerprints(benchmark, winnowing))
     scanned = materialize(_document_fingerprints(docs, items, winnowing))
+    contaminated = _judged(scanned, _hits(scanned, _families(items)), winnowing).where("contaminated")
+    return attach(wrapped(docs), materialize(contaminated.select(*IDENTITY)), "left_anti").select("document.*")
+
 
+def _families(items: DataFrame) -> DataFrame:
+    """Each distinct window, with a ``family`` that is the same for all windows that occur in the very same items.
+
+    A prompt that opens thousands of items thus meets each of its occurrences in the corpus once, and a document is
+    paired with those items once, however many of the prompt's windows it holds and however often.
+    """
+    held = _extended(items).select(*_WINDOW, "item_id").distinct()
+    return held.groupBy(*_WINDOW).agg(F.bit_xor(F.xxhash64("item_id")).alias("family"))
+
+
+def _hits(scanned: DataFrame, windows: DataFrame) -> DataFrame:
+    """The documents that hold any of the ``windows``, with their ``hit_words`` and those windows' ``families``."""
     fingerprints = scanned.select(*IDENTITY, F.inline("fingerprints"))
-    hits = lookup(fingerprints, items.select("fingerprint").distinct(), ["fingerprint"], "left_semi")
-    item_windows = _extended(items).select("fingerprint", "words", "item_id").distinct()
-    shared = lookup(_extended(hits), item_windows, ["fingerprint", "words"], "inner")
+    matched = lookup(fingerprints, windows.select("fingerprint").distinct(), ["fingerprint"], "left_semi")
     covered = F.transform(
         F.collect_set(F.struct("position", "window")),
         lambda hit: F.sequence(hit["position"], hit["position"] + hit["window"] - 1),
     )
-    found = shared.groupBy(*IDENTITY).agg(
-        F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+    by_document = lookup(_extended(matched), windows, _WINDOW, "inner").groupBy(*IDENTITY)
+    return by_document.agg(
+        F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words"), F.collect_set("family").alias("families")
     )
 
+
+def _judged(scanned: DataFrame, hits: DataFrame, winnowing: Winnowing) -> DataFrame:
     hit_words = F.coalesce("hit_words", F.array())
     n_hit = F.size(hit_words).cast("long")
-    return attach(scanned, found).select(
-        *IDENTITY,
-        "n_words",
-        n_hit.alias("n_hit"),
-        hit_words.alias("hit_words"),
-        F.coalesce("item_ids", F.array()).alias("item_ids"),
-        ((n_hit > 0) & (100 * n_hit >= winnowing.contaminated_percent * F.col("n_words"))).alias("contaminated"),
-    )
+    contaminated = (n_hit > 0) & (100 * n_hit >= winnowing.contaminated_percent * F.col("n_words"))
+    return attach(scanned, hits).withColumns({"hit_words": hit_words, "n_hit": n_hit, "contaminated": contaminated})
 
 
 def _item_fingerprints(benchmark: DataFrame, winnowing: Winnowing) -> DataFrame:
