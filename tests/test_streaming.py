@@ -62,16 +62,19 @@ def finish_despite_crashes(monkeypatch):
         if names_a_batch:
             raise OSError("a crash made up for the test")
 
-    def finish(job):
-        monkeypatch.setattr(Folder, "publish", publish_then_crash)
+    def crashes_until_done(run):
         for crashes in range(20):
             try:
-                job.finish()
+                run()
                 return crashes
             except (StreamingQueryException, OSError) as error:
                 assert "made up for the test" in str(error)
         pytest.fail("The job makes no progress")
 
+    def finish(job, catch_up_first=False):
+        monkeypatch.setattr(Folder, "publish", publish_then_crash)
+        return sum(map(crashes_until_done, [job.catch_up, job.finish] if catch_up_first else [job.finish]))
+
     return finish
 
 
@@ -132,12 +135,13 @@ def test_minutes_wait_for_a_declared_shard_until_it_is_idle(set_up):
     assert rows(job.board.read()) == [("a", 1, 60)]
 
 
-def test_a_shard_that_nobody_waited_for_revises_the_history_but_not_a_newer_score(set_up):
+@pytest.mark.parametrize("resume", [TrendingJob.catch_up, TrendingJob.finish])
+def test_a_shard_that_nobody_waited_for_revises_the_history_but_not_a_newer_score(set_up, resume):
     inbox, job = set_up(TrendingJob, "history_path", "board_path", schema=schemas.EVENT_MESSAGES)
     inbox.deliver(*map(message_of, [*plays_per_minute([1, 3]), event(HOUR, kind="pause")]))
     job.catch_up()
     inbox.deliver(message_of(event(20), shard=1))
-    job.catch_up()
+    resume(job)
     assert rows(job.history.read(), "window_end", "play_count") == [(60, 2), (120, 3)]
     assert rows(job.board.read()) == [("a", 3, 120)]
 
@@ -216,13 +220,16 @@ def test_trending_survives_crashes(set_up, finish_despite_crashes):
     assert rows(job.board.read_unmerged()) == [("a", 2, 120)]
 
 
-def test_the_detector_remembers_and_alerts_once_despite_crashes(spark, set_up, finish_despite_crashes, tmp_path):
+@pytest.mark.parametrize(("catch_up_first", "writes"), [(True, 7), (False, 5)])
+def test_the_detector_remembers_and_alerts_once_despite_crashes(
+    spark, set_up, finish_despite_crashes, tmp_path, catch_up_first, writes
+):
     alerts = MessageFolder(str(tmp_path / "alerts"))
     inbox, job = set_up(DropAlertJob, alerts=alerts)
     inbox.deliver(*plays_per_minute([20, 20, 20]))
     job.catch_up()
     inbox.deliver(*plays_per_minute([20, 2, 2], first_minute=3))
-    assert finish_despite_crashes(job) == 7
+    assert finish_despite_crashes(job, catch_up_first) == writes
     assert rows(alerts.read(spark, schemas.ALERT), "window_end", "drop_percent") == [(ms(300), 87.8), (ms(360), 84.4)]
 
 
@@ -311,14 +318,15 @@ def test_no_request_is_charged_twice(set_up, finish_despite_crashes):
     assert rows(job.balances.read()) == [("u", 0.8, DAY + 2)]
 
 
-def test_requests_that_are_logged_out_of_order_are_decided_in_order(set_up, finish_despite_crashes):
+@pytest.mark.parametrize("catch_up_first", [True, False])
+def test_requests_that_are_logged_out_of_order_are_decided_in_order(set_up, finish_despite_crashes, catch_up_first):
     paths = "audit_path", "balances_path", "set_aside_path"
     inbox, job = set_up(ReorderingBudgetJob, *paths, schema=schemas.BUDGET_REQUESTS, delay=timedelta(minutes=1))
     inbox.deliver(budget_request(0), budget_request(100))
     job.catch_up()
     assert rows(job.audit.read(), "query_time") == [(0,)]
     inbox.deliver(budget_request(50), budget_request(40))
-    assert finish_despite_crashes(job) > 0
+    assert finish_despite_crashes(job, catch_up_first) > 0
     assert rows(job.audit.read(), "query_time", "remaining") == [(0, 0.9), (50, 0.8), (100, 0.7)]
     assert rows(job.set_aside.read(), "query_time", "reason") == [(40, "late")]
 

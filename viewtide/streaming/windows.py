@@ -80,6 +80,9 @@ class WindowJob(ShardedJob):
             self.missed.write(batch.where(F.col("window_end") <= instant(after)), write_id)
         if earliest_end < END:
             self.shares.write(batch.where(F.col("window_end") > instant(after)), write_id)
+        if before.closed_until < END and self._is_finished():
+            # All windows are about to close, and are then published together.
+            now = now._replace(closed_until=min(after, now.closed_until))
         self._close(after, now, write_id)
 
     def finish(self) -> Counter[str]:
