@@ -96,12 +96,13 @@ class Table:
 
     def write(self, rows: DataFrame, write_id: str | None = None) -> None:
         """Append ``rows``, or upsert them if the table has keys. Only a table that accumulates may get a key twice."""
-        writes = self._commit(self._writes(), rows, _CHANGES, write_id)
-        if self.compact_after:
-            if len(_live(writes)) > self.compact_after:
-                self.compact()
+        writes = self._writes()
+        if self.compact_after and len(_live(writes)) >= self.compact_after:
+            newest = self._typed(rows).withColumn(_WRITE, F.lit("9" * _NUMBER_DIGITS))
+            self.replace(self._retained(self._folded(newest.unionByName(self._scan(_live(writes))))), write_id)
             return
-        while gathered := self._full_tier(writes):
+        writes = self._commit(writes, rows, _CHANGES, write_id)
+        while not self.compact_after and (gathered := self._full_tier(writes)):
             merged = self._clustered(self._merged_rows(gathered))
             writes = self._commit(writes, merged, _MERGED, f"{gathered[-1].tier + 1}from{gathered[0].replaces_from}")
 
@@ -116,7 +117,7 @@ class Table:
 
     def compact(self) -> None:
         """Fold the whole table into one snapshot."""
-        self.replace(self._clustered(self.retain(self.read()) if self.retain else self.read()))
+        self.replace(self._retained(self.read()))
 
     def live_folders(self) -> list[str]:
         """The folders that a read opens now."""
@@ -158,7 +159,10 @@ class Table:
 
     def _merged_rows(self, writes: list[_Write]) -> DataFrame:
         rows = self._scan(writes)
-        if self.keys and (len(writes) > 1 or self.accumulate):
+        return self._folded(rows) if len(writes) > 1 or self.accumulate else rows.select(*self._columns.names)
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        if self.keys:
             values = [self._merged(name).alias(name) for name in self._columns.names if name not in self.keys]
             rows = rows.groupBy(*self.keys).agg(*values)
         return rows.select(*self._columns.names)
@@ -169,6 +173,12 @@ class Table:
         number = F.substring(_WRITE, 1, _NUMBER_DIGITS).cast("long")
         return F.max_by(column, F.struct(self.newest_by, number) if self.newest_by else number)
 
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*(F.col(column.name).cast(column.dataType) for column in self._columns))
+
+    def _retained(self, rows: DataFrame) -> DataFrame:
+        return self._clustered(self.retain(rows) if self.retain else rows)
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
         return rows.orderBy(self.cluster_by) if self.cluster_by else rows
 
@@ -190,7 +200,7 @@ class Table:
         if any(write.write_id == write_id for write in writes):
             return writes
         new = _Write(writes[-1].number + 1 if writes else 1, kind, write_id or uuid.uuid4().hex)
-        rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in self._columns))
+        rows = self._typed(rows)
         if self.partition_by:
             # Few files for each partition, while a crowded partition is still split over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
