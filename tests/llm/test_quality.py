@@ -16,6 +16,7 @@ from tests.support import frame, rows
 from viewtide.llm import queries
 from viewtide.llm.arrays import Texts, Words
 from viewtide.llm.corpus import read_table
+from viewtide.llm.lasso import fit_lasso
 from viewtide.llm.repetition import count_names, judge_repetition, repetition_counts
 from viewtide.llm.rule_ensemble import RuleEnsemble, RuleFit, tree_paths
 
@@ -67,6 +68,23 @@ def test_paths_become_conjunctions_with_the_tightest_bounds():
     assert list(tree_paths(description, "xy")) == ["y <= 5.0D", "y <= 0.0001D", "y <= 5.0D AND y > 0.0001D", "y > 5.0D"]
 
 
+@pytest.mark.parametrize("noise", [0, 1])
+@pytest.mark.parametrize("penalty", [0.001, 0.02])
+def test_the_lasso_meets_the_conditions_for_its_optimum(noise, penalty):
+    chance = np.random.default_rng(5)
+    free = chance.random((500, 20)) < 0.3
+    features = np.column_stack([free, free[:, 0], ~free[:, 1], np.zeros(500), np.ones(500)])
+    labels = 3.0 * free[:, 0] - 2.0 * free[:, 1] + noise * chance.logistic(size=500) > 0.5
+    counts = chance.integers(1, 9, 500)
+    intercept, weights = fit_lasso(features, labels, counts, penalty)
+
+    errors = counts / counts.sum() * (labels - 1 / (1 + np.exp(-intercept - features @ weights)))
+    slopes, used = errors @ features, weights != 0
+    assert errors.sum() == pytest.approx(0, abs=1e-6) and 0 < used.sum() < len(used)
+    assert slopes[used] == pytest.approx(penalty * np.sign(weights[used]), abs=1e-6)
+    assert np.abs(slopes).max() <= penalty + 1e-6
+
+
 def test_a_few_rules_learn_a_conjunction_from_a_bounded_sample(spark):
     chance = random.Random(8)
     records = [(doc_id, chance.random(), chance.random()) for doc_id in range(3000)]

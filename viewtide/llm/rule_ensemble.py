@@ -5,11 +5,13 @@ import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewtide.llm.lasso import fit_lasso
 from viewtide.llm.text_statistics import STATISTICS, text_statistics
 from viewtide.session import cached, materialize
 
@@ -68,15 +70,15 @@ class RuleFit:
     def _candidate_rules(self, examples: DataFrame, features: Sequence[str]) -> list[str]:
         forest = RandomForestClassifier(
             numTrees=self.trees, maxDepth=self.depth, maxBins=128, subsamplingRate=0.7, seed=self.seed
-        ).fit(_with_features(examples, features))
+        ).fit(examples.select("label", array_to_vector(F.array(*features)).alias("features")))
         return sorted({rule for tree in forest.trees for rule in tree_paths(tree.toDebugString, features)})
 
     def _weighted(self, examples: DataFrame, rules: list[str]) -> RuleEnsemble:
-        # Left unscaled, a rule that few examples meet has to earn a larger penalty than a common one.
-        lasso = LogisticRegression(regParam=self.lasso, elasticNetParam=1.0, standardization=False, maxIter=100)
-        model = lasso.fit(_with_features(examples, [f"double({rule})" for rule in rules]))
-        weights = dict(zip(rules, model.coefficients.toArray().tolist()))
-        return RuleEnsemble(model.intercept, {rule: weight for rule, weight in weights.items() if weight})
+        """Examples that meet the same rules are counted together, so at most ``max_examples`` rows are collected."""
+        met = F.array(*map(F.expr, rules)).alias("met")
+        patterns, labels, counts = map(np.array, zip(*sorted(examples.groupBy(met, "label").count().collect())))
+        intercept, weights = fit_lasso(patterns, labels, counts, self.lasso)
+        return RuleEnsemble(intercept, {rule: weight for rule, weight in zip(rules, weights.tolist()) if weight})
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, rule_fit: RuleFit = RuleFit()) -> DataFrame:
@@ -98,7 +100,3 @@ def tree_paths(description: str, features: Sequence[str]) -> Iterator[str]:
         path[len(branch["depth"]) :] = [(features[int(branch["feature"])], branch["test"], float(branch["value"]))]
         tightest = {(feature, test): value for feature, test, value in path}
         yield " AND ".join(f"{feature} {test} {value!r}D" for (feature, test), value in sorted(tightest.items()))
-
-
-def _with_features(examples: DataFrame, expressions: Sequence[str]) -> DataFrame:
-    return examples.select("label", array_to_vector(F.expr(f"array({', '.join(expressions)})")).alias("features"))
