@@ -71,3 +71,24 @@ def test_each_further_rule_finds_its_format(spark):
     }
     redacted = redact_secrets(documents(spark, [f"é {text} é" for text in samples]))
     assert [text for _, text in rows(redacted)] == [f"é {text} é" for text in samples.values()]
+
+
+def armoured_key(*headers, label="RSA PRIVATE KEY", line_count=2):
+    body = ["XY+/" * 16] * line_count + ["XX=="]
+    return "\n".join([f"-----BEGIN {label}-----", *headers, *body, f"-----END {label}-----"])
+
+
+def test_a_private_key_goes_whole_however_it_is_written(spark):
+    encrypted = armoured_key("Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,XXXX", "")
+    keys = [
+        encrypted,
+        *(encrypted.replace("\n", line_break) for line_break in ("\r\n", " ", r"\n", r"\r\n", r"\\n")),
+        armoured_key().replace("/", r"\/"),
+        armoured_key("Version: Example 1.0", "Comment: made-up", "", label="PGP PRIVATE KEY BLOCK"),
+        armoured_key().partition("\nXX==")[0],
+        armoured_key(line_count=20_000).replace("\n", r"\n"),
+        "-----BEGIN PRIVATE KEY-----",
+    ]
+    public = armoured_key(label="PUBLIC KEY")
+    redacted = redact_secrets(documents(spark, [*(f"Use {key} and read on." for key in keys), public]))
+    assert [text for _, text in rows(redacted)] == ["Use [PRIVATE_KEY] and read on."] * len(keys) + [public]

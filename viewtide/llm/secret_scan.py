@@ -12,6 +12,15 @@ from viewtide.session import materialize
 
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
+# A key may be quoted in JSON or code, with its line breaks escaped. One without a closing line ends with its last
+# long run of Base64.
+_KEY_GAP = r"(?:\s|\\++[rn])*+"
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+    rf"(?:{_KEY_GAP}(?:Proc-Type|DEK-Info|Version|Comment): (?:[^\n\\-]++|-(?!-))*+)*+"
+    rf"(?:[A-Za-z0-9+/=\s\\]*+-----END [A-Z ]+-----|(?:{_KEY_GAP}[A-Za-z0-9+/=]{{20,}}+)*+)"
+)
+
 BASE_RULES = (
     Detector("assign", _ASSIGNMENT, lambda match: F.length(F.regexp_extract(match, _ASSIGNMENT, 2)) >= 6),
     Detector("access", r"AKIA[A-Z0-9]{16,}"),
@@ -25,7 +34,7 @@ RULES = (
     Detector("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     Detector("google", r"\bAIza[A-Za-z0-9_-]{35}"),
     Detector("jwt", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]+"),
-    Detector("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]*+-----END [A-Z ]+-----)?"),
+    Detector("private_key", _PRIVATE_KEY),
     Detector("url_login", r"://[^\s:/@]++:[^\s:/@]++@"),
 )
 
