@@ -94,6 +94,23 @@ def test_an_earlier_fragment_does_not_hide_an_exact_repeat(spark):
     assert [row["text"] for _, row in sorted(found.items())] == fragments + passages + ["é  é"] * 20
 
 
+@pytest.mark.parametrize("line_count", [0, 60])
+def test_earlier_fragments_and_frequent_lines_do_not_hide_a_near_copy(spark, line_count):
+    passages = [prose(f"passage {number}", 50) for number in range(40)]
+    near = [with_word(text, 5 + number, "changed") for number, text in enumerate(passages)]
+    copies = list(enumerate(passages + near, 10_000))
+    fragments = [f"{text.rpartition(' ')[0]} {prose(number, 30)}" for number, text in enumerate(passages)]
+    lines = [f"a{n} b{n} c{n} {text.split(' ', 3)[3]} d{n}" for text in passages for n in range(line_count)]
+
+    def removals(texts):
+        found = by_id(remove_repeated_passages(documents(spark, texts)))
+        return {doc_id: row["passages"] for doc_id, row in found.items() if row["removed"]}
+
+    alone = removals(copies)
+    assert len(alone) >= 0.95 * 40
+    assert removals(fragments + lines + copies) == alone
+
+
 def test_a_passage_in_every_document_stays_only_in_the_first(spark):
     shared = prose("shared", 50)
     texts = [(500 - n, f"{prose(n, 20)} {n} {shared} {n} {prose(n + 999, 20)}") for n in range(500)]

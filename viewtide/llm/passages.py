@@ -10,17 +10,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from viewtide.llm.arrays import Texts, Words, mix, run_starts, run_totals
+from viewtide.llm.arrays import Texts, Words, mix, ranges, run_starts, run_totals
 from viewtide.llm.compact_windows import SignatureRuns, compact_windows, signature_runs
 from viewtide.llm.corpus import IDENTITY, attach, identified, utf8
 from viewtide.llm.occurrences import PLACE, Matcher, text_bytes
+from viewtide.llm.partners import Partners
 from viewtide.llm.removal import remove_ranges
-from viewtide.llm.tasks import map_slices
+from viewtide.llm.tasks import map_groups, map_slices
+from viewtide.operators.joins import lookup
 from viewtide.session import materialize, shuffle_partitions
 
 _SOURCE = [f"source_{name}" for name in PLACE]
 _PAIR = [*IDENTITY, "source_doc_id", "source_version"]
 _USUAL_WORD_BYTES = 6
+_BUCKET_RUNS = 4096
 _PASSAGE = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -57,8 +60,8 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
     A passage has a ``start`` and an ``end`` in UTF-8 bytes, the ``source_doc_id``, ``source_start`` and ``source_end``
     of what it repeats, and their exact ``similarity``. Each subsequence is verified against the earliest one with
     its signature, so a passage in a million documents costs a million comparisons, and its first occurrence stays.
-    Those that fail are then compared with each other word for word, so that an earlier fragment or garbled copy
-    of a passage can't hide its exact repeats.
+    Those that aren't matched whole are then verified against the other earlier ones, until they are or none is left,
+    so that an earlier fragment or garbled copy of a passage can't hide its repeats.
 
     Words are runs of anything but ASCII white space, with A-Z lower-cased, and texts of any length are read whole.
     A null text comes back empty. Every row gets a result. Rows that are equal in id and text count as one document;
@@ -73,6 +76,7 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
     candidates = _with_texts(_regions(_with_sources(matches)), texts)
     verdicts = materialize(map_slices(candidates, partial(_verify, passages=passages), from_arrow_schema(_PASSAGE)))
     verified = verdicts.where(F.col("similarity").isNotNull()).drop("unmatched")
+    verified = verified.union(_further_passages(matches, verified, texts, passages).drop("unmatched"))
     return remove_ranges(texts, verified.union(_exact_repeats(verdicts, passages).select(verified.columns))).select(
         "doc_id", F.col("kept").cast("string").alias("text"), "n_bytes", "removed", F.col("ranges").alias("passages")
     )
@@ -108,7 +112,7 @@ def similar_passages(
 
 
 class _Signatures(Matcher):
-    """Pairs each run of subsequences with the earliest run of its signature, or gives its crowded ``signature``."""
+    """Pairs each run of subsequences with the earliest run of its ``signature``, unless that is crowded."""
 
     schema = (
         "doc_id long, version int, start int, end int, "
@@ -146,8 +150,8 @@ class _Signatures(Matcher):
         return pa.record_batch(
             {name: occurrences[name] for name in PLACE}
             | {f"source_{name}": pa.array(sources[name], mask=crowded) for name in PLACE}
-            | {"signature": pa.array(occurrences["key"].view(np.int64), mask=~crowded)}
-        ).filter(crowded | ~earliest)
+            | {"signature": occurrences["key"].view(np.int64)}
+        )
 
 
 class _Wordings(_Signatures):
@@ -169,12 +173,12 @@ def _exact_repeats(verdicts: DataFrame, passages: Passages) -> DataFrame:
 def _with_sources(matches: DataFrame) -> DataFrame:
     """Each run beside the earliest run of its signature, if that lies in another document."""
     salt = F.pmod(F.xxhash64("doc_id"), shuffle_partitions(matches.sparkSession))
-    crowded = matches.where(F.col("signature").isNotNull())
+    crowded = matches.where(F.col("source_doc_id").isNull())
     crowded = crowded.select("signature", salt.alias("salt"), F.struct(*PLACE).alias("run"))
     # A crowd is dealt out by its salt, and each part is handed a copy of the earliest run of all parts.
     earliest = crowded.groupBy("signature", "salt").agg(F.min(F.min("run")).over(Window.partitionBy("signature")))
     led = crowded.union(earliest).withColumn("source", F.min("run").over(Window.partitionBy("signature", "salt")))
-    paired = matches.where(F.col("signature").isNull()).select(*PLACE, *_SOURCE).union(led.select("run.*", "source.*"))
+    paired = matches.where("source_doc_id IS NOT NULL").select(*PLACE, *_SOURCE).union(led.select("run.*", "source.*"))
     return paired.where("doc_id != source_doc_id OR version != source_version")
 
 
@@ -229,6 +233,63 @@ def _verdicts(region: dict, passages: Passages) -> Iterator[dict]:
             yield placed(part) | {"unmatched": texts[0][words.starts[part[0]] : words.ends[part[-1]]]}
 
 
+def _further_passages(matches: DataFrame, verified: DataFrame, texts: DataFrame, passages: Passages) -> DataFrame:
+    """What the runs that don't lie inside a ``verified`` passage repeat of any earlier run of their signature."""
+    start, end = F.col("start"), F.col("end")
+    found = materialize(verified.groupBy(*IDENTITY).agg(F.collect_set(F.struct(start, end)).alias("found")))
+    overlapping = F.filter(F.coalesce("found", F.array()), lambda part: (part["start"] < end) & (part["end"] > start))
+    runs = attach(matches, found).withColumn("found", overlapping)
+
+    leads = F.expr("doc_id <=> source_doc_id AND version <=> source_version")
+    settled = leads | F.exists("found", lambda part: (part["start"] <= start) & (part["end"] >= end))
+    unsettled = materialize(runs.where(~settled).groupBy("signature").agg(F.max("doc_id").alias("last_doc_id")))
+    members = lookup(runs, unsettled, ["signature"], "inner").where("doc_id <= last_doc_id")
+    members = materialize(members.select("signature", *PLACE, "found"))
+
+    bucket_count = max(members.count() // _BUCKET_RUNS, shuffle_partitions(texts.sparkSession))
+    worded = attach(texts, members, "inner").withColumns(
+        {"text": F.col("text").substr(start + 1, end - start), "bucket": F.pmod("signature", F.lit(bucket_count))}
+    )
+    verify = partial(_verify_in_turn, passages=passages)
+    return materialize(map_groups(worded, ["bucket"], verify, from_arrow_schema(_PASSAGE)))
+
+
+def _verify_in_turn(runs: pa.Table, passages: Passages) -> pa.Table:
+    """Verify each run against one earlier run of its signature after another, as long as any could match more of it."""
+    runs = runs.sort_by([(name, "ascending") for name in ("signature", *PLACE)]).combine_chunks()
+    signatures, doc_ids, versions, starts, ends = (runs[name].to_numpy() for name in ("signature", *PLACE))
+    texts = [text.lower() for text in runs["text"].to_pylist()]
+    words = Words(Texts(texts))
+    origins = starts - words.texts.starts
+
+    def placed(run: int, part: range, prefix: str = "") -> dict:
+        start, end = words.starts[words.bounds[run] + part[0]], words.ends[words.bounds[run] + part[-1]]
+        place = {"doc_id": doc_ids[run], "start": origins[run] + start, "end": origins[run] + end}
+        return {prefix + name: value for name, value in place.items()}
+
+    found = runs["found"].chunk(0)
+    owners = found.value_parent_indices().to_numpy()
+    first, stop = (
+        np.searchsorted(words.starts, edges.to_numpy().clip(starts[owners], ends[owners]) - origins[owners])
+        for edges in found.flatten().flatten()
+    )
+    unmatched = np.ones(len(words), bool)
+    unmatched[ranges(first, stop - first)] = False
+
+    new_documents = run_starts(signatures, doc_ids, versions)
+    limits = passages.shingle_words, passages.min_shingles, passages.min_similarity
+    partners, verdicts = Partners(words, signatures.view(np.uint64), new_documents, *limits), []
+    for run in partners.hopeful_runs(unmatched):
+        own_words, left = texts[run].split(), unmatched[words.bounds[run] : words.bounds[run + 1]]
+        for source in partners.sources(run, left):
+            for own, other, similarity in similar_passages(own_words, texts[source].split(), passages):
+                if left[own.start : own.stop].any():
+                    left[own.start : own.stop] = False
+                    verdict = {"version": versions[run], "similarity": similarity}
+                    verdicts.append(verdict | placed(run, own) | placed(source, other, "source_"))
+    return pa.Table.from_pylist(verdicts, _PASSAGE)
+
+
 def _aligned(own: list[tuple], other: list[tuple]) -> Iterator[tuple[int, int]]:
     """The places of each shared shingle. Where it occurs more than once, the current alignment is kept if it can be."""
     first_places = dict(zip(reversed(other), reversed(range(len(other)))))
