@@ -20,8 +20,8 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     elsewhere = ["Nobody here, but 94110"]
     found = by_id(sanitise(documents(spark, ABOUT_ANN + in_one_text + elsewhere + ORDINARY), Disclosure(min_texts=2)))
     assert [found[doc_id]["text"] for doc_id in sorted(found)] == [
-        f"[REMOVED] writes from 941* as [EMAIL] with [REMOVED]. {FAR}Ask [REMOVED] in Quillhaven",
-        f"😀 [EMAIL], says [REMOVED] from 941*, has [REMOVED] lupus {FAR}Quillhaven",
+        f"[REMOVED] writes from 941* as [EMAIL] with [REMOVED]. {FAR}Ask [REMOVED] in [REMOVED]",
+        f"😀 [EMAIL], says [REMOVED] from 941*, has [REMOVED] lupus {FAR}[REMOVED]",
         *["Wyxblom is at [IP]"] * 3,
         *elsewhere,
         *ORDINARY,
@@ -31,16 +31,29 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
         ("removed", 25, 33),
         ("generalised", 39, 44),
         ("removed", 50, 52),
+        ("removed", 219, 229),
     ]
 
 
-def test_by_default_one_text_is_evidence_enough_and_only_near_terms_count(spark):
+def test_by_default_one_text_is_evidence_enough_and_far_terms_count_too(spark):
     texts = [f"Wyxblom writes from 94119 with 10.0.0.7 {'and ' * 24}one Quillhaven", "Wyxblom says"]
     found = by_id(sanitise(documents(spark, texts + ORDINARY)))
-    assert found[0]["text"] == f"[REMOVED] writes from 941* with [IP] {'and ' * 24}one Quillhaven"
+    assert found[0]["text"] == f"[REMOVED] writes from 941* with [IP] {'and ' * 24}one [REMOVED]"
     assert found[1] == {"text": "Wyxblom says", "spans": []}
 
 
+def test_near_and_far_meetings_add_up(spark):
+    texts = ["Wyxblom has 10.0.0.7", f"Wyxblom writes {FAR * 50}from 10.0.0.7"]
+    found = by_id(sanitise(documents(spark, texts + ORDINARY), Disclosure(strictness=1, min_texts=2)))
+    assert [found[0]["text"], found[1]["text"]] == ["[REMOVED] has [IP]", f"[REMOVED] writes {FAR * 50}from [IP]"]
+
+
+def test_every_name_of_a_directory_is_hidden_and_no_part_of_an_address_is_reported(spark):
+    names, addresses = (" ".join(map(form.format, range(2000))) for form in ("Zq{}", "box{}@mail.example"))
+    found = by_id(sanitise(documents(spark, [f"{names} {addresses}", *ORDINARY])))
+    assert [span["kind"] for span in found[0]["spans"]] == ["removed"] * 2000 + ["email"] * 2000
+
+
 def test_at_the_least_strictness_a_term_that_occurs_elsewhere_is_safe(spark):
     found = by_id(sanitise(documents(spark, [*ABOUT_ANN, "94110", *ORDINARY]), Disclosure(strictness=1)))
     assert found[1]["text"].startswith("😀 [EMAIL], says [REMOVED] from 94110,")

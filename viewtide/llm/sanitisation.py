@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.llm.corpus import version, whole_text
-from viewtide.llm.spans import Detector, cutting, holding, in_order, let, placeholder, replaced, span, without_values
+from viewtide.llm.spans import Detector, holding, in_order, let, placeholder, replaced, span, uncovered, without_values
 from viewtide.operators.joins import lookup
 from viewtide.session import materialize
 
@@ -55,16 +55,15 @@ class Disclosure:
     """When a term gives a protected entity away.
 
     An entity ``c`` carries the information ``IC = -log p(c)``, of which a term ``t`` reveals
-    ``PMI = log(p(c, t) / (p(c) p(t)))``. Probabilities are shares of all documents, and ``p(c, t)`` counts those in
-    which the term stands within ``reach`` characters of the entity. The term is risky if ``PMI >= IC / strictness``:
-    at a strictness of 1 only if it never occurs elsewhere. A rare surname beside a phone number is thus risky on
-    the strength of a single text. Raise ``min_texts`` to demand that the two meet in several different ones.
+    ``PMI = log(p(c, t) / (p(c) p(t)))``. Probabilities are shares of all documents, and ``p(c, t)`` counts those that
+    hold both, however far apart. The term is risky if ``PMI >= IC / strictness``: at a strictness of 1 only if it
+    never occurs elsewhere. A rare surname in a letter with a phone number is thus risky on the strength of a single
+    text. Raise ``min_texts`` to demand that the two meet in several different ones.
 
     A term is generalised to its first ``prefix_chars`` characters, as ``94110`` is to ``941*``.
     """
 
     strictness: float = 1.25
-    reach: int = 100
     min_texts: int = 1
     prefix_chars: int = 3
 
@@ -78,7 +77,7 @@ def sanitise(
     """Each row's ``doc_id``, its sanitised ``text``, and the changed ``spans`` (``kind``, ``start``, ``end``).
 
     Every distinct value that the ``detectors`` find is a protected entity, and is replaced by its kind, as in
-    ``[EMAIL]``. A risky term that stands near its entity is changed throughout that document: it is ``generalised``,
+    ``[EMAIL]``. A risky term is changed throughout each document that holds its entity: it is ``generalised``,
     or ``removed`` if its general form would be risky too or hide nothing. Documents without an entity stay as they are.
 
     Texts of any length are read whole. A null or empty one stays so and has no spans. Every row counts as a document
@@ -88,9 +87,9 @@ def sanitise(
     scanned = docs.select("doc_id", "text", mentions.alias("spans"))
     personal = materialize(scanned.where("size(spans) > 0").withColumn("row", F.monotonically_increasing_id()))
 
-    meetings = materialize(_meetings(personal, disclosure))
-    risky = _disclosures(docs, personal, meetings, disclosure).where("risky").select("entity", "term")
-    exposed = lookup(meetings, risky, ["entity", "term"], "left_semi")
+    doc_count = docs.count()
+    meetings = materialize(_meetings(docs, personal, doc_count, disclosure))
+    exposed = lookup(meetings, _disclosures(meetings, doc_count, disclosure), ["family", "term"], "left_semi")
     exposed = materialize(exposed.groupBy("row").agg(F.collect_set("term").alias("exposed")))
 
     def replacement(found: Column) -> Column:
@@ -98,6 +97,7 @@ def sanitise(
         return F.when(found["kind"] == GENERALISED, general_form).otherwise(placeholder(found))
 
     spans = in_order([F.col("spans"), _term_spans(F.col("exposed"), disclosure, rank=len(detectors))])
+    spans = uncovered(spans, [GENERALISED, REMOVED])
     changed = personal.join(exposed, "row", "left").select("doc_id", "text", spans.alias("spans"))
     text = replaced(F.col("text"), F.col("spans"), replacement)
     untouched = scanned.where("size(spans) = 0").select("doc_id", "text", F.array())
@@ -115,42 +115,43 @@ def _terms(text: Column, disclosure: Disclosure) -> Column:
     return let(distinct, lambda terms: F.array_union(terms, F.transform(terms, disclosure.generalised)))
 
 
-def _meetings(personal: DataFrame, disclosure: Disclosure) -> DataFrame:
-    """Each ``term`` that stands near an ``entity`` in a ``row``. The reach bounds their number for each mention."""
+def _families(personal: DataFrame) -> DataFrame:
+    """Each ``family`` of entities in a ``row``, and the number of rows ``with_entity``.
 
-    def surroundings(cut: Callable[[Column, Column], Column]) -> Column:
-        def around(mention: Column) -> Column:
-            # One character more is taken on each side, and goes again with any term that it belongs to.
-            before = cut(F.greatest(mention["start"] - disclosure.reach, F.lit(0)), mention["start"] + 1)
-            after = cut(mention["end"] + 1, mention["end"] + disclosure.reach + 2)
-            ragged_ends = rf"\A[{_TERM_CHARACTERS}]+|[{_TERM_CHARACTERS}]+\z"
-            nearby = F.regexp_replace(F.concat_ws(" ", before, after), ragged_ends, "")
-            return F.struct(_entity(mention).alias("entity"), nearby.alias("nearby"))
+    Entities that occur in the very same rows are given away by the same terms, and form one family. A directory of
+    thousands of addresses found nowhere else thus meets each of its terms once.
+    """
+    entities = personal.select("row", F.explode(F.array_distinct(F.transform("spans", _entity))).alias("entity"))
+    counts = entities.groupBy("entity").agg(
+        F.bit_xor(F.xxhash64("row")).alias("family"), F.count("*").alias("with_entity")
+    )
+    return lookup(entities, counts, ["entity"], "inner").drop("entity").distinct()
 
-        return F.transform("spans", around)
 
-    padded = F.concat(F.lit(" "), "text", F.lit(" "))
+def _meetings(docs: DataFrame, personal: DataFrame, doc_count: int, disclosure: Disclosure) -> DataFrame:
+    """Each ``term`` of a ``row`` with each ``family`` in it, unless it would be safe even if the two always met."""
+    # A plain explode would make Spark split each text a second time, only to skip those without a term.
+    term = F.explode_outer(_terms(whole_text(), disclosure)).alias("term")
+    counts = docs.select(term).groupBy("term").agg(F.count("*").alias("with_term"))
     versioned = personal.withColumn("version", version())
-    contexts = versioned.select("row", "version", F.inline_outer(cutting(padded, surroundings)))
-    terms = F.explode(_terms(F.col("nearby"), disclosure))
-    return contexts.select("row", "version", "entity", terms.alias("term")).distinct()
+    terms = lookup(versioned.select("row", "version", term), counts, ["term"], "inner")
+    most_meetings = F.least("with_entity", "with_term")
+    return terms.join(materialize(_families(personal)), "row").where(_is_risky(most_meetings, doc_count, disclosure))
 
 
-def _disclosures(docs: DataFrame, personal: DataFrame, meetings: DataFrame, disclosure: Disclosure) -> DataFrame:
-    """Whether each ``term`` that has met an ``entity`` often enough is ``risky`` for it."""
-    # A plain explode would make Spark split each text a second time, only to skip those without a term.
-    terms = docs.select(F.explode_outer(_terms(whole_text(), disclosure)).alias("term"))
-    entities = personal.select(F.explode(F.array_distinct(F.transform("spans", _entity))).alias("entity"))
-    pairs = meetings.groupBy("entity", "term").agg(
+def _disclosures(meetings: DataFrame, doc_count: int, disclosure: Disclosure) -> DataFrame:
+    """Each ``term`` that has met a ``family`` often enough, and is risky for it."""
+    pairs = meetings.groupBy("family", "term", "with_entity", "with_term").agg(
         F.count("*").alias("with_both"), F.count_distinct("version").alias("texts")
     )
     counted = pairs.where(F.col("texts") >= disclosure.min_texts)
-    counted = lookup(counted, terms.groupBy("term").agg(F.count("*").alias("with_term")), ["term"], "inner")
-    counted = lookup(counted, entities.groupBy("entity").agg(F.count("*").alias("with_entity")), ["entity"], "inner")
+    return counted.where(_is_risky(F.col("with_both"), doc_count, disclosure)).select("family", "term")
+
 
-    information = F.log(docs.count() / F.col("with_entity"))
-    revealed = information + F.log(F.col("with_both") / F.col("with_term"))
-    return counted.withColumn("risky", (revealed > 0) & (revealed >= information / disclosure.strictness))
+def _is_risky(with_both: Column, doc_count: int, disclosure: Disclosure) -> Column:
+    information = F.log(doc_count / F.col("with_entity"))
+    revealed = information + F.log(with_both / F.col("with_term"))
+    return (revealed > 0) & (revealed >= information / disclosure.strictness)
 
 
 def _term_spans(exposed: Column, disclosure: Disclosure, rank: int) -> Column:

@@ -54,6 +54,18 @@ def of_kinds(spans: Column, kinds: Sequence[str]) -> Column:
     return F.filter(spans, lambda found: found["kind"].isin(*kinds))
 
 
+def uncovered(spans: Column, kinds: Sequence[str]) -> Column:
+    """The sorted ``spans``, without those of the ``kinds`` that lie wholly inside an earlier one."""
+
+    def kept(bound: Column, reached: Column) -> Column:
+        def stays(found: Column, index: Column) -> Column:
+            return ~found["kind"].isin(*kinds) | (found["end"] > F.coalesce(F.get(reached, index - 1), F.lit(0)))
+
+        return F.filter(bound, stays)
+
+    return let(spans, lambda bound: let(_scan(bound["end"], F.greatest), lambda reached: kept(bound, reached)))
+
+
 def described(spans: Column) -> Column:
     """The spans as ``kind:start:end``, joined by commas."""
     descriptions = F.transform(spans, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"]))
