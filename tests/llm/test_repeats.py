@@ -1,6 +1,7 @@
 """Removing repeated strings and near-duplicate passages."""
 
 import random
+import re
 from itertools import pairwise
 
 import numpy as np
@@ -111,6 +112,32 @@ def test_earlier_fragments_and_frequent_lines_do_not_hide_a_near_copy(spark, lin
     assert removals(fragments + lines + copies) == alone
 
 
+def test_an_exact_repeat_is_found_although_its_source_repeats_another_text(spark):
+    passages = [prose(f"passage {number}", 51 + number % 10) for number in range(40)]
+    fragments = [f"{prose(n, 30)} {' '.join(text.split()[:49])}" for n, text in enumerate(passages)]
+    sources = [f"{prose(n, 30)} {text}" for n, text in enumerate(passages)]
+    repeats = [f"{prose(n + 999, 30)} {text}" for n, text in enumerate(passages)]
+    found = by_id(remove_repeated_passages(documents(spark, fragments + sources + repeats)))
+    assert [found[80 + n]["text"] for n in range(40)] == [f"{prose(n + 999, 30)} " for n in range(40)]
+
+
+def test_no_window_of_an_earlier_document_stays_in_texts_made_of_the_same_few_lines(spark):
+    chance, lines = random.Random(1), [prose(f"line {number}", 6 + 3 * number) for number in range(8)]
+    texts = [" ".join(chance.choices(lines, k=9)).replace("é", "e") for _ in range(150)]
+    found, seen = by_id(remove_repeated_passages(documents(spark, texts).repartition(3))), set()
+    for doc_id, text in enumerate(texts):
+        words = list(re.finditer(r"\S+", text))
+        windows = [(first.start(), last.end()) for first, last in zip(words, words[49:])]
+        for start, end in windows:
+            if text[start:end] in seen:
+                assert any(run["start"] <= start and end <= run["end"] for run in found[doc_id]["removed"])
+        seen.update(text[start:end] for start, end in windows)
+        for match in found[doc_id]["passages"]:
+            source = texts[match["source_doc_id"]][match["source_start"] : match["source_end"]]
+            assert match["source_doc_id"] < doc_id
+            assert match["similarity"] == jaccard(text[match["start"] : match["end"]], source) >= 0.8
+
+
 def test_a_passage_in_every_document_stays_only_in_the_first(spark):
     shared = prose("shared", 50)
     texts = [(500 - n, f"{prose(n, 20)} {n} {shared} {n} {prose(n + 999, 20)}") for n in range(500)]

@@ -13,9 +13,9 @@ class Partners:
     """An index of the shingles of some runs, which are the texts of ``words``, sorted by signature and place.
 
     A passage runs from one shared shingle of ``length`` words to another, over ``width`` shingles or more. A source
-    is passed over only if it provably holds no such passage of ``min_similarity`` with a word that is still unmatched.
-    Runs that share nothing but a frequent line are thus never compared. ``new_documents`` marks the first run of each
-    document under a signature.
+    is passed over only if it provably holds no such passage of ``min_similarity`` with an unmatched step from one
+    word to the next. Runs that share nothing but a frequent line are thus never compared. ``new_documents`` marks the
+    first run of each document under a signature.
     """
 
     def __init__(
@@ -27,7 +27,7 @@ class Partners:
         width: int,
         min_similarity: float,
     ):
-        self.words, self.length, self.width, self.min_similarity = words, length, width, min_similarity
+        self.words, self.steps, self.width, self.min_similarity = words, length - 1, width, min_similarity
         self.sizes = words.counts - length + 1
         self.bounds = running_total(self.sizes)
         self.horizons = np.flatnonzero(new_documents)[np.cumsum(new_documents) - 1]
@@ -46,14 +46,14 @@ class Partners:
         self.postings = self.shingles[listed] * len(self.sizes) + self.holders
 
     def hopeful_runs(self, unmatched: np.ndarray) -> np.ndarray:
-        """The runs with an ``unmatched`` word between shingles of earlier documents that lie far enough apart."""
+        """The runs with an ``unmatched`` step between shingles of earlier documents that lie far enough apart."""
         first = np.minimum.reduceat(np.where(self.known, self.firsts, len(self.words)), self.bounds[:-1])
         last = np.maximum.reduceat(np.where(self.known, self.firsts, 0), self.bounds[:-1])
         left = running_total(unmatched)
-        return np.flatnonzero((last - first + 1 >= self.width) & (left[last + self.length] > left[first]))
+        return np.flatnonzero((last - first + 1 >= self.width) & (left[last + self.steps] > left[first]))
 
     def sources(self, run: int, unmatched: np.ndarray) -> Iterator[int]:
-        """The runs to try, earliest first. The caller clears the run's ``unmatched`` words as it matches them."""
+        """The runs to try, earliest first. The caller clears the run's ``unmatched`` steps as it matches them."""
         heads = self.shingles[self.bounds[run] : self.bounds[run + 1]] * len(self.sizes)
         stops = np.searchsorted(self.postings, heads + self.horizons[run])
         source, batch = -1, _FIRST_BATCH
@@ -61,7 +61,7 @@ class Partners:
             starts = np.searchsorted(self.postings, heads + source + 1)
             counts, left = stops - starts, running_total(unmatched)
             held = np.flatnonzero(counts)
-            if not len(held) or left[held[-1] + self.length] == left[held[0]]:
+            if not len(held) or left[held[-1] + self.steps] == left[held[0]]:
                 return
             # Only periodic text has longer runs. Their spans are too many to list, so all holders are tried.
             spans = self._spans(run, counts > 0, left) if len(heads) <= 3 * self.width else None
@@ -92,7 +92,7 @@ class Partners:
         missing = np.cumsum(~held & self.fresh[self.bounds[run] : self.bounds[run + 1]])
         first, last = spans
         similar = (last - first + 1 - missing[last] + missing[first]) / (last - first + 1) >= self.min_similarity
-        return spans[:, similar & (left[last + self.length] > left[first])]
+        return spans[:, similar & (left[last + self.steps] > left[first])]
 
     def _promising(self, run: int, sources: np.ndarray, spans: np.ndarray) -> np.ndarray:
         """The ``sources`` that hold both ends of a span, and for which an upper bound of its similarity suffices."""

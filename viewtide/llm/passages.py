@@ -1,6 +1,6 @@
 """Removing passages that nearly repeat one in an earlier document, found through compact windows."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Hashable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -30,7 +30,6 @@ _PASSAGE = pa.schema(
         "version": pa.int32(),
         **dict.fromkeys(["start", "end", "source_doc_id", "source_start", "source_end"], pa.int64()),
         "similarity": pa.float64(),
-        "unmatched": pa.binary(),
     }
 )
 
@@ -61,7 +60,8 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
     of what it repeats, and their exact ``similarity``. Each subsequence is verified against the earliest one with
     its signature, so a passage in a million documents costs a million comparisons, and its first occurrence stays.
     Those that aren't matched whole are then verified against the other earlier ones, until they are or none is left,
-    so that an earlier fragment or garbled copy of a passage can't hide its repeats.
+    so that an earlier fragment or garbled copy of a passage can't hide its repeats. Every window of
+    ``min_words`` that an earlier document holds word for word is removed.
 
     Words are runs of anything but ASCII white space, with A-Z lower-cased, and texts of any length are read whole.
     A null text comes back empty. Every row gets a result. Rows that are equal in id and text count as one document;
@@ -74,10 +74,8 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
     matches = materialize(_Signatures(passages).match(ordered, text_bytes(ordered) / _USUAL_WORD_BYTES * runs_per_word))
 
     candidates = _with_texts(_regions(_with_sources(matches)), texts)
-    verdicts = materialize(map_slices(candidates, partial(_verify, passages=passages), from_arrow_schema(_PASSAGE)))
-    verified = verdicts.where(F.col("similarity").isNotNull()).drop("unmatched")
-    verified = verified.union(_further_passages(matches, verified, texts, passages).drop("unmatched"))
-    return remove_ranges(texts, verified.union(_exact_repeats(verdicts, passages).select(verified.columns))).select(
+    verified = materialize(map_slices(candidates, partial(_verify, passages=passages), from_arrow_schema(_PASSAGE)))
+    return remove_ranges(texts, verified.union(_further_passages(matches, verified, texts, passages))).select(
         "doc_id", F.col("kept").cast("string").alias("text"), "n_bytes", "removed", F.col("ranges").alias("passages")
     )
 
@@ -154,22 +152,6 @@ class _Signatures(Matcher):
         )
 
 
-class _Wordings(_Signatures):
-    """The same for a signature that only equal subsequences share."""
-
-    def runs(self, words: Words) -> SignatureRuns:
-        first = words.gram_starts(self.passages.min_words)
-        return SignatureRuns(first, first + 1, mix(words.gram_hashes(first, self.passages.min_words)))
-
-
-def _exact_repeats(verdicts: DataFrame, passages: Passages) -> DataFrame:
-    """The passages that the unmatched parts of candidates share word for word."""
-    unmatched = verdicts.select(*IDENTITY, F.col("start").alias("offset"), F.col("unmatched").alias("text")).dropna()
-    matches = materialize(_Wordings(passages).match(unmatched, text_bytes(unmatched) / _USUAL_WORD_BYTES))
-    paired = _with_sources(matches).withColumn("shift", F.col("start") - F.col("source_start"))
-    return _regions(paired, [*_PAIR, "shift"]).withColumn("similarity", F.lit(1.0))
-
-
 def _with_sources(matches: DataFrame) -> DataFrame:
     """Each run beside the earliest run of its signature, if that lies in another document."""
     salt = F.pmod(F.xxhash64("doc_id"), shuffle_partitions(matches.sparkSession))
@@ -182,14 +164,14 @@ def _with_sources(matches: DataFrame) -> DataFrame:
     return paired.where("doc_id != source_doc_id OR version != source_version")
 
 
-def _regions(paired: DataFrame, keys: Sequence[str] = _PAIR) -> DataFrame:
+def _regions(paired: DataFrame) -> DataFrame:
     """Merge the overlapping runs that a document shares with one source."""
-    in_order = Window.partitionBy(*keys).orderBy("start", "end")
+    in_order = Window.partitionBy(*_PAIR).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = paired.withColumn("opens", F.col("start") > reached)
     numbered = marked.withColumn("region", F.count_if("opens").over(in_order))
     bounds = {"start": F.min, "end": F.max, "source_start": F.min, "source_end": F.max}
-    return numbered.groupBy(*keys, "region").agg(*(bound(name).alias(name) for name, bound in bounds.items()))
+    return numbered.groupBy(*_PAIR, "region").agg(*(bound(name).alias(name) for name, bound in bounds.items()))
 
 
 def _with_texts(regions: DataFrame, texts: DataFrame) -> DataFrame:
@@ -210,7 +192,7 @@ def _verify(batch: pa.RecordBatch, passages: Passages) -> pa.RecordBatch:
 
 
 def _verdicts(region: dict, passages: Passages) -> Iterator[dict]:
-    """The passages of a region that match its source, and the parts between them that could hold another."""
+    """The passages of a region that match its source."""
     texts = [region["own_text"].lower(), region["text"].lower()]
     words = Words(Texts(texts))
     word_count, source_origin = words.counts[0], region["source_start"] - words.texts.starts[1]
@@ -219,18 +201,13 @@ def _verdicts(region: dict, passages: Passages) -> Iterator[dict]:
         start, end = region["start"] + words.starts[own[0]], region["start"] + words.ends[own[-1]]
         return {"doc_id": region["own_doc_id"], "version": region["own_version"], "start": start, "end": end}
 
-    matched = sorted(similar_passages(*map(bytes.split, texts), passages), key=lambda match: match[0].start)
-    for own, other, similarity in matched:
+    for own, other, similarity in similar_passages(*map(bytes.split, texts), passages):
         yield placed(own) | {
             "source_doc_id": region["doc_id"],
             "source_start": source_origin + words.starts[word_count + other[0]],
             "source_end": source_origin + words.ends[word_count + other[-1]],
             "similarity": similarity,
         }
-    edges = [0, *(edge for own, *_ in matched for edge in (own.start, own.stop)), word_count]
-    for part in map(range, edges[0::2], edges[1::2]):
-        if len(part) >= passages.min_words:
-            yield placed(part) | {"unmatched": texts[0][words.starts[part[0]] : words.ends[part[-1]]]}
 
 
 def _further_passages(matches: DataFrame, verified: DataFrame, texts: DataFrame, passages: Passages) -> DataFrame:
@@ -273,8 +250,9 @@ def _verify_in_turn(runs: pa.Table, passages: Passages) -> pa.Table:
         np.searchsorted(words.starts, edges.to_numpy().clip(starts[owners], ends[owners]) - origins[owners])
         for edges in found.flatten().flatten()
     )
+    # Each flag stands for the step from a word to the next, so that the seam of two adjacent passages is still open.
     unmatched = np.ones(len(words), bool)
-    unmatched[ranges(first, stop - first)] = False
+    unmatched[ranges(first, stop - first - 1)] = False
 
     new_documents = run_starts(signatures, doc_ids, versions)
     limits = passages.shingle_words, passages.min_shingles, passages.min_similarity
@@ -282,15 +260,28 @@ def _verify_in_turn(runs: pa.Table, passages: Passages) -> pa.Table:
     for run in partners.hopeful_runs(unmatched):
         own_words, left = texts[run].split(), unmatched[words.bounds[run] : words.bounds[run + 1]]
         for source in partners.sources(run, left):
-            for own, other, similarity in similar_passages(own_words, texts[source].split(), passages):
-                if left[own.start : own.stop].any():
-                    left[own.start : own.stop] = False
+            pair = own_words, texts[source].split(), passages
+            for own, other, similarity in (*similar_passages(*pair), *_equal_passages(*pair)):
+                if left[own[0] : own[-1]].any():
+                    left[own[0] : own[-1]] = False
                     verdict = {"version": versions[run], "similarity": similarity}
                     verdicts.append(verdict | placed(run, own) | placed(source, other, "source_"))
     return pa.Table.from_pylist(verdicts, _PASSAGE)
 
 
-def _aligned(own: list[tuple], other: list[tuple]) -> Iterator[tuple[int, int]]:
+def _equal_passages(
+    words: list[bytes], source_words: list[bytes], passages: Passages
+) -> Iterator[tuple[range, range, float]]:
+    """Ranges that cover all windows found word for word in the source, even where repeats mislead the alignment."""
+    both, length = Words(Texts([b" ".join(words), b" ".join(source_words)])), passages.min_words
+    windows, count = both.gram_hashes(both.gram_starts(length), length).tolist(), len(words) - length + 1
+    places = np.array(list(_aligned(windows[:count], windows[count:])))
+    if len(places):
+        for chain in np.split(places, np.flatnonzero((np.diff(places, axis=0) != 1).any(axis=1)) + 1):
+            yield *map(range, chain[0], chain[-1] + length), 1.0
+
+
+def _aligned(own: list[Hashable], other: list[Hashable]) -> Iterator[tuple[int, int]]:
     """The places of each shared shingle. Where it occurs more than once, the current alignment is kept if it can be."""
     first_places = dict(zip(reversed(other), reversed(range(len(other)))))
     shift = 0
