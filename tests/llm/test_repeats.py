@@ -87,6 +87,17 @@ def test_passages_at_the_very_threshold_are_recalled_and_all_reports_are_true(sp
             assert match["similarity"] == jaccard(texts[doc_id][match["start"] : match["end"]], source) >= 0.8
 
 
+def test_the_least_length_counts_from_the_first_shared_shingle_to_the_last():
+    def missed_places(length):
+        source = prose("passage", length)
+        copies = (with_word(source, place, "changed").encode().split() for place in range(length))
+        matches = (list(similar_passages(copy, source.encode().split(), Passages())) for copy in copies)
+        return [place for place, found in enumerate(matches) if not found]
+
+    assert missed_places(50) == [*range(5), *range(45, 50)]
+    assert missed_places(55) == []
+
+
 def test_an_earlier_fragment_does_not_hide_an_exact_repeat(spark):
     passages = [prose(f"passage {number}", 50) for number in range(20)]
     fragments = [f"{passage.rpartition(' ')[0]} {prose(number, 30)}" for number, passage in enumerate(passages)]
