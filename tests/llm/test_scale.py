@@ -1,16 +1,20 @@
 """Properties of the plans and of the spread of work that small data can't show in the results."""
 
 import re
+import time
 from contextlib import redirect_stdout
 from io import StringIO
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, prose
 from tests.support import rows
 from viewtide import session
-from viewtide.llm import bins
+from viewtide.llm import bins, passages
+from viewtide.llm.arrays import Words
 from viewtide.llm.numbering import numbered
 from viewtide.llm.sanitisation import sanitise
 from viewtide.llm.secret_scan import redact_secrets
@@ -66,3 +70,30 @@ def test_a_packing_plan_is_broadcast_only_while_it_is_small(cluster, monkeypatch
     shuffled = plan.assign(items, "size", "rank")
     assert "Broadcast" in plan_of(broadcast) and "Broadcast" not in plan_of(shuffled)
     assert rows(shuffled) == rows(broadcast) and shuffled.count() == 40
+
+
+def test_the_passage_search_frees_its_shuffle_files_without_a_garbage_collection(cluster):
+    folders = list(cluster._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs())
+
+    def shuffles():
+        return {file.name.split("_")[1] for folder in folders for file in Path(folder).glob("*/shuffle_*")}
+
+    earlier = shuffles()
+    result = passages.remove_repeated_passages(documents(cluster, [prose(1, 60)] * 2))
+    # Files are removed in the background. One shuffle may stay: the sum of the texts' lengths.
+    deadline = time.monotonic() + 5
+    while len(shuffles() - earlier) > 1 and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert len(shuffles() - earlier) <= 1
+    assert rows(result, "doc_id", "text") == [(0, prose(1, 60)), (1, "")]
+
+
+def test_the_words_of_runs_are_hashed_once_however_many_pairs_are_verified(monkeypatch):
+    text, parsed = prose("passage", 50).encode(), []
+    run = {"signature": 1, "version": 0, "start": 0, "end": len(text), "text": text}
+    nothing = pa.array([[]] * 20, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})))
+    runs = pa.Table.from_pylist([run | {"doc_id": doc_id} for doc_id in range(20)]).append_column("found", nothing)
+    monkeypatch.setattr(passages, "Words", lambda texts: parsed.append(len(texts)) or Words(texts))
+    verified = passages._verify_in_turn(runs, passages.Passages()).to_pylist()
+    assert [(match["doc_id"], match["source_doc_id"]) for match in verified] == [(n, 0) for n in range(1, 20)]
+    assert parsed == [20]

@@ -1,6 +1,7 @@
 """Finding all earlier runs of a signature that could hold a passage of a run, without trying every pair."""
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 
@@ -88,10 +89,10 @@ class Partners:
 
     def _spans(self, run: int, held: np.ndarray, left: np.ndarray) -> np.ndarray:
         """The first and the last shingles of the passages that a source with all the ``held`` ones could add."""
-        spans = np.array(np.nonzero(np.triu(np.outer(held, held), self.width - 1)))
-        missing = np.cumsum(~held & self.fresh[self.bounds[run] : self.bounds[run + 1]])
-        first, last = spans
-        similar = (last - first + 1 - missing[last] + missing[first]) / (last - first + 1) >= self.min_similarity
+        spans = _wide_spans(len(held), self.width)
+        first, last = spans = spans[:, held[spans[0]] & held[spans[1]]]
+        missing, lengths = (~held & self.fresh[self.bounds[run] : self.bounds[run + 1]]).cumsum(), last - first + 1
+        similar = (lengths - missing[last] + missing[first]) / lengths >= self.min_similarity
         return spans[:, similar & (left[last + self.steps] > left[first])]
 
     def _promising(self, run: int, sources: np.ndarray, spans: np.ndarray) -> np.ndarray:
@@ -117,3 +118,9 @@ class Partners:
         added = np.maximum(least[rows, columns[last]] - most[rows, columns[first]], 0)
         similar = alike / (alike + missing[rows, last] - missing[rows, first] + added) >= self.min_similarity
         return sources[np.bincount(rows[similar], minlength=len(sources)) > 0]
+
+
+@cache
+def _wide_spans(size: int, width: int) -> np.ndarray:
+    """The first and the last places of all spans of ``width`` or more among ``size`` shingles."""
+    return np.array(np.triu_indices(size, width - 1))

@@ -1,8 +1,9 @@
 """Removing passages that nearly repeat one in an earlier document, found through compact windows."""
 
-from collections.abc import Hashable, Iterator
+from collections.abc import Hashable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,15 +11,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from viewtide.llm.arrays import Texts, Words, mix, ranges, run_starts, run_totals
+from viewtide.llm.arrays import Texts, Words, mix, ranges, run_starts, run_totals, running_total
 from viewtide.llm.compact_windows import SignatureRuns, compact_windows, signature_runs
 from viewtide.llm.corpus import IDENTITY, attach, identified, utf8
 from viewtide.llm.occurrences import PLACE, Matcher, text_bytes
 from viewtide.llm.partners import Partners
 from viewtide.llm.removal import remove_ranges
-from viewtide.llm.tasks import map_groups, map_slices
+from viewtide.llm.tasks import map_groups, map_slices, slices
 from viewtide.operators.joins import lookup
-from viewtide.session import materialize, shuffle_partitions
+from viewtide.session import materialize, releasing_shuffles, shuffle_partitions
 
 _SOURCE = [f"source_{name}" for name in PLACE]
 _PAIR = [*IDENTITY, "source_doc_id", "source_version"]
@@ -71,11 +72,14 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
     texts = identified(docs, utf8())
     ordered = texts.where(F.col("doc_id").isNotNull())
     runs_per_word = 2 * passages.bands * passages.band_hashes / passages.min_shingles
-    matches = materialize(_Signatures(passages).match(ordered, text_bytes(ordered) / _USUAL_WORD_BYTES * runs_per_word))
-
-    candidates = _with_texts(_regions(_with_sources(matches)), texts)
-    verified = materialize(map_slices(candidates, partial(_verify, passages=passages), from_arrow_schema(_PASSAGE)))
-    return remove_ranges(texts, verified.union(_further_passages(matches, verified, texts, passages))).select(
+    expected_runs = text_bytes(ordered) / _USUAL_WORD_BYTES * runs_per_word
+    verify = partial(_verify, passages=passages)
+    with releasing_shuffles(docs.sparkSession):
+        matches = materialize(_Signatures(passages).match(ordered, expected_runs))
+        candidates = _with_texts(_regions(_with_sources(matches)), texts)
+        verified = materialize(map_slices(candidates, verify, from_arrow_schema(_PASSAGE)))
+        further = _further_passages(matches, verified, texts, passages)
+    return remove_ranges(texts, verified.union(further)).select(
         "doc_id", F.col("kept").cast("string").alias("text"), "n_bytes", "removed", F.col("ranges").alias("passages")
     )
 
@@ -90,23 +94,26 @@ def similar_passages(
     if words == source_words and len(words) >= passages.min_words:
         yield range(len(words)), range(len(words)), 1.0
         return
-    own, other = (list(zip(*(text[skip:] for skip in range(passages.shingle_words)))) for text in (words, source_words))
-    chains = [np.array(list(_aligned(own, other)))]
+    length = passages.shingle_words
+    own, other = _numbered(*(zip(*[text[skip:] for skip in range(length)]) for text in (words, source_words)))
+    chains = [_aligned(own, other)]
     while chains:
-        chain = chains.pop()
-        if len(chain) < 2 or np.ptp(chain, axis=0).min() + 1 < passages.min_shingles:
+        places, source_places = chains.pop()
+        if len(places) < 2 or places[-1] - places[0] + 1 < passages.min_shingles:
+            continue
+        first, last, source_first, source_last = places[0], places[-1], source_places.min(), source_places.max()
+        if source_last - source_first + 1 < passages.min_shingles:
             continue
-        (first, source_first), (last, source_last) = chain.min(axis=0), chain.max(axis=0)
         shingles, source_shingles = set(own[first : last + 1]), set(other[source_first : source_last + 1])
         shared = len(shingles & source_shingles)
         similarity = shared / (len(shingles) + len(source_shingles) - shared)
         if similarity >= passages.min_similarity:
-            length = passages.shingle_words
             yield range(first, last + length), range(source_first, source_last + length), similarity
         else:
-            gaps = np.abs(np.diff(chain, axis=0)).max(axis=1)
-            widest = np.flatnonzero(gaps == gaps.max())
-            chains += np.split(chain, [widest[len(widest) // 2] + 1])
+            gaps = np.maximum(places[1:] - places[:-1], np.abs(source_places[1:] - source_places[:-1]))
+            (widest,) = (gaps == gaps.max()).nonzero()
+            cut = widest[len(widest) // 2] + 1
+            chains += [(places[:cut], source_places[:cut]), (places[cut:], source_places[cut:])]
 
 
 class _Signatures(Matcher):
@@ -187,27 +194,28 @@ def _with_texts(regions: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _verify(batch: pa.RecordBatch, passages: Passages) -> pa.RecordBatch:
-    verdicts = [verdict for region in batch.to_pylist() for verdict in _verdicts(region, passages)]
+    verdicts = [verdict for part in slices(batch["own_text"]) for verdict in _verdicts(batch[part], passages)]
     return pa.RecordBatch.from_pylist(verdicts, _PASSAGE)
 
 
-def _verdicts(region: dict, passages: Passages) -> Iterator[dict]:
-    """The passages of a region that match its source."""
-    texts = [region["own_text"].lower(), region["text"].lower()]
-    words = Words(Texts(texts))
-    word_count, source_origin = words.counts[0], region["source_start"] - words.texts.starts[1]
+def _verdicts(regions: pa.RecordBatch, passages: Passages) -> Iterator[dict]:
+    """The passages of each region that match its source."""
+    own_texts, source_texts = ([text.lower() for text in regions[name].to_pylist()] for name in ("own_text", "text"))
+    own_words, source_words = Words(Texts(own_texts)), Words(Texts(source_texts))
+    for row, region in enumerate(regions.drop_columns(["own_text", "text"]).to_pylist()):
+        for own, other, similarity in similar_passages(own_texts[row].split(), source_texts[row].split(), passages):
+            yield (
+                {"version": region["own_version"], "similarity": similarity}
+                | _placed(own_words, row, own, region["own_doc_id"], region["start"])
+                | _placed(source_words, row, other, region["doc_id"], region["source_start"], "source_")
+            )
 
-    def placed(own: range) -> dict:
-        start, end = region["start"] + words.starts[own[0]], region["start"] + words.ends[own[-1]]
-        return {"doc_id": region["own_doc_id"], "version": region["own_version"], "start": start, "end": end}
 
-    for own, other, similarity in similar_passages(*map(bytes.split, texts), passages):
-        yield placed(own) | {
-            "source_doc_id": region["doc_id"],
-            "source_start": source_origin + words.starts[word_count + other[0]],
-            "source_end": source_origin + words.ends[word_count + other[-1]],
-            "similarity": similarity,
-        }
+def _placed(words: Words, text: int, part: range, doc_id: int, offset: int, prefix: str = "") -> dict:
+    """Where a ``part`` of a text's words lies in the document that holds this text from ``offset`` on."""
+    origin, first = offset - words.texts.starts[text], words.bounds[text]
+    start, end = origin + words.starts[first + part[0]], origin + words.ends[first + part[-1]]
+    return {f"{prefix}doc_id": doc_id, f"{prefix}start": start, f"{prefix}end": end}
 
 
 def _further_passages(matches: DataFrame, verified: DataFrame, texts: DataFrame, passages: Passages) -> DataFrame:
@@ -215,16 +223,15 @@ def _further_passages(matches: DataFrame, verified: DataFrame, texts: DataFrame,
     start, end = F.col("start"), F.col("end")
     found = materialize(verified.groupBy(*IDENTITY).agg(F.collect_set(F.struct(start, end)).alias("found")))
     overlapping = F.filter(F.coalesce("found", F.array()), lambda part: (part["start"] < end) & (part["end"] > start))
-    runs = attach(matches, found).withColumn("found", overlapping)
 
-    leads = F.expr("doc_id <=> source_doc_id AND version <=> source_version")
-    settled = leads | F.exists("found", lambda part: (part["start"] <= start) & (part["end"] >= end))
-    unsettled = materialize(runs.where(~settled).groupBy("signature").agg(F.max("doc_id").alias("last_doc_id")))
-    members = lookup(runs, unsettled, ["signature"], "inner").where("doc_id <= last_doc_id")
-    members = materialize(members.select("signature", *PLACE, "found"))
+    following = matches.where("NOT (doc_id <=> source_doc_id AND version <=> source_version)")
+    settled = F.exists(overlapping, lambda part: (part["start"] <= start) & (part["end"] >= end))
+    unsettled = attach(following, found).where(~settled).groupBy("signature").agg(F.max("doc_id").alias("last_doc_id"))
+    members = lookup(matches, materialize(unsettled), ["signature"], "inner").where("doc_id <= last_doc_id")
+    members = materialize(members.select("signature", *PLACE))
 
     bucket_count = max(members.count() // _BUCKET_RUNS, shuffle_partitions(texts.sparkSession))
-    worded = attach(texts, members, "inner").withColumns(
+    worded = attach(texts, attach(members, found).withColumn("found", overlapping), "inner").withColumns(
         {"text": F.col("text").substr(start + 1, end - start), "bucket": F.pmod("signature", F.lit(bucket_count))}
     )
     verify = partial(_verify_in_turn, passages=passages)
@@ -239,11 +246,6 @@ def _verify_in_turn(runs: pa.Table, passages: Passages) -> pa.Table:
     words = Words(Texts(texts))
     origins = starts - words.texts.starts
 
-    def placed(run: int, part: range, prefix: str = "") -> dict:
-        start, end = words.starts[words.bounds[run] + part[0]], words.ends[words.bounds[run] + part[-1]]
-        place = {"doc_id": doc_ids[run], "start": origins[run] + start, "end": origins[run] + end}
-        return {prefix + name: value for name, value in place.items()}
-
     found = runs["found"].chunk(0)
     owners = found.value_parent_indices().to_numpy()
     first, stop = (
@@ -257,37 +259,49 @@ def _verify_in_turn(runs: pa.Table, passages: Passages) -> pa.Table:
     new_documents = run_starts(signatures, doc_ids, versions)
     limits = passages.shingle_words, passages.min_shingles, passages.min_similarity
     partners, verdicts = Partners(words, signatures.view(np.uint64), new_documents, *limits), []
+    windows = words.gram_hashes(words.gram_starts(passages.min_words), passages.min_words)
+    window_bounds = running_total(words.counts - passages.min_words + 1)
     for run in partners.hopeful_runs(unmatched):
-        own_words, left = texts[run].split(), unmatched[words.bounds[run] : words.bounds[run + 1]]
+        left = unmatched[words.bounds[run] : words.bounds[run + 1]]
         for source in partners.sources(run, left):
-            pair = own_words, texts[source].split(), passages
-            for own, other, similarity in (*similar_passages(*pair), *_equal_passages(*pair)):
+            similar = similar_passages(texts[run].split(), texts[source].split(), passages)
+            pair = (windows[window_bounds[text] : window_bounds[text + 1]].tolist() for text in (run, source))
+            for own, other, similarity in (*similar, *_equal_passages(*pair, passages.min_words)):
                 if left[own[0] : own[-1]].any():
                     left[own[0] : own[-1]] = False
-                    verdict = {"version": versions[run], "similarity": similarity}
-                    verdicts.append(verdict | placed(run, own) | placed(source, other, "source_"))
+                    verdicts.append(
+                        {"version": versions[run], "similarity": similarity}
+                        | _placed(words, run, own, doc_ids[run], starts[run])
+                        | _placed(words, source, other, doc_ids[source], starts[source], "source_")
+                    )
     return pa.Table.from_pylist(verdicts, _PASSAGE)
 
 
-def _equal_passages(
-    words: list[bytes], source_words: list[bytes], passages: Passages
-) -> Iterator[tuple[range, range, float]]:
+def _equal_passages(windows: list[int], source_windows: list[int], length: int) -> Iterator[tuple[range, range, float]]:
     """Ranges that cover all windows found word for word in the source, even where repeats mislead the alignment."""
-    both, length = Words(Texts([b" ".join(words), b" ".join(source_words)])), passages.min_words
-    windows, count = both.gram_hashes(both.gram_starts(length), length).tolist(), len(words) - length + 1
-    places = np.array(list(_aligned(windows[:count], windows[count:])))
-    if len(places):
-        for chain in np.split(places, np.flatnonzero((np.diff(places, axis=0) != 1).any(axis=1)) + 1):
-            yield *map(range, chain[0], chain[-1] + length), 1.0
+    if set(windows).isdisjoint(source_windows):
+        return
+    places, source_places = _aligned(*_numbered(windows, source_windows))
+    firsts = np.flatnonzero(run_starts(places - np.arange(len(places)), places - source_places))
+    for first, stop in pairwise([*firsts, len(places)]):
+        yield *(range(side[first], side[stop - 1] + length) for side in (places, source_places)), 1.0
+
+
+def _numbered(own: Iterable[Hashable], other: Iterable[Hashable]) -> tuple[list[int], list[int]]:
+    """A number for each shingle that only equal ones share: its first place in ``other``, or else a greater one."""
+    numbers = {}
+    other = list(map(numbers.setdefault, other, count()))
+    return list(map(numbers.setdefault, own, count(len(other)))), other
 
 
-def _aligned(own: list[Hashable], other: list[Hashable]) -> Iterator[tuple[int, int]]:
+def _aligned(own: list[int], other: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """The places of each shared shingle. Where it occurs more than once, the current alignment is kept if it can be."""
-    first_places = dict(zip(reversed(other), reversed(range(len(other)))))
-    shift = 0
-    for place, shingle in enumerate(own):
-        if place + shift < len(other) and other[place + shift] == shingle:
-            yield place, place + shift
-        elif shingle in first_places:
-            shift = first_places[shingle] - place
-            yield place, place + shift
+    numbers = np.array(own, np.int64)
+    (places,) = (numbers < len(other)).nonzero()
+    source_places = numbers[places]
+    (ambiguous,) = (np.bincount(np.array(other, np.int64))[source_places] > 1).nonzero()
+    for link in ambiguous.tolist():
+        kept = places.item(link) + (source_places.item(link - 1) - places.item(link - 1) if link else 0)
+        if kept < len(other) and other[kept] == source_places.item(link):
+            source_places[link] = kept
+    return places, source_places
