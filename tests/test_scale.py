@@ -114,6 +114,13 @@ def test_movers_are_never_joined_on_the_hour_alone(cluster, awkward_dir):
     assert joins and all(re.search("content_id|play_count", keys) for keys in joins)
 
 
+def test_the_cube_keeps_nothing_per_user_once_cells_are_repeated(cluster, awkward_dir):
+    plan = final_plan(QUERIES["audience_cube"].run(cluster, awkward_dir))
+    groupings = re.findall(r"Aggregate\(keys?=\[(.*?)\]", plan[: plan.index("Generate")])
+    assert groupings and not any("user_id_token" in keys for keys in groupings)
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") == 3
+
+
 def test_plays_are_narrowed_to_a_few_alerts_before_any_shuffle(spark, awkward_dir):
     moments = spark.range(1).select(F.lit("show_1").alias("content_id"), F.lit(5680224).cast("long").alias("slice"))
     plan = final_plan(plays_near(moments, load(spark, awkward_dir, "playback_events"), timedelta(minutes=5)))

@@ -95,31 +95,47 @@ def population_cube(events: DataFrame) -> DataFrame:
     """Daily events and exact users for every combination of region, device type and event type.
 
     A column that is rolled up holds "*", and sets its bit in ``rolled_up``: 4, 2 and 1 in that order.
-    Events are first folded into each user's few cells of a day. These are brought together, so that
-    repeating them for the eight combinations and merging them again needs no further shuffle.
+    Events are first folded into each user's cells of a day. Of the cells that roll up into the same row, only
+    the first counts its user. The eight combinations are then plain sums, which keep nothing per user in memory.
     """
-    user_day = ["event_day", "user_id_token"]
     cells = (
         with_event_time(events)
         .withColumn("event_day", utc_day("event_time"))
-        .groupBy(*user_day, *(or_unknown(name).alias(name) for name in CUBE_DIMENSIONS))
+        .groupBy("user_id_token", "event_day", *(or_unknown(name).alias(name) for name in CUBE_DIMENSIONS))
         .agg(F.count("*").alias("events"))
     )
     labels = {
         name: F.when(F.bit_get("rolled_up", F.lit(bit)) == 1, ALL).otherwise(F.col(name))
         for bit, name in enumerate(reversed(CUBE_DIMENSIONS))
     }
+    counts_user = F.col("is_first") & F.col("user_id_token").isNotNull()
     return (
-        cells.repartition(*user_day)
-        .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(CUBE_DIMENSIONS))))))
+        cells.withColumn("firsts", _first_of_user())
+        .select("*", F.posexplode("firsts").alias("rolled_up", "is_first"))
         .withColumns(labels)
-        .groupBy(*user_day, "rolled_up", *CUBE_DIMENSIONS)
-        .agg(F.sum("events").alias("events"))
         .groupBy("event_day", "rolled_up", *CUBE_DIMENSIONS)
-        .agg(F.sum("events").alias("event_count"), F.count("user_id_token").alias("users"))
+        .agg(F.sum("events").alias("event_count"), F.count_if(counts_user).alias("users"))
     )
 
 
+def _first_of_user() -> Column:
+    """For each value of ``rolled_up``, whether a cell is its user's first of the day with the labels that remain.
+
+    Every subset of the three dimensions leads one of their rotations, so three sorts serve all eight.
+    """
+    firsts = {}
+    for turn in range(len(CUBE_DIMENSIONS)):
+        order = CUBE_DIMENSIONS[turn:] + CUBE_DIMENSIONS[:turn]
+        in_order = Window.partitionBy("user_id_token", "event_day").orderBy(*order)
+        rolled_up, differs = 2 ** len(order) - 1, F.lit(False)
+        firsts.setdefault(rolled_up, F.row_number().over(in_order) == 1)
+        for name in order:
+            rolled_up -= 2 ** CUBE_DIMENSIONS[::-1].index(name)
+            differs = differs | ~F.lag(name).over(in_order).eqNullSafe(F.col(name))
+            firsts.setdefault(rolled_up, differs)
+    return F.array(*(firsts[rolled_up] for rolled_up in sorted(firsts)))
+
+
 def audience_overlaps(events: DataFrame, n: int = 100) -> DataFrame:
     """Estimate the shared part of the audiences of every two of the ``n`` most played contents.
 
