@@ -72,7 +72,11 @@ def test_secrets(docs):
 
 
 def test_sanitisation(docs):
-    hidden = PRIVATE.replace("Zqarn ann@mail.example", "[REMOVED] [EMAIL]")
+    # No other text has any of these words, so each gives the address away. A prefix found elsewhere doesn't.
+    prefixes = {word[:3] for word in COPIED.split()}
+    words = prose("private", 60).split()
+    far = " ".join(f"{word[:3]}*" if len(word) > 3 and word[:3] in prefixes else "[REMOVED]" for word in words)
+    hidden = f"{far} {'-' * 99} [REMOVED] [EMAIL] {'~' * 99} [REMOVED]=[REMOVED]"
     assert rows(sanitise(docs), "doc_id", "text") == in_row_order(COPIED, COPIED, COPIED, hidden, COPIED, None, "")
 
 
