@@ -384,6 +384,40 @@ def test_titles_are_kept_exactly_as_long_as_their_session_is_open(set_up):
     assert rows(job.sessions.read(), "session_start", "contents_played") == [(-DAY, 1), (0, 2)]
 
 
+def test_a_title_is_stored_once_and_only_if_its_session_stays_open(set_up, finish_despite_crashes):
+    inbox, job = set_up(ViewingSessionJob, "sessions_path")
+    staying = [event(half_hours * 30 * MINUTE, kind="pause") for half_hours in range(30)]
+    inbox.deliver(event(-DAY, "closed"), event(0, "closed", user="v"), event(0), *staying[:10])
+    job.catch_up()
+    inbox.deliver(event(5 * HOUR, "b"), *staying[10:20])
+    job.catch_up()
+    inbox.deliver(event(10 * HOUR), event(14 * HOUR, "c"), *staying[20:])
+    assert finish_despite_crashes(job) > 0
+    assert rows(job.sessions.read()) == [
+        ("u", -DAY, -DAY, 1, 1, 1),
+        ("u", 0, 14.5 * HOUR, 34, 4, 3),
+        ("v", 0, 0, 1, 1, 1),
+    ]
+    assert rows(job.played_titles.read(), "content_id") == [("a",), ("b",)]
+
+
+def test_sessions_count_repeated_and_odd_rows_wherever_they_lie_in_the_day(set_up):
+    inbox, job = set_up(ViewingSessionJob, "sessions_path")
+    starts = range(0, DAY, 70 * MINUTE)
+    actions = [(0, "a", "play"), (1, None, "play"), (2, "b", None), (3, "", "play"), (30 * MINUTE, "a", "play")]
+    events = [
+        event(start + delay, content, kind, user)
+        for start in starts
+        for delay, content, kind in actions
+        for user in ("", None)
+    ]
+    for half in (events[:94], events[94:]):
+        inbox.deliver(*half, *half)
+        job.catch_up()
+    job.finish()
+    assert rows(job.sessions.read()) == [("", start, start + 30 * MINUTE, 10, 6, 2) for start in starts]
+
+
 def test_clicks_wait_for_their_plays_across_a_restart(set_up):
     inbox, job = set_up(ClickToPlayJob, "clicks_path")
     inbox.deliver(event(7, "early play"), *(event(590, content, "click") for content in ("in time", "too slow")))

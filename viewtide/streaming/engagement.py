stream_viewing_sessions: store only the titles of open sessions

Symptom: The job wrote every played title to a table, and each batch read the whole table back to count the titles of the sessions it closed.
Evidence: On 1.4 million events the query read 7,046,369 rows in 8 Parquet scans, shuffled 318 MB and held up to 117 MB in a task; about a million of those rows were stored titles.
Fix: Titles are counted with their session inside the batch, in slices of time per user, and only those whose session stays open are stored and read again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1534 -> 1498 s, shuffle 3.66 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 2.37 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 9273 -> 9015 s, shuffle 21.67 -> 13.27 GB, spill 0.00 -> 0.00 GB, read 27.21 -> 15.19 GB, longest task 36 -> 33 s, peak JVM execution memory of a task 1376 -> 1376 MB; with hot keys, at 1 GB of input CPU 1430 -> 1536 s, shuffle 3.68 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 2.36 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtide.functions.columns import rows_of
+from viewtide.functions.columns import rows_of, whole_quotient
 from viewtide.functions.times import MINUTE, duration, millis, shift, slot, slot_start
 from viewtide.operators.engagement import LONGEST_VIEWING_GAP, user_actions
 from viewtide.operators.events import is_play
@@ -15,14 +15,20 @@ from viewtide.sources.tables import FREQUENT_COMPACTION, Table
 from viewtide.streaming.inputs import CLOCK_TOLERANCE, event_stream, greatest_disorder, plausibly_timed
 from viewtide.streaming.job import StreamJob
 
+_SESSION = ("session_start", "session_end", "event_count", "play_count")
+
+# Enough that most sessions lie in one slice, and few enough that a busy user's titles are spread over tasks.
+_SLOTS_PER_SLICE = 8
+
 
 @dataclass(kw_only=True)
 class ViewingSessionJob(StreamJob):
     """Write each user's sessions once they are over. A pause longer than ``gap`` starts a new one.
 
     A session's state is a few numbers, however long it runs. The titles played can't be bounded like
-    that, so they wait in a table under the user and a time slot as wide as the gap. All of a user's
-    events in such a slot belong to one session, which counts its slots' titles when it closes.
+    that, so they are listed under the user and a time slot as wide as the gap. All of a user's events
+    in such a slot belong to one session, which counts its slots' titles when it closes. Only titles
+    whose session is still open after their batch wait in a table.
     """
 
     sessions_path: str
@@ -63,19 +69,49 @@ class ViewingSessionJob(StreamJob):
             .drop("session_window")
         )
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        """Replace a session's titles by ``contents_played`` if all of them come in its batch and first slice."""
+        by_title = Window.partitionBy("user_id_token", "slice", "session_start").orderBy(F.asc_nulls_last("content_id"))
+        all_rows = by_title.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        starts_here = F.col("slice") == slot("session_start", _SLOTS_PER_SLICE * self.gap)
+        is_complete = starts_here & (F.sum("title_plays").over(all_rows) == F.col("play_count"))
+        # A session's own row has no content, so it ranks right after its distinct titles.
+        contents_played = F.when(is_complete, F.dense_rank().over(by_title) - 1)
+        is_needed = F.when(F.col("content_id").isNull(), starts_here).otherwise(F.col("contents_played").isNull())
+        counted = self._with_sessions(batch).withColumn("contents_played", contents_played)
+        return counted.where(is_needed).drop("slice", "title_plays")
+
     def write(self, batch: DataFrame, write_id: str) -> None:
-        self.played_titles.write(batch.where(F.col("content_id").isNotNull()), write_id)
-
-        session = ["user_id_token", "session_start"]
-        closed = batch.where(F.col("content_id").isNull())
-        slots = F.sequence(slot("session_start", self.gap), slot("session_end", self.gap))
-        spanned = closed.select(*session, F.explode(slots).alias("slot"))
-        titles = (
-            spanned.join(self.played_titles.read(), ["user_id_token", "slot"])
-            .groupBy(*session)
+        waiting = self.played_titles.read()
+        self.played_titles.write(batch.where(F.col("session_start").isNull()), write_id)
+
+        is_counted = F.col("contents_played").isNotNull()
+        rest = (
+            self._with_sessions(batch.where(~is_counted).unionByName(waiting, allowMissingColumns=True))
+            .where(F.col("session_start").isNotNull())
+            .groupBy("user_id_token", *_SESSION)
             .agg(F.count_distinct("content_id").alias("contents_played"))
         )
-        self.sessions.write(closed.join(titles, session, "left").fillna(0, ["contents_played"]), write_id)
+        self.sessions.write(batch.where(is_counted).select(rest.columns).union(rest), write_id)
+
+    def _with_sessions(self, rows: DataFrame) -> DataFrame:
+        """Give each title the columns of its session, or nulls if that is not among ``rows``.
+
+        A session's own row is repeated in each ``slice`` of time that it touches.
+        """
+        is_title = F.col("content_id").isNotNull()
+        first_slot = F.when(is_title, F.col("slot")).otherwise(slot("session_start", self.gap))
+        last_slot = F.when(is_title, F.col("slot")).otherwise(slot("session_end", self.gap))
+        slices = F.sequence(whole_quotient(first_slot, _SLOTS_PER_SLICE), whole_quotient(last_slot, _SLOTS_PER_SLICE))
+        so_far = Window.partitionBy("user_id_token", "slice").orderBy("slot")
+        return (
+            rows.withColumn("slice", F.explode(slices))
+            .withColumn("slot", first_slot)
+            .withColumn("latest", F.last(F.when(~is_title, F.struct(*_SESSION)), ignorenulls=True).over(so_far))
+            .withColumn("session", F.when(F.col("slot") <= slot("latest.session_end", self.gap), F.col("latest")))
+            .withColumn("title_plays", F.when(is_title, F.col("play_count")).otherwise(0))
+            .select("user_id_token", "slice", "slot", "content_id", "title_plays", "session.*")
+        )
 
     def _of_open_sessions(self, titles: DataFrame) -> DataFrame:
         oldest = titles.agg(slot_start(F.min("slot"), self.gap)).scalar()
