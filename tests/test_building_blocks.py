@@ -57,6 +57,18 @@ def test_sliced_scans_do_not_depend_on_the_slices(spark, chance, slice_width):
     assert rows(with_total_before(points, ["key"], ["t"], slice_of, "t"), "key", "t", "total_before") == totals
 
 
+def test_the_next_row_may_hold_nulls_but_needs_a_key_and_a_slice(spark):
+    series = [(1, None), (1, ""), (2, None), (10, None), (10, "x"), (25, None), (40, "y"), (41, None)]
+    records = [*(("", *point) for point in series), (None, 1, "x"), ("", None, "x")]
+    points = frame(spark, "key string, t int, label string", records)
+    followed = with_next_row(points, ["key"], ["t", "label"], F.floor(F.col("t") / 10))
+    assert followed.columns == [*points.columns, "next"]
+    assert rows(followed, "t", "label", F.col("next.t").alias("next_t"), F.col("next.label").alias("next_label")) == [
+        (*point, *following) for point, following in zip(series, [*series[1:], (None, None)])
+    ]
+    assert rows(followed.where("next IS NULL"), "t") == [(41,)]
+
+
 def test_positions_run_through_all_ranges(spark, chance):
     values = chance.sample(range(10_000), 1000)
     session = spark.newSession()

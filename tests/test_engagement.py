@@ -20,6 +20,13 @@ def test_a_play_is_closed_by_the_users_next_action_within_half_an_hour(spark):
     ]
 
 
+def test_watched_time_skips_nameless_rows_and_counts_repeats_once(spark):
+    named = [event(seconds, "", user="") for seconds in (1, 20, 59, 61, 62, 10 * MINUTE)]
+    odd = [event(2, None, user=""), event(3, "", user=None), event(4, "", None, ""), event(5, timestamp_ms=-1)]
+    watched = engagement.watched_time(archive(spark, 2 * (named + odd)))
+    assert rows(watched.drop("play_day")) == [("", 6, 5, 1, 599_000)]
+
+
 def test_each_funnel_step_is_strictly_later_and_within_ten_minutes(spark):
     # Seconds from the search to each click and play, and whether it counts as clicked and as played.
     cases = {

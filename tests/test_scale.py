@@ -141,3 +141,10 @@ def test_a_job_reads_each_message_once(spark, tmp_path, job_type, path):
 def test_following_a_hot_key_in_order_is_spread_over_tasks(skewed):
     followed = with_next_row(skewed, ["key"], ["id"], F.floor(F.col("id") / 600))
     assert largest_share(followed.where(F.coalesce("next.id", F.lit(1)) > 0)) < 0.1
+
+
+def test_watched_time_links_its_slices_without_a_second_scan_or_a_join(cluster, awkward_dir):
+    plan = final_plan(QUERIES["watch_time"].run(cluster, awkward_dir))
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") == 5 and "Join" not in plan
+    # A flood of one redelivered event is folded before the first shuffle.
+    assert "HashAggregate" in plan[plan.rindex("Exchange") :]

watch_time: link a user's time slices without a join

Symptom: To find each action's successor, with_next_row scanned its input a second time for the first row of every slice and joined those back, although there are nearly as many slices as rows.
Evidence: On 60 MB of events watch_time shuffled 371 MB in 7 exchanges, read 2,800,000 rows and held up to 90 MB in a task.
Fix: The last row of each slice takes the slice's first row along, and a second window over those last rows links the slices; a busy user's other rows stay spread by minute.
Effect: at 1 GB of input CPU 423 -> 349 s, shuffle 4.36 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.25 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 319 -> 285 MB; at 6 GB of input CPU 1548 -> 1151 s, shuffle 27.76 -> 17.95 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 1.50 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 302 -> 268 MB; with hot keys, at 1 GB of input CPU 392 -> 333 s, shuffle 4.32 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.25 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 319 -> 285 MB.

@@ -4,7 +4,8 @@ Each cuts a key's rows into slices along their order, works inside the slices in
 connects the slices with a row or two from each. ``slice_of`` must not decrease along the order.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,15 +23,26 @@ def earlier_rows(keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) ->
 def with_next_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_of: Column) -> DataFrame:
     """Add ``next``: the ``order`` columns of the key's following row, or null after its last.
 
-    The ``order`` columns must tell a key's rows apart, and keys must not be null.
+    The ``order`` columns must tell a key's rows apart. Rows with a null key or slice are left out.
     """
-    row, slice_keys = F.struct(*order), [*keys, "_slice"]
-    sliced = shared(rows.withColumn("_slice", slice_of), "_slice")
-    # Only each slice's first row is shuffled again, to be handed to the slice before it.
-    next_first = F.lead(F.min(row)).over(Window.partitionBy(*keys).orderBy("_slice"))
-    onward = sliced.groupBy(*slice_keys).agg(next_first.alias("next"))
-    following = F.lead(row).over(Window.partitionBy(*slice_keys).orderBy(*order))
-    return sliced.join(onward, slice_keys).withColumn("next", F.coalesce(following, "next")).drop("_slice")
+
+    def row_at(offset: Callable[[ColumnOrName], Column], window: WindowSpec) -> Column:
+        # Column by column, since a struct made beforehand would be shuffled in addition to its columns.
+        row = F.struct(*(offset(name).over(window).alias(name) for name in order))
+        return F.when(offset(F.lit(True)).over(window), row)
+
+    slice_keys, is_last = [*keys, "_slice"], F.col("next").isNull()
+    in_slice = Window.partitionBy(*slice_keys).orderBy(*order)
+    # Only the last rows of a key's slices meet. Each brings its slice's first row along, unless it is that row.
+    across_slices = Window.partitionBy(*keys, F.when(~is_last, F.col("_slice"))).orderBy(*order)
+    return (
+        reduce(shared, slice_keys, rows.withColumn("_slice", slice_of))
+        .withColumn("next", row_at(F.lead, in_slice))
+        .withColumn("_first", row_at(F.first, earlier_rows(slice_keys, order)))
+        .withColumn("_first", F.when(is_last, F.col("_first")))
+        .withColumn("next", F.coalesce("next", F.lead("_first").over(across_slices), row_at(F.lead, across_slices)))
+        .drop("_slice", "_first")
+    )
 
 
 def with_total_before(
