@@ -71,6 +71,21 @@ def test_the_passes_of_a_flood_grow_with_the_logarithm_of_its_days(spark, monkey
     assert len(tables) <= 6 + (90).bit_length()
 
 
+def test_policies_are_compared_over_odd_rows_and_a_flood(spark):
+    flood = [budget_request(hours * HOUR, "flood") for hours in (12, 30, 48) for _ in range(budget.PAGE_SIZE // 2)]
+    # One id used for two endpoints is two requests, while an exact copy is none.
+    burst = [budget_request(0, "") for _ in range(5)]
+    odd = [*burst, burst[0] | {"endpoint": None}, budget_request(0, None), budget_request(None, "timeless")]
+    assert rows(budget.compare_policies(frame(spark, BUDGET_REQUESTS, 2 * (flood + odd)))) == [
+        (5, "calendar", 67, 1440, 1),
+        (5, "sliding", 47, 1460, 1),
+        (10, "calendar", 37, 1470, 1),
+        (10, "sliding", 27, 1480, 1),
+        (20, "calendar", 21, 1486, 2),
+        (20, "sliding", 16, 1491, 2),
+    ]
+
+
 def test_status_limits(spark):
     balances = [("empty", 0.0, at(9)), ("low", 0.1, at(9)), ("ok", 0.2, at(9)), ("renewed", 0.0, at(5))]
     users = frame(spark, "user_token string", zip(["empty", "low", "new", "ok", "ok", "renewed", None]))

@@ -8,14 +8,16 @@ from io import StringIO
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Inbox, event
+from tests.support import Inbox, budget_request, event, frame
+from viewtide.operators import budget
 from viewtide.operators.impact import plays_near
 from viewtide.operators.joins import lookup, salted_join
 from viewtide.operators.messages import decode_events
 from viewtide.operators.ordered import with_next_row
 from viewtide.plans.catalog import QUERIES
+from viewtide.session import materialize
 from viewtide.sources.datasets import load
-from viewtide.sources.schemas import PLAYBACK_EVENTS
+from viewtide.sources.schemas import BUDGET_REQUESTS, PLAYBACK_EVENTS
 from viewtide.streaming.engagement import ViewingSessionJob
 from viewtide.streaming.trending import LiveMetricsJob
 
@@ -148,3 +150,14 @@ def test_watched_time_links_its_slices_without_a_second_scan_or_a_join(cluster,
     assert plan.count("FileScan") == 1 and plan.count("Exchange") == 5 and "Join" not in plan
     # A flood of one redelivered event is folded before the first shuffle.
     assert "HashAggregate" in plan[plan.rindex("Exchange") :]
+
+
+def test_compared_policies_share_their_shuffles(spark, monkeypatch):
+    requests = materialize(frame(spark, BUDGET_REQUESTS, [budget_request(0) for _ in range(budget.PAGE_SIZE + 1)]))
+    plans = []
+    monkeypatch.setattr(budget, "materialize", lambda rows: plans.append(final_plan(rows)) or materialize(rows))
+    totals = final_plan(budget.compare_policies(requests))
+    pages, backlog = plans[:2]
+    assert "Generate" not in pages[pages.index("Exchange") :]
+    assert backlog.rindex("Exchange hashpartitioning") < backlog.index("LeftSemi")
+    assert totals.count("Exchange") == 3 and "endpoint" not in totals

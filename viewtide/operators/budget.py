budget_policy_comparison: share shuffles between the policies

Symptom: Every request was repeated for each cost before it was shuffled, and the first pages, the floods and the calendar rule each shuffled the whole log again.
Evidence: On 4 MB of requests the query shuffled 134 MB in 18 exchanges, read 1,179,826 rows and held up to 54 MB in a task.
Fix: A user's page is gathered once and then walked at each cost, only flooding users' requests are shuffled again, and both renewal rules are counted from one row per user and day.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 394 -> 325 s, shuffle 1.55 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.22 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 151 -> 288 MB; at 6 GB of input CPU 1098 -> 721 s, shuffle 9.91 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 1.29 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 537 -> 302 MB; with hot keys, at 1 GB of input CPU 567 -> 451 s, shuffle 1.49 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.36 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 371 -> 371 MB.

@@ -18,7 +18,7 @@ from viewtide.functions.times import DAY, MINUTE, shift, slot, utc_day
 from viewtide.operators.joins import lookup
 from viewtide.operators.ordered import earlier_rows
 from viewtide.operators.ranking import top_n_per_group
-from viewtide.session import materialize, result_of
+from viewtide.session import cached, materialize, result_of
 
 # The most requests of one user that are ever held together. Up to this size, Spark cuts a group
 # down before shuffling it.
@@ -57,7 +57,7 @@ def ledger(
     Repeated rows count once and requests without a token are left out. A user who is not in
     ``opening_balances`` starts with the whole budget. Columns beyond those of a request are carried along.
     """
-    pending = _decidable(requests).withColumn("cost", _units(F.lit(policy.cost)))
+    pending = _decidable(requests)
     if opening_balances is None:
         pending = pending.withColumns(_no_balance())
     else:
@@ -66,7 +66,7 @@ def ledger(
 
     granted = F.col("available") >= F.col("cost")
     consumed = or_zero(F.when(granted, F.col("cost")))
-    return _with_available_balance(pending, policy, page_size).select(
+    return _with_available_balance(pending, [_units(F.lit(policy.cost))], policy, page_size).select(
         *requests.columns,
         granted.alias("granted"),
         (consumed / _UNITS).alias("budget_consumed"),
@@ -109,37 +109,39 @@ def budget_status(
 
 def compare_policies(requests: DataFrame, cost_percents: Sequence[int] = (5, 10, 20)) -> DataFrame:
     """Grants and denials at each cost, with renewal a day after the last grant or at UTC midnight."""
-    priced = _decidable(requests).select(
-        "request_id",
-        "user_token",
-        "query_time",
-        rows_of(*({"cost_percent": F.lit(cost), "cost": _units(F.lit(cost / 100))} for cost in cost_percents)),
-    )
-    sliding = _with_available_balance(priced.withColumns(_no_balance()), DEFAULT_POLICY)
-    sliding = sliding.groupBy(*_ACCOUNT, "cost_percent", F.lit("sliding").alias("renewal")).agg(
-        F.count("*").alias("requests"), F.count_if(F.col("available") >= F.col("cost")).alias("grants")
-    )
-    daily_grants = F.least("requests", whole_quotient(F.lit(_UNITS), F.col("cost")))
-    calendar = (
-        priced.groupBy(*_ACCOUNT, "cost_percent", utc_day("query_time"))
-        .agg(F.count("*").alias("requests"))
-        .groupBy(*_ACCOUNT, "cost_percent", F.lit("calendar").alias("renewal"))
-        .agg(F.sum("requests").alias("requests"), F.sum(daily_grants).alias("grants"))
+    costs = {percent: _units(F.lit(percent / 100)) for percent in cost_percents}
+    pending = _decidable(requests).select("user_token", *_ORDER).withColumns(_no_balance())
+    decided = _with_available_balance(pending, list(costs.values()), DEFAULT_POLICY)
+
+    daily_requests = whole_quotient(F.count("*"), len(costs))
+
+    def daily_grants(cost_percent: int, renewal: str) -> Column:
+        cost = costs[cost_percent]
+        if renewal == "calendar":
+            return F.least(daily_requests, whole_quotient(F.lit(_UNITS), cost))
+        return F.count_if((F.col("cost") == cost) & (F.col("available") >= cost))
+
+    # Each setting has a column instead of rows of its own, so that a user's day is shuffled once for all of them.
+    settings = {f"grants_{n}": setting for n, setting in enumerate(product(cost_percents, ("sliding", "calendar")))}
+    users = (
+        decided.groupBy("user_token", utc_day("query_time"))
+        .agg(daily_requests.alias("requests"), *(daily_grants(*settings[name]).alias(name) for name in settings))
+        .groupBy("user_token")
+        .agg(*(F.sum(name).alias(name) for name in ("requests", *settings)))
     )
 
-    def outcome(cost_percent: int, renewal: str) -> Column:
-        applies = (F.col("cost_percent") == cost_percent) & (F.col("renewal") == renewal)
-        denials = F.when(applies, F.col("requests") - F.col("grants"))
+    def outcome(grants: str, cost_percent: int, renewal: str) -> Column:
+        denials = F.col("requests") - F.col(grants)
         return F.struct(
             F.lit(cost_percent).alias("cost_percent"),
             F.lit(renewal).alias("renewal"),
-            or_zero(F.sum(F.when(applies, F.col("grants")))).alias("granted_requests"),
+            or_zero(F.sum(grants)).alias("granted_requests"),
             or_zero(F.sum(denials)).alias("denied_requests"),
             F.count_if(denials > 0).alias("denied_users"),
         )
 
-    outcomes = F.array(*(outcome(*setting) for setting in product(cost_percents, ("sliding", "calendar"))))
-    return sliding.unionByName(calendar).agg(outcomes.alias("outcomes")).select(F.inline("outcomes"))
+    outcomes = F.array(*(outcome(name, *setting) for name, setting in settings.items()))
+    return users.agg(outcomes.alias("outcomes")).select(F.inline("outcomes"))
 
 
 def _decidable(requests: DataFrame) -> DataFrame:
@@ -155,23 +157,31 @@ def _no_balance() -> dict[str, Column]:
     return {"balance": F.lit(0).cast("long"), "expires_at": F.lit(None).cast("timestamp")}
 
 
-def _with_available_balance(pending: DataFrame, policy: BudgetPolicy, page_size: int = PAGE_SIZE) -> DataFrame:
+def _with_available_balance(
+    pending: DataFrame, costs: Sequence[Column], policy: BudgetPolicy, page_size: int = PAGE_SIZE
+) -> DataFrame:
     """Replace the opening ``balance`` and ``expires_at`` of requests by the amount ``available`` to each.
 
+    A user has an account for each of the ``costs``, and each request comes out once per ``cost``.
     The first page of every account's requests is walked through in order, and for nearly all accounts that is
     the end of it. The rest of a flood is never gathered: see :func:`_decide_floods`.
     """
     details = [name for name in pending.columns if name not in (*_ACCOUNT, *_ORDER, "balance", "expires_at")]
-    pages = materialize(_walk_first_page(pending, details, policy, page_size))
+    pages = materialize(_walk_first_page(pending, details, costs, policy, page_size))
     walked = pages.select(*_ACCOUNT, F.inline(F.arrays_zip("page", "available")))
     walked = walked.select(*_ACCOUNT, "page.*", "available")
 
     unfinished = pages.where(F.size("page") == page_size).select(*_ACCOUNT, "page_end", "balance", "expires_at")
-    if unfinished.isEmpty():
-        return walked
-    backlog = lookup(pending.drop("balance", "expires_at"), unfinished, _ACCOUNT, "inner")
-    backlog = backlog.where(F.struct(*_ORDER) > F.col("page_end")).drop("page_end")
-    return walked.union(result_of(pending.sparkSession, lambda: _decide_floods(backlog, policy).select(walked.columns)))
+    # Once they are cached and counted Spark knows how few the floods are, and needs no shuffle to look them up.
+    with cached(unfinished):
+        if unfinished.count() == 0:
+            return walked
+        # Unlike an inner join, a semi join can run ahead of the shuffle that drops repeated requests.
+        flooding = lookup(pending.select("user_token", *_ORDER, *details), unfinished, ["user_token"], "semi")
+        backlog = lookup(flooding, unfinished, ["user_token"], "inner")
+        backlog = backlog.where(F.struct(*_ORDER) > F.col("page_end")).drop("page_end")
+        floods = result_of(pending.sparkSession, lambda: _decide_floods(backlog, policy).select(walked.columns))
+    return walked.union(floods)
 
 
 def _decide_floods(backlog: DataFrame, policy: BudgetPolicy) -> DataFrame:
@@ -268,8 +278,13 @@ def _reached(pointers: DataFrame) -> DataFrame:
     return places.where("is_reached").select(*_PLACE)
 
 
-def _walk_first_page(pending: DataFrame, details: list[str], policy: BudgetPolicy, page_size: int) -> DataFrame:
-    """Per account: its first ``page`` of requests, what was ``available`` to each, and the state after it."""
+def _walk_first_page(
+    pending: DataFrame, details: list[str], costs: Sequence[Column], policy: BudgetPolicy, page_size: int
+) -> DataFrame:
+    """Per account: its first ``page`` of requests, what was ``available`` to each, and the state after it.
+
+    A user's page is the same at every cost, so it is gathered once and only then repeated.
+    """
 
     def decide(state: Column, request: Column) -> Column:
         is_current = request["query_time"] < state["expires_at"]
@@ -284,11 +299,12 @@ def _walk_first_page(pending: DataFrame, details: list[str], policy: BudgetPolic
 
     opening = F.struct("balance", "expires_at", F.array().cast("array<bigint>").alias("available"))
     return (
-        top_n_per_group(pending, _ACCOUNT, page_size, _ORDER)
-        .groupBy(*_ACCOUNT, "balance", "expires_at")
+        top_n_per_group(pending, ["user_token"], page_size, _ORDER)
+        .groupBy("user_token", "balance", "expires_at")
         .agg(
             F.sort_array(F.collect_list(F.struct(*_ORDER, *details))).alias("page"),
             F.max(F.struct(*_ORDER)).alias("page_end"),
         )
+        .select("*", rows_of(*({"cost": cost} for cost in costs)))
         .select(*_ACCOUNT, "page", "page_end", F.inline(F.array(F.aggregate("page", opening, decide))))
     )
