@@ -140,6 +140,16 @@ def test_a_job_reads_each_message_once(spark, tmp_path, job_type, path):
     assert query.recentProgress[0].numInputRows == 2
 
 
+def test_titles_are_counted_in_tasks_that_follow_the_shuffle_partitions(cluster, tmp_path):
+    inbox = Inbox(tmp_path / "feed", PLAYBACK_EVENTS)
+    job = ViewingSessionJob(spark=cluster, feed=inbox.feed, checkpoint=str(tmp_path), sessions_path=f"{tmp_path}/out")
+    keys = "user_id_token string, slot bigint, content_id string"
+    measures = "session_start timestamp, session_end timestamp, event_count bigint, play_count bigint"
+    titles = frame(cluster, f"{keys}, {measures}", [("hot", slot, "a", None, None, 1, 1) for slot in range(800)])
+    assert job.condense(titles).rdd.getNumPartitions() == 40
+    assert largest_share(job.condense(titles)) < 0.1
+
+
 def test_following_a_hot_key_in_order_is_spread_over_tasks(skewed):
     followed = with_next_row(skewed, ["key"], ["id"], F.floor(F.col("id") / 600))
     assert largest_share(followed.where(F.coalesce("next.id", F.lit(1)) > 0)) < 0.1

stream_viewing_sessions: count titles in smaller tasks

Symptom: Counting titles sorts a batch twice in one task, and did so in as many tasks as the job's state had at its first start, so its memory could not be lowered as data grows.
Evidence: On 1.4 million events the largest counting task took 54,359 rows and held 38 MB, and the query shuffled 189 MB.
Fix: The counting is dealt over twice the session's current shuffle partitions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1534 -> 1498 s, shuffle 3.66 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 2.37 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 9273 -> 9015 s, shuffle 21.67 -> 13.27 GB, spill 0.00 -> 0.00 GB, read 27.21 -> 15.19 GB, longest task 36 -> 33 s, peak JVM execution memory of a task 1376 -> 1376 MB; with hot keys, at 1 GB of input CPU 1430 -> 1536 s, shuffle 3.68 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 2.36 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -11,6 +11,7 @@ from viewtide.functions.times import MINUTE, duration, millis, shift, slot, slot
 from viewtide.operators.engagement import LONGEST_VIEWING_GAP, user_actions
 from viewtide.operators.events import is_play
 from viewtide.operators.joins import lookup
+from viewtide.session import shuffle_partitions
 from viewtide.sources.tables import FREQUENT_COMPACTION, Table
 from viewtide.streaming.inputs import CLOCK_TOLERANCE, event_stream, greatest_disorder, plausibly_timed
 from viewtide.streaming.job import StreamJob
@@ -78,7 +79,9 @@ class ViewingSessionJob(StreamJob):
         # A session's own row has no content, so it ranks right after its distinct titles.
         contents_played = F.when(is_complete, F.dense_rank().over(by_title) - 1)
         is_needed = F.when(F.col("content_id").isNull(), starts_here).otherwise(F.col("contents_played").isNull())
-        counted = self._with_sessions(batch).withColumn("contents_played", contents_played)
+        # Each task sorts its rows twice, so it gets half the usual share of them.
+        sliced = self._sliced(batch).repartition(2 * shuffle_partitions(self.spark), "user_id_token", "slice")
+        counted = self._with_sessions(sliced).withColumn("contents_played", contents_played)
         return counted.where(is_needed).drop("slice", "title_plays")
 
     def write(self, batch: DataFrame, write_id: str) -> None:
@@ -87,27 +90,27 @@ class ViewingSessionJob(StreamJob):
 
         is_counted = F.col("contents_played").isNotNull()
         rest = (
-            self._with_sessions(batch.where(~is_counted).unionByName(waiting, allowMissingColumns=True))
+            self._with_sessions(self._sliced(batch.where(~is_counted).unionByName(waiting, allowMissingColumns=True)))
             .where(F.col("session_start").isNotNull())
             .groupBy("user_id_token", *_SESSION)
             .agg(F.count_distinct("content_id").alias("contents_played"))
         )
         self.sessions.write(batch.where(is_counted).select(rest.columns).union(rest), write_id)
 
-    def _with_sessions(self, rows: DataFrame) -> DataFrame:
-        """Give each title the columns of its session, or nulls if that is not among ``rows``.
-
-        A session's own row is repeated in each ``slice`` of time that it touches.
-        """
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row in every ``slice`` of time that it touches. A session's ``slot`` is its first."""
         is_title = F.col("content_id").isNotNull()
         first_slot = F.when(is_title, F.col("slot")).otherwise(slot("session_start", self.gap))
         last_slot = F.when(is_title, F.col("slot")).otherwise(slot("session_end", self.gap))
         slices = F.sequence(whole_quotient(first_slot, _SLOTS_PER_SLICE), whole_quotient(last_slot, _SLOTS_PER_SLICE))
+        return rows.withColumn("slice", F.explode(slices)).withColumn("slot", first_slot)
+
+    def _with_sessions(self, sliced: DataFrame) -> DataFrame:
+        """Give each title the columns of its session, or nulls if that is not among the rows."""
+        is_title = F.col("content_id").isNotNull()
         so_far = Window.partitionBy("user_id_token", "slice").orderBy("slot")
         return (
-            rows.withColumn("slice", F.explode(slices))
-            .withColumn("slot", first_slot)
-            .withColumn("latest", F.last(F.when(~is_title, F.struct(*_SESSION)), ignorenulls=True).over(so_far))
+            sliced.withColumn("latest", F.last(F.when(~is_title, F.struct(*_SESSION)), ignorenulls=True).over(so_far))
             .withColumn("session", F.when(F.col("slot") <= slot("latest.session_end", self.gap), F.col("latest")))
             .withColumn("title_plays", F.when(is_title, F.col("play_count")).otherwise(0))
             .select("user_id_token", "slice", "slot", "content_id", "title_plays", "session.*")
